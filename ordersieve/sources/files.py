@@ -21,6 +21,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is on a disk or network share, as opposed to HDFS or an object store."""
+    return locate(spark, path)[0].getUri().getScheme() == "file"
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that a glob pattern matches."""
     system, location = locate(spark, pattern)

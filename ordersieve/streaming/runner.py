@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ordersieve.session import defaults
+from ordersieve.sources import files
 from ordersieve.sources.layered import LayeredTable
 from ordersieve.sources.topics import StartPosition, Topic
 
@@ -23,6 +24,15 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# On a mounted file system a rename is atomic and Hadoop keeps checksums already, while Spark's
+# default way of writing a checkpoint file starts several processes for each.
+_MOUNTED_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -71,7 +81,8 @@ class StreamJob(ABC):
         trigger = {"availableNow": True} if once else {"processingTime": settings.interval}
         writer = self.writer(messages).option("checkpointLocation", self.checkpoint)
         log.info("starting mode %s with checkpoint %s", self.mode, self.checkpoint)
-        with defaults(self.spark, _STATE_SETTINGS):
+        mounted = files.is_mounted(self.spark, self.checkpoint)
+        with defaults(self.spark, _STATE_SETTINGS | (_MOUNTED_SETTINGS if mounted else {})):
             return writer.trigger(**trigger).start()
 
     def drain(self) -> Self:
