@@ -2,15 +2,18 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from ordersieve.schemas import PAYLOAD
+from ordersieve.schemas import PAYLOAD, PAYLOAD_FIELDS
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # A field whose value is an unquoted number. A quote after a letter can only close a string.
 _BARE_NUMBER = r'("(?<=[a-z]")\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)'
+# What publishers nearly always send: all fields in their order, each as text without escapes.
+_PLAIN_FIELDS = ", ?".join(rf'"{name}": ?"[^"\\\x00-\x1f]*"' for name in PAYLOAD_FIELDS)
+_PLAIN_PAYLOAD = rf"\A\{{{_PLAIN_FIELDS}\}}\z"
 
 
 def cell_text(name: str) -> Column:
@@ -24,14 +27,30 @@ def encode_payload(names: Iterable[str], sent_at: Column) -> Column:
     return F.to_json(F.struct(*cells, sent_at.alias("event_sent_at")))
 
 
-def decode_payload(text: Column) -> Column:
-    """The struct of a payload's fields; null unless `text` is exactly one JSON object.
+def _parse_strictly(text: Column) -> Column:
+    """The payload and then a seal, as an array; the seal is missing unless `text` is one object.
 
     Left to itself, `from_json` rewrites unquoted numbers (12.50 as 12.5) and ignores whatever
-    follows the first object. So numbers are put in quotes beforehand, and the text is parsed as
-    the first of two array elements, where anything trailing is an error.
+    follows the first object. So numbers are put in quotes beforehand, and the parser has to read
+    on to a second element, which holds the text's digest and so cannot be part of the text.
     """
     quoted = F.regexp_replace(text, _BARE_NUMBER, '$1"$2"')
-    wrapped = F.concat(F.lit("["), quoted, F.lit(",null]"))
-    elements = F.from_json(wrapped, ArrayType(PAYLOAD), _STANDARD_JSON)
-    return F.when(F.size(elements) == 2, F.get(elements, 0))
+    sealed = F.concat(F.lit("["), quoted, F.lit(',{"order_id":"'), F.md5(text), F.lit('"}]'))
+    return F.coalesce(F.from_json(sealed, ArrayType(PAYLOAD), _STANDARD_JSON), F.array())
+
+
+def with_payload(rows: DataFrame, text: Column) -> DataFrame:
+    """Add `payload`, the struct of the fields in `text`; null unless that is one JSON object.
+
+    A plain payload is just cut at its quotes, which leaves a value in every fourth piece and
+    takes less than half the time of parsing it strictly.
+    """
+    parsed, pieces = F.col("_parsed"), F.col("_pieces")
+    values = (pieces[4 * n + 3].alias(name) for n, name in enumerate(PAYLOAD_FIELDS))
+    is_sealed = F.get(parsed, 1)["order_id"] == F.md5(text)
+    payload = F.when(pieces.isNotNull(), F.struct(*values)).when(is_sealed, parsed[0])
+    return (
+        rows.withColumn("_parsed", F.when(~text.rlike(_PLAIN_PAYLOAD), _parse_strictly(text)))
+        .withColumn("_pieces", F.when(parsed.isNull(), F.split(text, '"')))
+        .select(*rows.columns, payload.alias("payload"))
+    )

@@ -1,4 +1,8 @@
-"""Loading delivered files into a growing table, each file exactly once."""
+"""Loading delivered files into a growing table, each file exactly once.
+
+Under its output folder the job adds to `orders` and `loaded_files`, and replaces `manifest` and
+`malformed_lines`, which describe the files that it was last offered.
+"""
 
 import logging
 
@@ -6,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersieve.operators.lookup import lookup, measure_bytes
-from ordersieve.plans.deliveries import valid_lines
+from ordersieve.plans.deliveries import malformed_lines, manifest, valid_lines
+from ordersieve.session import concurrently
+from ordersieve.sources.csv_files import read_lines
 from ordersieve.sources.layered import LayeredTable
+from ordersieve.sources.parquet_tables import write_table
 from ordersieve.sources.scratch import durable, temporary_folder
 
 log = logging.getLogger(__name__)
@@ -59,3 +66,16 @@ class DeliveryTable:
             F.count("*").alias("stored_rows"), F.sum("amount").alias("stored_amount")
         )
         return self.loaded_files().join(totals, "file_name", "left").fillna(0)
+
+
+def run_delivery_job(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """Check and load the CSV files at `path`, known by their full paths; return their manifest."""
+    with temporary_folder(spark, "delivered-lines") as folder:
+        lines = read_lines(spark, path, folder)
+        stored_manifest, *_ = concurrently(
+            spark,
+            lambda: write_table(manifest(lines), f"{output}/manifest"),
+            lambda: write_table(malformed_lines(lines), f"{output}/malformed_lines"),
+            lambda: DeliveryTable(spark, output).load(lines),
+        )
+    return stored_manifest

@@ -6,7 +6,7 @@ update may be repeated, and stopped at any point, without harm.
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersieve.functions.cells import number, real_date
@@ -24,6 +24,8 @@ from ordersieve.sources.scratch import durable
 log = logging.getLogger(__name__)
 
 _KEY = ["order_id"]
+# A table gets a new full copy once it has taken this many deliveries, to keep reading it cheap.
+_FOLD_AFTER = 10
 _RAW_ORDERS = (
     "order_id bigint, customer_id string, province string, amount string, status string, "
     "order_date string, updated_at string, updated_at_ts timestamp_ntz"
@@ -35,19 +37,22 @@ class CurrentOrders:
     """The latest row of every order, valid or not."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = LayeredTable(spark, path, _RAW_ORDERS, _KEY)
+        self._table = LayeredTable(spark, path, f"{_RAW_ORDERS}, outcome string", _KEY)
+
+    def read(self) -> DataFrame:
+        """The raw cells and time of the stored orders."""
+        return self._table.read().drop("outcome")
 
     def build(self, feed: DataFrame) -> None:
         """Start the table afresh from a whole feed."""
-        self.table.replace(latest_rows(feed))
+        self._table.replace(latest_rows(feed).withColumn("outcome", F.lit("INSERTED")))
 
     def merge(self, delivery: DataFrame) -> DataFrame:
-        """Write the orders that the delivery changes; return all orders with their `outcome`."""
-        stored = self.table.read()
-        outcomes = durable(merge_outcomes(stored, delivery))
-        self.table.add(changed(outcomes))
-        merged = join_null_safe(self.table.read(), outcomes.select(*_KEY, "outcome"), _KEY, "left")
-        return merged.select(*ORDER_COLUMNS, "outcome").fillna("UNTOUCHED", "outcome")
+        """Write the winning row of each delivered order; return all orders with their `outcome`."""
+        self._table.fold(after=_FOLD_AFTER)
+        layer = self._table.add(merge_outcomes(self.read(), delivery))
+        outcome = F.when(F.col("layer") == layer, F.col("outcome")).otherwise("UNTOUCHED")
+        return self._table.read_with_layer().select(*ORDER_COLUMNS, outcome.alias("outcome"))
 
 
 class Quarantine:
@@ -78,6 +83,8 @@ class Quarantine:
 
     def reload(self, corrections: DataFrame, customers: DataFrame) -> DataFrame:
         """Release the held orders whose latest row now passes; return each held order's fate."""
+        for table in (self._accepted, self._held):
+            table.fold(after=_FOLD_AFTER)
         held = self.held()
         resent = merge_outcomes(held, corrections).where("outcome <> 'INSERTED'")
         rechecked = durable(_with_reasons(resent, customers, corrections))
@@ -131,7 +138,7 @@ class MonthlyReport:
 
     def build(self, feed: DataFrame, customers: DataFrame) -> None:
         """Start both tables afresh from a whole feed."""
-        self._orders.replace(_with_month(latest_rows(feed)).hint("rebalance", "order_month"))
+        self._orders.replace(_with_month(latest_rows(feed)))
         self._write_months(self._report_on(self._orders.read(), customers), "static")
 
     def refresh(self, delivery: DataFrame, customers: DataFrame) -> DataFrame:
@@ -139,6 +146,7 @@ class MonthlyReport:
 
         Returns the whole report, with each group's `order_change`.
         """
+        self._orders.fold(after=_FOLD_AFTER)
         stored = self._orders.read()
         changes, earlier = concurrently(
             self._spark,
@@ -154,7 +162,7 @@ class MonthlyReport:
         affected = merged.where(F.col("order_month").isin(months))
         self._replace_months(durable(self._report_on(affected, customers)), months)
         # Orders last: until they are stored, a rerun finds the same months to recompute.
-        self._orders.add(changes.hint("rebalance", "order_month"))
+        self._orders.add(changes)
 
         change = F.col("total_orders") - F.coalesce("earlier_orders", F.lit(0))
         compared = join_null_safe(self.read(), earlier, self._GROUP, "left")
@@ -176,7 +184,7 @@ class MonthlyReport:
             nothing.parquet(f"{self._report_path}/order_month={month}")
 
 
-def _month(date_text: str):
+def _month(date_text: str) -> Column:
     return F.when(real_date(date_text).isNotNull(), month_of(date_text))
 
 

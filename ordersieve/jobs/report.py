@@ -8,15 +8,12 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ordersieve.errors import VerificationError
-from ordersieve.functions.money import TOLERANCE, stable_sum
 from ordersieve.jobs.outputs import BY_PROVINCE, VALID, store_checked
-from ordersieve.operators.compare import stack
 from ordersieve.operators.validation import passed
 from ordersieve.plans.customers import customer_dimension
 from ordersieve.plans.orders import CURRENT_COLUMNS, ENRICHED_COLUMNS, accepted_orders, order_level
+from ordersieve.plans.reconcile import readback_report, require_matches
 from ordersieve.plans.rejections import stage_counts, tallied_orders
 from ordersieve.plans.reports import order_report
 from ordersieve.session import cached, concurrently
@@ -41,17 +38,6 @@ def _store_report(accepted: DataFrame, output: str) -> DataFrame:
     return report
 
 
-def _require_same_totals(written: DataFrame, stored: dict[str, DataFrame]) -> None:
-    amounts = {name: rows.select("amount") for name, rows in {"written": written, **stored}.items()}
-    totals = stack(amounts, "name").groupBy("name").agg(F.count("*"), stable_sum(F.col("amount")))
-    found = {name: (rows, amount) for name, rows, amount in totals.collect()}
-    rows_before, amount_before = found.get("written", (0, 0.0))
-    for name in stored:
-        rows, amount = found.get(name, (0, 0.0))
-        if rows != rows_before or abs(amount - amount_before) >= TOLERANCE:
-            raise VerificationError(f"rows and total amount changed in storage: {found}")
-
-
 def run_report_job(
     spark: SparkSession, orders_path: str, customers_path: str, output: str, multi_line: bool = False
 ) -> ReportRun:
@@ -69,7 +55,8 @@ def run_report_job(
             lambda: store_checked(checked, output, (*CURRENT_COLUMNS, "error_reason")),
             lambda: _store_report(accepted, output),
         )
-        _require_same_totals(accepted, {name: stored[name] for name in (VALID, BY_PROVINCE)})
+        readback = readback_report(accepted, {name: stored[name] for name in (VALID, BY_PROVINCE)})
+    require_matches(readback, "the accepted orders changed in storage")
     log.info("stored and verified %d accepted orders", stages["ACCEPTED"])
     return ReportRun(stages, report)
 

@@ -1,16 +1,20 @@
-"""Keeping a costly expression from being evaluated more than once per row."""
+"""Keeping a costly expression from being evaluated more than once per row.
+
+Spark pushes a filter below a projection by copying the projected expressions into it, once per
+mention. That gains nothing where the expression parses text, which no file format can filter on.
+Spark leaves generators where they are, so both helpers pass each row through one.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Like `withColumns`, but later filters use the values instead of repeating the expressions.
+def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
+    """Like `where`, but the condition uses the computed columns instead of repeating their work."""
+    one_if_met = F.when(condition, F.array(F.lit(True)))
+    return rows.withColumn("_met", F.explode(one_if_met)).drop("_met")
+
 
-    Spark pushes a filter below a projection by copying the projected expressions into it, once
-    per mention. It does not push filters below a generator, so the values come from one that
-    yields a single row.
-    """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.inline_outer(F.array(values)))
+def computed_once(rows: DataFrame, name: str) -> DataFrame:
+    """The same rows, but no later filter repeats the expression behind the named column."""
+    return rows.withColumn(name, F.explode_outer(F.array(name)))

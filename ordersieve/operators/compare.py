@@ -1,6 +1,6 @@
 """Comparing tables as bags of rows: nulls are equal, repeats count and order doesn't."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,32 +13,25 @@ def stack(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     return reduce(DataFrame.unionByName, labelled)
 
 
-def occurrences(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each distinct row, with one column per table that counts its occurrences there.
+def row_diff(source: DataFrame, copy: DataFrame) -> DataFrame:
+    """The rows that one table has more often than the other: on which `side`, by what `surplus`.
 
-    This takes one partially aggregated shuffle for any number of tables and both directions.
+    Both directions take one partially aggregated shuffle together.
     """
-    columns = next(iter(tables.values())).columns
-    counts = (F.count_if(F.col("_table") == name).alias(name) for name in tables)
-    return stack(tables, "_table").groupBy(*columns).agg(*counts)
-
-
-def row_diff(source: DataFrame, copy: DataFrame) -> DataFrame:
-    """The rows that one table has more often than the other: on which `side`, by what `surplus`."""
-    excess = F.col("_in_source") - F.col("_in_copy")
-    return (
-        occurrences({"_in_source": source, "_in_copy": copy})
-        .where(excess != 0)
-        .select(
-            *source.columns,
-            F.when(excess > 0, "SOURCE_ONLY").otherwise("COPY_ONLY").alias("side"),
-            F.abs(excess).alias("surplus"),
-        )
+    signed = source.withColumn("_sign", F.lit(1)).unionByName(copy.withColumn("_sign", F.lit(-1)))
+    excess = F.sum("_sign")
+    compared = signed.groupBy(*source.columns).agg(
+        F.when(excess > 0, "SOURCE_ONLY").otherwise("COPY_ONLY").alias("side"),
+        F.abs(excess).alias("surplus"),
     )
+    return compared.where("surplus > 0")
+
 
+def checksum(columns: Sequence[str]) -> Column:
+    """Aggregate: a digest of every cell of a group's rows that needs no shuffle of the rows.
 
-def checksum(columns: list[str]) -> Column:
-    """Aggregate: a digest of every cell of a group's rows that needs no shuffle of the rows."""
+    Different bags of rows have the same checksum with a chance of about one in 2^64.
+    """
     # The hash skips nulls, so without the flags a value could move to a null neighbour unnoticed.
     cells = (part for name in columns for part in (F.isnull(name), F.col(name)))
     return F.sum(F.xxhash64(*cells).cast("decimal(28,0)"))

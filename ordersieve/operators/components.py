@@ -1,8 +1,8 @@
-"""Connected components by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomised contraction (after Boegeholz, Brand and Todor, ICDE 2020).
 
-In each step every node joins whichever of itself and its neighbours has the lowest hash, and the
-edges are redrawn between those leaders. The graph shrinks by a constant factor per step whatever
-its shape, so a chain of any length takes a logarithmic number of ever cheaper steps.
+In each step every node joins a nearby leader of low hash, and the edges are redrawn between the
+leaders. The graph shrinks by a constant factor per step whatever its shape, so a chain of any
+length takes a logarithmic number of ever cheaper steps.
 """
 
 from pyspark.sql import DataFrame
@@ -12,12 +12,16 @@ from ordersieve.operators.lookup import lookup, measure_bytes
 from ordersieve.sources.scratch import durable
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def ticket(name: str):
-        return F.struct(F.xxhash64(F.lit(seed), name).alias("draw"), F.col(name).alias("holder"))
+def _leaders(edges: DataFrame, seed: int, size: int) -> DataFrame:
+    """Each node's lowest neighbour, or the lowest neighbour of that one if it is lower still.
 
-    lowest = F.min(F.least(ticket("node"), ticket("other")))
-    return edges.groupBy("node").agg(lowest["holder"].alias("leader"))
+    Looking two edges ahead contracts a star in one step, even if its centre has a high hash.
+    """
+    ticket = F.struct(F.xxhash64(F.lit(seed), "other"), "other")
+    nearest = edges.groupBy("node").agg(F.min(ticket).alias("near"))
+    onward = nearest.selectExpr("node AS via", "near AS far")
+    both = lookup(nearest.withColumn("via", F.col("near.other")), onward, ["via"], table_bytes=size)
+    return both.select("node", F.least("near", "far")["other"].alias("leader"))
 
 
 def _follow(rows: DataFrame, name: str, leaders: DataFrame, size: int) -> DataFrame:
@@ -28,21 +32,21 @@ def _follow(rows: DataFrame, name: str, leaders: DataFrame, size: int) -> DataFr
 
 
 def connected_components(links: DataFrame, folder: str) -> DataFrame:
-    """For `links` (node, other): each linked `node`, and a `component` it shares with all it reaches.
+    """For `links` (node, other): each linked `node`, and the `component` of all that it reaches.
 
     Intermediate tables go to the shared `folder`, which must last as long as the result is used.
     """
     both_ways = links.select("node", "other").union(links.select("other", "node"))
-    edges = durable(both_ways.where("node <> other").distinct(), folder)
+    edges = durable(both_ways.where("node <> other"), folder)
     steps = []
     # There is an edge from and to every node, so twice the edges' size bounds the leaders' size.
     while size := 2 * measure_bytes(edges):
-        leaders = durable(_leaders(edges, seed=len(steps)), folder)
+        leaders = durable(_leaders(edges, len(steps), size), folder)
         steps.append((leaders, size))
         redrawn = _follow(_follow(edges, "node", leaders, size), "other", leaders, size)
         edges = durable(redrawn.where("node <> other").distinct(), folder)
 
-    labels, size = steps.pop() if steps else (_leaders(edges, seed=0), 0)
+    labels, size = steps.pop() if steps else (edges.toDF("node", "leader"), 0)
     for leaders, leaders_size in reversed(steps):
         labels, size = _follow(leaders, "leader", labels, size), leaders_size
     return labels.select("node", F.col("leader").alias("component"))

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordersieve.operators.barrier import keep_where
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -28,6 +30,11 @@ def passes(rules: Sequence[Rule]) -> Column:
     return F.expr(" AND ".join(f"({rule.condition}) IS TRUE" for rule in rules) or "true")
 
 
+def keep_passing(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The rows that break none of the rules, for when the reasons of the others don't matter."""
+    return keep_where(rows, passes(rules))
+
+
 def validate(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add `error_reason`: the codes of the broken rules in order, or empty text for none."""
     codes = (F.when(rule.broken, rule.code) for rule in rules)

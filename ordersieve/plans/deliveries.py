@@ -18,7 +18,7 @@ from ordersieve.functions.csv_cells import (
 )
 from ordersieve.operators.barrier import computed_once
 from ordersieve.operators.lookup import lookup
-from ordersieve.operators.validation import passes
+from ordersieve.operators.validation import keep_passing
 from ordersieve.plans import rules
 from ordersieve.plans.orders import typed
 from ordersieve.schemas import LEGACY_ORDER_COLUMNS, ORDER_COLUMNS
@@ -59,7 +59,7 @@ def _with_headers(lines: DataFrame) -> DataFrame:
 
 def _data_lines(lines: DataFrame) -> DataFrame:
     data = _with_headers(lines).where("after_header AND NOT blank")
-    return computed_once(data, cells=split_cells(F.col("content")))
+    return computed_once(data.withColumn("cells", split_cells(F.col("content"))), "cells")
 
 
 def _bound_by_name(lines: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def valid_lines(lines: DataFrame) -> DataFrame:
     """The typed data lines, bound by name, that are soundly quoted and meet the quality rules."""
     intact = _bound_by_name(lines).where(~has_broken_quotes(F.col("content")))
     rows = typed(intact).withColumn("order_id", whole_number("order_id"))
-    return rows.where(passes(rules.QUALITY_RULES)).select("file_name", "line_no", *ORDER_COLUMNS)
+    return keep_passing(rows, rules.QUALITY_RULES).select("file_name", "line_no", *ORDER_COLUMNS)
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:

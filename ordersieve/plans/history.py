@@ -6,20 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersieve.functions.times import seconds_between
-from ordersieve.operators.ranking import first_per_key
+from ordersieve.operators.barrier import keep_where
 from ordersieve.operators.sequence import Step, following, in_sequence, running_sum
 from ordersieve.operators.skew import by_key_size
-from ordersieve.plans.orders import CANCELLED, PAID, PENDING, RECENCY, accept, typed, with_time
+from ordersieve.plans.orders import CANCELLED, PAID, PENDING, accept, latest_per, typed, with_time
 from ordersieve.plans.reports import ADDITIVE_MEASURES, additive_measures, as_report, sums
 
 _MONTHS = 12
 
 
-def _newest_per(rows: DataFrame, period: str) -> DataFrame:
-    newest_first = [F.desc_nulls_last(name) for name in RECENCY if name != period]
-    return first_per_key(rows, ["order_id", period], newest_first)
-
-
 def _along_versions(feed: DataFrame, columns: Sequence[Column | str], **steps: Step) -> DataFrame:
     """One typed row per order and distinct time, with `columns` and the steps taken in time order.
 
@@ -27,16 +22,17 @@ def _along_versions(feed: DataFrame, columns: Sequence[Column | str], **steps: S
     """
 
     def walk(rows: DataFrame, block: Column | None) -> DataFrame:
-        versions = typed(_newest_per(rows, "updated_at_ts"))
+        versions = typed(latest_per(rows, "order_id", "updated_at_ts"))
         narrow = versions.select("order_id", "updated_at_ts", *columns)
         return in_sequence(narrow, ["order_id"], ["updated_at_ts"], block, **steps)
 
+    identified = feed.where("order_id IS NOT NULL")
     return by_key_size(
-        with_time(feed).dropna(subset=["order_id", "updated_at_ts"]),
+        keep_where(with_time(identified), F.isnotnull("updated_at_ts")),
         ["order_id"],
         ordinary=lambda rows: walk(rows.repartition("order_id"), None),
         hot=lambda rows: walk(rows, F.col("updated_at_ts").cast("date")),
-        sample_from=feed.where("order_id IS NOT NULL"),
+        sample_from=identified,
     )
 
 
@@ -82,7 +78,7 @@ def _with_month_bits(rows: DataFrame) -> DataFrame:
     """Each order's last row of each month, with a bit for every month's end it was current at."""
     month_by_month = Window.partitionBy("order_id").orderBy("month")
     until = F.lead("month", default=_MONTHS).over(month_by_month)
-    spans = _newest_per(rows, "month").withColumn("until", until)
+    spans = latest_per(rows, "order_id", "month").withColumn("until", until)
     return spans.withColumn("month_bits", F.expr("shiftleft(1, until) - shiftleft(1, month)"))
 
 
@@ -94,9 +90,9 @@ def month_end_snapshots(feed: DataFrame, customers: DataFrame, year: int) -> Dat
     """
     day = F.col("updated_at_ts").cast("date")
     months_in = (F.year(day) - year) * _MONTHS + F.month(day) - 1
-    dated = with_time(feed).where(months_in < _MONTHS)
+    month = F.when(day.isNotNull(), F.greatest(months_in, F.lit(0)))
     spans = by_key_size(
-        dated.withColumn("month", F.greatest(months_in, F.lit(0))),
+        keep_where(with_time(feed).withColumn("month", month), F.col("month") < _MONTHS),
         ["order_id"],
         ordinary=lambda rows: _with_month_bits(rows.repartition("order_id")),
         hot=_with_month_bits,

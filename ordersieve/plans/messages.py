@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.functions.cells import whole_number
-from ordersieve.functions.payloads import cell_text, decode_payload, encode_payload
+from ordersieve.functions.payloads import cell_text, encode_payload, with_payload
 from ordersieve.operators.barrier import computed_once
-from ordersieve.operators.validation import passes, validate
+from ordersieve.operators.validation import keep_passing, validate
 from ordersieve.plans import rules
 from ordersieve.plans.orders import typed, with_time
 
@@ -23,13 +23,14 @@ def to_messages(cells: DataFrame, sent_at: str) -> DataFrame:
 
 def decoded_messages(messages: DataFrame) -> DataFrame:
     """Every message with its position, its key and value as text, and the struct `payload`."""
-    texts = messages.select(
+    value = F.col("msg_value").cast("string")
+    return computed_once(with_payload(messages, value), "payload").select(
         *POSITION,
         "kafka_timestamp",
         F.make_valid_utf8(F.col("msg_key").cast("string")).alias("msg_key"),
-        F.make_valid_utf8(F.col("msg_value").cast("string")).alias("raw_value"),
+        F.make_valid_utf8(value).alias("raw_value"),
+        "payload",
     )
-    return computed_once(texts, payload=decode_payload(F.col("raw_value")))
 
 
 def checked_messages(messages: DataFrame) -> DataFrame:
@@ -44,4 +45,4 @@ def checked_messages(messages: DataFrame) -> DataFrame:
 
 def valid_messages(messages: DataFrame) -> DataFrame:
     """The checked messages that meet the stream rules."""
-    return checked_messages(messages).where(passes(rules.STREAM_RULES))
+    return keep_passing(checked_messages(messages), rules.STREAM_RULES)

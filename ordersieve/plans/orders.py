@@ -8,7 +8,7 @@ from ordersieve.functions.cells import keyword, number, readable_time, real_date
 from ordersieve.operators.compare import stack
 from ordersieve.operators.lookup import lookup, measure_bytes
 from ordersieve.operators.ranking import first_per_key
-from ordersieve.operators.validation import passes, validate
+from ordersieve.operators.validation import keep_passing, passes, validate
 from ordersieve.plans import rules
 from ordersieve.plans.customers import with_customers
 from ordersieve.schemas import LEGACY_ORDER_COLUMNS, ORDER_COLUMNS
@@ -61,13 +61,20 @@ def quality_checked(cells: DataFrame) -> DataFrame:
 
 def valid_rows(cells: DataFrame) -> DataFrame:
     """The six legacy columns, typed, of the rows that meet the quality rules."""
-    return typed(cells).where(passes(rules.QUALITY_RULES)).select(*LEGACY_ORDER_COLUMNS)
+    return keep_passing(typed(cells), rules.QUALITY_RULES).select(*LEGACY_ORDER_COLUMNS)
+
+
+def latest_per(timed: DataFrame, *keys: str) -> DataFrame:
+    """The latest of each key's rows of raw cells with their time."""
+    # The text of a readable time settles no tie, so it is shuffled only if it is used afterwards.
+    unreadable = F.when(F.isnull("updated_at_ts"), F.col("updated_at"))
+    recency = (unreadable if name == "updated_at" else name for name in RECENCY)
+    return first_per_key(timed, keys, [F.desc_nulls_last(cell) for cell in recency])
 
 
 def latest_rows(feed: DataFrame) -> DataFrame:
     """The raw cells and time of each order's latest row. Rows without an id form one order."""
-    newest_first = [F.desc_nulls_last(name) for name in RECENCY]
-    return first_per_key(with_time(feed), ["order_id"], newest_first)
+    return latest_per(with_time(feed), "order_id")
 
 
 def latest_rows_with_tallies(feed: DataFrame) -> DataFrame:
@@ -94,7 +101,7 @@ def check(
 
 def with_sound_values(current: DataFrame) -> DataFrame:
     """Type rows of raw cells and keep those with a positive amount and a real date."""
-    return typed(current).where(passes(rules.VALUE_RULES))
+    return keep_passing(typed(current), rules.VALUE_RULES)
 
 
 def accept(

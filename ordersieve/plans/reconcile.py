@@ -1,13 +1,20 @@
 """Proving that two order tables agree, or showing where they don't."""
 
+import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.errors import VerificationError
-from ordersieve.functions.money import join_amount, same_amount, split_amount, stable_sum
-from ordersieve.operators.compare import occurrences, stack
+from ordersieve.functions.money import TOLERANCE, same_amount, stable_sum
+from ordersieve.operators.compare import checksum, row_diff, stack
+from ordersieve.sources.inputs import inline_rows
+
+_READBACK = (
+    "table_name string, rows_before bigint, rows_after bigint, amount_before double, "
+    "amount_after double, differing_rows bigint, matches boolean"
+)
 
 
 def totals_side_by_side(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -41,36 +48,31 @@ def province_diff(source: DataFrame, copy: DataFrame) -> DataFrame:
 
 
 def readback_report(written: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
-    """Per stored table: counts, total amount and differing rows against what was `written`."""
-    units, remainder = split_amount(F.col("amount"))
-
-    def total(count: Column) -> Column:
-        return F.coalesce(F.sum(count), F.lit(0))
+    """Per stored table: counts, total amount and differing rows against what was `written`.
 
-    def amount(count: Column) -> Column:
-        return F.coalesce(join_amount(F.sum(units * count), F.sum(remainder * count)), F.lit(0.0))
-
-    before = F.col("_written")
+    One scan of each table gives a checksum over all its cells. Only a table whose checksum is
+    off is then shuffled, to count its differing rows.
+    """
     figures = (
-        F.struct(
-            total(before).alias("rows_before"),
-            total(F.col(name)).alias("rows_after"),
-            amount(before).alias("amount_before"),
-            amount(F.col(name)).alias("amount_after"),
-            total(F.abs(before - F.col(name))).alias("differing_rows"),
-        ).alias(name)
-        for name in stored
-    )
-    matches = (F.col("differing_rows") == 0) & same_amount(
-        F.col("amount_before"), F.col("amount_after")
-    )
-    return (
-        occurrences({"_written": written, **stored})
-        .agg(*figures)
-        .unpivot([], list(stored), "table_name", "figures")
-        .select("table_name", "figures.*")
-        .withColumn("matches", matches)
+        F.count("*").alias("row_count"),
+        stable_sum(F.col("amount")).alias("amount"),
+        checksum(written.columns).alias("checksum"),
     )
+    totals = stack({name: rows.agg(*figures) for name, rows in {"": written, **stored}.items()}, "of")
+    found = {row.of: row for row in totals.collect()}
+
+    def compare(name: str) -> tuple:
+        before, after = found[""], found[name]
+        differing = 0
+        if (before.row_count, before.checksum) != (after.row_count, after.checksum):
+            differing = row_diff(written, stored[name]).agg(F.sum("surplus")).first()[0]
+        matches = differing == 0 and math.isclose(
+            before.amount, after.amount, rel_tol=0, abs_tol=TOLERANCE
+        )
+        counts, amounts = (before.row_count, after.row_count), (before.amount, after.amount)
+        return name, *counts, *amounts, differing, matches
+
+    return inline_rows(written.sparkSession, [compare(name) for name in stored], _READBACK)
 
 
 def schema_report(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersieve.functions.bands import band_up_to
-from ordersieve.functions.cells import is_blank
+from ordersieve.functions.cells import empty_as_null, is_blank
 from ordersieve.functions.money import sum_where
 from ordersieve.operators.ranking import most_frequent, top_with_total
 from ordersieve.plans.customers import listed_ids
@@ -76,18 +76,32 @@ def level_distribution(accepted: DataFrame) -> DataFrame:
 def subtotals(accepted: DataFrame) -> DataFrame:
     """The report for each subset of province, customer type and order level.
 
-    Orders are reduced to one row per customer and cell before the cube copies each row eightfold.
+    Orders are reduced to one row per customer and cell before a cube copies them. A customer has
+    a single type, so even distinct customers add up across types, and that axis is folded last.
     """
     axes = ("province", "customer_type", "order_level")
-    per_customer = accepted.groupBy("customer_id", *axes).agg(*additive_measures())
-    grouped_by = F.concat_ws(",", *(F.when(F.grouping(axis) == 0, axis) for axis in axes))
-    totals = per_customer.cube(*axes).agg(
-        grouped_by.alias("axes"),
-        F.count_distinct("customer_id").alias("total_customers"),
-        *sums(*ADDITIVE_MEASURES),
+
+    def name_if_grouped(axis: str) -> Column:
+        return F.when(F.grouping(axis) == 0, axis).alias(f"by_{axis}")
+
+    subsets = ([], ["province"], ["order_level"], ["province", "order_level"])
+    per_type = (
+        accepted.groupBy("customer_id", *axes)
+        .agg(*additive_measures())
+        .groupingSets([["customer_type", *subset] for subset in subsets], *axes)
+        .agg(
+            name_if_grouped("province"),
+            name_if_grouped("order_level"),
+            F.count_distinct("customer_id").alias("total_customers"),
+            *sums(*ADDITIVE_MEASURES),
+        )
+    )
+    cell = ["by_province", "province", "by_order_level", "order_level"]
+    totals = per_type.groupingSets([cell, [*cell, "customer_type"]], *cell, "customer_type").agg(
+        name_if_grouped("customer_type"), *sums("total_customers", *ADDITIVE_MEASURES)
     )
-    label = F.when(F.col("axes") == "", "ALL").otherwise(F.col("axes")).alias("grouped_by")
-    return as_report(totals, [label, *axes])
+    names = empty_as_null(F.concat_ws(",", *(f"by_{axis}" for axis in axes)))
+    return as_report(totals, [F.coalesce(names, F.lit("ALL")).alias("grouped_by"), *axes])
 
 
 def customer_summary(orders: DataFrame, customers: DataFrame) -> DataFrame:

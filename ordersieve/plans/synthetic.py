@@ -106,3 +106,9 @@ def plant_faults(feed: DataFrame, share: float = 0.125, seed: int = 0) -> DataFr
         spoilt = F.when(F.col("planted_fault") == kind, _pick(choices, F.col("variant")))
         cells[name] = spoilt.otherwise(cells.get(name, F.col(name)))
     return marked.withColumns(cells).drop("variant")
+
+
+def make_dirty_feed(customers: DataFrame, per_customer: int = 1, seed: int = 0) -> DataFrame:
+    """Orders for every listed customer, with second versions and each row's `planted_fault`."""
+    sound = make_orders(customers, per_customer, seed=seed)
+    return plant_faults(add_versions(sound, seed=seed), seed=seed)

@@ -111,8 +111,7 @@ def readback_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     output = new_folder(spark, "report")
     accepted = orders.accepted_orders(*read_feeds(spark, sf_dir))
     with cached(accepted.select(*orders.CURRENT_COLUMNS)) as written:
-        report = reconcile.readback_report(written, store_valid(written, output))
-        return write_table(report, f"{output}/readback")
+        return reconcile.readback_report(written, store_valid(written, output))
 
 
 READBACK_CHECK_SQL = f"""

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordersieve.plans.synthetic import add_versions, make_orders, plant_faults
+from ordersieve.plans.synthetic import make_dirty_feed
 from ordersieve.sources.inputs import read_input
 
 
 def synthetic_order_feed(spark: SparkSession, sf_dir: str, per_customer: int = 10) -> DataFrame:
     """A seeded dirty feed for the listed customers, each row labelled with its planted fault."""
-    sound = make_orders(read_input(spark, sf_dir, "customer_feed"), per_customer)
-    return plant_faults(add_versions(sound))
+    return make_dirty_feed(read_input(spark, sf_dir, "customer_feed"), per_customer)

@@ -1,6 +1,6 @@
 """CSV files with a header: quotes are doubled, backslashes are text and nothing is trimmed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordersieve.functions.cells import is_blank, whole_number
@@ -13,6 +13,8 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset, this is the NUL character, which the reader then drops from quoted cells.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -78,6 +80,27 @@ def read_customers(spark: SparkSession, path: str, multi_line: bool = False) ->
     return read_csv(spark, path, CUSTOMER_COLUMNS, multi_line)
 
 
+def read_lines(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    """Text files as rows of (file_name, line_no, line_text), each file's lines counted from 1.
+
+    A large file is read by many tasks. A line's number is its place in its task's block plus the
+    lengths of the blocks before, so no line is shuffled. The lines are kept in the shared `folder`.
+    """
+    block = ["file_name", "block_start"]
+    placed = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line_text"),
+    )
+    lines = durable(placed, folder)
+    blocks = lines.groupBy(*block).agg(F.count("*").alias("length"), F.max("place").alias("last"))
+    lines_to_end = F.sum("length").over(Window.partitionBy("file_name").orderBy("block_start"))
+    shifts = durable(blocks.select(*block, (lines_to_end - F.col("last")).alias("shift")), folder)
+    numbered = lookup(lines, shifts, block)
+    return numbered.selectExpr("file_name", "place + shift AS line_no", "line_text")
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace `path` by CSV files that read back without loss; only empty text turns null."""
     rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)

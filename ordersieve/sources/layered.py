@@ -49,26 +49,25 @@ class LayeredTable:
         """The number of the newest finished change, -1 for a table that was never written."""
         return max(self._finished[_WHOLE] | self._finished[_CHANGES], default=-1)
 
-    @property
-    def unfolded_layers(self) -> int:
-        """How many changes a reader has to lay over the newest full copy."""
-        return len(self._needed(self.last_layer)[1])
-
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as it is, or as it was after change `as_of`."""
+        return self.read_with_layer(as_of).drop("layer")
+
+    def read_with_layer(self, as_of: int | None = None) -> DataFrame:
+        """Like `read`, with the number of the change that wrote each row as `layer`."""
         whole, changes = self._needed(self.last_layer if as_of is None else as_of)
         if not changes:
-            return self._scan(_WHOLE, whole).drop("layer")
+            return self._scan(_WHOLE, whole)
         changed = self._scan(_CHANGES, changes)
         newest = changed
         if self.keys and len(changes) > 1:
             newest = first_per_key(changed, self.keys, [F.desc("layer")])
         if not whole:
-            return newest.drop("layer")
+            return newest
         kept = self._scan(_WHOLE, whole)
         if self.keys:
             kept = join_null_safe(kept, changed, self.keys, "left_anti")
-        return kept.unionByName(newest).drop("layer")
+        return kept.unionByName(newest)
 
     def changes(self) -> DataFrame:
         """The rows of all changes made with `add`, with the change's number as `layer`."""
@@ -87,9 +86,10 @@ class LayeredTable:
         """Make `rows` the whole table, and return the change's number."""
         return self._write(_WHOLE, rows, layer)
 
-    def fold(self) -> None:
-        """Write a full copy of the present rows, after which readers need no earlier folder."""
-        if self.unfolded_layers:
+    def fold(self, after: int = 1) -> None:
+        """Write a full copy if readers have to lay at least `after` changes over the newest one."""
+        _, changes = self._needed(self.last_layer)
+        if len(changes) >= after:
             self.replace(self.read(), self.last_layer)
 
     def _list_finished(self, kind: str) -> set[int]:
@@ -112,6 +112,8 @@ class LayeredTable:
     def _write(self, kind: str, rows: DataFrame, layer: int | None) -> int:
         layer = self.last_layer + 1 if layer is None else layer
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        if self.partition_by:
+            typed = typed.hint("rebalance", *self.partition_by)
         writer = typed.write.mode("overwrite").options(**_WRITE_OPTIONS)
         writer.partitionBy(*self.partition_by).parquet(f"{self.path}/{kind}/layer={layer}")
         self._finished[kind].add(layer)

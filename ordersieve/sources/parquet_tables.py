@@ -9,8 +9,6 @@ from ordersieve.sources import files
 # Holds the province of the rare rows whose folder is not named after it; null in all others.
 _PROVINCE_TEXT = "province_text"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-# Names that Spark reads back as null, that it skips when listing, or that no file system takes.
-_UNFIT_NAME = rf"\A(?:{_NULL_FOLDER})?\z|\._COPYING_\z|\x00"
 # Escaping can triple a name, and most file systems stop at 255 bytes.
 _MAX_NAME_BYTES = 80
 
@@ -44,7 +42,9 @@ def append_rows(rows: DataFrame, path: str) -> DataFrame:
 
 
 def _is_unfit_name(province: Column) -> Column:
-    return (F.octet_length(province) > _MAX_NAME_BYTES) | province.rlike(_UNFIT_NAME)
+    """Names that Spark reads back as null or skips when listing, or that no file system takes."""
+    misread = province.isin("", _NULL_FOLDER) | province.endswith("._COPYING_")
+    return misread | province.contains("\0") | (F.octet_length(province) > _MAX_NAME_BYTES)
 
 
 def _folder_name(province: Column) -> Column:
@@ -102,8 +102,8 @@ def write_folders(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
 def write_by_province(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store rows in one folder per province, in files of a good size.
 
-    Rebalancing gathers each small province into one file and divides a large one among as many
-    tasks as its size needs, where repartitioning by province would give it to a single task.
+    Rebalancing gathers the rows by province and divides an oversized partition among as many
+    tasks as it needs, where repartitioning would give a large province to a single task.
     """
     write_folders(rows.hint("rebalance", "province"), path, mode)
 

@@ -12,12 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from ordersieve.functions.cells import empty_as_null
 from ordersieve.functions.money import sum_where
 from ordersieve.jobs.publish import publish_rows
-from ordersieve.operators.validation import passes
+from ordersieve.operators.validation import keep_passing
 from ordersieve.plans import rules
 from ordersieve.plans.messages import POSITION
 from ordersieve.plans.orders import typed
 from ordersieve.plans.reports import MEASURES, order_report
-from ordersieve.sources.topics import FolderTopic, StartPosition, Topic
+from ordersieve.sources.topics import StartPosition, Topic
 from ordersieve.streaming.events import AppendStream, InspectStream
 from ordersieve.streaming.replay import in_batches, sized_for_batches, stretches
 from ordersieve.streaming.reports import CompleteReportStream, UpdateReportStream
@@ -33,7 +33,7 @@ def restart_drill(messages: DataFrame, folder: str) -> DataFrame:
     Returns per province what each has to show, which must be as if they had never stopped.
     """
     spark = messages.sparkSession
-    topic = FolderTopic(f"{folder}/topic")
+    topic = sized_for_batches(spark, f"{folder}/topic", messages.count(), 2)
     settings = StreamSettings.under(folder, topic)
     table, report = AppendStream(spark, settings), CompleteReportStream(spark, settings)
     for stretch in stretches(messages, 2):
@@ -84,7 +84,7 @@ def parity_drill(feed: DataFrame, folder: str, batches: int = 3) -> DataFrame:
     settings = StreamSettings.under(folder, in_batches(spark, topic, batches))
     streamed = _PublishedFeedReport(spark, settings).drain().result()
 
-    report = order_report(typed(feed).where(passes(rules.STREAM_RULES)))
+    report = order_report(keep_passing(typed(feed), rules.STREAM_RULES))
     batch = report.select("province", F.struct(*MEASURES).alias("batch"))
     matches = F.lit(True)
     for name, data_type in report.drop("province").dtypes:
@@ -112,16 +112,17 @@ def _await_messages(query: StreamingQuery, total: int) -> None:
 
 def live_drill(messages: DataFrame, folder: str, deliveries: int = 3, **options) -> DataFrame:
     """Run the report on its timer while messages are being published; return its change log."""
-    topic = FolderTopic(f"{folder}/topic")
+    spark, total = messages.sparkSession, messages.count()
+    topic = sized_for_batches(spark, f"{folder}/topic", total, deliveries)
     first, *later = stretches(messages, deliveries)
     topic.append(first)
-    job = UpdateReportStream(messages.sparkSession, StreamSettings.under(folder, topic, **options))
+    job = UpdateReportStream(spark, StreamSettings.under(folder, topic, **options))
     query = job.start()
     try:
         _await_messages(query, first.count())
         for stretch in later:
             topic.append(stretch)
-        _await_messages(query, messages.count())
+        _await_messages(query, total)
     finally:
         query.stop()
     return job.change_log()

@@ -76,8 +76,7 @@ class CurrentReportStream(TableStreamJob):
         report = totals.agg(*sums("total_customers", *_TALLIES)).where("total_orders > 0")
         table.replace(report, batch_id)
         for side_table in (self._orders, self._pairs):
-            if side_table.unfolded_layers >= self.fold_after:
-                side_table.fold()
+            side_table.fold(after=self.fold_after)
 
     def result(self) -> DataFrame:
         amount = join_amount(F.col("amount_units"), F.col("amount_remainder"))

@@ -8,7 +8,7 @@ from typing import ClassVar, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ordersieve.session import defaults
+from ordersieve.session import defaults, is_local
 from ordersieve.sources import files
 from ordersieve.sources.layered import LayeredTable
 from ordersieve.sources.topics import StartPosition, Topic
@@ -35,6 +35,17 @@ _MOUNTED_SETTINGS = {
 }
 
 
+def _query_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    """Settings for a streaming query, which apply only where the session makes no choice."""
+    settings = dict(_STATE_SETTINGS)
+    if files.is_mounted(spark, checkpoint):
+        settings |= _MOUNTED_SETTINGS
+    if is_local(spark):
+        # State partitions are never merged at run time, and each costs a commit in every batch.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
+
+
 @dataclass(frozen=True)
 class StreamSettings:
     """Each job keeps its checkpoint and its output in a folder of its own under the two roots.
@@ -81,8 +92,7 @@ class StreamJob(ABC):
         trigger = {"availableNow": True} if once else {"processingTime": settings.interval}
         writer = self.writer(messages).option("checkpointLocation", self.checkpoint)
         log.info("starting mode %s with checkpoint %s", self.mode, self.checkpoint)
-        mounted = files.is_mounted(self.spark, self.checkpoint)
-        with defaults(self.spark, _STATE_SETTINGS | (_MOUNTED_SETTINGS if mounted else {})):
+        with defaults(self.spark, _query_defaults(self.spark, self.checkpoint)):
             return writer.trigger(**trigger).start()
 
     def drain(self) -> Self:
@@ -142,7 +152,7 @@ class TableStreamJob(StreamJob):
             self.store(table, batch, batch_id)
             if self.settings.echo:
                 table.written_by(batch_id).show(_ECHO_ROWS, truncate=False)
-            if self.keys and table.unfolded_layers >= self.fold_after:
-                table.fold()
+            if self.keys:
+                table.fold(after=self.fold_after)
 
         return self.rows(messages).writeStream.outputMode(self.output_mode).foreachBatch(on_batch)
