@@ -23,6 +23,7 @@ from ordersieve.schemas import LEGACY_ORDER_COLUMNS
 from ordersieve.session import build_session
 from ordersieve.sources.csv_files import read_customers, read_orders
 from ordersieve.sources.parquet_tables import write_table
+from ordersieve.sources.scratch import scratch_scope
 from ordersieve.sources.topics import FolderTopic, KafkaTopic, StartPosition, Topic
 from ordersieve.streaming.modes import MODES, run_stream_job
 from ordersieve.streaming.runner import StreamSettings
@@ -34,10 +35,10 @@ def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)
 
 
-def _topic(args: Namespace) -> Topic:
+def _topic(args: Namespace, batch_size: int | None = None) -> Topic:
     if args.topic_folder:
-        return FolderTopic(args.topic_folder, args.topic)
-    return KafkaTopic(args.bootstrap, args.topic)
+        return FolderTopic(args.topic_folder, args.topic, files_per_batch=batch_size)
+    return KafkaTopic(args.bootstrap, args.topic, messages_per_batch=batch_size)
 
 
 def start_position(text: str) -> StartPosition:
@@ -117,13 +118,14 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Send every row of the order files to a topic as a keyed JSON message."""
-    run_publish_job(spark, args.orders, _topic(args), args.repeat, args.multi_line)
+    run_publish_job(spark, args.orders, _topic(args), args.rounds, args.multi_line)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Consume a topic of order messages in one of the modes, resuming from its checkpoint."""
+    topic = _topic(args, args.batch_size)
     settings = StreamSettings(
-        _topic(args), args.checkpoint_root, args.output_root, args.start, args.interval, args.echo
+        topic, args.checkpoint_root, args.output_root, args.start, args.interval, args.echo
     )
     customers = read_customers(spark, args.customers) if args.customers else None
     run_stream_job(spark, args.mode, settings, args.once, customers)
@@ -196,7 +198,7 @@ def build_parser() -> ArgumentParser:
     publish = command("publish", _publish)
     _add_order_files(publish)
     _add_topic(publish)
-    publish.add_argument("--repeat", type=int, default=1, help="how often to send all rows")
+    publish.add_argument("--rounds", type=int, default=1, help="how often to send all rows")
 
     stream = command("stream", _stream, f"modes:\n{_summaries(MODES)}")
     _add_topic(stream)
@@ -208,6 +210,7 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--output-root", required=True)
     stream.add_argument("--once", action="store_true", help="consume the backlog and stop")
     stream.add_argument("--interval", default=StreamSettings.interval, help="time between batches")
+    stream.add_argument("--batch-size", type=int, help="most Kafka messages, or files, per batch")
     stream.add_argument("--echo", action="store_true", help="also print what each batch emits")
     stream.add_argument("--customers", help="customer CSV files, for the customer check")
 
@@ -223,5 +226,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("ordersieve").setLevel(logging.INFO)
-    with build_session(args.master) as spark:
+    with build_session(args.master) as spark, scratch_scope(spark):
         args.run(spark, args)

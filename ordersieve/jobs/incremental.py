@@ -50,7 +50,7 @@ class CurrentOrders:
     def merge(self, delivery: DataFrame) -> DataFrame:
         """Write the winning row of each delivered order; return all orders with their `outcome`."""
         self._table.fold(after=_FOLD_AFTER)
-        layer = self._table.add(merge_outcomes(self.read(), delivery))
+        layer = self._table.add(merge_outcomes(self._table.read_keys(delivery), delivery))
         outcome = F.when(F.col("layer") == layer, F.col("outcome")).otherwise("UNTOUCHED")
         return self._table.read_with_layer().select(*ORDER_COLUMNS, outcome.alias("outcome"))
 
@@ -86,7 +86,8 @@ class Quarantine:
         for table in (self._accepted, self._held):
             table.fold(after=_FOLD_AFTER)
         held = self.held()
-        resent = merge_outcomes(held, corrections).where("outcome <> 'INSERTED'")
+        contested = failed(self._held.read_keys(corrections))
+        resent = merge_outcomes(contested, corrections).where("outcome <> 'INSERTED'")
         rechecked = durable(_with_reasons(resent, customers, corrections))
         # Accepted first: a stop in between leaves an order in both tables, never in neither.
         self._accepted.add(typed(passed(rechecked)))
@@ -147,18 +148,18 @@ class MonthlyReport:
         Returns the whole report, with each group's `order_change`.
         """
         self._orders.fold(after=_FOLD_AFTER)
-        stored = self._orders.read()
+        outcomes = merge_outcomes(self._orders.read_keys(delivery), delivery)
         changes, earlier = concurrently(
             self._spark,
-            lambda: durable(_with_month(changed(merge_outcomes(stored, delivery)))),
+            lambda: durable(_with_month(changed(outcomes))),
             lambda: durable(self.read().selectExpr(*self._GROUP, "total_orders AS earlier_orders")),
         )
         touched = F.explode(F.array("order_month", _month("stored.order_date"))).alias("month")
         months = {row.month for row in changes.select(touched).dropna().distinct().collect()}
         log.info("the delivery affects the months %s", sorted(months))
 
-        kept = join_null_safe(stored, changes, _KEY, "left_anti")
-        merged = kept.unionByName(changes.select(*stored.columns))
+        kept = join_null_safe(self._orders.read(), changes, _KEY, "left_anti")
+        merged = kept.unionByName(changes.select(*kept.columns))
         affected = merged.where(F.col("order_month").isin(months))
         self._replace_months(durable(self._report_on(affected, customers)), months)
         # Orders last: until they are stored, a rerun finds the same months to recompute.
@@ -172,8 +173,8 @@ class MonthlyReport:
         return order_report(accept(current, customers), self._GROUP)
 
     def _write_months(self, report: DataFrame, overwrite: str) -> None:
-        writer = report.repartition("order_month").write.partitionBy("order_month").mode("overwrite")
-        writer.option("partitionOverwriteMode", overwrite).parquet(self._report_path)
+        writer = report.repartition("order_month").write.partitionBy("order_month")
+        writer.option("partitionOverwriteMode", overwrite).parquet(self._report_path, "overwrite")
 
     def _replace_months(self, report: DataFrame, months: set[str]) -> None:
         self._write_months(report, "dynamic")

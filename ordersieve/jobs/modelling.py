@@ -52,11 +52,11 @@ def run_cancellation_job(
 def run_province_job(
     feed: DataFrame, customers: DataFrame, output: str, score_from: date
 ) -> ModelRun:
-    """Write `province_review`: suggestions for orders without a province or from `score_from` on."""
-    accepted = accepted_orders(feed, customers)
+    """Write `province_review`: suggestions where the province is blank or the order is later."""
+    columns = ("order_id", "order_day", "customer_id", "province")
     is_training = (F.col("order_day") < score_from) & ~is_blank("province")
     with temporary_folder(feed.sparkSession, "provinces") as folder:
-        orders = durable(accepted.select("order_id", "order_day", "customer_id", "province"), folder)
+        orders = durable(accepted_orders(feed, customers).select(*columns), folder)
         suggested = provinces.suggest(orders.where(~is_training), orders.where(is_training), folder)
         review = write_table(
             suggested.select("order_id", "province", "suggested_province", "confidence"),

@@ -94,7 +94,8 @@ def run_quality_job(
         valid = passed(checked)
         actions = [lambda: store_checked(checked, output)]
         if trial_rows is not None:
-            actions.append(lambda: write_mode_trial(valid, trial_rows, f"{output}/write_mode_trial"))
+            copy = f"{output}/write_mode_trial"
+            actions.append(lambda: write_mode_trial(valid, trial_rows, copy))
         stored = concurrently(spark, *actions)[0]
 
         totals, valid_count, quarantined = concurrently(

@@ -39,7 +39,11 @@ def _store_report(accepted: DataFrame, output: str) -> DataFrame:
 
 
 def run_report_job(
-    spark: SparkSession, orders_path: str, customers_path: str, output: str, multi_line: bool = False
+    spark: SparkSession,
+    orders_path: str,
+    customers_path: str,
+    output: str,
+    multi_line: bool = False,
 ) -> ReportRun:
     """Run the job on CSV files. Raises `VerificationError` if the stored orders don't add up."""
     feed = read_orders(spark, orders_path, multi_line=multi_line)

@@ -22,6 +22,7 @@ TRAITS = ("customer_id", "province", "customer_type")
 _PRIOR_ORDERS = 8.0
 # Amounts count as at most this many standard deviations from the mean, on a logarithmic scale.
 _AMOUNT_DEVIATIONS = 3.0
+_GRID_STEP = 0.05
 _RISK_BINS = 10_000
 _RECORDS = "value string, settled bigint, lost bigint, trait string"
 _WEIGHTS = "base_rate double, log_mean double, log_spread double, bias double, slopes array<double>"
@@ -73,6 +74,25 @@ def _features(base_rate: float, log_mean: float, log_spread: float, training: bo
     return features
 
 
+def _regress(examples: DataFrame, features: list[Column]) -> tuple[float, list[float]]:
+    """The bias and slopes for `cancelled`.
+
+    The orders are read once, to count them on a grid of the features. The optimiser's many passes
+    then go over the grid, whose size doesn't grow with the orders.
+    """
+    cell = {f"step_{n}": F.rint(feature / _GRID_STEP) for n, feature in enumerate(features)}
+    grid = examples.withColumns(cell).groupBy("cancelled", *cell).count()
+    weighted = grid.select(
+        F.col("cancelled").cast("double").alias("label"),
+        array_to_vector(F.array(*(F.col(step) * _GRID_STEP for step in cell))).alias("features"),
+        "count",
+    )
+    # Without standardising, the penalty keeps a nearly constant record from leaking the label.
+    regression = LogisticRegression(regParam=1e-3, standardization=False, tol=1e-4)
+    model = regression.setWeightCol("count").fit(weighted)
+    return model.intercept, model.coefficients.toArray().tolist()
+
+
 def fit(settled: DataFrame, path: str) -> None:
     """Store at `path` a model fitted to orders with an amount, the traits and `cancelled`."""
     spark = settled.sparkSession
@@ -93,14 +113,8 @@ def fit(settled: DataFrame, path: str) -> None:
 
     bias, slopes = math.log(base_rate / (1 - base_rate)), [0.0] * (1 + len(TRAITS))
     if 0 < lost < orders:
-        examples = _with_records(settled, _read_records(spark, path)).select(
-            F.col("cancelled").cast("double").alias("label"),
-            array_to_vector(F.array(*_features(*scales, training=True))).alias("features"),
-        )
-        # Without standardising, the penalty keeps a nearly constant record from leaking the label.
-        regression = LogisticRegression(regParam=1e-3, standardization=False, tol=1e-4)
-        model = regression.fit(examples)
-        bias, slopes = model.intercept, model.coefficients.toArray().tolist()
+        examples = _with_records(settled, _read_records(spark, path))
+        bias, slopes = _regress(examples, _features(*scales, training=True))
     write_table(inline_rows(spark, [(*scales, bias, slopes)], _WEIGHTS), f"{path}/weights")
 
 

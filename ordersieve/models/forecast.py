@@ -18,6 +18,8 @@ _HALF_LIFE_DAYS = 120
 # A day further than this many standard deviations from the fit counts only as that far.
 _PEAK_DEVIATIONS = 2.0
 _FITTING_STEPS = 25
+# A normal distribution's standard deviation, in median absolute deviations.
+_DEVIATION_PER_MEDIAN = 1.4826
 
 
 @dataclass(frozen=True)
@@ -68,9 +70,9 @@ def _fit_rhythm(totals: np.ndarray, horizon: int) -> np.ndarray:
 
 
 def _deviation(totals: np.ndarray, fitted: np.ndarray) -> np.ndarray:
-    """Each day's standard deviation: that of a Poisson count, or more if the totals scatter more."""
+    """Each day's standard deviation: a Poisson count's, or more if the totals scatter more."""
     poisson = np.sqrt(fitted + 1)
-    return poisson * max(1.0, 1.4826 * np.median(np.abs(totals - fitted) / poisson))
+    return poisson * max(1.0, _DEVIATION_PER_MEDIAN * np.median(np.abs(totals - fitted) / poisson))
 
 
 def forecast(daily: DataFrame, period: Period) -> DataFrame:

@@ -29,7 +29,7 @@ def _listing_cost(sized: DataFrame) -> float:
 
 def _subtract(contents: DataFrame, cuts: DataFrame) -> DataFrame:
     """The contents of each cut: those of its group that its anchor group lacks."""
-    candidates = lookup(contents, cuts.drop("size"), ["group"], "inner")
+    candidates = lookup(contents, cuts.drop("size"), ["group"], "inner", repeated_keys=True)
     anchored = contents.withColumnRenamed("group", "anchor")
     outside = lookup(candidates, anchored, ["anchor", "other"], "left_anti")
     return outside.select(F.col("cut").alias("group"), "other")
@@ -58,7 +58,7 @@ def count_companions(memberships: DataFrame, folder: str) -> DataFrame:
         rest = lookup(rest, cuts.drop("size"), ["group", "anchor"])
         holdings = _with_sizes(rest.select(F.col("cut").alias("group"), "member"), contents, folder)
 
-    remaining = lookup(contents, holdings.drop("size"), ["group"], "inner")
+    remaining = lookup(contents, holdings.drop("size"), ["group"], "inner", repeated_keys=True)
     listed = remaining.select("member", "other").distinct().select("member", F.lit(1).alias("size"))
     parts = reduce(DataFrame.unionByName, counted, listed)
     return parts.groupBy("member").agg((F.sum("size") - 1).alias("companions"))

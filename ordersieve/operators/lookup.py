@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from ordersieve.operators.skew import pieces_per_key
+from ordersieve.session import shuffle_partitions
 
-BROADCAST_LIMIT_BYTES = 64 << 20
+# The most of a table that a task is asked to hold in memory, broadcast or shuffled.
+IN_MEMORY_LIMIT_BYTES = 64 << 20
 _WORD_BYTES = 8
 
 
@@ -30,7 +32,7 @@ def measure_bytes(table: DataFrame) -> int:
 def may_broadcast(spark: SparkSession, size_bytes: int) -> bool:
     """Whether a table of this size is small enough, unless the session forbids broadcasts."""
     forbidden = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return size_bytes <= BROADCAST_LIMIT_BYTES and not forbidden
+    return size_bytes <= IN_MEMORY_LIMIT_BYTES and not forbidden
 
 
 def lookup(
@@ -41,25 +43,32 @@ def lookup(
     *,
     table_bytes: int | None = None,
     sample_from: DataFrame | None = None,
+    repeated_keys: bool = False,
 ) -> DataFrame:
-    """Left, inner, semi or anti join of `rows` with `table`.
+    """Left, inner, semi or anti join of `rows` with a `table` that has one row per key.
 
     `table` is broadcast if its measured size allows. Beyond that both sides are shuffled, with
     the rows of each hot key (null included) divided among several tasks that all get its matches.
+    The rows are sorted only if a task's share of the table may be too large to hash, as it always
+    may if the table has `repeated_keys`.
 
     To save computing either side twice, pass `table_bytes`, an upper bound measured on a cheaper
     table, and `sample_from`, a cheaper table in which the same keys are hot as in `rows`.
     """
+    spark, on = rows.sparkSession, list(keys)
     size = measure_bytes(table) if table_bytes is None else table_bytes
-    if may_broadcast(rows.sparkSession, size):
-        return rows.join(F.broadcast(table), list(keys), how)
+    if may_broadcast(spark, size):
+        return rows.join(F.broadcast(table), on, how)
+
     pieces = pieces_per_key(rows if sample_from is None else sample_from, keys)
-    if pieces is None:
-        return rows.join(table, list(keys), how)
-    # The input partition separates even identical rows, and is the same when a task is retried.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % pieces)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    if pieces is not None:
+        # The input partition separates even identical rows, and is the same when a task is retried.
+        rows = rows.withColumn("_salt", F.spark_partition_id() % pieces)
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        on.append("_salt")
+    if not repeated_keys and size <= IN_MEMORY_LIMIT_BYTES * shuffle_partitions(spark):
+        table = table.hint("shuffle_hash")
+    return rows.join(table, on, how).drop("_salt")
 
 
 def join_null_safe(

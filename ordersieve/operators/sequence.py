@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ordersieve.sources.scratch import durable
+
 
 @dataclass(frozen=True)
 class Step:
@@ -65,6 +67,15 @@ def running_max(name: str) -> Step:
     )
 
 
+def with_even_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add a `block` for `in_sequence`, where no expression is sure to give blocks of even size.
+
+    The blocks are ranges that Spark finds by sampling, and are stored so that they stay the same.
+    """
+    ranged = rows.repartitionByRange(*keys, *order)
+    return durable(ranged.withColumn("block", F.spark_partition_id()))
+
+
 def in_sequence(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column | None, **steps: Step
 ) -> DataFrame:

@@ -10,6 +10,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordersieve.session import shuffle_partitions
+from ordersieve.sources.scratch import durable
+
 SAMPLE_FRACTION = 0.01
 # A key with fewer rows than this is no burden for a task, whatever its share.
 MIN_HOT_ROWS = 20_000
@@ -24,8 +27,7 @@ def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
     Only as many keys as there are pieces can exceed a piece, which bounds what is collected.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    all_pieces = partitions * _PIECES_PER_PARTITION
+    all_pieces = shuffle_partitions(rows.sparkSession) * _PIECES_PER_PARTITION
     digest = F.xxhash64(*keys)
     sample = rows.sample(SAMPLE_FRACTION, seed=0).select(digest.alias("digest"))
     largest = sample.rollup("digest").count().orderBy(F.desc("count")).limit(all_pieces + 1)
@@ -48,13 +50,17 @@ def by_key_size(
     ordinary: Transform,
     hot: Transform,
     sample_from: DataFrame | None = None,
+    costly: bool = False,
 ) -> DataFrame:
     """Send each key's rows through one of two plans that compute the same thing.
 
     `ordinary` may gather a key in one task, which usually takes a single shuffle; `hot` must
     not. `sample_from` is a cheaper table in which the same keys are hot, such as the raw input.
+    `costly` rows are stored before both plans read them.
     """
     pieces = pieces_per_key(rows if sample_from is None else sample_from, keys)
     if pieces is None:
         return ordinary(rows)
+    if costly:
+        rows = durable(rows)
     return ordinary(rows.where(pieces == 1)).unionByName(hot(rows.where(pieces > 1)))

@@ -6,40 +6,40 @@ from pyspark.sql import functions as F
 from ordersieve.functions.times import seconds_between
 from ordersieve.operators.lookup import lookup
 from ordersieve.operators.quantiles import exact_quantiles
-from ordersieve.operators.sequence import in_sequence, previous
+from ordersieve.operators.sequence import in_sequence, previous, with_even_blocks
 from ordersieve.operators.skew import by_key_size
 from ordersieve.plans.orders import accepted_orders, typed
 from ordersieve.sources.scratch import durable
 
 _ALIKE = ("customer_id", "province", "order_date", "amount")
-_ID_BLOCK_BITS = 16
+_SEQUENCE = ("updated_at_ts", "order_id")
 
 
-def suspected_doubles(feed: DataFrame, customers: DataFrame, max_gap_seconds: int = 600) -> DataFrame:
+def _with_predecessor(rows: DataFrame, block: Column | None = None) -> DataFrame:
+    steps = {"previous_order_id": previous("order_id"), "previous_at": previous("updated_at_ts")}
+    return in_sequence(rows, _ALIKE, _SEQUENCE, block, **steps)
+
+
+def _with_predecessor_in_blocks(rows: DataFrame) -> DataFrame:
+    blocked = with_even_blocks(rows, _ALIKE, _SEQUENCE)
+    return _with_predecessor(blocked, F.col("block")).drop("block")
+
+
+def suspected_doubles(
+    feed: DataFrame, customers: DataFrame, max_gap_seconds: int = 600
+) -> DataFrame:
     """Orders that closely follow another of the same customer, province, date and amount.
 
     Each is compared with its direct predecessor only, so the work is linear in the orders.
     """
-
-    def with_predecessor(rows: DataFrame, block: Column | None) -> DataFrame:
-        return in_sequence(
-            rows,
-            _ALIKE,
-            ["updated_at_ts", "order_id"],
-            block,
-            previous_order_id=previous("order_id"),
-            previous_at=previous("updated_at_ts"),
-        )
-
-    timed = accepted_orders(feed, customers).select("order_id", "updated_at_ts", *_ALIKE)
-    # A flood of alike orders may share one second, so blocks also divide the ids.
-    second_and_ids = F.struct("updated_at_ts", F.shiftright("order_id", _ID_BLOCK_BITS))
+    timed = accepted_orders(feed, customers).select(*_SEQUENCE, *_ALIKE)
     paired = by_key_size(
-        timed.dropna(subset=["order_id", "customer_id", "updated_at_ts"]),
+        timed.dropna(subset=[*_SEQUENCE, "customer_id"]),
         _ALIKE,
-        ordinary=lambda rows: with_predecessor(rows, None),
-        hot=lambda rows: with_predecessor(rows, second_and_ids),
+        ordinary=_with_predecessor,
+        hot=_with_predecessor_in_blocks,
         sample_from=typed(feed),
+        costly=True,
     )
     gap = seconds_between("previous_at", "updated_at_ts")
     return paired.where(gap <= max_gap_seconds).select(

@@ -9,7 +9,7 @@ from ordersieve.functions.times import seconds_between
 from ordersieve.operators.barrier import keep_where
 from ordersieve.operators.sequence import Step, following, in_sequence, running_sum
 from ordersieve.operators.skew import by_key_size
-from ordersieve.plans.orders import CANCELLED, PAID, PENDING, accept, latest_per, typed, with_time
+from ordersieve.plans.orders import accept, latest_per, order_state, typed, with_time
 from ordersieve.plans.reports import ADDITIVE_MEASURES, additive_measures, as_report, sums
 
 _MONTHS = 12
@@ -53,11 +53,9 @@ def version_history(feed: DataFrame) -> DataFrame:
 
 def status_transitions(feed: DataFrame) -> DataFrame:
     """How often, and how fast, orders go from one state to another between adjacent versions."""
-    status = F.col("status")
-    state = F.when(status.isin(PAID, PENDING, CANCELLED), status).otherwise("OTHER")
     versions = _along_versions(
         feed,
-        [state.alias("from_status")],
+        [order_state().alias("from_status")],
         to_status=following("from_status"),
         next_at=following("updated_at_ts"),
     )
@@ -86,7 +84,7 @@ def month_end_snapshots(feed: DataFrame, customers: DataFrame, year: int) -> Dat
     """The province report as it stood at the end of each month of `year`.
 
     Orders are not copied into every snapshot. Each carries the set of its months as bits, and only
-    totals per set of months are spread out at the end. A customer's set is the union of its orders'.
+    totals per set of months are spread out at the end. A customer's set unites its orders'.
     """
     day = F.col("updated_at_ts").cast("date")
     months_in = (F.year(day) - year) * _MONTHS + F.month(day) - 1

@@ -3,18 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersieve.operators.lookup import join_null_safe
 from ordersieve.plans.orders import RECENCY, with_time
 
 
-def merge_outcomes(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+def merge_outcomes(contested: DataFrame, delivery: DataFrame) -> DataFrame:
     """Per delivered order: the winning row, the `stored` row it competed with, and the `outcome`.
 
-    That is INSERTED for a new order, UPDATED if a differing row wins, and otherwise IGNORED. Only
-    the stored rows of delivered orders take part in the comparison.
+    That is INSERTED for a new order, UPDATED if a differing row wins, and otherwise IGNORED.
+    `contested` holds the stored rows of the delivered orders, and no others.
     """
     version = F.struct(*RECENCY)
-    contested = join_null_safe(stored, delivery.select("order_id").distinct(), ["order_id"], "semi")
     candidates = contested.select("order_id", version.alias("row"), version.alias("stored"))
     delivered = with_time(delivery).select("order_id", version.alias("row"))
     outcome = (

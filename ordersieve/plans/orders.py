@@ -44,6 +44,12 @@ def order_level(floors: dict[str, float] = LEVEL_FLOORS) -> Column:
     return band_from(F.col("amount"), floors, "LOW").alias("order_level")
 
 
+def order_state() -> Column:
+    """The typed status if it is one of the three known ones, else OTHER."""
+    status = F.col("status")
+    return F.when(status.isin(PAID, PENDING, CANCELLED), status).otherwise("OTHER")
+
+
 def clean_orders(feed: DataFrame) -> DataFrame:
     """Every row typed, with flags for its amount and date. Nothing is dropped or guessed."""
     return typed(with_time(feed)).select(
@@ -128,6 +134,13 @@ def orders_without_customer(feed: DataFrame, customers: DataFrame) -> DataFrame:
     return known.where("NOT is_listed").select("order_id", "customer_id")
 
 
+def unmapped_orders(feed: DataFrame, customers: DataFrame) -> DataFrame:
+    """The accepted orders that get no customer name, and which of the two files is the `cause`."""
+    cause = F.when(F.isnull("customer_id"), "ORDER_WITHOUT_ID").otherwise("CUSTOMER_WITHOUT_NAME")
+    nameless = accepted_orders(feed, customers, details=True).where("customer_name IS NULL")
+    return nameless.select("order_id", "customer_id", "province", "amount", cause.alias("cause"))
+
+
 def union_layouts(archive: DataFrame, feed: DataFrame) -> DataFrame:
     """All rows of both layouts, typed; `superseded` marks archive rows whose id the feed has."""
     feed_ids = feed.select("order_id")

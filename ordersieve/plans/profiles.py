@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from ordersieve.functions.cells import is_blank, number, readable_time, real_date, shape
 from ordersieve.functions.money import sum_where
 from ordersieve.functions.times import month_of
+from ordersieve.operators.compare import stack
 from ordersieve.operators.ranking import most_frequent
 from ordersieve.operators.skew import by_key_size
 from ordersieve.operators.validation import passes
 from ordersieve.plans import rules
 from ordersieve.plans.customers import listed_ids
-from ordersieve.plans.orders import typed, with_time
+from ordersieve.plans.orders import order_level, order_state, quality_checked, typed, with_time
 from ordersieve.plans.reports import sums
 from ordersieve.schemas import ORDER_COLUMNS
 
@@ -155,6 +156,46 @@ def daily_quality_alerts(feed: DataFrame, baseline_days: int = 28, factor: int =
     )
 
 
+def delivery_drift(
+    feed: DataFrame, delivery: DataFrame, min_score: float = 4.0, min_ratio: float = 1.25
+) -> DataFrame:
+    """The share of each province, state, level and set of reasons, in a delivery and in the feed.
+
+    `score` is the difference in standard errors. Large tables make any difference significant,
+    so a value has only `drifted` if one share is also over `min_ratio` times the other.
+    """
+    sides = {"feed": quality_checked(feed), "delivery": quality_checked(delivery)}
+    traits = {
+        "province": F.col("province"),
+        "state": order_state(),
+        "order_level": F.when(F.col("amount") > 0, order_level()),
+        "error_reason": F.col("error_reason"),
+    }
+    counts = (
+        stack(sides, "side")
+        .groupBy(*(value.alias(name) for name, value in traits.items()))
+        .agg(*(F.count_if(F.col("side") == side).alias(f"{side}_rows") for side in sides))
+        .unpivot(["feed_rows", "delivery_rows"], list(traits), "trait", "value")
+        .groupBy("trait", "value")
+        .agg(*sums("feed_rows", "delivery_rows"))
+    )
+    feed_size, delivery_size = (F.nullifzero(F.lit(float(t.count()))) for t in (feed, delivery))
+    usual, new = F.col("feed_rows") / feed_size, F.col("delivery_rows") / delivery_size
+    pooled = (F.col("feed_rows") + F.col("delivery_rows")) / (feed_size + delivery_size)
+    error = F.sqrt(pooled * (1 - pooled) * (1 / feed_size + 1 / delivery_size))
+    score = F.try_divide(new - usual, error)
+    is_sizeable = F.greatest(usual, new) > min_ratio * F.least(usual, new)
+    drifted = (F.abs(score) > min_score) & is_sizeable
+    return counts.withColumns(
+        {
+            "feed_share": usual,
+            "delivery_share": new,
+            "score": score,
+            "drifted": F.coalesce(drifted, F.lit(False)),
+        }
+    )
+
+
 def province_spelling_variants(feed: DataFrame) -> DataFrame:
     """Spellings that differ only in case or spacing, each with the most used one among them."""
     folded = F.lower(F.regexp_replace(F.trim("province"), " +", " ")).alias("folded_name")

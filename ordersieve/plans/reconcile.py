@@ -3,12 +3,13 @@
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ordersieve.errors import VerificationError
 from ordersieve.functions.money import TOLERANCE, same_amount, stable_sum
 from ordersieve.operators.compare import checksum, row_diff, stack
+from ordersieve.session import concurrently
 from ordersieve.sources.inputs import inline_rows
 
 _READBACK = (
@@ -58,11 +59,10 @@ def readback_report(written: DataFrame, stored: Mapping[str, DataFrame]) -> Data
         stable_sum(F.col("amount")).alias("amount"),
         checksum(written.columns).alias("checksum"),
     )
-    totals = stack({name: rows.agg(*figures) for name, rows in {"": written, **stored}.items()}, "of")
-    found = {row.of: row for row in totals.collect()}
+    scans = (rows.agg(*figures).first for rows in (written, *stored.values()))
+    before, *afters = concurrently(written.sparkSession, *scans)
 
-    def compare(name: str) -> tuple:
-        before, after = found[""], found[name]
+    def compare(name: str, after: Row) -> tuple:
         differing = 0
         if (before.row_count, before.checksum) != (after.row_count, after.checksum):
             differing = row_diff(written, stored[name]).agg(F.sum("surplus")).first()[0]
@@ -72,7 +72,7 @@ def readback_report(written: DataFrame, stored: Mapping[str, DataFrame]) -> Data
         counts, amounts = (before.row_count, after.row_count), (before.amount, after.amount)
         return name, *counts, *amounts, differing, matches
 
-    return inline_rows(written.sparkSession, [compare(name) for name in stored], _READBACK)
+    return inline_rows(written.sparkSession, list(map(compare, stored, afters)), _READBACK)
 
 
 def schema_report(tables: Mapping[str, DataFrame]) -> DataFrame:

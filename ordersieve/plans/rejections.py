@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ordersieve.functions.money import sum_where
 from ordersieve.operators.ranking import top_per_key, top_with_total
 from ordersieve.operators.validation import failed
-from ordersieve.plans.orders import check, latest_rows, latest_rows_with_tallies
+from ordersieve.plans.orders import RECENCY, check, latest_rows, latest_rows_with_tallies, with_time
 from ordersieve.plans.reports import share_of_total
 
 
@@ -58,6 +58,31 @@ def quarantine_preview(feed: DataFrame, customers: DataFrame, limit: int = 15) -
     )
 
 
+def recoverable_orders(feed: DataFrame, customers: DataFrame) -> DataFrame:
+    """The rejected orders that an older row would pass, with the newest such row.
+
+    A faulty update takes a sound order out of the report, so these are the quickest to mend.
+    """
+    versions = with_time(feed).withColumn("recency", F.struct(*RECENCY))
+    latest = F.max(F.struct("recency", "error_reason"))
+    sound = F.max(F.when(F.col("error_reason") == "", F.struct("recency", "amount")))
+    return (
+        check(versions, customers, feed=feed)
+        .groupBy("order_id")
+        .agg(latest.alias("latest"), sound.alias("sound"))
+        .where("latest.error_reason <> '' AND sound IS NOT NULL")
+        .selectExpr(
+            "order_id",
+            "latest.error_reason",
+            "latest.recency.updated_at_ts AS rejected_at",
+            "sound.recency.updated_at_ts AS sound_at",
+            "sound.recency.customer_id AS sound_customer_id",
+            "sound.amount AS sound_amount",
+            "sound.recency.order_date AS sound_order_date",
+        )
+    )
+
+
 def audit_sample(checked: DataFrame, per_stratum: int = 50, seed: int = 0) -> DataFrame:
     """A uniform sample of each combination of reasons, with weights to scale findings back up.
 

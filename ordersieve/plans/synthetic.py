@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ordersieve.functions.bands import band_up_to
 from ordersieve.plans.customers import listed_ids
 from ordersieve.schemas import ORDER_COLUMNS
+from ordersieve.session import shuffle_partitions
 
 PROVINCES = ("North", "North East", "East", "South East", "South", "West", "Highlands", "Delta")
 # Cumulative shares: 70% paid, 15% pending and the rest cancelled.
@@ -59,8 +60,11 @@ def make_orders(
         return _draw(seed, topic, "order_id")
 
     order_id = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "customer_id", "nth"), 1)
+    # Spark would size the tasks by the few bytes of the ids, not by the orders made from them.
+    tasks = shuffle_partitions(customers.sparkSession)
     orders = (
         listed_ids(customers)
+        .repartition(tasks)
         .withColumn("nth", F.explode(F.sequence(F.lit(1), F.lit(per_customer), F.lit(1))))
         .withColumn("order_id", order_id)
     )
@@ -94,13 +98,12 @@ def add_versions(feed: DataFrame, share: float = 0.05, seed: int = 0) -> DataFra
 
 def plant_faults(feed: DataFrame, share: float = 0.125, seed: int = 0) -> DataFrame:
     """Spoil one cell in about `share` of the rows, naming the kind in `planted_fault`."""
-    chosen = _draw(seed, "faulty", *feed.columns) < share
-    marked = feed.withColumns(
-        {
-            "planted_fault": F.when(chosen, _pick(list(FAULTS), _draw(seed, "kind", *feed.columns))),
-            "variant": _draw(seed, "variant", *feed.columns),
-        }
-    )
+
+    def draw(topic: str) -> Column:
+        return _draw(seed, topic, *feed.columns)
+
+    fault = F.when(draw("faulty") < share, _pick(list(FAULTS), draw("kind")))
+    marked = feed.withColumns({"planted_fault": fault, "variant": draw("variant")})
     cells = {}
     for kind, (name, choices) in FAULTS.items():
         spoilt = F.when(F.col("planted_fault") == kind, _pick(choices, F.col("variant")))

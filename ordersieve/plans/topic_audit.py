@@ -67,7 +67,8 @@ def reconcile_with_feed(messages: DataFrame, feed: DataFrame) -> DataFrame:
             F.max(F.when(~in_feed, F.col("amount"))).alias("topic_amount"),
         )
     )
-    period = F.struct(F.min("kafka_timestamp").alias("first"), F.max("kafka_timestamp").alias("last"))
+    sent_at = F.col("kafka_timestamp")
+    period = F.struct(F.min(sent_at).alias("first"), F.max(sent_at).alias("last"))
     retained = F.col("updated_at_ts").between(F.col("period.first"), F.col("period.last"))
     finding = (
         F.when(F.col("feed_rows") == 0, "NOT_IN_FEED")

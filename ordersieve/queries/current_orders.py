@@ -30,6 +30,17 @@ ORDERS_WITHOUT_CUSTOMER_SQL = f"""
 SELECT order_id, customer_id FROM {sql.CHECKED} WHERE listed IS NULL"""
 
 
+def unmapped_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The accepted orders that get no customer name, and why."""
+    return orders.unmapped_orders(*read_feeds(spark, sf_dir))
+
+
+UNMAPPED_ORDERS_SQL = f"""
+SELECT order_id, customer_id, province, amount,
+       if(listed, 'CUSTOMER_WITHOUT_NAME', 'ORDER_WITHOUT_ID') AS cause
+FROM {sql.ACCEPTED} WHERE customer_name IS NULL"""
+
+
 def report_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored table of orders whose newest version has a bad amount, date or customer."""
     rejected = failed(orders.checked_orders(*read_feeds(spark, sf_dir)))
@@ -97,6 +108,21 @@ SELECT error_reason,
 FROM {sql.CHECKED} WHERE error_reason <> '' QUALIFY preview_no <= 15"""
 
 
+def recoverable_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Orders rejected only because of a faulty update, each with its last sound version."""
+    return rejections.recoverable_orders(*read_feeds(spark, sf_dir))
+
+
+_SOUND_VERSIONS = f"(SELECT * FROM {sql.checked(sql.FEED)} WHERE error_reason = '')"
+RECOVERABLE_ORDERS_SQL = f"""
+SELECT latest.order_id, latest.error_reason, latest.updated_at_ts AS rejected_at,
+       sound.updated_at_ts AS sound_at, sound.customer_id AS sound_customer_id,
+       sound.amount AS sound_amount, sound.order_date AS sound_order_date
+FROM {sql.CHECKED} AS latest
+JOIN {sql.newest(_SOUND_VERSIONS)} AS sound ON latest.order_id IS NOT DISTINCT FROM sound.order_id
+WHERE latest.error_reason <> ''"""
+
+
 def audit_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A repeatable random sample of fifty orders per combination of reasons, with weights."""
     return rejections.audit_sample(orders.checked_orders(*read_feeds(spark, sf_dir)))

@@ -18,7 +18,8 @@ _SPLIT_LINES = r"""(
                lambda cell: CASE WHEN cell LIKE '"%"' THEN replace(cell[2:-2], '""', '"')
                                  ELSE cell END) AS cells,
            len(regexp_extract_all(content, '"')) % 2 = 1 AS broken, trim(content, ' ') = '' AS blank
-    FROM (SELECT *, regexp_replace(line_text, if(is_header, '^\x{FEFF}|\r$', '\r$'), '', 'g') content
+    FROM (SELECT *,
+                 regexp_replace(line_text, if(is_header, '^\x{FEFF}|\r$', '\r$'), '', 'g') content
           FROM (SELECT *, line_no = min(line_no) OVER (PARTITION BY file_name) AS is_header
                 FROM order_file_lines)))"""
 _LINES = f"""(

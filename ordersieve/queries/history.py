@@ -91,9 +91,7 @@ def status_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 STATUS_TRANSITIONS_SQL = f"""
-WITH states AS (
-    SELECT *, if(status IN ('PAID', 'PENDING', 'CANCELLED'), status, 'OTHER') AS state
-    FROM {_VERSIONS}),
+WITH states AS (SELECT *, {sql.STATE} AS state FROM {_VERSIONS}),
 moves AS (
     SELECT order_id, lag(state) OVER versions AS from_status, state AS to_status,
            date_diff('second', lag(updated_at_ts) OVER versions, updated_at_ts) AS waited

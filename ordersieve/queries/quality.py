@@ -56,7 +56,8 @@ def null_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 NULL_PROFILE_SQL = f"WITH feed AS {sql.FEED} " + " UNION ALL ".join(
-    f"""SELECT '{name}' AS column_name, count(*) AS total_rows, count(*) - count({name}) AS null_rows,
+    f"""SELECT '{name}' AS column_name, count(*) AS total_rows,
+        count(*) - count({name}) AS null_rows,
         count({"raw_amount" if name == "amount" else name}) - count({name}) AS unreadable_rows
         FROM feed"""
     for name in ORDER_COLUMNS
@@ -128,6 +129,33 @@ WINDOW earlier AS (ORDER BY update_day - DATE '1970-01-01'
                    RANGE BETWEEN 28 PRECEDING AND 1 PRECEDING)"""
 
 
+def delivery_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where the next delivery's mix of rows differs from the feed's, before it is merged."""
+    feed, delivery = (read_input(spark, sf_dir, name) for name in ("order_feed", "order_delta"))
+    return profiles.delivery_drift(feed, delivery)
+
+
+DELIVERY_DRIFT_SQL = f"""
+WITH counts AS (
+    SELECT trait, value, count(*) FILTER (old) AS feed_rows,
+           count(*) FILTER (NOT old) AS delivery_rows,
+           nullif((SELECT count(*) FROM order_feed), 0) AS m,
+           nullif((SELECT count(*) FROM order_delta), 0) AS n
+    FROM (SELECT old, unnest(['province', 'state', 'order_level', 'error_reason']) AS trait,
+                 unnest([province, {sql.STATE}, if(amount_ok, {sql.LEVEL}, NULL),
+                         {_QUALITY_REASONS}]) AS value
+          FROM (SELECT *, true AS old FROM {sql.FEED} UNION ALL SELECT *, false FROM {sql.DELTA}))
+    GROUP BY trait, value)
+SELECT trait, value, feed_rows, delivery_rows, feed_rows / m AS feed_share,
+       delivery_rows / n AS delivery_share,
+       (delivery_share - feed_share) / nullif(sqrt(pooled * (1 - pooled) * (1 / m + 1 / n)), 0)
+           AS score,
+       coalesce(abs(score) > 4
+                AND (feed_share > 1.25 * delivery_share OR delivery_share > 1.25 * feed_share),
+                false) AS drifted
+FROM (SELECT *, (feed_rows + delivery_rows) / (m + n) AS pooled FROM counts)"""
+
+
 def province_spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Spellings that split one province over several report rows, with the usual one."""
     return profiles.province_spelling_variants(read_input(spark, sf_dir, "order_feed"))

@@ -51,9 +51,10 @@ def timed(rows: str) -> str:
 
 def newest(rows: str, per: str = "order_id") -> str:
     """The latest of each group of typed rows."""
-    cells_down = "customer_id DESC, province DESC, raw_amount DESC, raw_status DESC, order_date DESC"
     return f"""(SELECT * FROM {rows} QUALIFY row_number() OVER (
-        PARTITION BY {per} ORDER BY updated_at_ts DESC, {cells_down}, updated_at DESC) = 1)"""
+        PARTITION BY {per}
+        ORDER BY updated_at_ts DESC, customer_id DESC, province DESC, raw_amount DESC,
+                 raw_status DESC, order_date DESC, updated_at DESC) = 1)"""
 
 
 def reasons(**conditions: str) -> str:
@@ -66,6 +67,7 @@ LEGACY = ", ".join(LEGACY_ORDER_COLUMNS)
 CURRENT = f"{LEGACY}, updated_at"
 VALID = "amount_ok AND date_ok AND province_ok"
 LEVEL = "CASE WHEN amount >= 500000 THEN 'HIGH' WHEN amount >= 200000 THEN 'MEDIUM' ELSE 'LOW' END"
+STATE = "if(status IN ('PAID', 'PENDING', 'CANCELLED'), status, 'OTHER')"
 MEASURES = """count(*) AS total_orders, count(DISTINCT customer_id) AS total_customers,
     sum(amount) AS total_amount, avg(amount) AS avg_amount,
     count(*) FILTER (status = 'PAID') AS success_orders,
@@ -77,13 +79,16 @@ ARCHIVE = typed(cells("order_archive", LEGACY_ORDER_COLUMNS))
 CUSTOMER_ROWS = cells("customer_feed", CUSTOMER_COLUMNS)
 CUSTOMERS = f"""(
     SELECT *, true AS listed FROM {CUSTOMER_ROWS} WHERE customer_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY customer_name, customer_type) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY customer_id ORDER BY customer_name, customer_type) = 1)"""
 CUSTOMER_OK = "customer_id IS NULL OR listed IS NOT NULL"
 
 
 def checked(rows: str) -> str:
     """Typed rows with customer details, order level and their reasons under the report rules."""
-    why = reasons(INVALID_AMOUNT="amount_ok", INVALID_DATE="date_ok", CUSTOMER_NOT_FOUND=CUSTOMER_OK)
+    why = reasons(
+        INVALID_AMOUNT="amount_ok", INVALID_DATE="date_ok", CUSTOMER_NOT_FOUND=CUSTOMER_OK
+    )
     return f"""(SELECT *, {why} AS error_reason, {LEVEL} AS order_level
         FROM {rows} LEFT JOIN {CUSTOMERS} USING (customer_id))"""
 
@@ -93,7 +98,7 @@ MERGED = newest(f"(SELECT * FROM {FEED} UNION ALL SELECT * FROM {DELTA})")
 CHECKED = checked(LATEST)
 ACCEPTED = f"(SELECT * FROM {CHECKED} WHERE error_reason = '')"
 
-_FIELDS = ", ".join(f"json_extract_string(payload, '$.{name}') AS {name}" for name in PAYLOAD_FIELDS)
+_FIELDS = ", ".join(f"(payload ->> '$.{name}') AS {name}" for name in PAYLOAD_FIELDS)
 _DECODED = f"""(
     SELECT * REPLACE ({whole_number("order_id")} AS order_id),
            coalesce({", ".join(PAYLOAD_FIELDS)}) IS NULL AS no_fields

@@ -84,7 +84,9 @@ SELECT order_id, nullif(customer_id, ''), nullif(province, ''), amount::DOUBLE,
 FROM new_orders"""
 
 
-def province_folder_read(spark: SparkSession, sf_dir: str, province: str | None = None) -> DataFrame:
+def province_folder_read(
+    spark: SparkSession, sf_dir: str, province: str | None = None
+) -> DataFrame:
     """One province's valid rows from its own folder alone; by default the largest province's."""
     path = f"{new_folder(spark, 'quality')}/{BY_PROVINCE}"
     stored = store_by_province(_valid(spark, sf_dir), path)

@@ -5,7 +5,7 @@
 
 A folder counts once Spark has put its `_SUCCESS` marker there. A write that stops midway thus
 leaves the table as it was, and the cost of a write follows the size of the change, not of the
-table. There is one writer at a time.
+table. There is one writer at a time. Folders older than the newest full copy can be expired.
 """
 
 from collections.abc import Sequence
@@ -55,7 +55,7 @@ class LayeredTable:
 
     def read_with_layer(self, as_of: int | None = None) -> DataFrame:
         """Like `read`, with the number of the change that wrote each row as `layer`."""
-        whole, changes = self._needed(self.last_layer if as_of is None else as_of)
+        whole, changes = self._needed(as_of)
         if not changes:
             return self._scan(_WHOLE, whole)
         changed = self._scan(_CHANGES, changes)
@@ -69,6 +69,18 @@ class LayeredTable:
             kept = join_null_safe(kept, changed, self.keys, "left_anti")
         return kept.unionByName(newest)
 
+    def read_keys(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
+        """Like `read`, for just the keys that occur in `wanted`.
+
+        The other rows are dropped first, so that only the wanted ones are laid over each other.
+        """
+        whole, changes = self._needed(as_of)
+        versions = self._scan(_WHOLE, whole).unionByName(self._scan(_CHANGES, changes))
+        found = join_null_safe(versions, wanted.select(*self.keys).distinct(), self.keys, "semi")
+        if len(whole + changes) > 1:
+            found = first_per_key(found, self.keys, [F.desc("layer")])
+        return found.drop("layer")
+
     def changes(self) -> DataFrame:
         """The rows of all changes made with `add`, with the change's number as `layer`."""
         return self._scan(_CHANGES, sorted(self._finished[_CHANGES]))
@@ -88,7 +100,7 @@ class LayeredTable:
 
     def fold(self, after: int = 1) -> None:
         """Write a full copy if readers have to lay at least `after` changes over the newest one."""
-        _, changes = self._needed(self.last_layer)
+        _, changes = self._needed()
         if len(changes) >= after:
             self.replace(self.read(), self.last_layer)
 
@@ -96,7 +108,9 @@ class LayeredTable:
         markers = files.matching(self.spark, f"{self.path}/{kind}/layer=*/_SUCCESS")
         return {int(marker.rpartition("layer=")[2].partition("/")[0]) for marker in markers}
 
-    def _needed(self, as_of: int) -> tuple[list[int], list[int]]:
+    def _needed(self, as_of: int | None = None) -> tuple[list[int], list[int]]:
+        """The newest full copy, if there is one, and the changes since."""
+        as_of = self.last_layer if as_of is None else as_of
         base = max((layer for layer in self._finished[_WHOLE] if layer <= as_of), default=-1)
         changes = sorted(layer for layer in self._finished[_CHANGES] if base < layer <= as_of)
         return [base] if base >= 0 else [], changes

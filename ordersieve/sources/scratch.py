@@ -7,12 +7,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordersieve.session import is_local
+from ordersieve.session import defaults, is_local
 from ordersieve.sources import files
 
+# Set for the length of a `scratch_scope`, and inherited by the sessions of streaming queries.
+_SCOPE_SETTING = "ordersieve.scratchFolder"
+
 
 def _shared_root(spark: SparkSession) -> str:
     """One folder per application, so that what an ended application left is easy to expire."""
+    if scope := spark.conf.get(_SCOPE_SETTING, None):
+        return scope
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
@@ -41,6 +46,13 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         system.delete(location, True)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep all scratch tables of a block in one temporary folder. Use their results within it."""
+    with temporary_folder(spark, "run") as folder, defaults(spark, {_SCOPE_SETTING: folder}):
+        yield
+
+
 def durable(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute `rows` once into a shared table, cutting their lineage. It survives any executor."""
     spark = rows.sparkSession

@@ -174,7 +174,9 @@ class FolderTopic:
 
     def _glob(self, spark: SparkSession) -> str:
         """A file stream takes folders and patterns, so a single file is given as a pattern."""
-        return f"{self.path[:-1]}[{self.path[-1]}]" if files.is_file(spark, self.path) else self.path
+        if files.is_file(spark, self.path):
+            return f"{self.path[:-1]}[{self.path[-1]}]"
+        return self.path
 
     def _per_partition(self, spark: SparkSession, offset: Column) -> dict[int, int]:
         if not files.exists(spark, self.path):

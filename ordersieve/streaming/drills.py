@@ -56,9 +56,12 @@ def restart_drill(messages: DataFrame, folder: str) -> DataFrame:
     return stored.join(reported, "province", "full")
 
 
-def late_start_drill(spark: SparkSession, topic: Topic, start: StartPosition, folder: str) -> DataFrame:
+def late_start_drill(
+    spark: SparkSession, topic: Topic, start: StartPosition, folder: str
+) -> DataFrame:
     """Start a new consumer at `start`, and account per partition for what it consumed."""
-    consumed = InspectStream(spark, StreamSettings.under(folder, topic, start=start)).drain().result()
+    settings = StreamSettings.under(folder, topic, start=start)
+    consumed = InspectStream(spark, settings).drain().result()
     valid = F.col("error_reason") == ""
     return consumed.groupBy("kafka_partition").agg(
         F.min("kafka_offset").alias("start_offset"),
@@ -73,7 +76,8 @@ class _PublishedFeedReport(CompleteReportStream):
     """The publisher sends a missing customer as empty text, which here is no customer again."""
 
     def orders(self, messages: DataFrame) -> DataFrame:
-        return super().orders(messages).withColumn("customer_id", empty_as_null(F.col("customer_id")))
+        customer_id = empty_as_null(F.col("customer_id"))
+        return super().orders(messages).withColumn("customer_id", customer_id)
 
 
 def parity_drill(feed: DataFrame, folder: str, batches: int = 3) -> DataFrame:

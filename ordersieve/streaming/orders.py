@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from ordersieve.functions.money import join_amount, split_amount
 from ordersieve.functions.times import seconds_between
-from ordersieve.operators.lookup import join_null_safe
 from ordersieve.plans.messages import POSITION, valid_messages
 from ordersieve.plans.orders import CANCELLED, PAID, PENDING
 from ordersieve.plans.reports import as_report, sums
@@ -13,6 +12,7 @@ from ordersieve.sources.layered import LayeredTable
 from ordersieve.streaming.runner import StreamSettings, TableStreamJob
 
 _ON_TIME_SECONDS = 86_400
+_PAIR = ("province", "customer_id")
 _TALLIES = ("total_orders", "success_orders", "failed_orders", "amount_units", "amount_remainder")
 _TALLY_TYPES = (
     "total_orders bigint, success_orders bigint, failed_orders bigint, "
@@ -53,8 +53,6 @@ class CurrentReportStream(TableStreamJob):
     schema = f"province string, total_customers bigint, {_TALLY_TYPES}"
     output_mode = "update"
 
-    _PAIR = ("province", "customer_id")
-
     def __init__(self, spark: SparkSession, settings: StreamSettings):
         super().__init__(spark, settings)
         self._orders = LayeredTable(
@@ -62,7 +60,7 @@ class CurrentReportStream(TableStreamJob):
         )
         pairs = f"province string, customer_id string, {_TALLY_TYPES}"
         change = f"change struct<total_customers bigint, {_TALLY_TYPES}>"
-        self._pairs = LayeredTable(spark, f"{self.output}/pairs", f"{pairs}, {change}", self._PAIR)
+        self._pairs = LayeredTable(spark, f"{self.output}/pairs", f"{pairs}, {change}", _PAIR)
 
     def rows(self, messages: DataFrame) -> DataFrame:
         return _newest_messages(messages)
@@ -85,10 +83,9 @@ class CurrentReportStream(TableStreamJob):
     def _changed_pairs(self, batch_id: int) -> DataFrame:
         """The new tallies of each touched province and customer, with their `change`."""
         added = self._orders.written_by(batch_id)
-        withdrawn = self._orders.read(batch_id - 1).join(added, "order_id", "semi")
+        withdrawn = self._orders.read_keys(added, as_of=batch_id - 1)
         moves = _signed(added, 1).unionByName(_signed(withdrawn, -1))
-        touched = moves.select(*self._PAIR).distinct()
-        stored = join_null_safe(self._pairs.read(batch_id - 1), touched, self._PAIR, "semi")
+        stored = self._pairs.read_keys(moves, as_of=batch_id - 1)
         is_move = F.col("is_move")
 
         def moved(name: str) -> Column:
@@ -101,7 +98,7 @@ class CurrentReportStream(TableStreamJob):
         return (
             moves.withColumn("is_move", F.lit(True))
             .unionByName(stored.drop("change").withColumn("is_move", F.lit(False)))
-            .groupBy(*self._PAIR)
+            .groupBy(*_PAIR)
             .agg(*sums(*_TALLIES), change.alias("change"))
         )
 
@@ -112,11 +109,11 @@ def _signed(orders: DataFrame, sign: int) -> DataFrame:
     counts = (F.lit(1), (status == PAID).cast("int"), (status == CANCELLED).cast("int"))
     parts = (*(F.coalesce(count, F.lit(0)) for count in counts), *split_amount(F.col("amount")))
     signed = (part if sign > 0 else -part for part in parts)
-    return orders.select("province", "customer_id", *signed).toDF("province", "customer_id", *_TALLIES)
+    return orders.select(*_PAIR, *signed).toDF(*_PAIR, *_TALLIES)
 
 
 class PaymentWaitStream(TableStreamJob):
-    """For each order that was ever pending: whether it was paid within a day, later or not at all."""
+    """Whether each order that was ever pending was paid within a day, later or not at all."""
 
     mode = "payment-wait"
     schema = (

@@ -2,8 +2,9 @@
 
 import math
 from dataclasses import replace
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersieve.sources.topics import FolderTopic, by_partition
@@ -14,10 +15,11 @@ def stretches(messages: DataFrame, count: int) -> list[DataFrame]:
     offset = F.col("kafka_offset")
     ranges = messages.groupBy("kafka_partition").agg(F.min(offset), F.max(offset)).collect()
 
-    def boundary(index: int):
+    def boundary(index: int) -> Column:
         return by_partition({p: low + (high + 1 - low) * index // count for p, low, high in ranges})
 
-    return [messages.where((offset >= boundary(i)) & (offset < boundary(i + 1))) for i in range(count)]
+    boundaries = pairwise(map(boundary, range(count + 1)))
+    return [messages.where((offset >= first) & (offset < end)) for first, end in boundaries]
 
 
 def in_batches(spark: SparkSession, topic: FolderTopic, batches: int) -> FolderTopic:

@@ -86,7 +86,8 @@ class StreamJob(ABC):
         """What the job has stored so far."""
 
     def start(self, once: bool = False) -> StreamingQuery:
-        """Run a batch at every interval until stopped or, with `once`, until the backlog is done."""
+        """Run a batch at every interval until stopped or, with `once`, only the backlog."""
+        self._require_own_output()
         settings = self.settings
         messages = settings.topic.stream(self.spark, settings.start, self.checkpoint)
         trigger = {"availableNow": True} if once else {"processingTime": settings.interval}
@@ -100,6 +101,12 @@ class StreamJob(ABC):
         drain_together(self)
         return self
 
+    def _require_own_output(self) -> None:
+        """A new checkpoint counts batches from 0, which older output would take for repeats."""
+        is_first_start = not files.exists(self.spark, f"{self.checkpoint}/metadata")
+        if is_first_start and files.any_match(self.spark, f"{self.output}/*"):
+            raise FileExistsError(f"{self.output} was not written under {self.checkpoint}")
+
 
 def drain_together(*jobs: StreamJob) -> None:
     """Let several jobs consume their backlog side by side. If one fails, all are stopped."""
@@ -115,7 +122,7 @@ def drain_together(*jobs: StreamJob) -> None:
 
 
 class TableStreamJob(StreamJob):
-    """A job whose batch N becomes change N of a `LayeredTable`, so a repeated batch adds nothing."""
+    """A job that stores batch N as change N of its table, so a repeated batch adds nothing."""
 
     schema: ClassVar[str]
     keys: ClassVar[tuple[str, ...]] = ()
@@ -143,9 +150,7 @@ class TableStreamJob(StreamJob):
         table = self.table()
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            if batch_id < table.last_layer:
-                raise RuntimeError(f"{self.output} is ahead of the checkpoint {self.checkpoint}")
-            if batch_id == table.last_layer:
+            if batch_id <= table.last_layer:
                 # Stored just before a stop. Spark still has to run the batch to advance its state.
                 batch.write.format("noop").mode("append").save()
                 return

@@ -106,7 +106,8 @@ def _payload(random: Random, row: dict) -> str | None:
         json.dumps(fields, indent=1, sort_keys=True),
         json.dumps(row | {"amount": 200000, "extra": {"order_id": [1]}}),
     )
-    return random.choice(variants) if random.random() < 0.3 else json.dumps(fields, ensure_ascii=False)
+    usual = json.dumps(fields, ensure_ascii=False)
+    return random.choice(variants) if random.random() < 0.3 else usual
 
 
 def _messages(random: Random, orders: list[dict]) -> list[dict]:

@@ -20,6 +20,11 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # Tiny jobs end long before the optimising compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.leafNodeDefaultParallelism": "2",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": "2",
+        # Lets all sessions and streams reuse the code that one of them has generated.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }

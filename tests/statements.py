@@ -30,14 +30,17 @@ STATEMENTS = {
     quality.duplicate_order_ids: quality.DUPLICATE_ORDER_IDS_SQL,
     quality.rule_set_comparison: quality.RULE_SET_COMPARISON_SQL,
     quality.daily_quality_alerts: quality.DAILY_QUALITY_ALERTS_SQL,
+    quality.delivery_drift: quality.DELIVERY_DRIFT_SQL,
     quality.province_spelling_variants: quality.PROVINCE_SPELLING_VARIANTS_SQL,
     current_orders.latest_orders: current_orders.LATEST_ORDERS_SQL,
     current_orders.orders_without_customer: current_orders.ORDERS_WITHOUT_CUSTOMER_SQL,
+    current_orders.unmapped_orders: current_orders.UNMAPPED_ORDERS_SQL,
     current_orders.report_quarantine: current_orders.REPORT_QUARANTINE_SQL,
     current_orders.enriched_orders: current_orders.ENRICHED_ORDERS_SQL,
     current_orders.stage_counts: current_orders.STAGE_COUNTS_SQL,
     current_orders.reason_histogram: current_orders.REASON_HISTOGRAM_SQL,
     current_orders.quarantine_preview: current_orders.QUARANTINE_PREVIEW_SQL,
+    current_orders.recoverable_orders: current_orders.RECOVERABLE_ORDERS_SQL,
     current_orders.suspected_double_orders: current_orders.SUSPECTED_DOUBLE_ORDERS_SQL,
     current_orders.amount_outliers: current_orders.AMOUNT_OUTLIERS_SQL,
     reports.province_report_job: reports.PROVINCE_REPORT_SQL,
@@ -108,7 +111,7 @@ def _check(query: Callable, spark: SparkSession, tables: str) -> None:
 def start_checks(
     request: pytest.FixtureRequest, spark: SparkSession, tables: str
 ) -> Iterator[dict[str, Future]]:
-    """Check the queries selected in a test module side by side, since each leaves most cores idle."""
+    """Check a test module's selected queries side by side, since each leaves most cores idle."""
     items = (item for item in request.session.items if item.module is request.module)
     names = [item.callspec.params["name"] for item in items]
     pool = ThreadPoolExecutor(_SIDE_BY_SIDE)

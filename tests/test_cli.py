@@ -28,7 +28,7 @@ def data(run, tmp_path_factory) -> Path:
 
 def test_published_and_streamed_rows_are_those_of_the_quality_job(spark, run, data, folder, capsys):
     run(f"quality --orders {data}/orders --new-orders {data}/orders --output {folder}/quality")
-    run(f"publish --orders {data}/orders --topic-folder {folder}/topic --repeat 2")
+    run(f"publish --orders {data}/orders --topic-folder {folder}/topic --rounds 2")
     places = f"--topic-folder {folder}/topic --checkpoint-root {folder}/c --output-root {folder}/o"
     run(f"stream --mode append --once {places}")
     run(f"compact --source {folder}/o/append --target {folder}/compact")

@@ -124,8 +124,8 @@ def test_payload_reads_alike_however_it_is_formatted(spark):
         {name: "".join(random.choices(alphabet, k=random.randrange(8))) for name in PAYLOAD_FIELDS}
         for alphabet in alphabets * 40
     ]
-    styles = ({}, {"separators": (",", ":")}, {"ensure_ascii": False}, {"indent": 1, "sort_keys": 1})
-    for style in styles:
+    reordered = {"indent": 1, "sort_keys": True}
+    for style in ({}, {"separators": (",", ":")}, {"ensure_ascii": False}, reordered):
         assert decode(spark, *(json.dumps(payload, **style) for payload in payloads)) == payloads
 
 

@@ -15,7 +15,7 @@ from ordersieve.jobs.publish import run_publish_job
 from ordersieve.jobs.quality import run_quality_job
 from ordersieve.jobs.report import run_report_job
 from ordersieve.plans.reconcile import readback_report
-from ordersieve.schemas import FILE_LINES, HAND_ENTERED_ORDERS
+from ordersieve.schemas import CUSTOMER_COLUMNS, FILE_LINES, HAND_ENTERED_ORDERS
 from ordersieve.sources import parquet_tables
 from ordersieve.sources.inputs import inline_rows
 from ordersieve.sources.layered import LayeredTable
@@ -23,6 +23,7 @@ from ordersieve.sources.topics import FolderTopic
 from tests.comparison import assert_same_rows, rows_of
 from tests.samples import ORDER_HEADER, customers_of, data_files, feed_of, order, write_lines
 
+EARLIER, LATER = {"updated_at": "2024-02-01 00:00:00"}, {"updated_at": "2024-03-02 00:00:00"}
 ORDER_LINES = (
     "1,C1,North,100,pending,2024-01-05,2024-01-05 10:00:00",
     "1,C1,North,500000, PaId ,2024-01-05,2024-01-06 10:00:00",
@@ -42,7 +43,7 @@ def orders_csv(tmp_path) -> str:
 @pytest.fixture
 def customers_csv(tmp_path) -> str:
     lines = ("C1,Zoe,Business", "C1,Ann,Individual", 'C2,"Bo, Ltd",Business', ",Nobody,")
-    return write_lines(tmp_path / "customers.csv", "customer_id,customer_name,customer_type", *lines)
+    return write_lines(tmp_path / "customers.csv", ",".join(CUSTOMER_COLUMNS), *lines)
 
 
 @pytest.fixture
@@ -187,23 +188,20 @@ def test_a_stopped_load_is_invisible_and_can_be_rerun(spark, output):
 
 
 def test_merging_a_delivery_again_changes_no_cell(spark, output):
-    later, earlier = {"updated_at": "2024-03-02 00:00:00"}, {"updated_at": "2024-02-01 00:00:00"}
     CurrentOrders(spark, output).build(feed_of(spark, order(1), order(2), order(3), order(None)))
     delivery = feed_of(
-        spark, order(None, amount="7", **later), order(2, amount="8", **earlier), order(3), order(4)
+        spark, order(None, amount="7", **LATER), order(2, amount="8", **EARLIER), order(3), order(4)
     )
     for outcomes in (("UPDATED", "INSERTED"), ("IGNORED", "IGNORED")):
-        merged = CurrentOrders(spark, output).merge(delivery).select("order_id", "amount", "outcome")
+        merged = CurrentOrders(spark, output).merge(delivery)["order_id", "amount", "outcome"]
         kept = [(1, "100", "UNTOUCHED"), (2, "100", "IGNORED"), (3, "100", "IGNORED")]
         assert_same_rows(merged, [*kept, (None, "7", outcomes[0]), (4, "100", outcomes[1])])
 
 
 def test_reload_releases_an_order_once_even_after_a_stop(spark, output):
     customers = customers_of(spark, "C1")
-    feed = feed_of(spark, order(1), order(2, amount="x"), order(3, amount="x"), order(4, amount="0"))
-    corrections = feed_of(
-        spark, order(2, updated_at="2024-04-01 00:00:00"), order(3, updated_at="2024-01-01 00:00:00")
-    )
+    feed = feed_of(spark, order(1), *(order(n, amount="x") for n in (2, 3, 4)))
+    corrections = feed_of(spark, order(2, **LATER), order(3, **EARLIER))
     Quarantine(spark, output).build(feed, customers)
 
     def reload() -> dict[int, str]:
@@ -220,7 +218,7 @@ def test_reload_releases_an_order_once_even_after_a_stop(spark, output):
 def test_refresh_rewrites_only_affected_months_and_may_be_stopped_or_repeated(spark, output):
     customers = customers_of(spark, "C1")
     feed = feed_of(spark, *(order(month, order_date=f"2024-0{month}-01") for month in (1, 2, 3)))
-    moved_to_march = feed_of(spark, order(2, updated_at="2024-05-01 00:00:00"))
+    moved_to_march = feed_of(spark, order(2, **LATER))
     MonthlyReport(spark, output).build(feed, customers)
     january = data_files(f"{output}/report/order_month=2024-01")
 

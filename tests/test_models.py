@@ -108,8 +108,7 @@ def test_forecast_continues_growth_and_weekdays_without_looking_ahead(spark):
         return (100 + day) * (2 if day % 7 == 5 else 1)
 
     counts = {day: usual(day) for day in range(140)} | {60: 5_000, 145: 9_999}
-    daily = inline_rows(
-        spark, [("North", *day) for day in counts.items()], "province string, day int, orders bigint"
-    )
+    rows = [("North", *day) for day in counts.items()]
+    daily = inline_rows(spark, rows, "province string, day int, orders bigint")
     found = [row[-1] for row in sorted(rows_of(forecast.forecast(daily, period)))]
     assert found == pytest.approx([usual(day) for day in range(140, 154)], rel=0.02)

@@ -1,5 +1,6 @@
 """Queries whose result SQL cannot state in full, against exact figures and their error bounds."""
 
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import datetime
 
@@ -46,10 +47,11 @@ def test_quantiles_are_actual_amounts_of_nearly_the_right_rank(spark, large_tabl
     found = rows_of(estimates.approx_amount_quantiles(spark, large_tables))
     assert {row[0]: row[1] for row in found} == {name: len(own) for name, own in amounts.items()}
     for province, count, *quantiles in found:
+        ascending = sorted(amounts[province])
         for share, quantile in zip((0.5, 0.9, 0.99), quantiles, strict=True):
-            assert quantile in amounts[province]
-            assert sum(amount < quantile for amount in amounts[province]) <= (share + 0.005) * count
-            assert sum(amount <= quantile for amount in amounts[province]) >= (share - 0.005) * count
+            assert quantile in ascending
+            assert bisect_left(ascending, quantile) <= (share + 0.005) * count
+            assert bisect_right(ascending, quantile) >= (share - 0.005) * count
 
 
 def test_streamed_customer_estimates_are_close_and_all_else_exact(spark, large_tables):
@@ -92,10 +94,10 @@ def test_stored_schema_report_lists_the_declared_columns(spark, request, tables)
     for table in ("valid_orders", "valid_orders_partitioned", "invalid_orders"):
         is_valid = table != "invalid_orders"
         columns = LEGACY_ORDER_COLUMNS if is_valid else (*LEGACY_ORDER_COLUMNS, "error_reason")
-        rows = f"SELECT *, 'any' AS error_reason FROM {sql.ARCHIVE} WHERE ({sql.VALID}) = {is_valid}"
-        counts = ", ".join(f"count({name})" for name in columns)
-        [filled] = sql_rows(folder, f"SELECT {counts} FROM ({rows})")
-        expected += [(table, name, types.get(name, "string"), n) for name, n in zip(columns, filled)]
+        rows = f"SELECT *, '' AS error_reason FROM {sql.ARCHIVE} WHERE ({sql.VALID}) = {is_valid}"
+        for name in columns:
+            [(filled,)] = sql_rows(folder, f"SELECT count({name}) FROM ({rows})")
+            expected.append((table, name, types.get(name, "string"), filled))
     assert_same_rows(storage.stored_schema_report(spark, folder).drop("column_position"), expected)
 
 
@@ -109,7 +111,8 @@ def test_storage_layout_accounts_for_every_valid_row(spark, odd_tables):
 
 
 def test_compaction_keeps_every_message_in_one_file_per_province(spark, odd_tables):
-    totals = f"SELECT province, count(*), count(*), sum(amount) FROM {sql.VALID_MESSAGES} GROUP BY 1"
+    totals = f"""
+        SELECT province, count(*), count(*), sum(amount) FROM {sql.VALID_MESSAGES} GROUP BY ALL"""
     compacted = rows_of(storage.compact_small_files(spark, odd_tables))
     assert_same_rows([row[:4] for row in compacted], sql_rows(odd_tables, totals))
     assert max(before for *_, before, _ in compacted) > 1

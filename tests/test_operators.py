@@ -74,14 +74,28 @@ def test_each_key_takes_exactly_one_of_the_two_plans(skewed):
 def test_lookup_beyond_the_broadcast_limit_salts_and_equals_a_plain_join(
     spark, skewed, how, monkeypatch
 ):
-    table = inline_rows(spark, [(0, "a"), (0, "b"), (4, "c"), (None, "d")], "key bigint, tag string")
-    assert "_salt" not in plan_of(lookup(skewed, table, ["key"], how))
-    monkeypatch.setattr(lookups, "BROADCAST_LIMIT_BYTES", 10)
-    salted = lookup(skewed, table, ["key"], how)
+    monkeypatch.setattr(lookups, "IN_MEMORY_LIMIT_BYTES", 10)
+    table = inline_rows(spark, [(0, "a"), (0, "b"), (4, "c"), (None, "d")], "key long, tag string")
+    salted = lookup(skewed, table, ["key"], how, repeated_keys=True)
     assert "_salt" in plan_of(salted)
     assert row_diff(salted, skewed.join(table, "key", how)).isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("megabytes", "repeated_keys", "join"),
+    [
+        (60, True, "BroadcastHashJoin"),
+        (200, False, "ShuffledHashJoin"),
+        (200, True, "SortMergeJoin"),
+        (2_000, False, "SortMergeJoin"),
+    ],
+)
+def test_lookup_holds_in_memory_only_what_fits(spark, skewed, megabytes, repeated_keys, join):
+    table, size = spark.range(10**9).toDF("key"), megabytes << 20
+    joined = lookup(skewed, table, ["key"], table_bytes=size, repeated_keys=repeated_keys)
+    assert join in plan_of(joined)
+
+
 def test_null_safe_join_pairs_null_keys(spark):
     left = inline_rows(spark, [(None, 1), ("a", 2)], "key string, x int")
     right = inline_rows(spark, [(None, 3), ("b", 4)], "key string, y int")
@@ -96,7 +110,8 @@ def test_sequence_steps_carry_across_blocks(spark, block_size):
         places = sorted(random.sample(range(-300, 300), count))
         values = [random.randrange(-50, 50) for _ in places]
         own = [(key, *pair) for pair in zip(places, values)]
-        steps = zip([None, *values], [*values[1:], None], accumulate(values), accumulate(values, max))
+        neighbours = [None, *values], [*values[1:], None]
+        steps = zip(*neighbours, accumulate(values), accumulate(values, max))
         rows += own
         expected += [(*row, *step) for row, step in zip(own, steps)]
     walked = sequence.in_sequence(
@@ -121,7 +136,8 @@ def test_exact_quantiles_are_the_values_at_their_positions(spark):
     }
     rows = [(key, value) for key, values in groups.items() for value in values]
     fractions = {"low": 0.25, "high": 0.75}
-    found = exact_quantiles(inline_rows(spark, rows, "key string, v double"), ["key"], "v", fractions)
+    table = inline_rows(spark, rows, "key string, value double")
+    found = exact_quantiles(table, ["key"], "value", fractions)
     expected = {
         (key, *(sorted(values)[math.ceil(q * len(values)) - 1] for q in fractions.values()))
         for key, values in groups.items()

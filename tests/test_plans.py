@@ -30,12 +30,14 @@ def test_rows_are_shuffled_no_more_than_needed(spark, small_tables, query, expec
 
 
 def test_old_versions_are_dropped_before_the_shuffle(spark, small_tables):
-    _, before_shuffle = plan_of(current_orders.latest_orders(spark, small_tables)).split("Exchange ")
+    plan = plan_of(current_orders.latest_orders(spark, small_tables))
+    _, before_shuffle = plan.split("Exchange ")
     assert re.search(r"WindowGroupLimit .* Partial", before_shuffle)
 
 
-def test_the_report_runs_no_python_and_broadcasts_only_if_allowed(spark, strained_spark, small_tables):
-    small, large = (plan_of(reports.province_report(s, small_tables)) for s in (spark, strained_spark))
+def test_the_report_broadcasts_only_if_allowed(spark, strained_spark, small_tables):
+    small = plan_of(reports.province_report(spark, small_tables))
+    large = plan_of(reports.province_report(strained_spark, small_tables))
     assert "BroadcastHashJoin" in small
     assert "Broadcast" not in large and "_salt" in large
     assert not re.search("Python|Cartesian|NestedLoop", small + large)

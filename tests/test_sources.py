@@ -24,7 +24,7 @@ PROVINCES = "n int, province string"
 
 def test_csv_export_loses_nothing_but_empty_text(spark, folder):
     random = Random(8)
-    pieces = ("a", " ", "\t", ",", '"', "\\", "\n", "\r", "\r\n", "#", "\u00e9", "\ufeff", "\0", "'")
+    pieces = (*"a ,#'\\\t\n\r\0\u00e9\ufeff", '"', "\r\n")
 
     def cell() -> str | None:
         return "".join(random.choices(pieces, k=random.randrange(4))) or None
@@ -69,7 +69,8 @@ def test_report_csv_is_one_sorted_file(spark, tmp_path):
 def test_append_converts_types_and_keeps_earlier_files(spark, folder):
     parquet_tables.write_table(inline_rows(spark, [(1, 0.5)], "id bigint, amount double"), folder)
     before = data_files(folder)
-    stored = parquet_tables.append_rows(inline_rows(spark, [(7, 2)], "amount bigint, id int"), folder)
+    of_other_types = inline_rows(spark, [(7, 2)], "amount bigint, id int")
+    stored = parquet_tables.append_rows(of_other_types, folder)
     assert_same_rows(stored, [(1, 0.5), (2, 7.0)])
     assert before.items() < data_files(folder).items()
     assert spark.read.option("mergeSchema", True).parquet(folder).dtypes == stored.dtypes
@@ -126,6 +127,9 @@ def test_layered_table_lays_changes_over_the_last_full_copy(spark, folder):
     table.add(inline_rows(spark, [(3, "c"), (None, "c")], PAIRS))
     current = [(1, "a"), (2, "b"), (3, "c"), (None, "c")]
     assert_same_rows(table.read(), current)
+    wanted = inline_rows(spark, [(None,), (2,), (2,), (9,)], "key int")
+    assert_same_rows(table.read_keys(wanted), [(2, "b"), (None, "c")])
+    assert_same_rows(table.read_keys(wanted, as_of=0), [(2, "a"), (None, "a")])
     table.fold(after=3)
     assert "Join" in plan_of(table.read())
 
@@ -155,6 +159,14 @@ def test_scratch_tables_lie_in_the_sessions_shared_folder(spark):
     assert not files.exists(spark, folder)
 
 
+def test_a_scratch_scope_takes_only_its_own_tables_with_it(spark):
+    outside = scratch.durable(spark.range(3))
+    with scratch.scratch_scope(spark):
+        inside = scratch.durable(spark.range(3)).inputFiles()
+    assert not any(files.exists(spark, file) for file in inside)
+    assert outside.count() == scratch.durable(spark.range(3)).count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,17 +1,17 @@
 """The streaming jobs across batches, restarts and repeated batches. All messages are made up."""
 
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ordersieve.queries import streams
 from ordersieve.sources.inputs import read_input
 from ordersieve.sources.topics import FolderTopic
-from ordersieve.streaming import drills, events, orders, reports
-from ordersieve.streaming.modes import run_stream_job
+from ordersieve.streaming import drills, events, orders
+from ordersieve.streaming.modes import MODES, run_stream_job
 from ordersieve.streaming.runner import StreamJob, StreamSettings, TableStreamJob
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tests.samples import message, messages_of, order
@@ -49,7 +49,7 @@ def forget_last_commit(job: StreamJob) -> None:
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("mode", MODE_STATEMENTS)
+@pytest.mark.parametrize("mode", MODES)
 def test_batching_restarts_and_a_repeated_batch_change_nothing(
     spark, odd_tables, settings, mode, monkeypatch
 ):
@@ -66,10 +66,11 @@ def test_batching_restarts_and_a_repeated_batch_change_nothing(
 
 def test_update_emits_changed_provinces_and_complete_emits_all(spark, settings, deliver):
     deliver(message(0, order(1)), message(1, order(2, province="South")))
-    jobs = [job(spark, settings) for job in (reports.UpdateReportStream, reports.CompleteReportStream)]
+    jobs = [MODES[mode](spark, settings) for mode in ("update", "complete")]
     for job in jobs:
         job.drain()
-    deliver(message(2, order(3, status="cancelled")), message(3, order(4, province="South", amount="")))
+    invalid = order(4, province="South", amount="")
+    deliver(message(2, order(3, status="cancelled")), message(3, invalid))
     north, south = ("North", 2, 1, 200.0, 100.0, 1, 1), ("South", 1, 1, 100.0, 100.0, 1, 0)
     for job, emitted in zip(jobs, ([north], [north, south])):
         assert_same_rows(job.drain().table().written_by(1), emitted)
@@ -89,14 +90,12 @@ def test_a_province_that_loses_its_last_order_leaves_the_report(spark, settings,
     ("start", "backlog"),
     [("earliest", [1, 4, 5]), ("latest", []), (datetime(2024, 3, 2), [4, 5]), ({0: 5}, [5])],
 )
-def test_the_start_position_counts_on_the_first_start_only(
-    spark, folder, settings, deliver, start, backlog
-):
+def test_the_start_position_counts_at_first_only(spark, settings, deliver, start, backlog):
     days = {1: 1, 4: 3, 5: 1}
     deliver(*(message(n, order(n), sent_at=datetime(2024, 3, day)) for n, day in days.items()))
-    events.InspectStream(spark, StreamSettings.under(folder, settings.topic, start=start)).drain()
+    events.InspectStream(spark, replace(settings, start=start)).drain()
     deliver(message(9, order(9)), message(0, order(10), partition=1))
-    resumed = events.InspectStream(spark, StreamSettings.under(folder, settings.topic, start="latest"))
+    resumed = events.InspectStream(spark, replace(settings, start="latest"))
     consumed = resumed.drain().result().select("order_id")
     assert sorted(row.order_id for row in consumed.collect()) == [*backlog, 9, 10]
 
@@ -107,13 +106,11 @@ def test_bytes_that_are_no_text_do_not_stop_the_stream(spark, settings, deliver)
     assert_same_rows(dead.select("kafka_offset", "no_fields"), [(0, True), (1, True)])
 
 
-def test_output_that_is_ahead_of_a_new_checkpoint_is_refused(spark, folder, settings, deliver):
-    for offset in range(2):
-        deliver(message(offset, order(offset)))
-        events.InspectStream(spark, settings).drain()
-    mixed = StreamSettings(settings.topic, f"{folder}/other", settings.output_root)
-    with pytest.raises(StreamingQueryException, match="checkpoint"):
-        events.InspectStream(spark, mixed).drain()
+def test_output_of_another_checkpoint_is_refused(spark, folder, settings, deliver):
+    deliver(message(0, order(1)))
+    events.InspectStream(spark, settings).drain()
+    with pytest.raises(FileExistsError):
+        events.InspectStream(spark, replace(settings, checkpoint_root=f"{folder}/new")).drain()
 
 
 def test_starting_a_job_leaves_the_session_as_it_was(spark, settings, deliver):
