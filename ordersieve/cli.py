@@ -134,7 +134,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of Parquet input tables."""
     result = QUERIES[args.name](spark, args.tables)
-    _show(write_table(result, args.output) if args.output else result)
+    _show(write_table(result, f"{args.output}/{args.name}") if args.output else result)
 
 
 def _add_order_files(parser: ArgumentParser) -> None:
@@ -217,7 +217,7 @@ def build_parser() -> ArgumentParser:
     query = command("query", _query, f"queries:\n{_summaries(QUERIES)}")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--tables", required=True, help="folder of <table>.parquet inputs")
-    query.add_argument("--output", help="Parquet table to replace by the whole result")
+    query.add_argument("--output", help="folder in which to store the result as the table NAME")
     return parser
 
 

@@ -170,7 +170,7 @@ class MonthlyReport:
         return compared.select(*self._GROUP, *MEASURES, change.alias("order_change"))
 
     def _report_on(self, current: DataFrame, customers: DataFrame) -> DataFrame:
-        return order_report(accept(current, customers), self._GROUP)
+        return order_report(accept(current, customers, feed=current), self._GROUP)
 
     def _write_months(self, report: DataFrame, overwrite: str) -> None:
         writer = report.repartition("order_month").write.partitionBy("order_month")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ordersieve.operators.lookup import lookup, may_broadcast, measure_bytes
 from ordersieve.plans.orders import CANCELLED, PAID
+from ordersieve.session import cached
 from ordersieve.sources.inputs import inline_rows
 from ordersieve.sources.parquet_tables import write_table
 
@@ -89,7 +90,8 @@ def _regress(examples: DataFrame, features: list[Column]) -> tuple[float, list[f
     )
     # Without standardising, the penalty keeps a nearly constant record from leaking the label.
     regression = LogisticRegression(regParam=1e-3, standardization=False, tol=1e-4)
-    model = regression.setWeightCol("count").fit(weighted)
+    with cached(grid):
+        model = regression.setWeightCol("count").fit(weighted)
     return model.intercept, model.coefficients.toArray().tolist()
 
 

@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordersieve.operators.lookup import lookup, measure_bytes
+from ordersieve.sources.scratch import durable
+
 
 def stack(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """The rows of all tables, each with its table's name in the column `label`."""
@@ -27,6 +30,27 @@ def row_diff(source: DataFrame, copy: DataFrame) -> DataFrame:
     return compared.where("surplus > 0")
 
 
+def in_differing_groups(
+    source: DataFrame, copy: DataFrame, group: str
+) -> tuple[DataFrame, DataFrame]:
+    """Both tables without the values of the column `group` for which their checksums agree.
+
+    That costs a scan, and spares `row_diff` the shuffle of every group that is intact.
+    """
+    # In a struct, null is equal to itself.
+    key = F.struct(group).alias("_group")
+    contents = F.struct(F.count("*"), checksum(source.columns)).alias("contents")
+    summaries = [rows.groupBy(group).agg(contents) for rows in (source, copy)]
+    differing = durable(row_diff(*summaries).select(key).distinct())
+    size = measure_bytes(differing)
+
+    def narrowed(rows: DataFrame) -> DataFrame:
+        found = lookup(rows.select("*", key), differing, ["_group"], "semi", table_bytes=size)
+        return found.drop("_group")
+
+    return narrowed(source), narrowed(copy)
+
+
 def checksum(columns: Sequence[str]) -> Column:
     """Aggregate: a digest of every cell of a group's rows that needs no shuffle of the rows.
 

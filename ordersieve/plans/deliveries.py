@@ -50,21 +50,24 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_headers(lines: DataFrame) -> DataFrame:
-    located = lookup(lines, durable(file_headers(lines)), ["file_name"])
+def _with_headers(lines: DataFrame, *facts: str) -> DataFrame:
+    """Every line with its content, and with the named columns of its file's `file_headers`."""
+    headers = durable(file_headers(lines).select("file_name", "header_no", *facts))
+    located = lookup(lines, headers, ["file_name"])
     return located.withColumn("content", line_content(F.col("line_text"))).withColumns(
         {"after_header": F.col("line_no") > F.col("header_no"), "blank": is_blank("content")}
     )
 
 
-def _data_lines(lines: DataFrame) -> DataFrame:
-    data = _with_headers(lines).where("after_header AND NOT blank")
+def _data_lines(lines: DataFrame, *facts: str) -> DataFrame:
+    data = _with_headers(lines, *facts).where("after_header AND NOT blank")
     return computed_once(data.withColumn("cells", split_cells(F.col("content"))), "cells")
 
 
-def _bound_by_name(lines: DataFrame) -> DataFrame:
-    cells = {name: cell_at("cells", F.col(f"{name}_at")) for name in ORDER_COLUMNS}
-    return _data_lines(lines).withColumns(cells)
+def _bound_by_name(lines: DataFrame, *facts: str) -> DataFrame:
+    positions = {name: f"{name}_at" for name in ORDER_COLUMNS}
+    cells = {name: cell_at("cells", F.col(position)) for name, position in positions.items()}
+    return _data_lines(lines, *positions.values(), *facts).withColumns(cells)
 
 
 def scan_by_position(lines: DataFrame) -> DataFrame:
@@ -98,7 +101,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
         .when(F.isnotnull("order_id") & whole_number("order_id").isNull(), "BAD_ORDER_ID")
         .when(F.isnotnull("amount") & number("amount").isNull(), "BAD_AMOUNT")
     )
-    judged = _bound_by_name(lines).withColumn("problem", problem)
+    judged = _bound_by_name(lines, "header", "width").withColumn("problem", problem)
     return judged.where("problem IS NOT NULL").select(*lines.columns, "problem")
 
 
@@ -108,7 +111,7 @@ def manifest(lines: DataFrame) -> DataFrame:
     data = F.expr("after_header AND NOT blank")
     ragged = has_broken_quotes(content) | (F.size(split_cells(content)) != F.col("width"))
     counts = (
-        _with_headers(lines)
+        _with_headers(lines, "layout", "width")
         .groupBy("file_name", "layout")
         .agg(
             F.count_if(data).alias("data_lines"),

@@ -9,7 +9,7 @@ from ordersieve.functions.times import seconds_between
 from ordersieve.operators.barrier import keep_where
 from ordersieve.operators.sequence import Step, following, in_sequence, running_sum
 from ordersieve.operators.skew import by_key_size
-from ordersieve.plans.orders import accept, latest_per, order_state, typed, with_time
+from ordersieve.plans.orders import accept, latest_per, normalised, order_state, with_time
 from ordersieve.plans.reports import ADDITIVE_MEASURES, additive_measures, as_report, sums
 
 _MONTHS = 12
@@ -22,7 +22,7 @@ def _along_versions(feed: DataFrame, columns: Sequence[Column | str], **steps: S
     """
 
     def walk(rows: DataFrame, block: Column | None) -> DataFrame:
-        versions = typed(latest_per(rows, "order_id", "updated_at_ts"))
+        versions = normalised(latest_per(rows, "order_id", "updated_at_ts", up_to="status"))
         narrow = versions.select("order_id", "updated_at_ts", *columns)
         return in_sequence(narrow, ["order_id"], ["updated_at_ts"], block, **steps)
 

@@ -23,15 +23,14 @@ CURRENT_COLUMNS = (*ORDER_COLUMNS, "updated_at_ts")
 ENRICHED_COLUMNS = (*CURRENT_COLUMNS, "customer_name", "customer_type", "order_level")
 
 
+def normalised(cells: DataFrame) -> DataFrame:
+    """Read amount as a number, and trim and upper-case status."""
+    return cells.withColumns({"amount": number("amount"), "status": keyword("status")})
+
+
 def typed(cells: DataFrame) -> DataFrame:
-    """Read amount as a number, normalise status, and add order_date as the date `order_day`."""
-    return cells.withColumns(
-        {
-            "amount": number("amount"),
-            "status": keyword("status"),
-            "order_day": real_date("order_date"),
-        }
-    )
+    """`normalised`, with order_date added as the date `order_day`."""
+    return normalised(cells).withColumn("order_day", real_date("order_date"))
 
 
 def with_time(cells: DataFrame) -> DataFrame:
@@ -70,12 +69,17 @@ def valid_rows(cells: DataFrame) -> DataFrame:
     return keep_passing(typed(cells), rules.QUALITY_RULES).select(*LEGACY_ORDER_COLUMNS)
 
 
-def latest_per(timed: DataFrame, *keys: str) -> DataFrame:
-    """The latest of each key's rows of raw cells with their time."""
+def latest_per(timed: DataFrame, *keys: str, up_to: str = "updated_at") -> DataFrame:
+    """The latest of each key's rows of raw cells with their time.
+
+    Cells settle ties from left to right, so those after `up_to` cannot change the ones before.
+    They are left out, and with that neither read nor shuffled.
+    """
+    wanted = RECENCY[: RECENCY.index(up_to) + 1]
     # The text of a readable time settles no tie, so it is shuffled only if it is used afterwards.
     unreadable = F.when(F.isnull("updated_at_ts"), F.col("updated_at"))
-    recency = (unreadable if name == "updated_at" else name for name in RECENCY)
-    return first_per_key(timed, keys, [F.desc_nulls_last(cell) for cell in recency])
+    newest_first = [F.desc_nulls_last(unreadable if n == "updated_at" else n) for n in wanted]
+    return first_per_key(timed.drop(*RECENCY[len(wanted) :]), keys, newest_first)
 
 
 def latest_rows(feed: DataFrame) -> DataFrame:
@@ -130,7 +134,8 @@ def accepted_orders(feed: DataFrame, customers: DataFrame, details: bool = False
 
 def orders_without_customer(feed: DataFrame, customers: DataFrame) -> DataFrame:
     """The orders whose latest row names no customer, or one that isn't listed."""
-    known = with_customers(latest_rows(feed), customers, feed=feed)
+    latest = latest_per(with_time(feed), "order_id", up_to="customer_id")
+    known = with_customers(latest, customers, feed=feed)
     return known.where("NOT is_listed").select("order_id", "customer_id")
 
 

@@ -77,14 +77,15 @@ def _count_versions(feed: DataFrame) -> DataFrame:
     )
 
 
+def _count_repeated(feed: DataFrame) -> DataFrame:
+    """Gathering each order lets the many with a single row drop out before any cell is compared."""
+    repeated = F.count("*").over(Window.partitionBy("order_id")) > 1
+    return _count_versions(feed.withColumn("repeated", repeated).where("repeated"))
+
+
 def duplicate_order_ids(feed: DataFrame) -> DataFrame:
     """Ids with several rows: how many of them differ, and whether the latest is in dispute."""
-    counted = by_key_size(
-        feed,
-        ["order_id"],
-        ordinary=lambda rows: _count_versions(rows.repartition("order_id")),
-        hot=_count_versions,
-    )
+    counted = by_key_size(feed, ["order_id"], ordinary=_count_repeated, hot=_count_versions)
     return counted.where("row_count > 1")
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ordersieve.functions.bands import band_up_to
 from ordersieve.functions.times import millis_between
+from ordersieve.operators.barrier import keep_where
 from ordersieve.operators.compare import stack
 from ordersieve.operators.sequence import Step, in_sequence, previous, running_max
 from ordersieve.plans.messages import POSITION, checked_messages
@@ -58,7 +59,7 @@ def reconcile_with_feed(messages: DataFrame, feed: DataFrame) -> DataFrame:
     both = stack({side: rows.select(*version, "amount") for side, rows in sides.items()}, "side")
     in_feed = F.col("side") == "feed"
     versions = (
-        both.dropna(subset=version)
+        keep_where(both, F.isnotnull("order_id") & F.isnotnull("updated_at_ts"))
         .groupBy(*version)
         .agg(
             F.count_if(in_feed).alias("feed_rows"),

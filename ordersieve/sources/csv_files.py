@@ -35,7 +35,7 @@ def read_csv(
 
 
 def _headers(spark: SparkSession, path: str) -> DataFrame:
-    """Each file's first non-blank line as cells. Only the first block of a file is read."""
+    """Each file's first non-blank line as cells, which lies in the file's first block."""
     lines = spark.read.text(path).where("_metadata.file_block_start = 0")
     numbered = lines.where(~is_blank("value")).select(
         "_metadata.file_path", "value", F.monotonically_increasing_id().alias("place")
@@ -52,7 +52,11 @@ def read_csv_by_name(
     Spark by itself takes the names from one file and applies them to all files by position.
     """
     headers = durable(_headers(spark, path))
-    width = headers.agg(F.max(F.size("header"))).first()[0] or 1
+    is_unusual = F.col("header") != F.lit(list(columns))
+    width, any_unusual = headers.agg(F.max(F.size("header")), F.bool_or(is_unusual)).first()
+    if not any_unusual:
+        return read_csv(spark, path, columns, multi_line)
+
     slots = tuple(f"cell_{position}" for position in range(width))
     rows = read_csv(spark, path, slots, multi_line).select(
         "_metadata.file_path", F.array(*slots).alias("cells")
@@ -84,7 +88,7 @@ def read_lines(spark: SparkSession, path: str, folder: str | None = None) -> Dat
     """Text files as rows of (file_name, line_no, line_text), each file's lines counted from 1.
 
     A large file is read by many tasks. A line's number is its place in its task's block plus the
-    lengths of the blocks before, so no line is shuffled. The lines are kept in the shared `folder`.
+    lengths of the blocks before, so no file is sorted. The lines are kept in the shared `folder`.
     """
     block = ["file_name", "block_start"]
     placed = spark.read.text(path, lineSep="\n").select(

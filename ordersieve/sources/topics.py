@@ -138,8 +138,8 @@ class FolderTopic:
 
         Numbering a partition with a window would pass it through one task. Instead each task
         writes its messages grouped by partition, and a message's offset is its place in that run
-        plus the lengths of the runs before. No message is shuffled, and the numbering rests on
-        stored files, so a retried task gives the same offsets.
+        plus the lengths of the runs before. The numbering rests on stored files, so a retried task
+        gives the same offsets.
         """
         spark = messages.sparkSession
         partition = F.pmod(F.hash("msg_key"), F.lit(self.partitions)).alias("kafka_partition")

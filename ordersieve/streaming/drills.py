@@ -129,4 +129,5 @@ def live_drill(messages: DataFrame, folder: str, deliveries: int = 3, **options)
         _await_messages(query, total)
     finally:
         query.stop()
-    return job.change_log()
+    # Progress counts the messages of a retried task twice, so some may still be waiting.
+    return job.drain().change_log()

@@ -1,18 +1,21 @@
 """Streaming jobs that store messages one by one."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from ordersieve.functions.cells import empty_as_null
-from ordersieve.operators.lookup import measure_bytes
+from ordersieve.operators.lookup import may_broadcast, measure_bytes
 from ordersieve.operators.validation import failed
 from ordersieve.plans import rules
 from ordersieve.plans.customers import customer_dimension, join_dimension
 from ordersieve.plans.messages import POSITION, checked_messages, valid_messages
 from ordersieve.plans.orders import order_level
 from ordersieve.schemas import CUSTOMER_COLUMNS, ORDER_COLUMNS, PAYLOAD_FIELDS
+from ordersieve.session import cached
 from ordersieve.sources.layered import LayeredTable
 from ordersieve.sources.parquet_tables import read_by_province, to_folder_names
 from ordersieve.sources.scratch import durable
@@ -108,5 +111,8 @@ class CustomerCheckStream(TableStreamJob):
             .when(F.col("is_listed"), "FOUND")
             .otherwise(rules.CUSTOMER.code)
         )
-        known = join_dimension(batch, self._dimension, self._dimension_bytes)
-        table.add(known.withColumn("customer_state", state), batch_id)
+        # Beyond a broadcast, the batch is also read to find its busy accounts.
+        is_read_once = may_broadcast(self.spark, self._dimension_bytes)
+        with nullcontext() if is_read_once else cached(batch):
+            known = join_dimension(batch, self._dimension, self._dimension_bytes)
+            table.add(known.withColumn("customer_state", state), batch_id)

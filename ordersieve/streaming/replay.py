@@ -28,17 +28,20 @@ def in_batches(spark: SparkSession, topic: FolderTopic, batches: int) -> FolderT
     return replace(topic, files_per_batch=max(1, math.ceil(stored_files / batches)))
 
 
+def _wanted_files(spark: SparkSession, batches: int) -> int:
+    return batches * spark.sparkContext.defaultParallelism
+
+
 def sized_for_batches(spark: SparkSession, path: str, messages: int, batches: int) -> FolderTopic:
     """A new topic whose files are small enough to give every core work in each batch."""
-    wanted_files = batches * spark.sparkContext.defaultParallelism
-    per_file = max(1, math.ceil(messages / wanted_files))
+    per_file = max(1, math.ceil(messages / _wanted_files(spark, batches)))
     return FolderTopic(path, messages_per_file=min(per_file, FolderTopic.messages_per_file))
 
 
 def paced(spark: SparkSession, topic: FolderTopic, batches: int, spare_path: str) -> FolderTopic:
     """`in_batches`, on a finer-grained copy at `spare_path` if the topic has too few files."""
     messages = topic.read(spark)
-    if len(messages.inputFiles()) < batches:
+    if len(messages.inputFiles()) < _wanted_files(spark, batches):
         topic = sized_for_batches(spark, spare_path, messages.count(), batches)
         topic.append(messages)
     return in_batches(spark, topic, batches)

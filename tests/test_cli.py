@@ -61,7 +61,7 @@ def test_load_shows_the_manifest(run, data, folder, capsys):
 
 def test_a_query_is_run_by_name(spark, run, small_tables, folder):
     run(f"query null_profile --tables {small_tables} --output {folder}")
-    assert spark.read.parquet(folder).count() == 7
+    assert spark.read.parquet(f"{folder}/null_profile").count() == 7
 
 
 def test_start_positions_are_words_times_or_offsets():

@@ -12,7 +12,7 @@ from ordersieve.operators import lookup as lookups
 from ordersieve.operators import sequence
 from ordersieve.operators.barrier import computed_once, keep_where
 from ordersieve.operators.companions import count_companions
-from ordersieve.operators.compare import checksum, row_diff
+from ordersieve.operators.compare import checksum, in_differing_groups, row_diff
 from ordersieve.operators.components import connected_components
 from ordersieve.operators.lookup import join_null_safe, lookup, measure_bytes
 from ordersieve.operators.quantiles import exact_quantiles
@@ -171,6 +171,14 @@ def test_row_diff_counts_repeats_in_both_directions(spark):
     assert_same_rows(found, expected)
 
 
+def test_only_intact_groups_are_spared_the_row_diff(spark):
+    intact = [("same", 1), ("same", 2)]
+    source, copy = [(None, 1), ("twice", 1), ("lost", 1)], [(None, 2), ("twice", 1), ("twice", 1)]
+    tables = (inline_rows(spark, intact + rows, "name string, n int") for rows in (source, copy))
+    for narrowed, rows in zip(in_differing_groups(*tables, "name"), (source, copy)):
+        assert_same_rows(narrowed, rows)
+
+
 def test_checksum_ignores_order_but_not_repeats_or_moved_cells(spark):
     def digest(*rows: tuple):
         return inline_rows(spark, rows, "a string, b string").agg(checksum(["a", "b"])).first()[0]
