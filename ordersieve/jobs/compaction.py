@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordersieve.operators.compare import checksum
-from ordersieve.operators.lookup import join_null_safe, lookup
+from ordersieve.operators.lookup import join_null_safe, lookup_null_safe
 from ordersieve.plans.reconcile import require_matches
 from ordersieve.sources import files
 from ordersieve.sources.parquet_tables import layout, read_by_province, write_folders
@@ -26,11 +26,10 @@ def _inventory(stored: DataFrame) -> DataFrame:
 def _regroup(stored: DataFrame, inventory: DataFrame, file_bytes: int) -> DataFrame:
     """Deal each province's rows to as many different tasks as it is to have files."""
     wanted = F.least("file_count", F.ceil(F.col("total_bytes") / file_bytes)).alias("wanted")
-    # In a struct, the null province is equal to itself.
-    folder = F.struct("province").alias("_folder")
     tasks = inventory.agg(F.sum(wanted)).first()[0] or 1
     lot = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_lot")
-    rows = lookup(stored.select("*", folder, lot), inventory.select(folder, wanted), ["_folder"])
+    file_counts = inventory.select("province", wanted)
+    rows = lookup_null_safe(stored.select("*", lot), file_counts, "province")
     task = F.pmod(F.hash("province") + F.pmod("_lot", "wanted"), F.lit(tasks)).cast("int")
     return rows.repartitionById(tasks, task).select(*stored.columns)
 

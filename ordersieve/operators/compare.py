@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersieve.operators.lookup import lookup, measure_bytes
+from ordersieve.operators.lookup import lookup_null_safe
 from ordersieve.sources.scratch import durable
 
 
@@ -16,12 +16,26 @@ def stack(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     return reduce(DataFrame.unionByName, labelled)
 
 
-def row_diff(source: DataFrame, copy: DataFrame) -> DataFrame:
+def checksum(columns: Sequence[str], sign: Column | int = 1) -> Column:
+    """Aggregate: a digest of every cell of a group's rows that needs no shuffle of the rows.
+
+    Different bags of rows have the same checksum with a chance of about one in 2^63. Rows with a
+    `sign` of -1 cancel out equal rows.
+    """
+    # The hash skips nulls, so without the flags a value could move to a null neighbour unnoticed.
+    cells = (part for name in columns for part in (F.isnull(name), F.col(name)))
+    return F.sum((F.shiftright(F.xxhash64(*cells), 1) * sign).cast("decimal(28,0)"))
+
+
+def row_diff(source: DataFrame, copy: DataFrame, screen_by: str | None = None) -> DataFrame:
     """The rows that one table has more often than the other: on which `side`, by what `surplus`.
 
-    Both directions take one partially aggregated shuffle together.
+    Both directions take one partially aggregated shuffle together. With `screen_by`, a first scan
+    compares checksums for each value of that column, and spares the intact ones that shuffle.
     """
     signed = source.withColumn("_sign", F.lit(1)).unionByName(copy.withColumn("_sign", F.lit(-1)))
+    if screen_by:
+        signed = _in_unbalanced_groups(signed, source.columns, screen_by)
     excess = F.sum("_sign")
     compared = signed.groupBy(*source.columns).agg(
         F.when(excess > 0, "SOURCE_ONLY").otherwise("COPY_ONLY").alias("side"),
@@ -30,32 +44,7 @@ def row_diff(source: DataFrame, copy: DataFrame) -> DataFrame:
     return compared.where("surplus > 0")
 
 
-def in_differing_groups(
-    source: DataFrame, copy: DataFrame, group: str
-) -> tuple[DataFrame, DataFrame]:
-    """Both tables without the values of the column `group` for which their checksums agree.
-
-    That costs a scan, and spares `row_diff` the shuffle of every group that is intact.
-    """
-    # In a struct, null is equal to itself.
-    key = F.struct(group).alias("_group")
-    contents = F.struct(F.count("*"), checksum(source.columns)).alias("contents")
-    summaries = [rows.groupBy(group).agg(contents) for rows in (source, copy)]
-    differing = durable(row_diff(*summaries).select(key).distinct())
-    size = measure_bytes(differing)
-
-    def narrowed(rows: DataFrame) -> DataFrame:
-        found = lookup(rows.select("*", key), differing, ["_group"], "semi", table_bytes=size)
-        return found.drop("_group")
-
-    return narrowed(source), narrowed(copy)
-
-
-def checksum(columns: Sequence[str]) -> Column:
-    """Aggregate: a digest of every cell of a group's rows that needs no shuffle of the rows.
-
-    Different bags of rows have the same checksum with a chance of about one in 2^64.
-    """
-    # The hash skips nulls, so without the flags a value could move to a null neighbour unnoticed.
-    cells = (part for name in columns for part in (F.isnull(name), F.col(name)))
-    return F.sum(F.xxhash64(*cells).cast("decimal(28,0)"))
+def _in_unbalanced_groups(signed: DataFrame, columns: Sequence[str], group: str) -> DataFrame:
+    balances = signed.groupBy(group).agg(checksum(columns, F.col("_sign")).alias("_balance"))
+    unbalanced = durable(balances.where("_balance <> 0").select(group))
+    return lookup_null_safe(signed, unbalanced, group, "semi")

@@ -71,6 +71,13 @@ def lookup(
     return rows.join(table, on, how).drop("_salt")
 
 
+def lookup_null_safe(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """`lookup` with null matching null, as it does inside a struct."""
+    boxed = F.struct(key).alias("_key")
+    joined = lookup(rows.select("*", boxed), table.select("*", boxed).drop(key), ["_key"], how)
+    return joined.drop("_key")
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

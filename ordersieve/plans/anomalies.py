@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.functions.times import seconds_between
-from ordersieve.operators.lookup import lookup
+from ordersieve.operators.lookup import lookup_null_safe
 from ordersieve.operators.quantiles import exact_quantiles
 from ordersieve.operators.sequence import in_sequence, previous, with_even_blocks
 from ordersieve.operators.skew import by_key_size
@@ -52,8 +52,6 @@ def amount_outliers(accepted: DataFrame, spreads: float = 3.0) -> DataFrame:
     amounts = durable(accepted.select("order_id", "province", "amount"))
     fractions = {"lower_quartile": 0.25, "upper_quartile": 0.75}
     quartiles = durable(exact_quantiles(amounts, ["province"], "amount", fractions))
-    # In a struct, the null province is equal to itself.
-    place = F.struct("province").alias("place")
-    judged = lookup(amounts.select("*", place), quartiles.select(place, *fractions), ["place"])
+    judged = lookup_null_safe(amounts, quartiles, "province")
     lower, upper = F.col("lower_quartile"), F.col("upper_quartile")
-    return judged.where(F.col("amount") > upper + spreads * (upper - lower)).drop("place")
+    return judged.where(F.col("amount") > upper + spreads * (upper - lower))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from ordersieve.functions.bands import band_up_to
 from ordersieve.plans.customers import listed_ids
 from ordersieve.schemas import ORDER_COLUMNS
-from ordersieve.session import shuffle_partitions
 
 PROVINCES = ("North", "North East", "East", "South East", "South", "West", "Highlands", "Delta")
 # Cumulative shares: 70% paid, 15% pending and the rest cancelled.
@@ -61,7 +60,7 @@ def make_orders(
 
     order_id = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "customer_id", "nth"), 1)
     # Spark would size the tasks by the few bytes of the ids, not by the orders made from them.
-    tasks = shuffle_partitions(customers.sparkSession)
+    tasks = customers.sparkSession.sparkContext.defaultParallelism
     orders = (
         listed_ids(customers)
         .repartition(tasks)

@@ -4,22 +4,30 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ordersieve.session import concurrently
-from ordersieve.sources.csv_files import write_csv
+from ordersieve.sources.csv_files import ROWS_PER_FILE, write_csv
 from ordersieve.sources.inputs import input_path, read_input
 from ordersieve.sources.scratch import temporary_folder
 from ordersieve.sources.topics import FolderTopic
 from ordersieve.streaming.replay import paced
 
+_MIN_ROWS_PER_FILE = 30_000
+
+
+def _export(rows: DataFrame, path: str) -> None:
+    """Write enough files to give every core one, unless that would make them tiny."""
+    per_core = rows.count() // rows.sparkSession.sparkContext.defaultParallelism + 1
+    write_csv(rows, path, min(max(per_core, _MIN_ROWS_PER_FILE), ROWS_PER_FILE))
+
 
 @contextmanager
 def as_csv_files(spark: SparkSession, sf_dir: str, *names: str) -> Iterator[list[str]]:
     """The paths of a CSV export of each named table, for the length of the block."""
     with temporary_folder(spark, "csv-inputs") as folder:
         paths = {name: f"{folder}/{name}" for name in names}
-        exports = (partial(write_csv, read_input(spark, sf_dir, n), paths[n]) for n in names)
+        exports = (partial(_export, read_input(spark, sf_dir, n), paths[n]) for n in names)
         concurrently(spark, *exports)
         yield list(paths.values())
 

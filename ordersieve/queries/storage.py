@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ordersieve.jobs.compaction import compact
 from ordersieve.jobs.outputs import BY_PROVINCE, VALID, storage_layout, store_checked, store_valid
 from ordersieve.jobs.quality import write_mode_trial
-from ordersieve.operators.compare import in_differing_groups, row_diff
+from ordersieve.operators.compare import row_diff
 from ordersieve.operators.ranking import most_frequent
 from ordersieve.plans import orders, profiles, reconcile
 from ordersieve.plans.messages import POSITION
@@ -125,7 +125,7 @@ FROM {sql.ACCEPTED}"""
 
 def copy_row_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rows that the archive and its migrated copy hold a different number of times."""
-    return row_diff(*in_differing_groups(*_archive_and_copy(spark, sf_dir), "province"))
+    return row_diff(*_archive_and_copy(spark, sf_dir), screen_by="province")
 
 
 COPY_ROW_DIFF_SQL = f"""

@@ -105,9 +105,9 @@ def read_lines(spark: SparkSession, path: str, folder: str | None = None) -> Dat
     return numbered.selectExpr("file_name", "place + shift AS line_no", "line_text")
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Replace `path` by CSV files that read back without loss; only empty text turns null."""
-    rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def write_report_csv(report: DataFrame, path: str, sort_by: str) -> None:

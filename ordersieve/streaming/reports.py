@@ -41,6 +41,7 @@ class ProvinceReportStream(TableStreamJob):
                 (F.isnotnull("customer_id") & is_new_group()).alias("is_new_customer"),
                 *additive_measures(),
             )
+            .where("is_total OR is_new_customer")
         )
 
     def advanced(self, table: LayeredTable, batch: DataFrame) -> DataFrame:

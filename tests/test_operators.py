@@ -12,7 +12,7 @@ from ordersieve.operators import lookup as lookups
 from ordersieve.operators import sequence
 from ordersieve.operators.barrier import computed_once, keep_where
 from ordersieve.operators.companions import count_companions
-from ordersieve.operators.compare import checksum, in_differing_groups, row_diff
+from ordersieve.operators.compare import checksum, row_diff
 from ordersieve.operators.components import connected_components
 from ordersieve.operators.lookup import join_null_safe, lookup, measure_bytes
 from ordersieve.operators.quantiles import exact_quantiles
@@ -156,27 +156,22 @@ def test_most_frequent_skips_null_and_gives_ties_to_the_smallest(spark):
     assert counts.agg(most_frequent(F.col("value"), "n")).first()[0] == "b"
 
 
-def test_row_diff_counts_repeats_in_both_directions(spark):
+@pytest.mark.parametrize("screen_by", [None, "n"])
+def test_row_diff_counts_repeats_in_both_directions(spark, screen_by):
     random = Random(6)
     source, copy = (
         [(random.choice((None, 1, 2)), random.choice((None, "", "a"))) for _ in range(30)]
         for _ in range(2)
     )
+    source += [(3, "intact"), (4, "lost"), (5, "changed"), (6, "tripled")]
+    copy += [(3, "intact"), (5, "Changed"), *[(6, "tripled")] * 3]
     surplus = {
         "SOURCE_ONLY": Counter(source) - Counter(copy),
         "COPY_ONLY": Counter(copy) - Counter(source),
     }
-    found = row_diff(*(inline_rows(spark, rows, "n int, text string") for rows in (source, copy)))
+    tables = (inline_rows(spark, rows, "n int, text string") for rows in (source, copy))
     expected = [(*row, side, n) for side, rows in surplus.items() for row, n in rows.items()]
-    assert_same_rows(found, expected)
-
-
-def test_only_intact_groups_are_spared_the_row_diff(spark):
-    intact = [("same", 1), ("same", 2)]
-    source, copy = [(None, 1), ("twice", 1), ("lost", 1)], [(None, 2), ("twice", 1), ("twice", 1)]
-    tables = (inline_rows(spark, intact + rows, "name string, n int") for rows in (source, copy))
-    for narrowed, rows in zip(in_differing_groups(*tables, "name"), (source, copy)):
-        assert_same_rows(narrowed, rows)
+    assert_same_rows(row_diff(*tables, screen_by), expected)
 
 
 def test_checksum_ignores_order_but_not_repeats_or_moved_cells(spark):
