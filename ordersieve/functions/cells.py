@@ -40,9 +40,19 @@ def readable_time(name: str) -> Column:
     return _cast_if(name, _TIME, "timestamp_ntz")
 
 
+def _without_locale(text: Column) -> Column:
+    """Spark otherwise changes the case of non-ASCII text by the rules of the machine's language."""
+    return F.collate(text, "UNICODE")
+
+
 def keyword(name: str) -> Column:
     """A cell without outer spaces, in upper case."""
-    return F.upper(F.trim(name))
+    return F.upper(_without_locale(F.trim(name))).cast("string")
+
+
+def folded(name: str) -> Column:
+    """A cell without outer or repeated spaces, in lower case."""
+    return F.lower(_without_locale(F.regexp_replace(F.trim(name), " +", " "))).cast("string")
 
 
 def empty_as_null(cell: Column) -> Column:

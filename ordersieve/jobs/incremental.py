@@ -18,6 +18,7 @@ from ordersieve.plans.orders import CURRENT_COLUMNS, accept, check, latest_rows,
 from ordersieve.plans.reports import MEASURE_TYPES, MEASURES, order_report
 from ordersieve.schemas import ORDER_COLUMNS
 from ordersieve.session import cached, concurrently
+from ordersieve.sources import files
 from ordersieve.sources.layered import LayeredTable
 from ordersieve.sources.scratch import durable
 
@@ -140,12 +141,13 @@ class MonthlyReport:
     def build(self, feed: DataFrame, customers: DataFrame) -> None:
         """Start both tables afresh from a whole feed."""
         self._orders.replace(_with_month(latest_rows(feed)))
-        self._write_months(self._report_on(self._orders.read(), customers), "static")
+        self._write_months(self._report_on(self._orders.read(), customers), "STATIC")
 
     def refresh(self, delivery: DataFrame, customers: DataFrame) -> DataFrame:
         """Recompute the months that changed orders enter or leave, reading only their folders.
 
-        Returns the whole report, with each group's `order_change`.
+        Returns the whole report, with each group's `order_change`. A change of the customers can
+        affect any month, and so calls for `build`.
         """
         self._orders.fold(after=_FOLD_AFTER)
         outcomes = merge_outcomes(self._orders.read_keys(delivery), delivery)
@@ -177,12 +179,14 @@ class MonthlyReport:
         writer.option("partitionOverwriteMode", overwrite).parquet(self._report_path, "overwrite")
 
     def _replace_months(self, report: DataFrame, months: set[str]) -> None:
-        self._write_months(report, "dynamic")
+        self._write_months(report, "DYNAMIC")
         # A dynamic overwrite passes over the months that have no row left.
         filled = {row.order_month for row in report.select("order_month").distinct().collect()}
         nothing = report.drop("order_month").limit(0).write.mode("overwrite")
         for month in months - filled:
-            nothing.parquet(f"{self._report_path}/order_month={month}")
+            folder = f"{self._report_path}/order_month={month}"
+            if files.exists(self._spark, folder):
+                nothing.parquet(folder)
 
 
 def _month(date_text: str) -> Column:

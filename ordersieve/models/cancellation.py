@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordersieve.functions.draws import uniform
 from ordersieve.operators.lookup import lookup, may_broadcast, measure_bytes
 from ordersieve.plans.orders import CANCELLED, PAID
 from ordersieve.session import cached
@@ -79,9 +80,13 @@ def _regress(examples: DataFrame, features: list[Column]) -> tuple[float, list[f
     """The bias and slopes for `cancelled`.
 
     The orders are read once, to count them on a grid of the features. The optimiser's many passes
-    then go over the grid, whose size doesn't grow with the orders.
+    then go over the grid, whose size doesn't grow with the orders. Rounding is by lot, or the tiny
+    effect of leaving an order out of a long record could become a whole step that gives it away.
     """
-    cell = {f"step_{n}": F.rint(feature / _GRID_STEP) for n, feature in enumerate(features)}
+    cell = {
+        f"step_{n}": F.floor(feature / _GRID_STEP + uniform(n, "rounding", "order_id"))
+        for n, feature in enumerate(features)
+    }
     grid = examples.withColumns(cell).groupBy("cancelled", *cell).count()
     weighted = grid.select(
         F.col("cancelled").cast("double").alias("label"),
@@ -96,7 +101,7 @@ def _regress(examples: DataFrame, features: list[Column]) -> tuple[float, list[f
 
 
 def fit(settled: DataFrame, path: str) -> None:
-    """Store at `path` a model fitted to orders with an amount, the traits and `cancelled`."""
+    """Store at `path` a model fitted to orders with id, amount, the traits and `cancelled`."""
     spark = settled.sparkSession
     log_amount = F.log("amount")
     orders, lost, log_mean, log_spread = settled.agg(

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordersieve.functions.cells import is_blank, number, readable_time, real_date, shape
+from ordersieve.functions.cells import folded, is_blank, number, readable_time, real_date, shape
 from ordersieve.functions.money import sum_where
 from ordersieve.functions.times import month_of
 from ordersieve.operators.compare import stack
@@ -199,12 +199,11 @@ def delivery_drift(
 
 def province_spelling_variants(feed: DataFrame) -> DataFrame:
     """Spellings that differ only in case or spacing, each with the most used one among them."""
-    folded = F.lower(F.regexp_replace(F.trim("province"), " +", " ")).alias("folded_name")
     spellings = (
         feed.where(~is_blank("province"))
         .groupBy("province")
         .agg(F.count("*").alias("row_count"))
-        .select("province", folded, "row_count")
+        .select("province", folded("province").alias("folded_name"), "row_count")
     )
     usual = spellings.groupBy("folded_name").agg(
         F.count("*").alias("spellings"),

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersieve.functions.bands import band_up_to
+from ordersieve.functions.draws import uniform
 from ordersieve.plans.customers import listed_ids
 from ordersieve.schemas import ORDER_COLUMNS
 
@@ -30,11 +31,6 @@ FAULTS = {
 }
 
 
-def _draw(seed: int, topic: str, *names: str) -> Column:
-    """A number in [0, 1) that depends only on the seed, the topic and the named cells."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(f"{seed}/{topic}"), *names), 11) / 2.0**53
-
-
 def _pick(choices: Sequence[str | Column | None], draw: Column) -> Column:
     texts = F.array(*(F.lit(choice).cast("string") for choice in choices))
     return F.get(texts, (draw * len(choices)).cast("int"))
@@ -42,7 +38,7 @@ def _pick(choices: Sequence[str | Column | None], draw: Column) -> Column:
 
 def make_customers(spark: SparkSession, count: int, seed: int = 0) -> DataFrame:
     """A customer feed of `count` made-up customers."""
-    is_business = _draw(seed, "type", "id") < _BUSINESS_SHARE
+    is_business = uniform(seed, "type", "id") < _BUSINESS_SHARE
     return spark.range(1, count + 1).select(
         F.format_string("C%09d", "id").alias("customer_id"),
         F.format_string("Customer %d", "id").alias("customer_name"),
@@ -56,7 +52,7 @@ def make_orders(
     """An order feed without faults: `per_customer` orders in `year` for every listed customer."""
 
     def draw(topic: str) -> Column:
-        return _draw(seed, topic, "order_id")
+        return uniform(seed, topic, "order_id")
 
     order_id = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "customer_id", "nth"), 1)
     # Spark would size the tasks by the few bytes of the ids, not by the orders made from them.
@@ -83,8 +79,8 @@ def make_orders(
 
 def add_versions(feed: DataFrame, share: float = 0.05, seed: int = 0) -> DataFrame:
     """Give about `share` of the rows a second, paid version, up to two days earlier or later."""
-    copies = F.when(_draw(seed, "versions", *ORDER_COLUMNS) < share, 2).otherwise(1)
-    hours = F.floor(_draw(seed, "shift", *ORDER_COLUMNS) * 48) * 2 - 47
+    copies = F.when(uniform(seed, "versions", *ORDER_COLUMNS) < share, 2).otherwise(1)
+    hours = F.floor(uniform(seed, "shift", *ORDER_COLUMNS) * 48) * 2 - 47
     shifted = F.timestamp_add("HOUR", hours, F.col("updated_at").try_cast("timestamp_ntz"))
     second = F.col("version") == 2
     cells = {
@@ -99,7 +95,7 @@ def plant_faults(feed: DataFrame, share: float = 0.125, seed: int = 0) -> DataFr
     """Spoil one cell in about `share` of the rows, naming the kind in `planted_fault`."""
 
     def draw(topic: str) -> Column:
-        return _draw(seed, topic, *feed.columns)
+        return uniform(seed, topic, *feed.columns)
 
     fault = F.when(draw("faulty") < share, _pick(list(FAULTS), draw("kind")))
     marked = feed.withColumns({"planted_fault": fault, "variant": draw("variant")})

@@ -22,7 +22,7 @@ from ordersieve.sources.inputs import inline_rows
 _WHOLE, _CHANGES = "whole", "changes"
 _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-    "partitionOverwriteMode": "static",
+    "partitionOverwriteMode": "STATIC",
 }
 
 

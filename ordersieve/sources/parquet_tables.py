@@ -93,7 +93,7 @@ def write_folders(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store rows in one folder per province as they lie: one file per task and province."""
     named = to_folder_names(rows)
     writer = named.write.partitionBy("province").mode(mode)
-    writer.option("partitionOverwriteMode", "static").parquet(path)
+    writer.option("partitionOverwriteMode", "STATIC").parquet(path)
     if not files.any_match(rows.sparkSession, f"{path}/province=*"):
         # A write without rows leaves no file, and so no schema for readers to find.
         named.drop("province").limit(0).write.parquet(f"{path}/province={_NULL_FOLDER}")

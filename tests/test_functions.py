@@ -73,6 +73,13 @@ def test_only_plain_spaces_are_trimmed(spark):
     assert_reads(spark, cells.is_blank(CELL), blanks)
 
 
+def test_case_follows_unicode_and_the_result_is_compared_exactly(spark):
+    texts = ["pa\u00efd", "pai\u0308d", "Stra\u00dfe", "I\u0130\u0131", "\u03a3\u0391\u03a3"]
+    assert evaluate(spark, cells.keyword(CELL), texts) == [text.upper() for text in texts]
+    assert evaluate(spark, cells.folded(CELL), texts) == [text.lower() for text in texts]
+    assert evaluate(spark, cells.keyword(CELL) == texts[0].upper(), texts[:2]) == [True, False]
+
+
 def test_shape_keeps_all_but_ascii_letters_and_digits(spark):
     assert_reads(spark, cells.shape(F.col(CELL)), {"05/Jan 24": "99/aaa 99", "\u00e99": "\u00e99"})
 

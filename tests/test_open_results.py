@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from ordersieve.plans import orders, rejections, synthetic
+from ordersieve.plans import orders, profiles, rejections, synthetic
 from ordersieve.plans.estimates import customer_sketch
 from ordersieve.queries import current_orders, deliveries, estimates, sql, storage, streams, topics
 from ordersieve.schemas import LEGACY_ORDER_COLUMNS
@@ -131,6 +131,15 @@ def test_published_messages_decode_to_the_feed_twice(spark, odd_tables):
         assert [row[2:] for row in own] == [row[2:] for row in own[: len(own) // 2]] * 2
 
 
+def test_drift_flags_a_broken_delivery_but_not_a_usual_one(spark):
+    customers = synthetic.make_customers(spark, 2_000)
+    feed, usual = (synthetic.make_dirty_feed(customers, seed=seed) for seed in (1, 2))
+    broken = usual.withColumn("province", F.replace("province", F.lit("West"), F.lit("W.")))
+    for delivery, expected in ((usual, set()), (broken, {("West",), ("W.",)})):
+        drifted = profiles.delivery_drift(feed, delivery).where("drifted")
+        assert set(rows_of(drifted.select("value"))) == expected
+
+
 def test_generated_feed_depends_on_the_seed_alone(spark):
     customers = synthetic.make_customers(spark, 200)
     feed = rows_of(synthetic.make_dirty_feed(customers, 3, seed=1))
