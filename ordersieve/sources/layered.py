@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ordersieve.operators.lookup import join_null_safe
+from ordersieve.operators.lookup import join_null_safe, may_broadcast, measure_bytes
 from ordersieve.operators.ranking import first_per_key
 from ordersieve.sources import files
 from ordersieve.sources.inputs import inline_rows
@@ -72,11 +72,17 @@ class LayeredTable:
     def read_keys(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
         """Like `read`, for just the keys that occur in `wanted`.
 
-        The other rows are dropped first, so that only the wanted ones are laid over each other.
+        The other rows are dropped first: in the scan itself, if the keys are few enough to
+        broadcast. Only the wanted rows are then laid over each other.
         """
         whole, changes = self._needed(as_of)
+        if not whole + changes:
+            return self.read(as_of)
+        keys = wanted.select(*self.keys)
+        are_few = may_broadcast(self.spark, measure_bytes(keys))
+        distinct_keys = F.broadcast(keys.distinct()) if are_few else keys.distinct()
         versions = self._scan(_WHOLE, whole).unionByName(self._scan(_CHANGES, changes))
-        found = join_null_safe(versions, wanted.select(*self.keys).distinct(), self.keys, "semi")
+        found = join_null_safe(versions, distinct_keys, self.keys, "semi")
         if len(whole + changes) > 1:
             found = first_per_key(found, self.keys, [F.desc("layer")])
         return found.drop("layer")

@@ -8,6 +8,7 @@ from ordersieve.functions.times import seconds_between
 from ordersieve.plans.messages import POSITION, valid_messages
 from ordersieve.plans.orders import CANCELLED, PAID, PENDING
 from ordersieve.plans.reports import as_report, sums
+from ordersieve.session import cached
 from ordersieve.sources.layered import LayeredTable
 from ordersieve.streaming.runner import StreamSettings, TableStreamJob
 
@@ -68,7 +69,9 @@ class CurrentReportStream(TableStreamJob):
     def store(self, table: LayeredTable, batch: DataFrame, batch_id: int) -> None:
         """Every step starts from the state before this batch, so a stopped batch can be redone."""
         self._orders.add(batch, batch_id)
-        self._pairs.add(self._changed_pairs(batch_id), batch_id)
+        with cached(self._moves(batch_id)) as moves:
+            stored_pairs = self._pairs.read_keys(moves, as_of=batch_id - 1)
+            self._pairs.add(_changed_pairs(stored_pairs, moves), batch_id)
         changes = self._pairs.written_by(batch_id).select("province", "change.*")
         totals = table.read().unionByName(changes).groupBy("province")
         report = totals.agg(*sums("total_customers", *_TALLIES)).where("total_orders > 0")
@@ -80,27 +83,29 @@ class CurrentReportStream(TableStreamJob):
         amount = join_amount(F.col("amount_units"), F.col("amount_remainder"))
         return as_report(self.table().read().withColumn("total_amount", amount))
 
-    def _changed_pairs(self, batch_id: int) -> DataFrame:
-        """The new tallies of each touched province and customer, with their `change`."""
+    def _moves(self, batch_id: int) -> DataFrame:
+        """What a batch adds to the tallies and withdraws from them, order by order."""
         added = self._orders.written_by(batch_id)
         withdrawn = self._orders.read_keys(added, as_of=batch_id - 1)
-        moves = _signed(added, 1).unionByName(_signed(withdrawn, -1))
-        stored = self._pairs.read_keys(moves, as_of=batch_id - 1)
-        is_move = F.col("is_move")
+        return _signed(added, 1).unionByName(_signed(withdrawn, -1))
 
-        def moved(name: str) -> Column:
-            return F.sum(F.when(is_move, F.col(name)))
 
-        after = F.sum("total_orders")
-        joined_or_left = F.sign(after) - F.sign(after - moved("total_orders"))
-        customers = F.when(F.isnull("customer_id"), 0).otherwise(joined_or_left)
-        change = F.struct(customers, *(moved(name) for name in _TALLIES))
-        return (
-            moves.withColumn("is_move", F.lit(True))
-            .unionByName(stored.drop("change").withColumn("is_move", F.lit(False)))
-            .groupBy(*_PAIR)
-            .agg(*sums(*_TALLIES), change.alias("change"))
-        )
+def _changed_pairs(stored: DataFrame, moves: DataFrame) -> DataFrame:
+    """The new tallies of each touched province and customer, with their `change`."""
+
+    def moved(name: str) -> Column:
+        return F.sum(F.when(F.col("is_move"), F.col(name)))
+
+    after = F.sum("total_orders")
+    joined_or_left = F.sign(after) - F.sign(after - moved("total_orders"))
+    customers = F.when(F.isnull("customer_id"), 0).otherwise(joined_or_left)
+    change = F.struct(customers, *(moved(name) for name in _TALLIES))
+    return (
+        moves.withColumn("is_move", F.lit(True))
+        .unionByName(stored.drop("change").withColumn("is_move", F.lit(False)))
+        .groupBy(*_PAIR)
+        .agg(*sums(*_TALLIES), change.alias("change"))
+    )
 
 
 def _signed(orders: DataFrame, sign: int) -> DataFrame:

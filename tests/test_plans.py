@@ -8,6 +8,7 @@ from ordersieve.operators.validation import failed
 from ordersieve.plans import messages, orders
 from ordersieve.queries import current_orders, quality, reports, storage, topics
 from ordersieve.sources.inputs import read_input
+from ordersieve.sources.layered import LayeredTable
 from tests.samples import plan_of
 
 
@@ -50,6 +51,13 @@ def test_topic_audits_skip_the_payload_and_never_sort_a_whole_partition(spark, s
         assert not re.search(r"\[kafka_partition#\d+\], \[kafka_offset#", plan)
 
 
+def test_a_few_keys_are_looked_up_without_shuffling_the_table(spark, folder):
+    table = LayeredTable(spark, folder, "id bigint", ["id"])
+    table.replace(spark.range(10))
+    few_that_look_like_many = spark.range(10**7).where("id < 3")
+    assert "BroadcastHashJoin" in plan_of(table.read_keys(few_that_look_like_many))
+
+
 def test_each_cell_and_payload_is_parsed_once(spark, small_tables):
     valid = orders.valid_rows(read_input(spark, small_tables, "order_feed"))
     assert plan_of(valid).count("RLIKE") == len(["amount", "order_date"])
