@@ -18,6 +18,12 @@ SETTINGS = {
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_CACHE_SETTINGS = {
+    # Encoding the columns takes longer than all the reads of a short-lived cache together.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Otherwise small shuffle partitions stay unmerged, and each becomes a file of every output.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 
 def build_session(
@@ -56,8 +62,7 @@ def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a block. Lost partitions are recomputed from lineage."""
-    # Encoding the columns takes longer than all the reads of so short-lived a cache together.
-    with defaults(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+    with defaults(rows.sparkSession, _CACHE_SETTINGS):
         rows.persist()
     try:
         yield rows
