@@ -35,6 +35,27 @@ def may_broadcast(spark: SparkSession, size_bytes: int) -> bool:
     return size_bytes <= IN_MEMORY_LIMIT_BYTES and not forbidden
 
 
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """Left, inner, semi or anti join that divides the `rows` of each hot key among several tasks.
+
+    `sample_from` is a cheaper table in which the same keys are hot as in `rows`.
+    """
+    pieces = pieces_per_key(rows if sample_from is None else sample_from, keys)
+    if pieces is None:
+        return rows.join(table, list(keys), how)
+    # The input partition separates even identical rows, and is the same when a task is retried.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % pieces)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -47,28 +68,20 @@ def lookup(
 ) -> DataFrame:
     """Left, inner, semi or anti join of `rows` with a `table` that has one row per key.
 
-    `table` is broadcast if its measured size allows. Beyond that both sides are shuffled, with
-    the rows of each hot key (null included) divided among several tasks that all get its matches.
+    `table` is broadcast if its measured size allows. Beyond that this is a `salted_join`.
     The rows are sorted only if a task's share of the table may be too large to hash, as it always
     may if the table has `repeated_keys`.
 
     To save computing either side twice, pass `table_bytes`, an upper bound measured on a cheaper
     table, and `sample_from`, a cheaper table in which the same keys are hot as in `rows`.
     """
-    spark, on = rows.sparkSession, list(keys)
+    spark = rows.sparkSession
     size = measure_bytes(table) if table_bytes is None else table_bytes
     if may_broadcast(spark, size):
-        return rows.join(F.broadcast(table), on, how)
-
-    pieces = pieces_per_key(rows if sample_from is None else sample_from, keys)
-    if pieces is not None:
-        # The input partition separates even identical rows, and is the same when a task is retried.
-        rows = rows.withColumn("_salt", F.spark_partition_id() % pieces)
-        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        on.append("_salt")
+        return rows.join(F.broadcast(table), list(keys), how)
     if not repeated_keys and size <= IN_MEMORY_LIMIT_BYTES * shuffle_partitions(spark):
         table = table.hint("shuffle_hash")
-    return rows.join(table, on, how).drop("_salt")
+    return salted_join(rows, table, keys, how, sample_from=sample_from)
 
 
 def lookup_null_safe(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
