@@ -44,6 +44,15 @@ def list_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums
 
 
+def padded(values: np.ndarray, bounds: np.ndarray, filler: int) -> np.ndarray:
+    """The lists as the rows of a matrix of at least one column."""
+    lengths = np.diff(bounds)
+    filled = np.arange(lengths.max(initial=1)) < lengths[:, None]
+    matrix = np.full(filled.shape, filler, values.dtype)
+    matrix[filled] = values
+    return matrix
+
+
 def tally(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in ascending order, and the count or summed weight of each."""
     if weights is None:

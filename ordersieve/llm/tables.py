@@ -69,7 +69,8 @@ def with_measures(
         parts = [measure(texts[portion]) for portion in words.text_portions(texts, portion_bytes)]
         return pa.concat_arrays(pa.StructArray.from_arrays(p, fields=arrow_fields) for p in parts)
 
-    return docs.drop(*fields.names).select("*", F.inline(F.array(measures("text"))))
+    measured = measures(F.make_valid_utf8("text"))
+    return docs.drop(*fields.names).select("*", F.inline(F.array(measured)))
 
 
 class TextBlocks(NamedTuple):
