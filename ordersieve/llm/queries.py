@@ -4,12 +4,30 @@ The folder holds `documents` (doc_id, text, lang, source, n_chars), `pages` (pag
 `embeddings` (vec_id, embedding) and `benchmark` (item_id, text), each as `<name>.parquet`.
 """
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordersieve.llm import backoff, neighbours, packing, warc
+from ordersieve.llm.aliases import html_aliases
+from ordersieve.llm.decontamination import contamination_report, find_leaks
 from ordersieve.llm.language_id import identify_language, train_language_model
+from ordersieve.llm.near_duplicates import near_duplicate_classes
 from ordersieve.llm.substring_dedup import remove_repeats
-from ordersieve.sources.inputs import input_path
+from ordersieve.llm.token_counts import UnigramVocabulary, count_tokens, read_pieces
+from ordersieve.llm.url_filter import RULES, judge_urls
+from ordersieve.sources.inputs import inline_rows, input_path
+from ordersieve.sources.scratch import new_folder
+
+URL_RULES = (
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+)
+COUNTING_VOCABULARY = "piece_bpe_32k.model"
+TRAINING_TOKENIZER, END_OF_DOCUMENT_ID = "word_bpe_49k.json", 1
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,6 +35,51 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(input_path(folder, name))
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The path of a tokenizer in `folder`, by default the one that `TOKENIZER_DIR` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The documents as pieces of the training tokenizer's `ids`, each with its `ids_crc32`."""
+    tokenizer = tokenizer_file(TRAINING_TOKENIZER)
+    pieces = packing.token_pieces(docs, tokenizer, end_id=END_OF_DOCUMENT_ID, by_word=True)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page, with revisits for repeated payloads, and report what is read back."""
+    archives = f"{new_folder(spark, 'crawl')}/archives"
+    warc.write_archives(read_table(spark, folder, "pages"), archives)
+    return warc.read_archives(spark, archives).select(
+        warc.page_id_of("record_id").alias("page_id"),
+        "payload_bytes",
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        "record_type",
+        warc.page_id_of("refers_to").alias("refers_to"),
+        "error",
+    )
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest of all vectors, for every vector whose id is divisible by 50."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.search_index(neighbours.build_index(vectors), vectors.where("vec_id % 50 = 0"))
+
+
+def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds half or more of a benchmark item, in any order."""
+    docs = read_table(spark, folder, "documents")
+    return contamination_report(docs, find_leaks(docs, read_table(spark, folder, "benchmark")))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether `URL_RULES` allow each page, counting the aliases that the pages declare."""
+    pages = read_table(spark, folder, "pages")
+    rules = inline_rows(spark, URL_RULES, RULES)
+    return judge_urls(pages.select("page_id", "url"), rules, html_aliases(pages)).drop("url")
+
+
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in a repeated run of 35, and a digest of the others."""
     cleaned = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
@@ -26,6 +89,20 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's words, and its tokens under a unigram model of the counting vocabulary."""
+    vocabulary = UnigramVocabulary(read_pieces(tokenizer_file(COUNTING_VOCABULARY)))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return count_tokens(docs, vocabulary).drop("text")
+
+
+def backoff_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the word trigrams of all other documents predict each document."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = backoff.count_ngrams(docs, min_count=2)
+    return backoff.score_documents(docs, model, leave_out=True).drop("text")
+
+
 def language_id(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, by a model that never saw the held-out quarter of them."""
     docs = read_table(spark, folder, "documents")
@@ -34,3 +111,13 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
     return identify_language(docs.select("doc_id", "text"), model).select(
         "doc_id", F.ifnull(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score"
     )
+
+
+def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 4096 tokens."""
+    return packing.pack(training_pieces(read_table(spark, folder, "documents")).drop("ids"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near copies, at a similarity of 0.8 between word pairs."""
+    return near_duplicate_classes(read_table(spark, folder, "documents"), shingle_words=2)
