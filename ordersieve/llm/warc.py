@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import chain
 from typing import BinaryIO
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ RECORDS = """
     date timestamp, url string, refers_to string, http_status int, http_headers map<string, string>,
     payload binary, payload_bytes long, payload_digest string, error string
 """
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES, _HEADER_BYTES = 8 << 20, 1000
 _DICTIONARY_SAMPLE_BYTES = 2 << 20
 _PAGE_URN = "urn:x-page:"
 
@@ -44,7 +45,7 @@ def _up_to(items: Iterator, limit: int, size=len) -> Iterator:
 def _open(path: str, content: bytes | None) -> BinaryIO:
     if content is not None:
         return io.BytesIO(content)
-    system, location = FileSystem.from_uri(path)
+    system, location = FileSystem.from_uri(quote(path, safe=":/@"))
     return io.BufferedReader(system.open_input_file(location), _BATCH_BYTES)
 
 
@@ -53,9 +54,14 @@ def _rows(path: str, content: bytes | None, max_record_bytes: int) -> Iterator[d
         for frame in FrameReader(stream, max_record_bytes):
             place = {"archive": path, "offset": frame.offset, "stored_bytes": frame.size}
             try:
-                yield place | ({"error": frame.error} if frame.error else parse_record(frame.content))
+                columns = {"error": frame.error} if frame.error else parse_record(frame.content)
             except WarcError as error:
-                yield place | {"error": str(error)}
+                columns = {"error": str(error)}
+            yield place | columns
+
+
+def _row_bytes(row: dict) -> int:
+    return _HEADER_BYTES + len(row.get("payload") or b"")
 
 
 def read_archives(
@@ -84,13 +90,14 @@ def read_archives(
         for batch in batches:
             for name, content in zip(batch["path"], batch["content"], strict=True):
                 rows = _rows(name.as_py(), content.as_py(), max_record_bytes)
-                while some := list(_up_to(rows, _BATCH_BYTES, lambda row: 1000 + len(row.get("payload") or b""))):
+                while some := list(_up_to(rows, _BATCH_BYTES, _row_bytes)):
                     yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
     archives = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     small = F.col("length") <= stream_above_bytes
     streamed = archives.where(~small).select("path", F.lit(None).cast("binary"))
-    return archives.where(small).select("path", "content").union(streamed).mapInArrow(decode, schema)
+    handed_over = archives.where(small).select("path", "content")
+    return handed_over.union(streamed).mapInArrow(decode, schema)
 
 
 def page_id_of(record_id: Column | str) -> Column:
@@ -132,14 +139,15 @@ def write_archives(
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
-        for archive in _archives((page_record(date=date, **row) for row in rows), archive_bytes, level):
+        records = (page_record(date=date, **row) for row in rows)
+        for archive in _archives(records, archive_bytes, level):
             whole = arrays.to_blobs(np.frombuffer(archive, np.uint8), np.array([0, len(archive)]))
             yield pa.record_batch({"archive": whole})
 
-    payload = F.ifnull("html", F.lit("")).cast("binary")
-    rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
+    payload = F.ifnull("html", F.lit("")).cast("binary").alias("payload")
+    rows = pages.select("page_id", "url", payload).withColumn("digest", F.sha2("payload", 256))
     with temporary_folder(spark, "revisits") as folder:
-        digests = stored(rows.select("page_id", "digest", F.length("payload").alias("size")), folder)
+        digests = stored(rows.selectExpr("page_id", "digest", "length(payload) AS size"), folder)
         copies = digests.where(F.col("size") >= min_revisit_bytes).groupBy("digest")
         originals = copies.agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
         repeated = stored(originals.where("copies > 1"), folder)
