@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordersieve.llm import arrays
-from ordersieve.llm.tables import each_block, group_count, stored, text_blocks, unboxed, with_measures
+from ordersieve.llm.tables import (
+    each_block,
+    group_count,
+    stored,
+    text_blocks,
+    unboxed,
+    with_measures,
+)
 from ordersieve.llm.words import PORTION_BYTES, KarpRabin, Words, text_portions
 
 # A hash partition takes the n-grams of about this much text.
@@ -45,8 +52,13 @@ def _partitioned_ngrams(texts: pa.Array, n: int, partitions: int) -> pa.RecordBa
     ngrams, counts = arrays.tally(_ngrams(KarpRabin(words.hashes()), words.windows(n)[0], n))
     partition = (ngrams >> 32) * partitions >> 31
     bounds = arrays.run_bounds(partition)
-    columns = [partition[bounds[:-1]], arrays.to_lists(ngrams, bounds), arrays.to_lists(counts.astype(np.int32), bounds)]
-    return pa.record_batch(columns, ["partition", "ngrams", "counts"])
+    return pa.record_batch(
+        {
+            "partition": partition[bounds[:-1]],
+            "ngrams": arrays.to_lists(ngrams, bounds),
+            "counts": arrays.to_lists(counts.astype(np.int32), bounds),
+        }
+    )
 
 
 def _count_table(texts: DataFrame, n: int, partitions: int, min_count: int) -> DataFrame:
@@ -73,7 +85,8 @@ def count_ngrams(docs: DataFrame, *, order: int = 3, min_count: int = 1) -> Ngra
         raise ValueError("order must be at least 1")
     texts = docs.select("text")
     sized = with_measures(texts, lambda portion: [pa.array(Words(portion).counts)], "n_words long")
-    n_words, text_bytes = (total or 0 for total in sized.agg(F.sum("n_words"), F.sum(F.octet_length("text"))).first())
+    totals = sized.agg(F.sum("n_words"), F.sum(F.octet_length("text")))
+    n_words, text_bytes = (total or 0 for total in totals.first())
     partitions = group_count(docs.sparkSession, text_bytes, PARTITION_BYTES)
     tables = [_count_table(texts, n, partitions, min_count) for n in range(1, order + 1)]
     return NgramCounts(tables, n_words, text_bytes)
@@ -90,8 +103,8 @@ def _joined_counts(blocks: DataFrame, table: DataFrame, n: int, partitions: int)
     def join(asked: pa.Table, known: pa.Table) -> pa.Table:
         keys, counts = arrays.tally(known["ngram"].to_numpy(), known["count"].to_numpy())
         ngrams, bounds = arrays.from_lists(asked["ngrams"])
-        found = np.append(counts, 0)[arrays.find(keys, ngrams)]
-        return asked.select(["block", "partition"]).append_column("counts", arrays.to_lists(found, bounds))
+        found = arrays.to_lists(np.append(counts, 0)[arrays.find(keys, ngrams)], bounds)
+        return asked.select(["block", "partition"]).append_column("counts", found)
 
     exploded = blocks.mapInArrow(explode, "partition long, ngrams array<long>, block long")
     partitioned = table.withColumn("partition", F.expr(f"(ngram >> 32) * {partitions} >> 31"))
@@ -116,21 +129,23 @@ def _score_block(
         rank = np.unique(_ngrams(fingerprints, starts, n), return_inverse=True)[1]
         counts = arrays.from_lists(joined["counts"].filter(joined["n"].to_numpy() == n))[0][rank]
         if leave_out:
-            _, which, own = np.unique(text_of[starts] << 32 | rank, return_inverse=True, return_counts=True)
+            in_text = text_of[starts] << 32 | rank
+            _, which, own = np.unique(in_text, return_inverse=True, return_counts=True)
             counts = (counts - own[which]).clip(min=0)
         if n == 1:
             unknown = counts == 0
-        last = starts + n - 1
-        scores[last] = np.where(counts > 0, counts / context[starts].clip(min=1), alpha * scores[last])
+        last, frequency = starts + n - 1, counts / context[starts].clip(min=1)
+        scores[last] = np.where(counts > 0, frequency, alpha * scores[last])
         context[starts] = counts
 
     total = arrays.list_sums(np.log10(scores), words.bounds)
+    perplexity = 10 ** (-total / words.counts.clip(min=1))
     return pa.table(
         {
             "n_words": words.counts,
             "n_unknown": arrays.list_sums(unknown, words.bounds),
             "log10_score": total,
-            "perplexity": pa.array(10 ** (-total / words.counts.clip(min=1)), mask=words.counts == 0),
+            "perplexity": pa.array(perplexity, mask=words.counts == 0),
             "row": rows,
         }
     )
@@ -159,9 +174,14 @@ def score_documents(
     """
     blocks, text_bytes = text_blocks(docs, block_bytes)
     partitions = group_count(docs.sparkSession, max(text_bytes, model.text_bytes), PARTITION_BYTES)
-    joined = [_joined_counts(blocks, table, n, partitions) for n, table in enumerate(model.tables, 1)]
+    tables = dict(enumerate(model.tables, 1))
+    joined = [_joined_counts(blocks, table, n, partitions) for n, table in tables.items()]
     score = partial(
-        _score_block, order=len(joined), corpus_words=model.n_words, alpha=alpha, leave_out=leave_out
+        _score_block,
+        order=len(tables),
+        corpus_words=model.n_words,
+        alpha=alpha,
+        leave_out=leave_out,
     )
     added = StructType.fromDDL(_SCORES)
     schema = StructType(list(added)).add("row", blocks.schema["rows"].dataType.elementType)

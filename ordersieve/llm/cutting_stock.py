@@ -96,8 +96,8 @@ def _best_fit(bins: Counter[Configuration], items: Mapping[int, int], capacity:
     stacks = sorted((_room(content, capacity), content, copies) for content, copies in bins.items())
     for length, left in sorted(items.items(), reverse=True):
         while left:
-            fullest = bisect_left(stacks, (length,))
-            room, content, copies = stacks.pop(fullest) if fullest < len(stacks) else (capacity, (), left)
+            fullest, new_bins = bisect_left(stacks, (length,)), (capacity, (), left)
+            room, content, copies = stacks.pop(fullest) if fullest < len(stacks) else new_bins
             each = min(room // length, left)
             filled = min(copies, left // each)
             left -= each * filled

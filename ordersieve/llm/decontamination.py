@@ -5,7 +5,6 @@ seeds, after a Bloom filter of bounded size has spared the shuffle the documents
 shared seeds limit what tiles could cover, and pairs that could reach the threshold are tiled.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -51,7 +50,7 @@ class _SeedFilter:
     @classmethod
     def of(cls, seeds: DataFrame) -> "_SeedFilter":
         size = min(1 + seeds.count() * _FILTER_BITS_PER_SEED // 64, _MAX_FILTER_WORDS)
-        probes = (f"shiftleft(1L, int(seed >> {6 * probe} & 63))" for probe in range(_FILTER_PROBES))
+        probes = (f"shiftleft(1L, int(seed >> {6 * n} & 63))" for n in range(_FILTER_PROBES))
         placed = seeds.groupBy(F.expr(f"(seed >>> 32) % {size}").alias("word"))
         filled = placed.agg(F.bit_or(F.expr(" | ".join(probes))).alias("bits")).toArrow()
         words = np.zeros(size, np.int64)
@@ -64,7 +63,9 @@ class _SeedFilter:
         return np.bitwise_and.reduce(bits) & 1 == 1
 
 
-def _seeded_pairs(suspects: DataFrame, seeds: DataFrame, width: int, min_coverage: float) -> DataFrame:
+def _seeded_pairs(
+    suspects: DataFrame, seeds: DataFrame, width: int, min_coverage: float
+) -> DataFrame:
     """The pairs of `suspect` and `item` whose shared seeds touch enough tokens of the item.
 
     Seeds of a template are not joined but taken as shared, wherever they cannot reach the
@@ -75,18 +76,19 @@ def _seeded_pairs(suspects: DataFrame, seeds: DataFrame, width: int, min_coverag
         touched = F.flatten(F.transform(starts, lambda start: F.sequence(start, start + width - 1)))
         return F.size(F.array_distinct(touched)) / F.col("item_tokens") >= min_coverage
 
-    all_starts = F.flatten(F.collect_list("starts"))
+    all_starts = F.flatten(F.collect_list("starts")).alias("starts")
     common = seeds.groupBy("seed").count().where(F.col("count") > COMMON_SEED_ITEMS)
     marked = lookup(seeds, common.select("seed", F.lit(True).alias("common")), ["seed"])
-    templates = marked.where("common").groupBy("item", "item_tokens").agg(all_starts.alias("granted"))
-    granted = templates.where(~reach_threshold(F.col("granted"))).select("item", "granted")
-    joinable = marked.join(granted.select("item", F.lit(True).alias("common")), ["item", "common"], "anti")
+    templates = marked.where("common").groupBy("item", "item_tokens", "common").agg(all_starts)
+    harmless = templates.where(~reach_threshold(F.col("starts")))
+    granted = harmless.selectExpr("item", "common", "starts AS granted")
+    joinable = marked.join(granted, ["item", "common"], "anti")
 
     hits = suspects.select("suspect", F.explode("seeds").alias("seed"))
     shared = lookup(hits, joinable, ["seed"], "inner", repeated_keys=True)
-    pairs = shared.groupBy("suspect", "item", "item_tokens").agg(all_starts.alias("starts"))
-    possible = F.concat("starts", F.ifnull("granted", F.array()))
-    return lookup(pairs, granted, ["item"]).where(reach_threshold(possible)).select("suspect", "item")
+    pairs = shared.groupBy("suspect", "item", "item_tokens").agg(all_starts)
+    promising = reach_threshold(F.concat("starts", F.ifnull("granted", F.array())))
+    return lookup(pairs, granted, ["item"]).where(promising).select("suspect", "item")
 
 
 def find_leaks(
@@ -127,8 +129,8 @@ def find_leaks(
         items = with_measures(items, item_seeds, "item_tokens long, seeds array<long>")
         items = stored(items.withColumn("item", F.monotonically_increasing_id()), folder)
         placed = items.select("item", "item_tokens", F.posexplode("seeds").alias("start", "seed"))
-        seeds = placed.groupBy("item", "item_tokens", "seed").agg(F.collect_list("start").alias("starts"))
-        seeds = stored(seeds, folder)
+        starts = F.collect_list("start").alias("starts")
+        seeds = stored(placed.groupBy("item", "item_tokens", "seed").agg(starts), folder)
         seed_filter = _SeedFilter.of(seeds)
 
         screened = with_measures(docs.select(row_key(), "text"), known_seeds, "seeds array<long>")
@@ -140,7 +142,8 @@ def find_leaks(
 
         item_texts = items.selectExpr("item", "item_id", "item_tokens", "text AS item_text")
         both = lookup(pairs, item_texts, ["item"], "inner").join(suspects.drop("seeds"), "suspect")
-        tiled = stored(both.select("row_key", "item_id", "item_tokens", tiles("item_text", "text").alias("tiles")), folder)
+        tiled = both.withColumn("tiles", tiles("item_text", "text"))
+        tiled = stored(tiled.drop("item_text", "text"), folder)
         covered = F.aggregate("tiles.length", F.lit(0), lambda total, length: total + length)
         coverage = (covered / F.col("item_tokens")).alias("coverage")
         leaks = tiled.select("row_key.doc_id", "item_id", coverage, "tiles", "row_key")

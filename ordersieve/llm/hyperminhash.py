@@ -55,6 +55,10 @@ def cardinalities(registers: np.ndarray) -> np.ndarray:
     return BUCKETS * np.count_nonzero(registers, axis=1) / fractions.sum(axis=1)
 
 
+def _set_bits(rows: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(rows).sum(axis=1, dtype=np.int64)
+
+
 class Sketches:
     """Sketches of sets that are not empty, prepared for comparing each with many."""
 
@@ -72,8 +76,8 @@ class Sketches:
         same. The agreements expected of sets of these sizes are taken off.
         """
         equal = np.packbits(self._registers[others] == self._registers[one], axis=1)
-        agreeing = np.bitwise_count(equal.view(np.uint64)).sum(axis=1, dtype=np.int64)
-        unused = np.bitwise_count(self._empty[others] & self._empty[one]).sum(axis=1, dtype=np.int64)
+        agreeing = _set_bits(equal.view(np.uint64))
+        unused = _set_bits(self._empty[others] & self._empty[one])
         same_position = self._position_odds[others] @ self._position_odds[one]
         by_chance = BUCKETS * same_position / (1 << _MANTISSA_BITS)
         return (agreeing - unused - by_chance) / (BUCKETS - unused), BUCKETS - unused

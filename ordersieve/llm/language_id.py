@@ -70,8 +70,9 @@ def _most_frequent(counts: DataFrame, per_language: int) -> DataFrame:
     """
     downwards = Window.partitionBy("lang").orderBy(F.desc("n"))
     histogram = counts.groupBy("lang", "n").count()
-    fitting = histogram.withColumn("kept", F.sum("count").over(downwards))
-    floors = fitting.where(F.col("kept") <= per_language).groupBy("lang").agg(F.min("n").alias("floor"))
+    reached = histogram.withColumn("kept", F.sum("count").over(downwards))
+    fitting = reached.where(F.col("kept") <= per_language)
+    floors = fitting.groupBy("lang").agg(F.min("n").alias("floor"))
     return lookup(counts, floors, ["lang"], "inner").where("n >= floor").drop("floor")
 
 
@@ -110,7 +111,7 @@ def train_language_model(
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add `lang_pred`, its probability `score` and its `bits_per_byte`, from the whole `text` alone.
+    """Add `lang_pred`, its probability `score` and its `bits_per_byte`, from the whole `text`.
 
     All languages are equally likely beforehand, and a tie goes to the first name. A text that is
     null or has no letter is `und`, with score 0 and null bits; so is every text if the model has no

@@ -41,11 +41,14 @@ def spanning_links(labels: np.ndarray, probes: int, linked: Linked) -> Iterator[
             labels[np.isin(labels, joined)] = labels[one]
 
 
-def _link_tiles(seats: DataFrame, payloads: DataFrame, criterion: Criterion, folder: str) -> DataFrame:
+def _link_tiles(
+    seats: DataFrame, payloads: DataFrame, criterion: Criterion, folder: str
+) -> DataFrame:
     """The links (node, other) within tiles. `seats` has tile, node, load, component and probe."""
 
     def link(batch: pa.Table) -> pa.Table:
-        batch = batch.sort_by([("tile", "ascending"), ("probe", "descending"), ("node", "ascending")])
+        probes_first = [("tile", "ascending"), ("probe", "descending"), ("node", "ascending")]
+        batch = batch.sort_by(probes_first)
         labels = batch["component"].combine_chunks().dictionary_encode().indices.to_numpy()
         is_probe, payload = batch["probe"].to_numpy(), batch["payload"].combine_chunks()
         links = []
@@ -70,7 +73,9 @@ def _first_seats(members: DataFrame) -> DataFrame:
         F.max(F.struct("chunks", "group")).alias("largest")
     )
     chunked = largest.withColumn("shift", F.explode(F.lit([0, 1]))).selectExpr(
-        "xxhash64(largest.group, pmod(bigint(hash(node)) + shift, largest.chunks)) AS tile", "node", "load"
+        "xxhash64(largest.group, pmod(bigint(hash(node)) + shift, largest.chunks)) AS tile",
+        "node",
+        "load",
     )
     return whole.union(chunked).withColumns({"component": F.col("node"), "probe": F.lit(True)})
 
@@ -84,7 +89,8 @@ def _remaining_seats(crowds: DataFrame, components: DataFrame, folder: str) -> D
         "component", F.coalesce("component", "node")
     )
     sizes = labelled.groupBy("group", "component").count()
-    majors = sizes.groupBy("group").agg(F.max(F.struct("count", "component"))["component"].alias("major"))
+    major = F.max(F.struct("count", "component"))["component"]
+    majors = sizes.groupBy("group").agg(major.alias("major"))
     merged = lookup(labelled, stored(majors, folder), ["group"], "inner").selectExpr(
         "major", "node", "load", "component", "component <> major AS outside"
     )
@@ -95,10 +101,16 @@ def _remaining_seats(crowds: DataFrame, components: DataFrame, folder: str) -> D
     )
     placed = lookup(merged, grids.where("rows > 0"), ["major"], "inner")
     probes = placed.where("outside").selectExpr(
-        "*", "pmod(hash(node), rows) AS row", "explode(sequence(0, columns - 1)) AS column", "true AS probe"
+        "*",
+        "pmod(hash(node), rows) AS row",
+        "explode(sequence(0, columns - 1)) AS column",
+        "true AS probe",
     )
     targets = placed.selectExpr(
-        "*", "explode(sequence(0, rows - 1)) AS row", "pmod(hash(node), columns) AS column", "false AS probe"
+        "*",
+        "explode(sequence(0, rows - 1)) AS row",
+        "pmod(hash(node), columns) AS column",
+        "false AS probe",
     )
     return probes.union(targets).selectExpr(
         "xxhash64(major, row, column) AS tile", "node", "load", "component", "probe"

@@ -116,7 +116,8 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float, band_size: i
 
         sketches = nodes.select("node", "payload")
         banded = _band_groups(sketches, band_size).withColumn("load", F.lit(1 / CHUNK_DOCUMENTS))
-        likely = cluster_groups(banded, sketches, partial(_may_be_similar, threshold=threshold), folder)
+        by_estimate = partial(_may_be_similar, threshold=threshold)
+        likely = cluster_groups(banded, sketches, by_estimate, folder)
 
         candidates = stored(nodes.drop("payload").join(likely, "node"), folder)
         their_texts = salted_join(
@@ -142,8 +143,8 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float, band_size: i
         nulls_last = F.struct(F.isnull("row_key.doc_id"), "row_key")
         keepers = labelled.groupBy("component").agg(F.min(nulls_last)["row_key"].alias("keeper"))
         linked = salted_join(labelled, keepers, ["component"]).drop("component")
-        alone = sketched.where("n_shingles = 0").selectExpr("row_key", "n_shingles", "row_key AS keeper")
-        return stored(linked.unionByName(alone))
+        wordless = sketched.where("n_shingles = 0").select("row_key", "n_shingles")
+        return stored(linked.unionByName(wordless.withColumn("keeper", F.col("row_key"))))
 
 
 def near_duplicate_classes(

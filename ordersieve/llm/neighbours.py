@@ -9,12 +9,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.llm import arrays, vamana
 from ordersieve.llm.tables import stored
 from ordersieve.operators.lookup import lookup
+from ordersieve.operators.ranking import top_per_key
 
 _USABLE = """
     vec_id IS NOT NULL
@@ -36,7 +37,7 @@ def _dealt(vectors: DataFrame, name: str, size: int) -> tuple[DataFrame, DataFra
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
-    """The embeddings, each scaled by a power of two, which changes no cosine and avoids overflow."""
+    """The embeddings, scaled by powers of two, which changes no cosine and avoids overflow."""
     matrix = arrays.from_lists(rows["embedding"])[0].astype(np.float64).reshape(len(rows), -1)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
@@ -50,7 +51,12 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def build_index(
-    vectors: DataFrame, *, shard_size: int = 8192, degree: int = 32, beam: int = 48, alpha: float = 1.2
+    vectors: DataFrame,
+    *,
+    shard_size: int = 8192,
+    degree: int = 32,
+    beam: int = 48,
+    alpha: float = 1.2,
 ) -> DataFrame:
     """Index `vectors` (vec_id, embedding). The index is a plain table that may be kept as Parquet.
 
@@ -68,7 +74,8 @@ def build_index(
         graph = vamana.Graph.build(_unit(distinct), degree, beam, alpha)
         real = graph.edges != graph.none
         neighbours = arrays.to_lists(graph.edges[real], arrays.bounds_of(real.sum(axis=1)))
-        added = {"node": node, "neighbours": neighbours.take(node), "enter": np.isin(node, graph.entries)}
+        enter = np.isin(node, graph.entries)
+        added = {"node": node, "neighbours": neighbours.take(node), "enter": enter}
         return pa.table({name: shard[name] for name in shard.column_names} | added)
 
     dealt, _ = _dealt(vectors, "shard", shard_size)
@@ -89,7 +96,8 @@ def _search_shard(shard: pa.Table, queries: pa.Table, k: int, beam: int) -> Iter
         batch = queries.slice(start, vamana.BATCH)
         wanted = _matrix(batch)
         found = graph.search(_unit(wanted), beam)[0][:, : len(points)]
-        products = np.stack([(points[own] * query).sum(axis=1) for own, query in zip(found, wanted, strict=True)])
+        pairs = zip(found, wanted, strict=True)
+        products = np.stack([(points[own] * query).sum(axis=1) for own, query in pairs])
         scores = products / (_norms(wanted)[:, None] * norms[found])
         # One more than k, since the query's own row may be among them.
         best = np.lexsort((ids[id_bounds[found]], -scores))[:, : k + 1]
@@ -123,7 +131,8 @@ def search_index(
     visits = lookup(dealt, stored(shards), ["dims"], "inner", repeated_keys=True)
     copies = lookup(index, blocks, ["dims"], "inner", repeated_keys=True)
     keys = ("dims", "shard", "block")
-    found = copies.groupBy(*keys).cogroup(visits.groupBy(*keys))
-    others = found.applyInArrow(search, "query_id long, vec_id long, score double").where("vec_id <> query_id")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return others.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    meetings = copies.groupBy(*keys).cogroup(visits.groupBy(*keys))
+    found = meetings.applyInArrow(search, "query_id long, vec_id long, score double")
+    nearest_first = [F.desc("score"), F.asc("vec_id")]
+    ranked = top_per_key(found.where("vec_id <> query_id"), ["query_id"], nearest_first, k, "rank")
+    return ranked.select("query_id", "rank", "vec_id", "score")

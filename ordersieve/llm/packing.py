@@ -23,7 +23,9 @@ SEQUENCE_TOKENS = 4096
 _ID = np.dtype("<u4")
 _CACHED_WORDS, _WORDS_PER_CALL = 500_000, 256
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_SLOTS = "length long, first_rank long, ranks long, per_sequence long, first_sequence long, offset long"
+_SLOTS = (
+    "length long, first_rank long, ranks long, per_sequence long, first_sequence long, offset long"
+)
 
 
 class _Encoder:
@@ -129,15 +131,16 @@ def pack(pieces: DataFrame, *, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     counts = stored(sliced.groupBy("length", "slice").count())
     fitting = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     histogram = dict(counts.groupBy(fitting).sum("count").collect())
-    # The plan has a few configurations per distinct length, so its size depends on `capacity` alone.
-    slots = inline_rows(pieces.sparkSession, list(_slots(pack_histogram(histogram, capacity))), _SLOTS)
+    # A plan has a few configurations per distinct length, so `capacity` alone bounds its size.
+    plan = pack_histogram(histogram, capacity)
+    slots = F.broadcast(inline_rows(pieces.sparkSession, list(_slots(plan)), _SLOTS))
 
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("slice")) - F.col("count")
     in_slice = F.row_number().over(Window.partitionBy("length", "slice").orderBy("number")) - 1
     ranked = sliced.join(counts.withColumn("earlier", earlier), ["length", "slice"]).withColumn(
         "rank", F.col("earlier") + in_slice
     )
-    placed = ranked.join(F.broadcast(slots), "length").withColumn("place", F.expr("rank - first_rank"))
+    placed = ranked.join(slots, "length").withColumn("place", F.expr("rank - first_rank"))
     return unboxed(
         placed.where("place >= 0 AND place < ranks"),
         sequence_id=F.expr("first_sequence + place DIV per_sequence"),
@@ -146,11 +149,11 @@ def pack(pieces: DataFrame, *, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """One row per `sequence_id`: its `ids`, and the `doc_ids` and `lengths` of its pieces in order."""
+    """One row per `sequence_id`: its `ids`, and the `doc_ids` and `lengths` of its pieces."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return packed.groupBy("sequence_id").agg(in_order.alias("pieces")).select(
         "sequence_id",
-        F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)).alias("ids"),
+        F.aggregate("pieces.ids", F.lit(b""), lambda head, ids: F.concat(head, ids)).alias("ids"),
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.length").alias("lengths"),
     )

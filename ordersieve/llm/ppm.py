@@ -63,6 +63,9 @@ class ContextTree:
         self._escape_bits = np.log2(totals / symbols * left_in_parent)
         self._novel_bits = np.log2(max(_ALPHABET - np.count_nonzero(~has_parent), 1))
 
+    def __len__(self) -> int:
+        return len(self._grams)
+
     def code_lengths(self, grams: np.ndarray, order: int) -> np.ndarray:
         """The bits that an ideal arithmetic coder spends on the last byte of each gram."""
         bits = np.zeros(len(grams))

@@ -29,6 +29,8 @@ URL_RULES = (
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
 TRAINING_TOKENIZER, END_OF_DOCUMENT_ID = "word_bpe_49k.json", 1
 
+_WORD = r"'[^\x20\x09-\x0D]+'"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the folder's tables."""
@@ -47,6 +49,18 @@ def training_pieces(docs: DataFrame) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (SELECT page_id, coalesce(html, '') AS html FROM pages),
+ranked AS (
+    SELECT *, CASE WHEN strlen(html) >= 1000
+                   THEN nullif(max(page_id) OVER (PARTITION BY html), page_id) END AS refers_to
+    FROM payloads)
+SELECT page_id, strlen(html) AS payload_bytes, sha1(html) AS payload_digest,
+       CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type,
+       refers_to, NULL::VARCHAR AS error
+FROM ranked"""
+
+
 def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page, with revisits for repeated payloads, and report what is read back."""
     archives = f"{new_folder(spark, 'crawl')}/archives"
@@ -64,7 +78,8 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest of all vectors, for every vector whose id is divisible by 50."""
     vectors = read_table(spark, folder, "embeddings")
-    return neighbours.search_index(neighbours.build_index(vectors), vectors.where("vec_id % 50 = 0"))
+    index = neighbours.build_index(vectors)
+    return neighbours.search_index(index, vectors.where("vec_id % 50 = 0"), k=5)
 
 
 def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,10 +95,26 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_urls(pages.select("page_id", "url"), rules, html_aliases(pages)).drop("url")
 
 
+WORDS_OUTSIDE_REPEATS_SQL = f"""
+WITH docs AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), {_WORD}) AS w FROM documents),
+words AS (SELECT doc_id, unnest(w) AS word, unnest(range(len(w))) AS i FROM docs),
+windows AS (
+    SELECT *, count(*) OVER ahead AS n, md5(string_agg(word, ' ') OVER ahead) AS passage FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)),
+starts AS (SELECT *, n = 35 AND count(*) OVER (PARTITION BY passage) > 1 AS repeats FROM windows),
+judged AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY i ROWS 34 PRECEDING) AS gone
+    FROM starts)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (gone) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY i) FILTER (NOT gone), '')) AS kept_sha256
+FROM docs LEFT JOIN judged USING (doc_id) GROUP BY doc_id"""
+
+
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in a repeated run of 35, and a digest of the others."""
     cleaned = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
-    kept_words = F.trim(F.regexp_replace("text", r"[\t-\r ]{2,}|[\t-\r]", " "))
+    text = F.ifnull("text", F.lit(""))
+    kept_words = F.trim(F.regexp_replace(text, r"[\t-\r ]{2,}|[\t-\r]", " "))
     return cleaned.select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )
@@ -96,6 +127,29 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return count_tokens(docs, vocabulary).drop("text")
 
 
+LEFT_OUT_TRIGRAM_SCORES_SQL = f"""
+WITH docs AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), {_WORD}) AS w FROM documents),
+words AS (SELECT doc_id, unnest(w) AS c, unnest(range(len(w))) AS i FROM docs),
+grams AS (
+    SELECT *, lag(c, 1) OVER own AS b, lag(c, 2) OVER own AS a FROM words
+    WINDOW own AS (PARTITION BY doc_id ORDER BY i)),
+counts AS (
+    SELECT doc_id, i, greatest(count(*) OVER () - count(*) OVER (PARTITION BY doc_id), 1) AS n0,
+           count(*) OVER (PARTITION BY c) - count(*) OVER (PARTITION BY c, doc_id) AS n1,
+           count(*) OVER (PARTITION BY b, c) - count(*) OVER (PARTITION BY b, c, doc_id) AS n2,
+           count(*) OVER (PARTITION BY a, b, c) - count(*) OVER (PARTITION BY a, b, c, doc_id) AS n3
+    FROM grams),
+scores AS (
+    SELECT doc_id, n1, log10(CASE
+        WHEN i >= 2 AND n3 > 0 THEN n3 / lag(n2) OVER own
+        WHEN i >= 1 AND n2 > 0 THEN pow(0.4, least(i, 2) - 1) * n2 / lag(n1) OVER own
+        ELSE pow(0.4, least(i, 2)) * greatest(n1, 0.4) / n0 END) AS score
+    FROM counts WINDOW own AS (PARTITION BY doc_id ORDER BY i))
+SELECT doc_id, count(score) AS n_words, count(*) FILTER (n1 = 0) AS n_unknown,
+       coalesce(sum(score), 0) AS log10_score, pow(10, -avg(score)) AS perplexity
+FROM docs LEFT JOIN scores USING (doc_id) GROUP BY doc_id"""
+
+
 def backoff_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How well the word trigrams of all other documents predict each document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")

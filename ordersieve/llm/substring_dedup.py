@@ -29,7 +29,7 @@ from ordersieve.sources.scratch import temporary_folder
 
 # What stands left of a window, where that is no single word.
 _TEXT_START, _DIVERSE = 0, 1
-_ADDED = "text string, n_words long, n_removed long, removed array<struct<start: long, length: long>>"
+_ADDED = "text string, n_words long, n_removed long, removed array<struct<start long, length long>>"
 
 
 def _merge_lefts(keys: np.ndarray, lefts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -84,8 +84,8 @@ class _RepeatStarts:
         chosen = _is_in(tags, distinct[lefts == _DIVERSE])
         counts = arrays.list_sums(chosen, bounds)
         keys = bucket["bucket"][0].as_py() << 32 | tags[chosen].astype(np.int64)
-        answers = {"block": bucket["block"], "keys": arrays.to_lists(keys, arrays.bounds_of(counts))}
-        return pa.table(answers).filter(counts > 0)
+        answers = arrays.to_lists(keys, arrays.bounds_of(counts))
+        return pa.table({"block": bucket["block"], "keys": answers}).filter(counts > 0)
 
     def _suffixes(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         words = Words(block["rows"][0].values.field("text"))
@@ -110,7 +110,8 @@ class _RepeatStarts:
     def suffixes(self, blocks: DataFrame, folder: str) -> DataFrame:
         """The suffixes at which a maximal repeat may start."""
         texts = blocks.selectExpr("block", "transform(rows, r -> struct(r.text AS text)) AS rows")
-        windows = texts.mapInArrow(self._windows, "bucket long, block long, tags binary, lefts binary")
+        schema = "bucket long, block long, tags binary, lefts binary"
+        windows = texts.mapInArrow(self._windows, schema)
         answers = windows.groupBy("bucket").applyInArrow(
             self._left_diverse, "block long, keys array<long>"
         )

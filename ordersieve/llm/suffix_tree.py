@@ -24,7 +24,7 @@ _SUFFIX_BYTES = "octet_length(suffix) + 4 * size(starts) + 64"
 
 @dataclass
 class InternalNode:
-    """Where suffixes part after `depth` shared words, with the suffixes that hang right under it."""
+    """Where suffixes part after `depth` shared words, and the suffixes that hang right under it."""
 
     depth: int
     leaves: list[int] = field(default_factory=list)

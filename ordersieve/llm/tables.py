@@ -98,7 +98,8 @@ def text_blocks(docs: DataFrame, block_bytes: int = words.PORTION_BYTES) -> Text
 
     rows = boxed(docs)
     schema = StructType().add("rows", ArrayType(docs.schema)).add("text_bytes", "long")
-    table = stored(rows.mapInArrow(gather, schema).withColumn("block", F.monotonically_increasing_id()))
+    gathered = rows.mapInArrow(gather, schema)
+    table = stored(gathered.withColumn("block", F.monotonically_increasing_id()))
     return TextBlocks(table.drop("text_bytes"), table.agg(F.sum("text_bytes")).first()[0] or 0)
 
 

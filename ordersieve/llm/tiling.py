@@ -65,7 +65,9 @@ def _scan(pattern: _Side, text: _Side, width: int) -> list[tuple]:
     return [match for shift in shifts for match in _free_matches(pattern, text, shift, width)]
 
 
-def greedy_tiles(pattern_tokens: np.ndarray, text_tokens: np.ndarray, min_length: int) -> list[Tile]:
+def greedy_tiles(
+    pattern_tokens: np.ndarray, text_tokens: np.ndarray, min_length: int
+) -> list[Tile]:
     """The tiles of `min_length` or more, longest first; ties go to the earlier in the pattern.
 
     Tokens are unsigned 64-bit numbers. The search starts with windows as wide as the pattern and

@@ -68,7 +68,8 @@ class UnigramVocabulary:
         for piece, log_prob in log_probs.items():
             state = 0
             for character in reversed(piece):
-                state = states.setdefault(state << _CHARACTER_BITS | ord(character), len(states) + 1)
+                step = state << _CHARACTER_BITS | ord(character)
+                state = states.setdefault(step, len(states) + 1)
             costs[state] = -log_prob
         self._steps = np.array(sorted(states))
         self._states = np.array([states[step] for step in sorted(states)])
@@ -97,7 +98,8 @@ class UnigramVocabulary:
         """The weight of the best segmentation of every node's prefix."""
         ends, sources, weights = self._arcs(trie)
         order = np.argsort(ends, kind="stable")
-        sources, weights, arc_bounds = sources[order], weights[order], arrays.run_bounds(ends[order])
+        sources, weights = sources[order], weights[order]
+        arc_bounds = arrays.run_bounds(ends[order])
         best = np.zeros(len(trie.parent) + 1, complex)
         for first, end in pairwise(trie.level_bounds.tolist()):
             arcs = slice(arc_bounds[first], arc_bounds[end])
@@ -130,7 +132,8 @@ def _count(texts: pa.Array, vocabulary: UnigramVocabulary) -> list[pa.Array]:
         trie = PrefixTrie(pc.binary_join_element_wise(WORD_START, distinct.take(order), ""))
         weights[order.to_numpy()] = vocabulary.forward(trie)[trie.terminals]
     totals = arrays.list_sums(weights[which], bounds)
-    return [pa.array(column) for column in (np.diff(bounds), totals.imag.astype(np.int64), 0 - totals.real)]
+    columns = (np.diff(bounds), totals.imag.astype(np.int64), 0 - totals.real)
+    return list(map(pa.array, columns))
 
 
 def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:

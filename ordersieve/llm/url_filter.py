@@ -40,9 +40,10 @@ def path_of(url: Column | str) -> Column:
 
 
 def address_of(url: Column | str) -> Column:
-    """One spelling for URLs that differ in scheme, user, default port or fragment; null if hostless."""
+    """The URL without its scheme's kind, user, default port and fragment; null if hostless."""
     host = F.nullif(F.regexp_replace(host_of(url), _USER_DOT_OR_DEFAULT_PORT, ""), F.lit(""))
-    return F.concat(F.lit("https://"), host, F.lit("/"), F.substr(path_of(url), F.lit(2)), _part(url, 3))
+    path = F.concat(F.lit("/"), F.substr(path_of(url), F.lit(2)))
+    return F.concat(F.lit("https://"), host, path, _part(url, 3))
 
 
 def _longest_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -66,7 +67,8 @@ def _longest_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
 def _blocked_addresses(edges: DataFrame, ruled: DataFrame, folder: str) -> DataFrame:
     """Each `address` in a class with a blocked one, and the first such as `blocked_alias`."""
     for end in ("node", "other"):
-        edges = salted_join(edges, ruled.where("allows").select(F.col("url").alias(end)), [end], "anti")
+        allowed = ruled.where("allows").select(F.col("url").alias(end))
+        edges = salted_join(edges, allowed, [end], "anti")
     classes = stored(connected_components(stored(edges, folder), folder), folder)
     blocked = ruled.where("NOT allows").selectExpr("url AS node")
     causes = classes.join(blocked, "node").groupBy("component").agg(F.min("node").alias("cause"))
@@ -88,9 +90,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, aliases: DataFrame) -> DataFr
     harm, repeated pages get the same verdict, and any of the three tables may be empty.
     """
     with temporary_folder(pages.sparkSession, "aliases") as folder:
-        ends = aliases.select(address_of("source").alias("node"), address_of("target").alias("other"))
+        ends = aliases.select(address_of("source"), address_of("target")).toDF("node", "other")
         edges = stored(ends.where("node <> other").distinct(), folder)
-        urls = stored(pages.select("url").distinct().withColumn("address", address_of("url")), folder)
+        urls = pages.select("url").distinct().withColumn("address", address_of("url"))
+        urls = stored(urls, folder)
         spellings = urls.union(edges).select(F.explode(F.array("url", "address")).alias("url"))
         ruled = stored(_longest_rules(spellings, rules), folder)
         blocked = _blocked_addresses(edges, ruled, folder)

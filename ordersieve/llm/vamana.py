@@ -65,10 +65,12 @@ class Graph:
             offered = self.edges[expanded[-1][active]]
         return self._nodes(places), np.column_stack(expanded)
 
-    def robust_prune(self, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float) -> None:
+    def robust_prune(
+        self, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float
+    ) -> None:
         """Give each node edges to its nearest candidates, but for those that another edge leads to.
 
-        A candidate is passed over if a chosen neighbour is `alpha` times nearer to it than the node.
+        A candidate is dropped if a chosen neighbour is `alpha` times nearer to it than the node.
         """
         candidates = self._distinct(np.where(candidates == nodes[:, None], self.none, candidates))
         distances = self._distances(self._vectors[nodes], candidates)
@@ -82,7 +84,8 @@ class Graph:
         self.edges[nodes] = self.none
         for edge in range(degree):
             chosen = remaining.argmax(axis=1)
-            self.edges[nodes, edge] = np.where(remaining[rows, chosen], candidates[rows, chosen], self.none)
+            any_left = remaining[rows, chosen]
+            self.edges[nodes[any_left], edge] = candidates[rows, chosen][any_left]
             remaining &= alpha**2 * (1 - cosines[rows, chosen]) > distances
             remaining[rows, chosen] = False
 

@@ -45,7 +45,7 @@ def start_archive(samples: list[bytes], level: int) -> tuple[bytes, zstandard.Zs
 
 
 class FrameReader:
-    """Reads the frames of one archive, holding one at a time. Damage costs only the frames it hits."""
+    """Reads the frames of an archive one at a time. Damage costs only the frames that it hits."""
 
     def __init__(self, stream: BinaryIO, max_bytes: int):
         self._stream, self._max_bytes = stream, max_bytes

@@ -33,7 +33,9 @@ def _labelled_sha1(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def page_record(record_id: str, uri: str, date: str, payload: bytes, refers_to: str | None) -> bytes:
+def page_record(
+    record_id: str, uri: str, date: str, payload: bytes, refers_to: str | None
+) -> bytes:
     """A response with the page, or a revisit with only its HTTP headers if it `refers_to` one."""
     http_head = (
         "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
@@ -102,7 +104,8 @@ def _checked_digest(fields: dict[str, str], name: str, data: bytes | None) -> st
     actual = hashlib.new(algorithm, data or b"").digest()
     try:
         is_hex = len(value) == 2 * len(actual) and not value.endswith("=")
-        stated = bytes.fromhex(value) if is_hex else base64.b32decode(value + "=" * (-len(value) % 8), True)
+        padded = value.upper() + "=" * (-len(value) % 8)
+        stated = bytes.fromhex(value) if is_hex else base64.b32decode(padded)
     except ValueError:
         raise WarcError(f"{name} is malformed") from None
     if data is not None and stated != actual:
@@ -111,7 +114,7 @@ def _checked_digest(fields: dict[str, str], name: str, data: bytes | None) -> st
 
 
 def parse_record(data: bytes) -> dict:
-    """The columns of the one record that `data` must hold, or a `WarcError` that says what's wrong."""
+    """The columns of the one record that `data` must hold. Raises `WarcError` if it is invalid."""
     head, _, rest = data.partition(_BLANK_LINE)
     fields = _warc_fields(head)
     block = rest.removesuffix(_BLANK_LINE)
