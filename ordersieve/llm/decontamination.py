@@ -5,8 +5,6 @@ seeds, after a Bloom filter of bounded size has spared the shuffle the documents
 shared seeds limit what tiles could cover, and pairs that could reach the threshold are tiled.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.llm import arrays
+from ordersieve.llm.bloom import BloomFilter, may_occur_in
 from ordersieve.llm.tables import boxed, row_key, stored, with_measures
 from ordersieve.llm.tiling import greedy_tiles
 from ordersieve.llm.words import KarpRabin, Words
@@ -22,7 +21,8 @@ from ordersieve.sources.scratch import temporary_folder
 
 # A seed that more items share is part of a template, and a poor reason to look at any of them.
 COMMON_SEED_ITEMS = 16
-_FILTER_BITS_PER_SEED, _FILTER_PROBES, _MAX_FILTER_WORDS = 256, 3, 1 << 22
+# A document has hundreds of seeds, and passes the filter if any one of them does.
+_FILTER_BITS_PER_SEED = 256
 _ASCII_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _TO_SPACES = bytes.maketrans(_ASCII_SEPARATORS, b" " * len(_ASCII_SEPARATORS))
 _TILE = pa.struct([(name, pa.int32()) for name in ("item_start", "doc_start", "length")])
@@ -41,28 +41,6 @@ def _seeds(tokens: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return KarpRabin(tokens.hashes()).of(starts, width).view(np.int64), bounds
 
 
-@dataclass(frozen=True)
-class _SeedFilter:
-    """A Bloom filter in which all bits of a seed lie in one 64-bit word."""
-
-    words: np.ndarray
-
-    @classmethod
-    def of(cls, seeds: DataFrame) -> "_SeedFilter":
-        size = min(1 + seeds.count() * _FILTER_BITS_PER_SEED // 64, _MAX_FILTER_WORDS)
-        probes = (f"shiftleft(1L, int(seed >> {6 * n} & 63))" for n in range(_FILTER_PROBES))
-        placed = seeds.groupBy(F.expr(f"(seed >>> 32) % {size}").alias("word"))
-        filled = placed.agg(F.bit_or(F.expr(" | ".join(probes))).alias("bits")).toArrow()
-        words = np.zeros(size, np.int64)
-        words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-        return cls(words)
-
-    def may_hold(self, seeds: np.ndarray) -> np.ndarray:
-        word = self.words[(seeds >> 32 & 0xFFFFFFFF) % len(self.words)]
-        bits = [word >> (seeds >> 6 * probe & 63) for probe in range(_FILTER_PROBES)]
-        return np.bitwise_and.reduce(bits) & 1 == 1
-
-
 def _seeded_pairs(
     suspects: DataFrame, seeds: DataFrame, width: int, min_coverage: float
 ) -> DataFrame:
@@ -131,7 +109,7 @@ def find_leaks(
         placed = items.select("item", "item_tokens", F.posexplode("seeds").alias("start", "seed"))
         starts = F.collect_list("start").alias("starts")
         seeds = stored(placed.groupBy("item", "item_tokens", "seed").agg(starts), folder)
-        seed_filter = _SeedFilter.of(seeds)
+        seed_filter = BloomFilter(seeds.select("seed"), _FILTER_BITS_PER_SEED)
 
         screened = with_measures(docs.select(row_key(), "text"), known_seeds, "seeds array<long>")
         suspects = screened.where("size(seeds) > 0").withColumns(
@@ -172,5 +150,6 @@ def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The unchanged rows of `docs`, repeated ones too, that have none of the `leaks`."""
-    clean = salted_join(boxed(docs, row_key()), leaks.select("row_key"), ["row_key"], "anti")
-    return clean.select("row.*")
+    rows, is_suspect = boxed(docs, row_key()), may_occur_in(leaks, "row_key")
+    cleared = salted_join(rows.where(is_suspect), leaks.select("row_key"), ["row_key"], "anti")
+    return rows.where(~is_suspect).unionByName(cleared).select("row.*")
