@@ -16,17 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ordersieve.llm import arrays
-from ordersieve.llm.tables import (
-    each_block,
-    group_count,
-    stored,
-    text_blocks,
-    unboxed,
-    with_measures,
-)
+from ordersieve.llm.blocks import TextBlocks
+from ordersieve.llm.tables import group_count, grouped_evenly, stored, with_measures
 from ordersieve.llm.words import PORTION_BYTES, KarpRabin, Words, text_portions
 
 # A hash partition takes the n-grams of about this much text.
@@ -46,15 +39,15 @@ def _ngrams(fingerprints: KarpRabin, starts: np.ndarray, n: int) -> np.ndarray:
     return (fingerprints.of(starts, n) >> 1).view(np.int64)
 
 
-def _partitioned_ngrams(texts: pa.Array, n: int, partitions: int) -> pa.RecordBatch:
+def _partitioned_ngrams(texts: pa.Array, n: int, partitions: int) -> pa.Table:
     """The distinct n-grams in ascending order and their counts, one row per hash partition."""
     words = Words(texts)
     ngrams, counts = arrays.tally(_ngrams(KarpRabin(words.hashes()), words.windows(n)[0], n))
     partition = (ngrams >> 32) * partitions >> 31
     bounds = arrays.run_bounds(partition)
-    return pa.record_batch(
+    return pa.table(
         {
-            "partition": partition[bounds[:-1]],
+            "partition": partition[bounds[:-1]].astype(np.int32),
             "ngrams": arrays.to_lists(ngrams, bounds),
             "counts": arrays.to_lists(counts.astype(np.int32), bounds),
         }
@@ -65,15 +58,16 @@ def _count_table(texts: DataFrame, n: int, partitions: int, min_count: int) -> D
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for portion in text_portions(batch["text"]):
-                yield _partitioned_ngrams(batch["text"][portion], n, partitions)
+                yield from _partitioned_ngrams(batch["text"][portion], n, partitions).to_batches()
 
     def add_up(partition: pa.Table) -> pa.Table:
         partial_counts = arrays.from_lists(partition["counts"])[0].astype(np.int64)
         ngrams, counts = arrays.tally(arrays.from_lists(partition["ngrams"])[0], partial_counts)
         return pa.table({"ngram": ngrams, "count": counts}).filter(counts >= min_count)
 
-    exploded = texts.mapInArrow(explode, "partition long, ngrams array<long>, counts array<int>")
-    return stored(exploded.groupBy("partition").applyInArrow(add_up, "ngram long, count long"))
+    exploded = texts.mapInArrow(explode, "partition int, ngrams array<long>, counts array<int>")
+    partitioned = grouped_evenly(exploded, "partition", partitions)
+    return stored(partitioned.applyInArrow(add_up, "ngram long, count long"))
 
 
 def count_ngrams(docs: DataFrame, *, order: int = 3, min_count: int = 1) -> NgramCounts:
@@ -92,13 +86,11 @@ def count_ngrams(docs: DataFrame, *, order: int = 3, min_count: int = 1) -> Ngra
     return NgramCounts(tables, n_words, text_bytes)
 
 
-def _joined_counts(blocks: DataFrame, table: DataFrame, n: int, partitions: int) -> DataFrame:
+def _joined_counts(blocks: TextBlocks, table: DataFrame, n: int, partitions: int) -> DataFrame:
     """For each block and partition, the table's counts of the block's n-grams; 0 for the unseen."""
 
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, rows in each_block(batches):
-            own = _partitioned_ngrams(rows.field("text"), n, partitions).drop_columns(["counts"])
-            yield own.append_column("block", pa.repeat(block, len(own)))
+    def explode(texts: pa.Array) -> pa.Table:
+        return _partitioned_ngrams(texts, n, partitions).drop_columns(["counts"])
 
     def join(asked: pa.Table, known: pa.Table) -> pa.Table:
         keys, counts = arrays.tally(known["ngram"].to_numpy(), known["count"].to_numpy())
@@ -106,18 +98,17 @@ def _joined_counts(blocks: DataFrame, table: DataFrame, n: int, partitions: int)
         found = arrays.to_lists(np.append(counts, 0)[arrays.find(keys, ngrams)], bounds)
         return asked.select(["block", "partition"]).append_column("counts", found)
 
-    exploded = blocks.mapInArrow(explode, "partition long, ngrams array<long>, block long")
-    partitioned = table.withColumn("partition", F.expr(f"(ngram >> 32) * {partitions} >> 31"))
-    both = exploded.groupBy("partition").cogroup(partitioned.groupBy("partition"))
-    joined = both.applyInArrow(join, "block long, partition long, counts array<long>")
+    exploded = blocks.ask(explode, "partition int, ngrams array<long>")
+    counts = table.withColumn("partition", F.expr(f"int((ngram >> 32) * {partitions} >> 31)"))
+    asked, known = (grouped_evenly(rows, "partition", partitions) for rows in (exploded, counts))
+    joined = asked.cogroup(known).applyInArrow(join, "block int, partition int, counts array<long>")
     return stored(joined.withColumn("n", F.lit(n)))
 
 
 def _score_block(
-    block: pa.Table, joined: pa.Table, order: int, corpus_words: int, alpha: float, leave_out: bool
+    texts: pa.Array, joined: pa.Table, order: int, corpus_words: int, alpha: float, leave_out: bool
 ) -> pa.Table:
-    rows = block["rows"][0].values
-    words = Words(rows.field("text"))
+    words = Words(texts)
     fingerprints, text_of = KarpRabin(words.hashes()), arrays.owners(words.bounds)
     joined = joined.sort_by("partition")
 
@@ -146,7 +137,6 @@ def _score_block(
             "n_unknown": arrays.list_sums(unknown, words.bounds),
             "log10_score": total,
             "perplexity": pa.array(perplexity, mask=words.counts == 0),
-            "row": rows,
         }
     )
 
@@ -172,8 +162,9 @@ def score_documents(
     A null or blank text has no words, score 0 and a null perplexity. Repeated rows are separate
     documents. No other column is read, and an empty table gives an empty one.
     """
-    blocks, text_bytes = text_blocks(docs, block_bytes)
-    partitions = group_count(docs.sparkSession, max(text_bytes, model.text_bytes), PARTITION_BYTES)
+    blocks = TextBlocks(docs, block_bytes)
+    larger_side = max(blocks.text_bytes, model.text_bytes)
+    partitions = group_count(docs.sparkSession, larger_side, PARTITION_BYTES)
     tables = dict(enumerate(model.tables, 1))
     joined = [_joined_counts(blocks, table, n, partitions) for n, table in tables.items()]
     score = partial(
@@ -183,8 +174,4 @@ def score_documents(
         alpha=alpha,
         leave_out=leave_out,
     )
-    added = StructType.fromDDL(_SCORES)
-    schema = StructType(list(added)).add("row", blocks.schema["rows"].dataType.elementType)
-    both = blocks.groupBy("block").cogroup(reduce(DataFrame.union, joined).groupBy("block"))
-    scored = both.applyInArrow(lambda block, counts: score(block, counts), schema)
-    return unboxed(scored, **{name: F.col(name) for name in added.names})
+    return blocks.conclude(reduce(DataFrame.union, joined), score, _SCORES)

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
@@ -36,6 +36,14 @@ def group_count(spark: SparkSession, total: float, per_group: float) -> int:
     return max(math.ceil(total / per_group), shuffle_partitions(spark))
 
 
+def grouped_evenly(rows: DataFrame, number: str, tasks: int) -> GroupedData:
+    """Group by a column of consecutive integers, dealing them to the `tasks` in turn.
+
+    Hashing so few keys would give some tasks several groups and others none.
+    """
+    return rows.repartitionById(tasks, number).groupBy(number)
+
+
 def row_key() -> Column:
     """Tells documents apart even where ids are null or repeated. Equal rows share a key."""
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash")).alias("row_key")
