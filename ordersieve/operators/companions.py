@@ -1,64 +1,84 @@
 """Counting, exactly, with how many others each member shares a group.
 
-The count is the size of the union of a member's groups, less one. Listing those unions would be
-quadratic in a large group. Instead each member's largest group is counted by its size alone and
-subtracted from the member's other groups, once for all members that need the same subtraction.
-That is repeated until what is left is a small multiple of the input, or shares no more work.
+Pairs are listed for small groups only. A large group is a bitmap of its members, and the union of
+several is counted once for all members that belong to just those large groups.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordersieve.operators.compare import checksum
 from ordersieve.operators.lookup import lookup
 from ordersieve.sources.scratch import durable
 
-# Groups are listed once that takes no more than this many rows per input row.
-LISTING_FACTOR = 8
+# No membership is listed with more companions than this.
+SMALL_GROUP = 16
+
+
+def _bitmaps(large: DataFrame, members: DataFrame) -> DataFrame:
+    """Per group and `bucket` of 32,768 member numbers, the `bits` of its members."""
+    numbered = lookup(large, members.select("member", "number"), ["member"], "inner")
+    per_bucket = numbered.groupBy("group", F.bitmap_bucket_number("number").alias("bucket"))
+    return per_bucket.agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bits"))
+
 
+def bitmaps_to_unite(large: DataFrame, members: DataFrame, folder: str) -> DataFrame:
+    """For each distinct `combination` of large groups, the bitmaps of those groups."""
+    examples = members.groupBy("combination").agg(F.min("member").alias("member"))
+    groups = lookup(large, examples, ["member"], "inner")
+    bitmaps = durable(_bitmaps(large, members), folder)
+    return lookup(groups, bitmaps, ["group"], "inner", repeated_keys=True)
 
-def _with_sizes(holdings: DataFrame, contents: DataFrame, folder: str) -> DataFrame:
-    sizes = durable(contents.groupBy("group").agg(F.count("*").alias("size")), folder)
-    return durable(lookup(holdings, sizes, ["group"], "inner"), folder)
 
+def members_of(large: DataFrame, folder: str) -> DataFrame:
+    """Each member's `number`, how many large `groups` it has, and their `combination`'s digest."""
+    digest = F.struct(checksum(["group"]).alias("a"), checksum(["group", "group"]).alias("b"))
+    members = large.groupBy("member").agg(F.count("*").alias("groups"), digest.alias("combination"))
+    return durable(members.withColumn("number", F.monotonically_increasing_id() + 1), folder)
 
-def _listing_cost(sized: DataFrame) -> float:
-    return sized.agg(F.sum(F.col("size").cast("double"))).first()[0] or 0
 
+def _through_large_groups(large: DataFrame, members: DataFrame, folder: str) -> DataFrame:
+    per_bucket = bitmaps_to_unite(large, members, folder).groupBy("combination", "bucket")
+    united = per_bucket.agg(F.bitmap_count(F.bitmap_or_agg("bits")).alias("count"))
+    totals = durable(united.groupBy("combination").agg((F.sum("count") - 1).alias("count")), folder)
+    return lookup(members, totals, ["combination"], "inner").select("member", "count")
 
-def _subtract(contents: DataFrame, cuts: DataFrame) -> DataFrame:
-    """The contents of each cut: those of its group that its anchor group lacks."""
-    candidates = lookup(contents, cuts.drop("size"), ["group"], "inner", repeated_keys=True)
-    anchored = contents.withColumnRenamed("group", "anchor")
-    outside = lookup(candidates, anchored, ["anchor", "other"], "left_anti")
-    return outside.select(F.col("cut").alias("group"), "other")
+
+def _in_no_large_group(pairs: DataFrame, large: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs that share no large group, checked from the end that has fewer of those."""
+    sized = pairs
+    for end in ("member", "other"):
+        counts = members.selectExpr(f"member AS {end}", f"struct(groups, member) AS {end}_end")
+        sized = lookup(sized, counts, [end], "inner")
+    ends = sized.selectExpr(
+        "least(member_end, other_end).member AS member",
+        "greatest(member_end, other_end).member AS other",
+    )
+    possible = lookup(ends, large, ["member"], "inner", repeated_keys=True)
+    shared = lookup(possible, large.selectExpr("group", "member other"), ["group", "other"], "semi")
+    ordered = shared.selectExpr("least(member, other) member", "greatest(member, other) other")
+    return pairs.join(ordered, ["member", "other"], "anti")
 
 
 def count_companions(memberships: DataFrame, folder: str) -> DataFrame:
-    """For distinct `memberships` (group, member): each `member` and its number of `companions`.
+    """For distinct `memberships` (group, member): each `member` that has any, and its `companions`.
 
     Intermediate tables go to the shared `folder`, which must last as long as the result is used.
     """
-    contents = memberships.select("group", F.col("member").alias("other"))
-    holdings = _with_sizes(memberships, contents, folder)
-    budget = LISTING_FACTOR * memberships.count()
-    counted = []
-    while (cost := _listing_cost(holdings)) > budget:
-        largest = F.max(F.struct("size", F.col("group").alias("anchor"))).alias("largest")
-        anchors = holdings.groupBy("member").agg(largest).select("member", "largest.*")
-        anchors = durable(anchors, folder)
-        rest = lookup(holdings, anchors.drop("size"), ["member"]).where("`group` <> anchor")
-        cuts = rest.select("group", "anchor", "size").distinct()
-        cuts = durable(cuts.withColumn("cut", F.monotonically_increasing_id()), folder)
-        if _listing_cost(cuts) > cost / 2:
-            break
-        counted.append(anchors.select("member", "size"))
-        contents = durable(_subtract(contents, cuts), folder)
-        rest = lookup(rest, cuts.drop("size"), ["group", "anchor"])
-        holdings = _with_sizes(rest.select(F.col("cut").alias("group"), "member"), contents, folder)
-
-    remaining = lookup(contents, holdings.drop("size"), ["group"], "inner", repeated_keys=True)
-    listed = remaining.select("member", "other").distinct().select("member", F.lit(1).alias("size"))
-    parts = reduce(DataFrame.unionByName, counted, listed)
-    return parts.groupBy("member").agg((F.sum("size") - 1).alias("companions"))
+    sizes = memberships.groupBy("group").count()
+    large_groups = durable(sizes.where(F.col("count") > SMALL_GROUP).select("group"), folder)
+    small = lookup(memberships, large_groups, ["group"], "anti")
+    pairs = small.join(small.withColumnRenamed("member", "other"), "group")
+    pairs = pairs.where("member < other").select("member", "other").distinct()
+
+    def per_member(pairs: DataFrame) -> DataFrame:
+        return pairs.selectExpr("explode(array(member, other)) AS member", "1L AS count")
+
+    if large_groups.isEmpty():
+        counts = per_member(pairs)
+    else:
+        large = durable(lookup(memberships, large_groups, ["group"], "semi"), folder)
+        members = members_of(large, folder)
+        others = _in_no_large_group(durable(pairs, folder), large, members)
+        counts = per_member(others).union(_through_large_groups(large, members, folder))
+    return counts.groupBy("member").agg(F.sum("count").alias("companions"))

@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersieve.operators.lookup import join_null_safe
+from ordersieve.operators.lookup import lookup
 from ordersieve.operators.sequence import in_sequence, running_sum
+from ordersieve.sources.scratch import durable
 
 _BLOCKS_PER_DOUBLING = 1024
 
@@ -22,9 +23,12 @@ def exact_quantiles(
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
     narrow_range = F.floor(F.log2(value) * _BLOCKS_PER_DOUBLING)
     ranked = in_sequence(counts, keys, [value], narrow_range, _reached=running_sum("_rows"))
-    sizes = counts.groupBy(*keys).agg(F.sum("_rows").alias("_size"))
+    # Structs are equal even where their fields are null.
+    group = F.struct(*keys).alias("_group")
+    sizes = counts.groupBy(group).agg(F.sum("_rows").alias("_size"))
     quantiles = (
         F.min(F.when(F.col("_reached") >= F.col("_size") * fraction, F.col(value))).alias(name)
         for name, fraction in fractions.items()
     )
-    return join_null_safe(ranked, sizes, keys).groupBy(*keys).agg(*quantiles)
+    sized = lookup(ranked.select("*", group), durable(sizes), ["_group"], "inner")
+    return sized.groupBy(*keys).agg(*quantiles)

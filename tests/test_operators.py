@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ordersieve.operators import lookup as lookups
 from ordersieve.operators import sequence
 from ordersieve.operators.barrier import computed_once, keep_where
-from ordersieve.operators.companions import count_companions
+from ordersieve.operators.companions import bitmaps_to_unite, count_companions, members_of
 from ordersieve.operators.compare import checksum, row_diff
 from ordersieve.operators.components import connected_components
 from ordersieve.operators.lookup import join_null_safe, lookup, measure_bytes
@@ -212,6 +212,31 @@ def test_companions_agree_with_listing_all_pairs(spark, folder):
     assert_same_rows(found, [(member, len(others) - 1) for member, others in reached.items()])
 
 
+def overlapping_groups(members: int) -> list[tuple[int, int]]:
+    random = Random(members)
+    return [(group, member) for member in range(members) for group in random.sample(range(60), 6)]
+
+
+def test_companions_in_many_partly_overlapping_large_groups(strained_spark, folder):
+    memberships = overlapping_groups(400) + [(100 + n // 2, n * 7 % 450) for n in range(400)]
+    groups, reached = defaultdict(set), defaultdict(set)
+    for group, member in memberships:
+        groups[group].add(member)
+    for group, member in memberships:
+        reached[member] |= groups[group]
+    table = inline_rows(strained_spark, memberships, "`group` bigint, member int")
+    expected = [(member, len(others) - 1) for member, others in reached.items()]
+    assert_same_rows(count_companions(table, folder), expected)
+
+
+def test_twice_the_members_of_large_groups_take_twice_the_rows(spark, folder):
+    def rows_for(members: int) -> int:
+        large = inline_rows(spark, overlapping_groups(members), "`group` bigint, member int")
+        return bitmaps_to_unite(large, members_of(large, folder), folder).count()
+
+    assert rows_for(2_000) < 2.1 * rows_for(1_000)
+
+
 def test_companions_of_a_huge_group_are_counted_without_listing_its_pairs(spark, folder):
     size = 100_000
     everyone = spark.range(size).selectExpr("-1L AS `group`", "id AS member")
