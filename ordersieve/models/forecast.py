@@ -18,6 +18,8 @@ _HALF_LIFE_DAYS = 120
 # A day further than this many standard deviations from the fit counts only as that far.
 _PEAK_DEVIATIONS = 2.0
 _FITTING_STEPS = 25
+# Every weekday has to be seen twice, or its factor cannot be told from the trend.
+MIN_TRAINING_DAYS = 14
 # A normal distribution's standard deviation, in median absolute deviations.
 _DEVIATION_PER_MEDIAN = 1.4826
 
@@ -30,6 +32,10 @@ class Period:
     last_day: date
     horizon: int = 28
 
+    def __post_init__(self):
+        if self.training_days < MIN_TRAINING_DAYS:
+            raise ValueError(f"a forecast needs at least {MIN_TRAINING_DAYS} days to train on")
+
     @property
     def training_days(self) -> int:
         """The number of days trained on, with or without orders."""
@@ -53,8 +59,6 @@ def _fit_rhythm(totals: np.ndarray, horizon: int) -> np.ndarray:
     known = len(totals)
     days = np.arange(known + horizon)
     weekday = days % 7
-    if known < 14:
-        return np.full(horizon, totals.mean())
     factor, damped = np.ones(7), totals
     for _ in range(_FITTING_STEPS):
         design = np.column_stack([factor[weekday], factor[weekday] * days])[:known]

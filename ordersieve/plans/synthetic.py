@@ -22,10 +22,10 @@ _MAX_UPDATE_DELAY_SECONDS = 3 * 86_400
 
 # Each kind of fault, with the column it spoils and the cells it may put there.
 FAULTS = {
-    "TEXT_AMOUNT": ("amount", ("abc",)),
-    "NON_POSITIVE_AMOUNT": ("amount", ("-50000", "0")),
+    "TEXT_AMOUNT": ("amount", ("1,200", "90k", "NaN")),
+    "NON_POSITIVE_AMOUNT": ("amount", ("-1250.5", "0.00")),
     "MISSING_AMOUNT": ("amount", (None,)),
-    "BAD_DATE": ("order_date", ("05/01/2024", "2024-13-40", "not_a_date", "2024/1/9")),
+    "BAD_DATE": ("order_date", ("2023-02-29", "17.06.2024", "20240617", "yesterday")),
     "MISSING_PROVINCE": ("province", (None,)),
     "UNKNOWN_CUSTOMER": ("customer_id", ("UNLISTED-1", "UNLISTED-2", "UNLISTED-3")),
 }

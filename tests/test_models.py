@@ -112,3 +112,9 @@ def test_forecast_continues_growth_and_weekdays_without_looking_ahead(spark):
     daily = inline_rows(spark, rows, "province string, day int, orders bigint")
     found = [row[-1] for row in sorted(rows_of(forecast.forecast(daily, period)))]
     assert found == pytest.approx([usual(day) for day in range(140, 154)], rel=0.02)
+
+
+def test_a_period_too_short_for_weekday_factors_is_refused():
+    assert forecast.Period(date(2024, 1, 1), date(2024, 1, 14)).training_days == 14
+    with pytest.raises(ValueError, match="at least 14 days"):
+        forecast.Period(date(2024, 1, 1), date(2024, 1, 13))
