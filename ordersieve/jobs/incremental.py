@@ -19,13 +19,13 @@ from ordersieve.plans.reports import MEASURE_TYPES, MEASURES, order_report
 from ordersieve.schemas import ORDER_COLUMNS
 from ordersieve.session import cached, concurrently
 from ordersieve.sources import files
-from ordersieve.sources.layered import LayeredTable
+from ordersieve.sources.layered import LayeredTable, id_range
 from ordersieve.sources.scratch import durable
 
 log = logging.getLogger(__name__)
 
 _KEY = ["order_id"]
-# A table gets a new full copy once it has taken this many deliveries, to keep reading it cheap.
+# The changes of this many deliveries are merged, to keep reading a table cheap.
 _FOLD_AFTER = 10
 _RAW_ORDERS = (
     "order_id bigint, customer_id string, province string, amount string, status string, "
@@ -34,11 +34,22 @@ _RAW_ORDERS = (
 _TYPED_ORDERS = _RAW_ORDERS.replace("amount string", "amount double")
 
 
+def _order_table(spark: SparkSession, path: str, schema: str, *partition_by: str) -> LayeredTable:
+    """One row per order, stored by ranges of ids so that a delivery reads only those it touches."""
+    return LayeredTable(spark, path, schema, _KEY, id_range("order_id"), partition_by)
+
+
+def _fold(table: LayeredTable) -> None:
+    table.fold(after=_FOLD_AFTER)
+    if folders := table.superseded():
+        log.info("%s no longer needs the folders %s", table.path, sorted(folders))
+
+
 class CurrentOrders:
     """The latest row of every order, valid or not."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = LayeredTable(spark, path, f"{_RAW_ORDERS}, outcome string", _KEY)
+        self._table = _order_table(spark, path, f"{_RAW_ORDERS}, outcome string")
 
     def read(self) -> DataFrame:
         """The raw cells and time of the stored orders."""
@@ -50,7 +61,7 @@ class CurrentOrders:
 
     def merge(self, delivery: DataFrame) -> DataFrame:
         """Write the winning row of each delivered order; return all orders with their `outcome`."""
-        self._table.fold(after=_FOLD_AFTER)
+        _fold(self._table)
         layer = self._table.add(merge_outcomes(self._table.read_keys(delivery), delivery))
         outcome = F.when(F.col("layer") == layer, F.col("outcome")).otherwise("UNTOUCHED")
         return self._table.read_with_layer().select(*ORDER_COLUMNS, outcome.alias("outcome"))
@@ -60,10 +71,9 @@ class Quarantine:
     """The accepted orders, and the rejected ones that wait for a correction."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._accepted = LayeredTable(spark, f"{path}/accepted", _TYPED_ORDERS, _KEY)
-        self._held = LayeredTable(
-            spark, f"{path}/quarantine", f"{_RAW_ORDERS}, error_reason string", _KEY
-        )
+        with_reasons = f"{_RAW_ORDERS}, error_reason string"
+        self._accepted = _order_table(spark, f"{path}/accepted", _TYPED_ORDERS)
+        self._held = _order_table(spark, f"{path}/quarantine", with_reasons)
 
     def accepted(self) -> DataFrame:
         """The typed orders that passed, at first or after a correction."""
@@ -85,7 +95,7 @@ class Quarantine:
     def reload(self, corrections: DataFrame, customers: DataFrame) -> DataFrame:
         """Release the held orders whose latest row now passes; return each held order's fate."""
         for table in (self._accepted, self._held):
-            table.fold(after=_FOLD_AFTER)
+            _fold(table)
         held = self.held()
         contested = failed(self._held.read_keys(corrections))
         resent = merge_outcomes(contested, corrections).where("outcome <> 'INSERTED'")
@@ -128,9 +138,8 @@ class MonthlyReport:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._report_path = f"{path}/report"
-        self._orders = LayeredTable(
-            spark, f"{path}/orders", f"{_RAW_ORDERS}, order_month string", _KEY, ["order_month"]
-        )
+        with_month = f"{_RAW_ORDERS}, order_month string"
+        self._orders = _order_table(spark, f"{path}/orders", with_month, "order_month")
 
     def read(self) -> DataFrame:
         """The stored report."""
@@ -149,7 +158,7 @@ class MonthlyReport:
         Returns the whole report, with each group's `order_change`. A change of the customers can
         affect any month, and so calls for `build`.
         """
-        self._orders.fold(after=_FOLD_AFTER)
+        _fold(self._orders)
         outcomes = merge_outcomes(self._orders.read_keys(delivery), delivery)
         changes, earlier = concurrently(
             self._spark,

@@ -19,8 +19,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _CACHE_SETTINGS = {
-    # Encoding the columns takes longer than all the reads of a short-lived cache together.
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Otherwise small shuffle partitions stay unmerged, and each becomes a file of every output.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }

@@ -21,9 +21,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def is_mounted(spark: SparkSession, path: str) -> bool:
-    """Whether `path` is on a disk or network share, as opposed to HDFS or an object store."""
-    return locate(spark, path)[0].getUri().getScheme() == "file"
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files at or under `path`."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
@@ -44,6 +45,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all that it holds. Only for folders that the same run has made."""
+    system, location = locate(spark, path)
+    system.delete(location, True)
+
+
 def publish(spark: SparkSession, pending: str, path: str) -> None:
     """Give a finished file or folder its final name, which must be free."""
     system, location = locate(spark, path)

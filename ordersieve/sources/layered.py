@@ -1,16 +1,21 @@
 """A Parquet table that is changed by adding numbered folders, never by rewriting files.
 
-    <path>/whole/layer=N      the full table as of change N
-    <path>/changes/layer=N    the rows that change N added or replaced
+    <path>/whole/layer=N             the full table as of change N
+    <path>/changes/layer=N           the rows that change N added or replaced
+    <path>/folded/layer=N/since=M    layers M to N merged into one
 
-A folder counts once Spark has put its `_SUCCESS` marker there. A write that stops midway thus
-leaves the table as it was, and the cost of a write follows the size of the change, not of the
-table. There is one writer at a time. Folders older than the newest full copy can be expired.
+A layer counts once Spark has put its `_SUCCESS` marker there, so a write that stops midway leaves
+the table as it was. There is one writer at a time. A large table divides each layer into folders
+`key_range=R`; looking up keys and folding changes then read only the ranges concerned.
 """
 
-from collections.abc import Sequence
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -19,15 +24,42 @@ from ordersieve.operators.ranking import first_per_key
 from ordersieve.sources import files
 from ordersieve.sources.inputs import inline_rows
 
-_WHOLE, _CHANGES = "whole", "changes"
+_WHOLE, _CHANGES, _FOLDED = "whole", "changes", "folded"
 _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     "partitionOverwriteMode": "STATIC",
 }
+_PART_NAME = re.compile(r"(?:/since=(\d+))?(?:/key_range=(-?\d+))?$")
+# Up to this many keys are handed to the Parquet reader, which then skips the pages without them.
+_PUSHED_KEYS = 5_000
+# A fold takes in an older part only if that is at most this many times the size of the newer ones.
+_FOLD_RATIO = 4
+
+
+def id_range(name: str) -> Column:
+    """The first id of an id's range. Ranges hold 2**20 ids or, further out, 1/1024 of a doubling.
+
+    However scattered the ids are, that limits the number of ranges to some tens of thousands.
+    """
+    shift = f"greatest(20, length(bin(greatest({name}, ~{name}))) - 11)"
+    return F.expr(f"ifnull(shiftleft(shiftright({name}, {shift}), {shift}), 0)")
+
+
+class _Part(NamedTuple):
+    """The folder that holds one key range of the layers from `since` to `layer`."""
+
+    layer: int
+    since: int
+    key_range: int
+    kind: str
+    folder: str
 
 
 class LayeredTable:
-    """With `keys`, a change replaces the rows of equal keys; without, it only adds rows."""
+    """With `keys`, a change replaces the rows of equal keys; without, it only adds rows.
+
+    `key_range` computes a whole number from the keys, never null.
+    """
 
     def __init__(
         self,
@@ -35,6 +67,7 @@ class LayeredTable:
         path: str,
         schema: StructType | str,
         keys: Sequence[str] = (),
+        key_range: Column | None = None,
         partition_by: Sequence[str] = (),
     ):
         self.spark = spark
@@ -42,59 +75,60 @@ class LayeredTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self.partition_by = list(partition_by)
-        self._finished = {kind: self._list_finished(kind) for kind in (_WHOLE, _CHANGES)}
+        self._ranging = {} if key_range is None else {"key_range": key_range.cast("long")}
+        self._written_here: set[tuple[str, int]] = set()
+        self._layers: dict[tuple[str, int], list[_Part]] = {}
+        for kind in (_WHOLE, _CHANGES, _FOLDED):
+            for marker in files.matching(spark, f"{path}/{kind}/layer=*/_SUCCESS"):
+                self._note(kind, int(marker.rpartition("layer=")[2].partition("/")[0]))
 
     @property
     def last_layer(self) -> int:
         """The number of the newest finished change, -1 for a table that was never written."""
-        return max(self._finished[_WHOLE] | self._finished[_CHANGES], default=-1)
+        return max((layer for _, layer in self._layers), default=-1)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as it is, or as it was after change `as_of`."""
         return self.read_with_layer(as_of).drop("layer")
 
     def read_with_layer(self, as_of: int | None = None) -> DataFrame:
-        """Like `read`, with the number of the change that wrote each row as `layer`."""
-        whole, changes = self._needed(as_of)
-        if not changes:
-            return self._scan(_WHOLE, whole)
-        changed = self._scan(_CHANGES, changes)
-        newest = changed
-        if self.keys and len(changes) > 1:
-            newest = first_per_key(changed, self.keys, [F.desc("layer")])
-        if not whole:
-            return newest
-        kept = self._scan(_WHOLE, whole)
-        if self.keys:
-            kept = join_null_safe(kept, changed, self.keys, "left_anti")
-        return kept.unionByName(newest)
+        """Like `read`, with the number of the layer that holds each row as `layer`."""
+        return self._overlay(self._stacks(as_of).values())
 
     def read_keys(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
         """Like `read`, for just the keys that occur in `wanted`.
 
-        The other rows are dropped first: in the scan itself, if the keys are few enough to
-        broadcast. Only the wanted rows are then laid over each other.
+        No file of another key range is opened. Within the ranges, few keys are a filter of the
+        scan, more are broadcast, and only beyond that are the stored rows shuffled.
         """
-        whole, changes = self._needed(as_of)
-        if not whole + changes:
-            return self.read(as_of)
-        keys = wanted.select(*self.keys)
+        keys, stacks = wanted.select(*self.keys), self._stacks(as_of)
+        if stacks and self._ranging:
+            touched = {row[0] for row in keys.select(*self._ranging.values()).distinct().collect()}
+            stacks = {key_range: stacks[key_range] for key_range in touched & stacks.keys()}
+        versions = self._scan(part for stack in stacks.values() for part in stack)
+        if not stacks:
+            return versions.drop("layer")
+
+        leading = F.col(self.keys[0])
+        values = [row[0] for row in keys.select(leading).distinct().take(_PUSHED_KEYS + 1)]
+        if len(values) <= _PUSHED_KEYS:
+            versions = versions.where(leading.isNull() | leading.isin(set(values) - {None}))
         are_few = may_broadcast(self.spark, measure_bytes(keys))
         distinct_keys = F.broadcast(keys.distinct()) if are_few else keys.distinct()
-        versions = self._scan(_WHOLE, whole).unionByName(self._scan(_CHANGES, changes))
         found = join_null_safe(versions, distinct_keys, self.keys, "semi")
-        if len(whole + changes) > 1:
+        if any(len(stack) > 1 for stack in stacks.values()):
             found = first_per_key(found, self.keys, [F.desc("layer")])
         return found.drop("layer")
 
     def changes(self) -> DataFrame:
-        """The rows of all changes made with `add`, with the change's number as `layer`."""
-        return self._scan(_CHANGES, sorted(self._finished[_CHANGES]))
+        """The rows of all unexpired changes made with `add`, with their number as `layer`."""
+        parts = (part for parts in self._layers.values() for part in parts)
+        return self._scan(part for part in parts if part.kind == _CHANGES)
 
     def written_by(self, layer: int) -> DataFrame:
         """The rows that one call of `add` or `replace` wrote."""
-        kind = _CHANGES if layer in self._finished[_CHANGES] else _WHOLE
-        return self._scan(kind, [layer]).drop("layer")
+        kind = _CHANGES if (_CHANGES, layer) in self._layers else _WHOLE
+        return self._scan(self._layers[kind, layer]).drop("layer")
 
     def add(self, rows: DataFrame, layer: int | None = None) -> int:
         """Write a change, holding each key at most once, and return its number."""
@@ -105,36 +139,124 @@ class LayeredTable:
         return self._write(_WHOLE, rows, layer)
 
     def fold(self, after: int = 1) -> None:
-        """Write a full copy if readers have to lay at least `after` changes over the newest one."""
-        _, changes = self._needed()
-        if len(changes) >= after:
-            self.replace(self.read(), self.last_layer)
+        """Merge the changes range by range, once there are at least `after` of them.
+
+        A range's older parts join in only while they are not much larger than what is merged, so a
+        row is rewritten a logarithmic number of times, and as few parts remain.
+        """
+        settled = max((layer for kind, layer in self._layers if kind != _CHANGES), default=-1)
+        if sum(layer > settled for _, layer in self._layers) < after:
+            return
+        tops = [top for top in map(self._foldable, self._stacks().values()) if top]
+        firsts = ", ".join(f"{top[0].key_range}L, {top[0].since}" for top in tops)
+        since = F.expr(f"cast(map({firsts}) AS map<long, long>)")[self._ranging.get("key_range", 0)]
+        self._write(_FOLDED, self._overlay(tops), self.last_layer, since=since)
 
-    def _list_finished(self, kind: str) -> set[int]:
-        markers = files.matching(self.spark, f"{self.path}/{kind}/layer=*/_SUCCESS")
-        return {int(marker.rpartition("layer=")[2].partition("/")[0]) for marker in markers}
+    def expire(self, keep: int) -> None:
+        """Remove what the last `keep` changes no longer need, as far as this object wrote it.
 
-    def _needed(self, as_of: int | None = None) -> tuple[list[int], list[int]]:
-        """The newest full copy, if there is one, and the changes since."""
+        What earlier runs wrote is never removed here; `superseded` lists it.
+        """
+        for (kind, layer), unneeded in self._superseded(self.last_layer - keep).items():
+            if (kind, layer) not in self._written_here:
+                continue
+            remaining = [part for part in self._layers.pop((kind, layer)) if part not in unneeded]
+            for part in unneeded:
+                files.remove(self.spark, part.folder)
+            if remaining:
+                self._layers[kind, layer] = remaining
+            else:
+                files.remove(self.spark, self._folder(kind, layer))
+                self._written_here.remove((kind, layer))
+
+    def superseded(self) -> list[str]:
+        """The folders of rows that the table as it is no longer needs."""
+        return [p.folder for parts in self._superseded(self.last_layer).values() for p in parts]
+
+    def _superseded(self, as_of: int) -> dict[tuple[str, int], set[_Part]]:
+        """Per layer before `as_of`, the parts that no read from `as_of` on needs."""
+        needed = {part for stack in self._stacks(as_of).values() for part in stack}
+        older = {key: set(parts) - needed for key, parts in self._layers.items() if key[1] < as_of}
+        # Even without rows, the newest full copy is what hides the layers left before it.
+        if any(layer < self._base(as_of) for _, layer in self._layers):
+            older.pop((_WHOLE, self._base(as_of)), None)
+        return older
+
+    def _folder(self, kind: str, layer: int) -> str:
+        return f"{self.path}/{kind}/layer={layer}"
+
+    def _note(self, kind: str, layer: int) -> None:
+        """Add a finished layer to those known."""
+        below = "/since=*" * (kind == _FOLDED) + "/key_range=*" * bool(self._ranging)
+        parts = self._layers[kind, layer] = []
+        for folder in files.matching(self.spark, self._folder(kind, layer) + below):
+            since, key_range = _PART_NAME.search(folder).groups()
+            parts.append(_Part(layer, int(since or layer), int(key_range or 0), kind, folder))
+
+    def _base(self, as_of: int) -> int:
+        return max((n for kind, n in self._layers if kind == _WHOLE and n <= as_of), default=-1)
+
+    def _stacks(self, as_of: int | None = None) -> dict[int, list[_Part]]:
+        """For each key range, the parts that make it up after change `as_of`, oldest first."""
         as_of = self.last_layer if as_of is None else as_of
-        base = max((layer for layer in self._finished[_WHOLE] if layer <= as_of), default=-1)
-        changes = sorted(layer for layer in self._finished[_CHANGES] if base < layer <= as_of)
-        return [base] if base >= 0 else [], changes
+        base = self._base(as_of)
+        parts = (p for parts in self._layers.values() for p in parts if base <= p.layer <= as_of)
+        stacks = defaultdict(list)
+        for part in sorted(parts, key=lambda p: (p.layer, p.kind == _FOLDED), reverse=True):
+            stack = stacks[part.key_range]
+            if not stack or part.layer < stack[0].since:
+                stack.insert(0, part)
+        return dict(stacks)
+
+    def _foldable(self, stack: list[_Part]) -> list[_Part]:
+        top, size = [], 0
+        if stack[-1].kind != _CHANGES:
+            return top
+        for part in reversed(stack):
+            own = files.size(self.spark, part.folder)
+            if part.kind != _CHANGES and own > _FOLD_RATIO * size:
+                break
+            top, size = [part, *top], size + own
+        return top
+
+    def _overlay(self, stacks: Iterable[list[_Part]]) -> DataFrame:
+        """The newest row of each key. The bottom of a stack, usually most of it, is not sorted."""
+        final, bottoms, upper = [], [], []
+        for stack in stacks:
+            if self.keys and len(stack) > 1:
+                bottoms.append(stack[0])
+                upper += stack[1:]
+            else:
+                final += stack
+        if not upper:
+            return self._scan(final)
+        newest = changed = self._scan(upper)
+        if len(upper) > len(bottoms):
+            newest = first_per_key(changed, self.keys, [F.desc("layer")])
+        kept = join_null_safe(self._scan(bottoms), changed, self.keys, "left_anti")
+        return self._scan(final).unionByName(kept).unionByName(newest)
 
-    def _scan(self, kind: str, layers: list[int]) -> DataFrame:
+    def _scan(self, parts: Iterable[_Part]) -> DataFrame:
         schema = StructType([*self.schema, StructField("layer", LongType())])
-        if not layers:
-            return inline_rows(self.spark, [], schema)
-        root = f"{self.path}/{kind}"
-        reader = self.spark.read.schema(schema).option("basePath", root)
-        return reader.parquet(*(f"{root}/layer={layer}" for layer in layers)).select(*schema.names)
+        folders = defaultdict(list)
+        for part in parts:
+            folders[f"{self.path}/{part.kind}"].append(part.folder)
+        reader = self.spark.read.schema(schema)
+        scans = [
+            reader.option("basePath", root).parquet(*own).select(schema.names)
+            for root, own in folders.items()
+        ]
+        return reduce(DataFrame.union, scans) if scans else inline_rows(self.spark, [], schema)
 
-    def _write(self, kind: str, rows: DataFrame, layer: int | None) -> int:
+    def _write(self, kind: str, rows: DataFrame, layer: int | None, **labels: Column) -> int:
         layer = self.last_layer + 1 if layer is None else layer
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        if self.partition_by:
-            typed = typed.hint("rebalance", *self.partition_by)
+        typed = typed.withColumns(labels | self._ranging)
+        folders = [*labels, *self._ranging, *self.partition_by]
+        if folders:
+            typed = typed.hint("rebalance", *folders).sortWithinPartitions(*folders, *self.keys)
         writer = typed.write.mode("overwrite").options(**_WRITE_OPTIONS)
-        writer.partitionBy(*self.partition_by).parquet(f"{self.path}/{kind}/layer={layer}")
-        self._finished[kind].add(layer)
+        writer.partitionBy(*folders).parquet(self._folder(kind, layer))
+        self._written_here.add((kind, layer))
+        self._note(kind, layer)
         return layer

@@ -1,19 +1,33 @@
-"""Parquet tables, plain or in one folder per province."""
+"""Parquet tables, plain or in one folder per province.
+
+A table by province holds just its declared columns, and any Parquet reader can read it. The rare
+province that no folder can be named after is stored under a stand-in, `sha256-<digest>`, and its
+text is kept in the table's subfolder `_province_names`.
+"""
+
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ordersieve.sources import files
+from ordersieve.sources.inputs import inline_rows
 
-# Holds the province of the rare rows whose folder is not named after it; null in all others.
-_PROVINCE_TEXT = "province_text"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-# Escaping can triple a name, and most file systems stop at 255 bytes.
-_MAX_NAME_BYTES = 80
-
-
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+_STAND_IN, _NAMES = "sha256-", "_province_names"
+# The characters that Spark writes as %XX in a folder name, and the room that file systems give it.
+_ESCAPED = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
+_MAX_NAME_BYTES = 255 - len("province=")
+_WRITE_MODES = {
+    "overwrite": ("overwrite", {"partitionOverwriteMode": "STATIC"}),
+    "replace": ("overwrite", {"partitionOverwriteMode": "DYNAMIC"}),
+    # Under version 1, the finished tasks of a killed append would surface with the next one.
+    "append": ("append", {"mapreduce.fileoutputcommitter.algorithm.version": "2"}),
+}
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """A plain table, with the schema of its files unless one is declared."""
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
@@ -44,39 +58,54 @@ def append_rows(rows: DataFrame, path: str) -> DataFrame:
 def _is_unfit_name(province: Column) -> Column:
     """Names that Spark reads back as null or skips when listing, or that no file system takes."""
     misread = province.isin("", _NULL_FOLDER) | province.endswith("._COPYING_")
-    return misread | province.contains("\0") | (F.octet_length(province) > _MAX_NAME_BYTES)
+    may_overflow = 3 * F.octet_length(province) > _MAX_NAME_BYTES
+    overflows = F.octet_length(F.regexp_replace(province, _ESCAPED, "%XX")) > _MAX_NAME_BYTES
+    return misread | province.contains("\0") | (may_overflow & overflows)
 
 
 def _folder_name(province: Column) -> Column:
-    return F.when(_is_unfit_name(province), F.sha2(province, 256)).otherwise(province)
+    stand_in = F.concat(F.lit(_STAND_IN), F.sha2(province, 256))
+    return F.when(_is_unfit_name(province), stand_in).otherwise(province)
 
 
 def to_folder_names(rows: DataFrame) -> DataFrame:
-    """Prepare rows for `partitionBy("province")`, so that no province can fail the write.
+    """Prepare rows for `partitionBy("province")`, so that no province can fail the write."""
+    return rows.withColumn("province", _folder_name(F.col("province")))
 
-    A province that cannot be a folder name is stored under its digest, with its text in the rows.
-    """
-    province = F.col("province")
-    with_text = rows.withColumn(_PROVINCE_TEXT, F.when(_is_unfit_name(province), province))
-    return with_text.withColumn("province", _folder_name(province))
 
+def _recorded_names(spark: SparkSession, path: str) -> dict[str, str]:
+    """The province behind each stand-in: at most one entry per folder of the table."""
+    if not files.exists(spark, f"{path}/{_NAMES}"):
+        return {}
+    return dict(read_table(spark, f"{path}/{_NAMES}", "folder string, province string").collect())
 
-def _scan_folders(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
-    """Province is declared as text, or a folder like `province=042` would be read as 42."""
-    texts = (_PROVINCE_TEXT, "province")
-    fields = [f for f in schema or spark.read.parquet(path).schema if f.name not in texts]
-    stored = StructType([*fields, *(StructField(name, StringType()) for name in texts)])
-    return spark.read.schema(stored).parquet(path)
+
+def unnamed_stand_ins(spark: SparkSession, path: str) -> set[str]:
+    """The table's stand-ins whose province has not been recorded yet."""
+    folders = files.matching(spark, f"{path}/province={_STAND_IN}*")
+    return {folder.rpartition("=")[2] for folder in folders} - set(_recorded_names(spark, path))
 
 
-def _from_folder_names(stored: DataFrame, schema: StructType | None) -> DataFrame:
-    rows = stored.withColumn("province", F.coalesce(_PROVINCE_TEXT, "province"))
-    return rows.select(*schema.names) if schema else rows.drop(_PROVINCE_TEXT)
+def record_names(rows: DataFrame, path: str) -> None:
+    """After `rows` were stored at `path`, note the text of the provinces that got a stand-in."""
+    if unnamed := unnamed_stand_ins(rows.sparkSession, path):
+        names = rows.select(_folder_name(F.col("province")).alias("folder"), "province")
+        new = names.where(F.col("folder").isin(unnamed)).distinct()
+        new.write.mode("append").parquet(f"{path}/{_NAMES}")
+
+
+def _scan_folders(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
+    """Province is declared as text, or a folder like `province=042` would be read as 42."""
+    schema = schema or spark.read.parquet(path).schema
+    fields = [field for field in schema if field.name != "province"]
+    stored = StructType([*fields, StructField("province", StringType())])
+    return spark.read.schema(stored).parquet(path).select(*schema.names)
 
 
 def read_by_province(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """A table stored by province, with every province as its exact original text."""
-    return _from_folder_names(_scan_folders(spark, path, schema), schema)
+    stored, names = _scan_folders(spark, path, schema), _recorded_names(spark, path)
+    return stored.replace(names, subset="province") if names else stored
 
 
 def read_one_province(
@@ -85,22 +114,25 @@ def read_one_province(
     """The rows of one province. No file of another folder is scanned."""
     wanted = F.lit(province).cast("string")
     in_folder = F.col("province").eqNullSafe(_folder_name(wanted))
-    rows = _from_folder_names(_scan_folders(spark, path, schema).where(in_folder), schema)
-    return rows.where(F.col("province").eqNullSafe(wanted))
+    return _scan_folders(spark, path, schema).where(in_folder).withColumn("province", wanted)
 
 
 def write_folders(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Store rows in one folder per province as they lie: one file per task and province."""
-    named = to_folder_names(rows)
-    writer = named.write.partitionBy("province").mode(mode)
-    writer.option("partitionOverwriteMode", "STATIC").parquet(path)
+    """Store rows in one folder per province as they lie: one file per task and province.
+
+    `mode` is `overwrite` for the whole table, `replace` for just the rows' provinces, or `append`.
+    """
+    save_mode, options = _WRITE_MODES[mode]
+    writer = to_folder_names(rows).write.partitionBy("province").mode(save_mode)
+    writer.options(**options).parquet(path)
+    record_names(rows, path)
     if not files.any_match(rows.sparkSession, f"{path}/province=*"):
         # A write without rows leaves no file, and so no schema for readers to find.
-        named.drop("province").limit(0).write.parquet(f"{path}/province={_NULL_FOLDER}")
+        rows.drop("province").limit(0).write.parquet(f"{path}/province={_NULL_FOLDER}")
 
 
 def write_by_province(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Store rows in one folder per province, in files of a good size.
+    """Like `write_folders`, in files of a good size.
 
     Rebalancing gathers the rows by province and divides an oversized partition among as many
     tasks as it needs, where repartitioning would give a large province to a single task.
@@ -108,6 +140,14 @@ def write_by_province(rows: DataFrame, path: str, mode: str = "overwrite") -> No
     write_folders(rows.hint("rebalance", "province"), path, mode)
 
 
+def replace_by_no_rows(spark: SparkSession, path: str, province: str | None) -> None:
+    """Overwrite one province with a table without rows, which `replace` would pass over."""
+    own = read_one_province(spark, path, province)
+    for row in own.select("_metadata.file_path").take(1):
+        folder = unquote(row.file_path).rpartition("/")[0]
+        write_table(inline_rows(spark, [], own.drop("province").schema), folder)
+
+
 def store_by_province(rows: DataFrame, path: str) -> DataFrame:
     """Replace the by-province table at `path`, and return it as read from storage."""
     write_by_province(rows, path)

@@ -42,8 +42,7 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        system, location = files.locate(spark, folder)
-        system.delete(location, True)
+        files.remove(spark, folder)
 
 
 @contextmanager

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from ordersieve.functions.cells import empty_as_null
+from ordersieve.functions.payloads import with_payload
 from ordersieve.operators.lookup import may_broadcast, measure_bytes
 from ordersieve.operators.validation import failed
 from ordersieve.plans import rules
@@ -17,7 +18,12 @@ from ordersieve.plans.orders import order_level
 from ordersieve.schemas import CUSTOMER_COLUMNS, ORDER_COLUMNS, PAYLOAD_FIELDS
 from ordersieve.session import cached
 from ordersieve.sources.layered import LayeredTable
-from ordersieve.sources.parquet_tables import read_by_province, to_folder_names
+from ordersieve.sources.parquet_tables import (
+    read_by_province,
+    record_names,
+    to_folder_names,
+    unnamed_stand_ins,
+)
 from ordersieve.sources.scratch import durable
 from ordersieve.streaming.novelty import is_new_group, with_batch_time
 from ordersieve.streaming.runner import StreamJob, StreamSettings, TableStreamJob
@@ -52,8 +58,16 @@ class AppendStream(StreamJob):
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         valid = valid_messages(messages).withColumnRenamed("order_day", "order_date_ts")
         rows = to_folder_names(valid.select(*StructType.fromDDL(self.schema).names))
-        sink = rows.writeStream.format("parquet").option("path", self.output)
-        return sink.outputMode("append").partitionBy("province")
+        # One file per batch for a small province, and as many as it needs for a large one.
+        sink = rows.hint("rebalance", "province").writeStream.format("parquet")
+        return sink.option("path", self.output).outputMode("append").partitionBy("province")
+
+    def after_run(self) -> None:
+        """The file sink writes only one table, so unfit names come from the stored payloads."""
+        if folders := unnamed_stand_ins(self.spark, self.output):
+            rows = self.result().where(F.col("province").isin(folders))
+            sent = with_payload(rows, F.col("raw_value")).select("payload.province")
+            record_names(sent, self.output)
 
     def result(self) -> DataFrame:
         return read_by_province(self.spark, self.output, StructType.fromDDL(self.schema))
@@ -105,14 +119,21 @@ class CustomerCheckStream(TableStreamJob):
             *POSITION, "order_id", "customer_id", "province", "amount", order_level()
         )
 
-    def store(self, table: LayeredTable, batch: DataFrame, batch_id: int) -> None:
+    def with_customers(self, batch: DataFrame) -> DataFrame:
+        """The batch with its customers. A batch of few accounts never shuffles the dimension."""
+        dimension, size = self._dimension, self._dimension_bytes
+        named = batch.select("customer_id").distinct()
+        if not may_broadcast(self.spark, size) and may_broadcast(self.spark, measure_bytes(named)):
+            dimension = dimension.join(F.broadcast(named), "customer_id", "semi")
+            size = measure_bytes(dimension)
         state = (
             F.when(empty_as_null(F.col("customer_id")).isNull(), "NONE")
             .when(F.col("is_listed"), "FOUND")
             .otherwise(rules.CUSTOMER.code)
         )
-        # Beyond a broadcast, the batch is also read to find its busy accounts.
+        return join_dimension(batch, dimension, size).withColumn("customer_state", state)
+
+    def store(self, table: LayeredTable, batch: DataFrame, batch_id: int) -> None:
         is_read_once = may_broadcast(self.spark, self._dimension_bytes)
         with nullcontext() if is_read_once else cached(batch):
-            known = join_dimension(batch, self._dimension, self._dimension_bytes)
-            table.add(known.withColumn("customer_state", state), batch_id)
+            table.add(self.with_customers(batch), batch_id)

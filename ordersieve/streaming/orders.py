@@ -9,11 +9,11 @@ from ordersieve.plans.messages import POSITION, valid_messages
 from ordersieve.plans.orders import CANCELLED, PAID, PENDING
 from ordersieve.plans.reports import as_report, sums
 from ordersieve.session import cached
-from ordersieve.sources.layered import LayeredTable
+from ordersieve.sources.layered import LayeredTable, id_range
 from ordersieve.streaming.runner import StreamSettings, TableStreamJob
 
 _ON_TIME_SECONDS = 86_400
-_PAIR = ("province", "customer_id")
+_PAIR, _PAIR_RANGES = ("customer_id", "province"), 8
 _TALLIES = ("total_orders", "success_orders", "failed_orders", "amount_units", "amount_remainder")
 _TALLY_TYPES = (
     "total_orders bigint, success_orders bigint, failed_orders bigint, "
@@ -21,7 +21,17 @@ _TALLY_TYPES = (
 )
 
 
-class LatestOrderStream(TableStreamJob):
+class PerOrderStream(TableStreamJob):
+    """A job that keeps one row per order up to date."""
+
+    keys = ("order_id",)
+    output_mode = "update"
+
+    def key_range(self) -> Column:
+        return id_range("order_id")
+
+
+class LatestOrderStream(PerOrderStream):
     """Each order's newest valid message; of equal times, the one at the greater position."""
 
     mode = "latest"
@@ -29,8 +39,6 @@ class LatestOrderStream(TableStreamJob):
         "order_id bigint, customer_id string, province string, amount double, status string, "
         "order_date string, updated_at_ts timestamp_ntz, kafka_partition int, kafka_offset bigint"
     )
-    keys = ("order_id",)
-    output_mode = "update"
 
     def rows(self, messages: DataFrame) -> DataFrame:
         return _newest_messages(messages)
@@ -56,12 +64,12 @@ class CurrentReportStream(TableStreamJob):
 
     def __init__(self, spark: SparkSession, settings: StreamSettings):
         super().__init__(spark, settings)
-        self._orders = LayeredTable(
-            spark, f"{self.output}/orders", LatestOrderStream.schema, ["order_id"]
-        )
-        pairs = f"province string, customer_id string, {_TALLY_TYPES}"
+        orders, by_id = LatestOrderStream.schema, id_range("order_id")
+        self._orders = LayeredTable(spark, f"{self.output}/orders", orders, ["order_id"], by_id)
         change = f"change struct<total_customers bigint, {_TALLY_TYPES}>"
-        self._pairs = LayeredTable(spark, f"{self.output}/pairs", f"{pairs}, {change}", _PAIR)
+        pairs = f"customer_id string, province string, {_TALLY_TYPES}, {change}"
+        by_customer = F.pmod(F.hash("customer_id"), F.lit(_PAIR_RANGES))
+        self._pairs = LayeredTable(spark, f"{self.output}/pairs", pairs, _PAIR, by_customer)
 
     def rows(self, messages: DataFrame) -> DataFrame:
         return _newest_messages(messages)
@@ -77,7 +85,7 @@ class CurrentReportStream(TableStreamJob):
         report = totals.agg(*sums("total_customers", *_TALLIES)).where("total_orders > 0")
         table.replace(report, batch_id)
         for side_table in (self._orders, self._pairs):
-            side_table.fold(after=self.fold_after)
+            self.tidy(side_table)
 
     def result(self) -> DataFrame:
         amount = join_amount(F.col("amount_units"), F.col("amount_remainder"))
@@ -117,7 +125,7 @@ def _signed(orders: DataFrame, sign: int) -> DataFrame:
     return orders.select(*_PAIR, *signed).toDF(*_PAIR, *_TALLIES)
 
 
-class PaymentWaitStream(TableStreamJob):
+class PaymentWaitStream(PerOrderStream):
     """Whether each order that was ever pending was paid within a day, later or not at all."""
 
     mode = "payment-wait"
@@ -125,8 +133,6 @@ class PaymentWaitStream(TableStreamJob):
         "order_id bigint, pending_at timestamp_ntz, paid_at timestamp_ntz, wait_seconds bigint, "
         "outcome string"
     )
-    keys = ("order_id",)
-    output_mode = "update"
 
     def rows(self, messages: DataFrame) -> DataFrame:
         status, time = F.col("status"), F.col("updated_at_ts")

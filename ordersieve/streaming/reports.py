@@ -76,13 +76,13 @@ class UpdateReportStream(ProvinceReportStream):
 
     mode = "update"
     keys = ("province",)
-    fold_after = 20
+    kept_batches = 1_000
 
     def store(self, table: LayeredTable, batch: DataFrame, batch_id: int) -> None:
         table.add(self.advanced(table, batch).where("touched"), batch_id)
 
     def change_log(self) -> DataFrame:
-        """Every row ever emitted, with its `batch_id`."""
+        """The rows emitted by at least the last `kept_batches`, each with its `batch_id`."""
         changes = self.table().changes()
         return changes.select(F.col("layer").alias("batch_id"), *changes.columns[:-1])
 
@@ -125,7 +125,6 @@ class HourlyQualityStream(TableStreamJob):
     )
     keys = ("hour_start",)
     output_mode = "update"
-    fold_after = 20
 
     def rows(self, messages: DataFrame) -> DataFrame:
         valid = F.col("error_reason") == ""

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import ClassVar, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ordersieve.session import defaults, is_local
@@ -24,22 +24,11 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# On a mounted file system a rename is atomic and Hadoop keeps checksums already, while Spark's
-# default way of writing a checkpoint file starts several processes for each.
-_MOUNTED_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing"
-        ".FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
 
 
-def _query_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+def _query_defaults(spark: SparkSession) -> dict[str, str]:
     """Settings for a streaming query, which apply only where the session makes no choice."""
     settings = dict(_STATE_SETTINGS)
-    if files.is_mounted(spark, checkpoint):
-        settings |= _MOUNTED_SETTINGS
     if is_local(spark):
         # State partitions are never merged at run time, and each costs a commit in every batch.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
@@ -93,7 +82,7 @@ class StreamJob(ABC):
         trigger = {"availableNow": True} if once else {"processingTime": settings.interval}
         writer = self.writer(messages).option("checkpointLocation", self.checkpoint)
         log.info("starting mode %s with checkpoint %s", self.mode, self.checkpoint)
-        with defaults(self.spark, _query_defaults(self.spark, self.checkpoint)):
+        with defaults(self.spark, _query_defaults(self.spark)):
             return writer.trigger(**trigger).start()
 
     def drain(self) -> Self:
@@ -101,6 +90,9 @@ class StreamJob(ABC):
         drain_together(self)
         return self
 
+    def after_run(self) -> None:
+        """Complete the output once the query has ended."""
+
     def _require_own_output(self) -> None:
         """A new checkpoint counts batches from 0, which older output would take for repeats."""
         is_first_start = not files.exists(self.spark, f"{self.checkpoint}/metadata")
@@ -119,6 +111,8 @@ def drain_together(*jobs: StreamJob) -> None:
     finally:
         for query in queries:
             query.stop()
+    for job in jobs:
+        job.after_run()
 
 
 class TableStreamJob(StreamJob):
@@ -127,8 +121,10 @@ class TableStreamJob(StreamJob):
     schema: ClassVar[str]
     keys: ClassVar[tuple[str, ...]] = ()
     output_mode: ClassVar[str] = "append"
-    # A table with keys gets a new full copy after this many changes, to keep reading it cheap.
-    fold_after: ClassVar[int] = 500
+    # The changes of this many batches are merged, to keep reading the table cheap.
+    fold_after: ClassVar[int] = 20
+    # Merged or replaced rows stay for this many batches more, for the readers still at them.
+    kept_batches: ClassVar[int] = 100
 
     @abstractmethod
     def rows(self, messages: DataFrame) -> DataFrame:
@@ -139,9 +135,18 @@ class TableStreamJob(StreamJob):
         write = table.replace if self.output_mode == "complete" else table.add
         write(batch, batch_id)
 
+    def key_range(self) -> Column | None:
+        """How the table is divided, if it grows with the orders."""
+        return None
+
     def table(self) -> LayeredTable:
         """The job's output as it stands."""
-        return LayeredTable(self.spark, self.output, self.schema, self.keys)
+        return LayeredTable(self.spark, self.output, self.schema, self.keys, self.key_range())
+
+    def tidy(self, table: LayeredTable) -> None:
+        """Keep the number of a table's folders bounded, however long the stream runs."""
+        table.fold(after=self.fold_after)
+        table.expire(keep=self.kept_batches)
 
     def result(self) -> DataFrame:
         return self.table().read()
@@ -157,7 +162,6 @@ class TableStreamJob(StreamJob):
             self.store(table, batch, batch_id)
             if self.settings.echo:
                 table.written_by(batch_id).show(_ECHO_ROWS, truncate=False)
-            if self.keys:
-                table.fold(after=self.fold_after)
+            self.tidy(table)
 
         return self.rows(messages).writeStream.outputMode(self.output_mode).foreachBatch(on_batch)

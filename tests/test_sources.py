@@ -12,7 +12,7 @@ from ordersieve.schemas import LEGACY_ORDER_COLUMNS, MESSAGES, ORDER_COLUMNS
 from ordersieve.session import defaults
 from ordersieve.sources import csv_files, files, parquet_tables, scratch
 from ordersieve.sources.inputs import inline_rows
-from ordersieve.sources.layered import LayeredTable
+from ordersieve.sources.layered import LayeredTable, id_range
 from ordersieve.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
 from tests.awkward_tables import ODD_PROVINCES
 from tests.comparison import assert_same_rows, rows_of
@@ -91,6 +91,16 @@ def test_any_province_comes_back_from_its_folder_exactly(spark, folder):
         assert rows_of(parquet_tables.read_one_province(spark, folder, row[1])) == [row]
 
 
+def test_a_plain_reader_sees_the_declared_columns_and_every_name_that_fits(spark, folder):
+    fitting, unfit = ["x" * 81, "y" * 246, "/" * 82, "\u00e9" * 123], ["y" * 247, "/" * 83]
+    rows = list(enumerate(fitting + unfit))
+    parquet_tables.write_by_province(inline_rows(spark, rows, PROVINCES), folder)
+    plain = spark.read.parquet(folder)
+    assert plain.columns == ["n", "province"]
+    assert_same_rows(plain.where("province NOT LIKE 'sha256-%'"), rows[: len(fitting)])
+    assert_same_rows(parquet_tables.read_by_province(spark, folder), rows)
+
+
 def test_one_province_is_read_without_opening_the_others(spark, tmp_path):
     rows = inline_rows(spark, [(1, "042"), (2, "42")], PROVINCES)
     parquet_tables.write_by_province(rows, str(tmp_path))
@@ -151,6 +161,26 @@ def test_layered_table_ignores_and_then_replaces_an_unfinished_change(spark, tmp
     assert_same_rows(reopened.read(), [(1, "kept"), (3, "redone")])
 
 
+def test_folding_and_expiry_keep_few_folders_and_every_row(spark, tmp_path):
+    random, expected = Random(3), {}
+    schema = "key bigint, value int"
+
+    def opened() -> LayeredTable:
+        return LayeredTable(spark, str(tmp_path), schema, ["key"], id_range("key"))
+
+    opened().add(inline_rows(spark, [(5, -1)], schema))
+    table, expected[5] = opened(), -1
+    for step in range(24):
+        change = dict.fromkeys(random.sample([None, -(2**63), -1, 5, 6, 2**20, 2**63 - 1], 2), step)
+        expected |= change
+        table.add(inline_rows(spark, list(change.items()), schema))
+        table.fold(after=3)
+        table.expire(keep=2)
+        assert len(list(tmp_path.glob("*/layer=*"))) <= 10
+    assert_same_rows(opened().read(), list(expected.items()))
+    assert any("changes/layer=0/" in folder for folder in opened().superseded())
+
+
 def test_scratch_tables_lie_in_the_sessions_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in file for file in scratch.durable(spark.range(3)).inputFiles())
