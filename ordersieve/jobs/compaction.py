@@ -17,23 +17,44 @@ from ordersieve.sources.scratch import durable
 log = logging.getLogger(__name__)
 
 FILE_BYTES = 128 << 20
+# A province gets a file less rather than files that are on average emptier than this.
+_MIN_FILL = 0.75
 
 
-def _inventory(stored: DataFrame) -> DataFrame:
-    return durable(layout(stored, "province", checksum=checksum(stored.columns)))
+def _inventory(stored: DataFrame, file_bytes: int) -> DataFrame:
+    """Each province's layout and checksum, and the number of files `wanted` for its bytes."""
+    files_full = F.col("total_bytes") / file_bytes
+    enough = F.least("file_count", F.ceil(files_full), F.floor(files_full / _MIN_FILL))
+    found = layout(stored, "province", checksum=checksum(stored.columns))
+    return durable(found.withColumn("wanted", F.greatest(enough, F.lit(1))))
 
 
-def _regroup(stored: DataFrame, inventory: DataFrame, file_bytes: int) -> DataFrame:
-    """Deal each province's rows to as many different tasks as it is to have files."""
-    wanted = F.least("file_count", F.ceil(F.col("total_bytes") / file_bytes)).alias("wanted")
-    tasks = inventory.agg(F.sum(wanted)).first()[0] or 1
+def _regroup(stored: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Deal the rows of each listed province to as many different tasks as it is to have files."""
+    tasks = inventory.agg(F.sum("wanted")).first()[0] or 1
     lot = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_lot")
-    file_counts = inventory.select("province", wanted)
-    rows = lookup_null_safe(stored.select("*", lot), file_counts, "province")
+    file_counts = inventory.select("province", "wanted")
+    rows = lookup_null_safe(stored.select("*", lot), file_counts, "province", "inner")
     task = F.pmod(F.hash("province") + F.pmod("_lot", "wanted"), F.lit(tasks)).cast("int")
     return rows.repartitionById(tasks, task).select(*stored.columns)
 
 
+def _rewrite(stored: DataFrame, inventory: DataFrame, path: str, file_bytes: int) -> DataFrame:
+    """Write the table to `path` in as few files as it needs, and return the new inventory.
+
+    Small files are mostly overhead, so their size promises more files than the rows fill. The
+    provinces for which that shows are merged again.
+    """
+    write_folders(_regroup(stored, inventory), path)
+    while True:
+        stored = read_by_province(stored.sparkSession, path, stored.schema)
+        inventory = _inventory(stored, file_bytes)
+        scattered = inventory.where("wanted < file_count")
+        if scattered.isEmpty():
+            return inventory
+        write_folders(_regroup(stored, scattered), path, "replace")
+
+
 def compact(
     spark: SparkSession,
     source: str,
@@ -50,10 +71,9 @@ def compact(
     if files.exists(spark, target):
         raise FileExistsError(target)
     stored = read_by_province(spark, source, schema)
-    before = _inventory(stored)
+    before = _inventory(stored, file_bytes)
     pending = f"{target}.pending-{uuid.uuid4().hex}"
-    write_folders(_regroup(stored, before, file_bytes), pending)
-    after = _inventory(read_by_province(spark, pending, stored.schema))
+    after = _rewrite(stored, before, pending, file_bytes)
 
     def side(inventory: DataFrame, name: str) -> DataFrame:
         content = F.struct("row_count", "checksum").alias(name)
