@@ -21,10 +21,19 @@ def cell_text(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
-def encode_payload(names: Iterable[str], sent_at: Column) -> Column:
-    """A JSON object of the named cells and the time of sending."""
-    cells = (cell_text(name).alias(name) for name in names)
-    return F.to_json(F.struct(*cells, sent_at.alias("event_sent_at")))
+def encode_payload(names: Iterable[str]) -> Column:
+    """A JSON object of the named cells."""
+    return F.to_json(F.struct(*(cell_text(name).alias(name) for name in names)))
+
+
+def with_send_time(payload: Column) -> Column:
+    """An encoded payload, as bytes, with the present UTC time added as `event_sent_at`."""
+    # Spark's own clock functions stand still for the length of a query.
+    now = F.reflect(F.lit("java.time.Instant"), F.lit("now")).cast("timestamp_ntz")
+    sent_at = F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    unclosed = F.rtrim(payload.cast("string"), F.lit("}"))
+    stamped = F.concat(unclosed, F.lit(',"event_sent_at":"'), sent_at, F.lit('+00:00"}'))
+    return stamped.cast("binary")
 
 
 def _parse_strictly(text: Column) -> Column:

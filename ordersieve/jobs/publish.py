@@ -1,10 +1,10 @@
 """The publisher: order CSV files to keyed JSON messages."""
 
 import logging
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordersieve.functions.payloads import with_send_time
 from ordersieve.plans.messages import to_messages
 from ordersieve.schemas import ORDER_COLUMNS
 from ordersieve.sources import files
@@ -18,8 +18,7 @@ def publish_rows(cells: DataFrame, topic: Topic, rounds: int = 1) -> int:
     """Send every row, unvalidated, `rounds` times; return the number of messages stored."""
     if rounds < 1:
         raise ValueError(f"rounds must be at least 1, not {rounds}")
-    sent_at = datetime.now(UTC).isoformat(timespec="microseconds")
-    sent = topic.send(to_messages(cells, sent_at), rounds)
+    sent = topic.send(to_messages(cells), rounds, stamp=with_send_time)
     log.info("sent %d messages to %s", sent, topic)
     return sent
 

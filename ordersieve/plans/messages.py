@@ -13,11 +13,11 @@ from ordersieve.plans.orders import typed, with_time
 POSITION = ("kafka_partition", "kafka_offset")
 
 
-def to_messages(cells: DataFrame, sent_at: str) -> DataFrame:
+def to_messages(cells: DataFrame) -> DataFrame:
     """One message per row, unvalidated: order_id as its key, all cells as its JSON value."""
     return cells.select(
         cell_text("order_id").cast("binary").alias("msg_key"),
-        encode_payload(cells.columns, F.lit(sent_at)).cast("binary").alias("msg_value"),
+        encode_payload(cells.columns).cast("binary").alias("msg_value"),
     )
 
 

@@ -4,12 +4,12 @@ Both kinds deliver rows in the layout of `schemas.MESSAGES`, so every job runs o
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Literal, Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordersieve.functions.times import utc_clock
@@ -21,6 +21,14 @@ from ordersieve.sources.scratch import durable, temporary_folder
 # Where a new consumer begins: at either end, at a time (UTC unless it names a zone), or at an
 # offset per partition. It applies to the first start only; afterwards the checkpoint decides.
 StartPosition = Literal["earliest", "latest"] | datetime | Mapping[int, int]
+# Among offsets, Kafka takes this for a partition's end, and -2 for its beginning.
+_LATEST_OFFSET = -1
+
+Stamp = Callable[[Column], Column]
+
+
+def _as_it_is(value: Column) -> Column:
+    return value
 
 
 class Topic(Protocol):
@@ -32,8 +40,25 @@ class Topic(Protocol):
     def stream(self, spark: SparkSession, start: StartPosition, checkpoint: str) -> DataFrame:
         """The messages as a stream for the query at `checkpoint`, passing over lost ones."""
 
-    def send(self, messages: DataFrame, rounds: int = 1) -> int:
-        """Durably store rows of (msg_key, msg_value) `rounds` times; return how many were sent."""
+    def send(self, messages: DataFrame, rounds: int = 1, stamp: Stamp = _as_it_is) -> int:
+        """Durably store rows of (msg_key, msg_value) `rounds` times; return how many were sent.
+
+        `stamp` is applied to the value each time that a message leaves.
+        """
+
+
+def start_position(text: str, topic_name: str = "orders") -> StartPosition:
+    """`earliest`, `latest`, an ISO time, or offsets as JSON: {"orders":{"0":5}} or just {"0":5}."""
+    if text in ("earliest", "latest"):
+        return text
+    if not text.startswith("{"):
+        return datetime.fromisoformat(text)
+    offsets = json.loads(text)
+    if any(isinstance(entry, dict) for entry in offsets.values()):
+        if topic_name not in offsets:
+            raise ValueError(f"the start offsets name {list(offsets)}, not the topic {topic_name}")
+        offsets = offsets[topic_name]
+    return {int(partition): int(offset) for partition, offset in offsets.items()}
 
 
 def _in_utc(time: datetime) -> datetime:
@@ -59,7 +84,7 @@ class KafkaTopic:
 
     bootstrap_servers: str
     name: str = "orders"
-    messages_per_batch: int | None = None
+    messages_per_batch: int = 100_000_000
 
     def consumer_options(self, start: StartPosition) -> dict[str, str]:
         """The settings of Spark's Kafka source."""
@@ -69,9 +94,8 @@ class KafkaTopic:
             "failOnDataLoss": "false",
             # Otherwise one task reads all that a partition has to offer.
             "maxRecordsPerPartition": "500000",
+            "maxOffsetsPerTrigger": str(self.messages_per_batch),
         }
-        if self.messages_per_batch:
-            options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)
         if isinstance(start, datetime):
             options["startingTimestamp"] = str(int(_in_utc(start).timestamp() * 1000))
             options["startingOffsetsByTimestampStrategy"] = "latest"
@@ -97,11 +121,15 @@ class KafkaTopic:
         reader = spark.readStream.format("kafka").options(**self.consumer_options(start))
         return from_kafka_records(reader.load())
 
-    def send(self, messages: DataFrame, rounds: int = 1) -> int:
-        records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+    def send(self, messages: DataFrame, rounds: int = 1, stamp: Stamp = _as_it_is) -> int:
+        records = messages.select("msg_key", stamp(F.col("msg_value"))).toDF("key", "value")
+        sent = 0
         for _ in range(rounds):
-            records.write.format("kafka").options(**self.producer_options()).save()
-        return records.count() * rounds
+            tally = Observation()
+            counted = records.observe(tally, F.count("*").alias("messages"))
+            counted.write.format("kafka").options(**self.producer_options()).save()
+            sent += tally.get["messages"]
+        return sent
 
 
 @dataclass(frozen=True)
@@ -112,7 +140,7 @@ class FolderTopic:
     name: str = "orders"
     partitions: int = 3
     messages_per_file: int = 2_000_000
-    files_per_batch: int | None = None
+    files_per_batch: int = 500
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(MESSAGES).parquet(self.path)
@@ -120,8 +148,7 @@ class FolderTopic:
     def stream(self, spark: SparkSession, start: StartPosition, checkpoint: str) -> DataFrame:
         # Spark would otherwise skip a file that is over a week older than the newest one seen.
         options = {"ignoreMissingFiles": True, "maxFileAge": "36500d"}
-        if self.files_per_batch:
-            options["maxFilesPerTrigger"] = self.files_per_batch
+        options["maxFilesPerTrigger"] = self.files_per_batch
         messages = spark.readStream.schema(MESSAGES).options(**options).parquet(self._glob(spark))
         first_offsets = self._remembered_start(spark, start, checkpoint)
         if not first_offsets:
@@ -133,7 +160,7 @@ class FolderTopic:
             unlisted | (offset >= by_partition(first_offsets))
         )
 
-    def send(self, messages: DataFrame, rounds: int = 1) -> int:
+    def send(self, messages: DataFrame, rounds: int = 1, stamp: Stamp = _as_it_is) -> int:
         """Give each message its partition and offset, and add it to the folder.
 
         Numbering a partition with a window would pass it through one task. Instead each task
@@ -158,6 +185,7 @@ class FolderTopic:
             self.append(
                 repeated.withColumns(
                     {
+                        "msg_value": stamp(F.col("msg_value")),
                         "topic_name": F.lit(self.name),
                         "kafka_offset": end + F.expr("repeat * partition_size + shift + row_index"),
                         "kafka_timestamp": utc_clock(F.current_timestamp()),
@@ -188,7 +216,8 @@ class FolderTopic:
 
     def _resolve(self, spark: SparkSession, start: StartPosition) -> Mapping[int, int]:
         if isinstance(start, Mapping):
-            return start
+            ends = self._end_offsets(spark) if _LATEST_OFFSET in start.values() else {}
+            return {p: ends.get(p, 0) if at == _LATEST_OFFSET else at for p, at in start.items()}
         if isinstance(start, datetime):
             time = F.lit(_in_utc(start).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
             first = F.min(F.when(F.col("kafka_timestamp") >= time, F.col("kafka_offset")))
