@@ -1,20 +1,24 @@
 """Loading delivered files into a growing table, each file exactly once.
 
-Under its output folder the job adds to `orders` and `loaded_files`, and replaces `manifest` and
-`malformed_lines`, which describe the files that it was last offered.
+Under its output folder the job replaces `manifest`, which describes the files that it was last
+offered, and adds to `orders`, `malformed_lines`, `invalid_orders` and `loaded_files`.
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordersieve.operators.compare import stack
 from ordersieve.operators.lookup import lookup, measure_bytes
-from ordersieve.plans.deliveries import malformed_lines, manifest, valid_lines
+from ordersieve.operators.validation import failed, passed
+from ordersieve.plans.deliveries import judged_lines, manifest, valid_lines
+from ordersieve.plans.reconcile import require_matches
 from ordersieve.session import concurrently
 from ordersieve.sources.csv_files import read_lines
 from ordersieve.sources.layered import LayeredTable
-from ordersieve.sources.parquet_tables import write_table
+from ordersieve.sources.parquet_tables import read_table, write_table
 from ordersieve.sources.scratch import durable, temporary_folder
 
 log = logging.getLogger(__name__)
@@ -26,36 +30,46 @@ _ORDERS = (
 
 
 class DeliveryTable:
-    """The valid rows of all files loaded so far, and the record of those files.
+    """The valid rows of all files offered so far, and the record of those files.
 
     A load writes its rows and then its record under the same number, and only the record makes
     it count. Rows of a load that stopped in between are invisible, and the next load replaces them.
     """
 
+    _SCHEMAS = {"orders": _ORDERS}
+    _RECORD = "file_name string"
+
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._orders = LayeredTable(spark, f"{path}/orders", _ORDERS)
-        self._record = LayeredTable(spark, f"{path}/loaded_files", "file_name string")
+        self._spark, self._path = spark, path
+        self._record = LayeredTable(spark, f"{path}/loaded_files", self._RECORD)
+        self._tables = {
+            name: LayeredTable(spark, f"{path}/{name}", schema)
+            for name, schema in self._SCHEMAS.items()
+        }
+
+    def read(self, name: str) -> DataFrame:
+        """The rows that all finished loads left in the named table."""
+        return self._tables[name].read(as_of=self._record.last_layer)
 
     def orders(self) -> DataFrame:
-        """The rows of all finished loads, each with its file name and line number."""
-        return self._orders.read(as_of=self._record.last_layer)
+        """The stored orders, each with its file name and line number."""
+        return self.read("orders")
 
     def loaded_files(self) -> DataFrame:
-        """The name of every loaded file, whether or not it had a valid row."""
+        """Every loaded file, whether or not it had a valid row."""
         return self._record.read()
 
     def load(self, lines: DataFrame) -> bool:
-        """Add the valid rows of those offered files that are new; False if there was none."""
-        offered = lines.select("file_name").distinct()
+        """Add the rows of those offered files that are new; False if there was none."""
+        unloaded = self._admit(lines).join(self.loaded_files(), "file_name", "left_anti")
         with temporary_folder(self._spark, "delivery") as folder:
-            new_files = durable(offered.join(self.loaded_files(), "file_name", "left_anti"), folder)
+            new_files = durable(unloaded, folder)
             if not (size := measure_bytes(new_files)):
-                log.info("all offered files are loaded already")
+                log.info("no offered file is left to load")
                 return False
             number = self._record.last_layer + 1
             new_lines = lookup(lines, new_files, ["file_name"], "left_semi", table_bytes=size)
-            self._orders.add(valid_lines(new_lines), number)
+            self._store(new_files, new_lines, number, folder)
             self._record.add(new_files, number)
         log.info("finished load %d", number)
         return True
@@ -65,17 +79,73 @@ class DeliveryTable:
         totals = self.orders().groupBy("file_name").agg(
             F.count("*").alias("stored_rows"), F.sum("amount").alias("stored_amount")
         )
-        return self.loaded_files().join(totals, "file_name", "left").fillna(0)
+        return self.loaded_files().select("file_name").join(totals, "file_name", "left").fillna(0)
+
+    def _admit(self, lines: DataFrame) -> DataFrame:
+        return lines.select("file_name").distinct()
+
+    def _store(self, new_files: DataFrame, lines: DataFrame, number: int, folder: str) -> None:
+        self._tables["orders"].add(valid_lines(lines), number)
+
+
+class CheckedDeliveryTable(DeliveryTable):
+    """A `DeliveryTable` that refuses unfit files, and accounts for every line of the others.
+
+    A refused file is not recorded, so it loads when it is sent again mended.
+    """
+
+    _SCHEMAS = {
+        "orders": _ORDERS,
+        "malformed_lines": "file_name string, line_no bigint, line_text string, problem string",
+        "invalid_orders": f"{_ORDERS}, error_reason string",
+    }
+    _RECORD = "file_name string, layout string, data_lines bigint"
+
+    def summary(self) -> DataFrame:
+        """Each file loaded or last offered: how often it was loaded, and where its lines are."""
+        loaded = self.loaded_files()
+        offered = read_table(self._spark, f"{self._path}/manifest").select(*loaded.columns)
+        refused = offered.join(loaded, "file_name", "left_anti")
+        loads = loaded.groupBy(*loaded.columns).agg(F.count("*").alias("times_loaded"))
+        counts = _line_counts({name: self.read(name) for name in self._tables})
+        known = loads.unionByName(refused, allowMissingColumns=True)
+        return known.join(counts, "file_name", "left").fillna(0)
+
+    def _admit(self, lines: DataFrame) -> DataFrame:
+        checked = write_table(manifest(lines), f"{self._path}/manifest")
+        return checked.where("loadable").select(*self._record.schema.names)
+
+    def _store(self, new_files: DataFrame, lines: DataFrame, number: int, folder: str) -> None:
+        judged = durable(judged_lines(lines), folder)
+        well_formed = judged.where("problem IS NULL")
+        parts = {
+            "orders": passed(well_formed),
+            "malformed_lines": judged.where("problem IS NOT NULL"),
+            "invalid_orders": failed(well_formed),
+        }
+        writes = (partial(self._tables[name].add, rows, number) for name, rows in parts.items())
+        concurrently(self._spark, *writes)
+
+        counts = _line_counts({name: self._tables[name].written_by(number) for name in parts})
+        matches = F.expr("data_lines = malformed_lines + invalid_rows + stored_rows")
+        balance = new_files.join(counts, "file_name", "full").withColumn("matches", matches)
+        require_matches(balance, "the stored and quarantined rows are not the files' data lines")
+
+
+def _line_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    amounts = {name: F.col("amount") if name == "orders" else F.lit(0.0) for name in tables}
+    lines = {n: rows.select("file_name", amounts[n].alias("amount")) for n, rows in tables.items()}
+    return stack(lines, "place").groupBy("file_name").agg(
+        F.count_if(F.col("place") == "malformed_lines").alias("malformed_lines"),
+        F.count_if(F.col("place") == "invalid_orders").alias("invalid_rows"),
+        F.count_if(F.col("place") == "orders").alias("stored_rows"),
+        F.sum("amount").alias("stored_amount"),
+    )
 
 
 def run_delivery_job(spark: SparkSession, path: str, output: str) -> DataFrame:
-    """Check and load the CSV files at `path`, known by their full paths; return their manifest."""
+    """Check and load the CSV files at `path`, known by their full paths; return the `summary`."""
+    table = CheckedDeliveryTable(spark, output)
     with temporary_folder(spark, "delivered-lines") as folder:
-        lines = read_lines(spark, path, folder)
-        stored_manifest, *_ = concurrently(
-            spark,
-            lambda: write_table(manifest(lines), f"{output}/manifest"),
-            lambda: write_table(malformed_lines(lines), f"{output}/malformed_lines"),
-            lambda: DeliveryTable(spark, output).load(lines),
-        )
-    return stored_manifest
+        table.load(read_lines(spark, path, folder))
+    return table.summary()

@@ -18,7 +18,7 @@ from ordersieve.functions.csv_cells import (
 )
 from ordersieve.operators.barrier import computed_once
 from ordersieve.operators.lookup import lookup
-from ordersieve.operators.validation import keep_passing
+from ordersieve.operators.validation import keep_passing, validate
 from ordersieve.plans import rules
 from ordersieve.plans.orders import typed
 from ordersieve.schemas import LEGACY_ORDER_COLUMNS, ORDER_COLUMNS
@@ -90,8 +90,7 @@ def valid_lines(lines: DataFrame) -> DataFrame:
     return keep_passing(rows, rules.QUALITY_RULES).select("file_name", "line_no", *ORDER_COLUMNS)
 
 
-def malformed_lines(lines: DataFrame) -> DataFrame:
-    """The data lines that don't fit their file's layout or types, each with its first problem."""
+def _with_problems(lines: DataFrame) -> DataFrame:
     cells, width = F.col("cells"), F.col("width")
     problem = (
         F.when(has_broken_quotes(F.col("content")), "BROKEN_QUOTES")
@@ -101,8 +100,20 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
         .when(F.isnotnull("order_id") & whole_number("order_id").isNull(), "BAD_ORDER_ID")
         .when(F.isnotnull("amount") & number("amount").isNull(), "BAD_AMOUNT")
     )
-    judged = _bound_by_name(lines, "header", "width").withColumn("problem", problem)
-    return judged.where("problem IS NOT NULL").select(*lines.columns, "problem")
+    return _bound_by_name(lines, "header", "width").withColumn("problem", problem)
+
+
+def malformed_lines(lines: DataFrame) -> DataFrame:
+    """The data lines that don't fit their file's layout or types, each with its first problem."""
+    return _with_problems(lines).where("problem IS NOT NULL").select(*lines.columns, "problem")
+
+
+def judged_lines(lines: DataFrame) -> DataFrame:
+    """Every data line typed, with its reasons and, if it is malformed, its `problem` and text."""
+    rows = typed(_with_problems(lines)).withColumn("order_id", whole_number("order_id"))
+    text = F.when(F.isnotnull("problem"), F.col("line_text")).alias("line_text")
+    checked = validate(rows, rules.QUALITY_RULES)
+    return checked.select("file_name", "line_no", *ORDER_COLUMNS, "error_reason", "problem", text)
 
 
 def manifest(lines: DataFrame) -> DataFrame:

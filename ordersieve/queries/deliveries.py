@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersieve.jobs.deliveries import DeliveryTable
+from ordersieve.jobs.deliveries import DeliveryTable, run_delivery_job
 from ordersieve.plans import deliveries
 from ordersieve.queries import sql
+from ordersieve.queries.staging import as_delivered_files, inbox_folder
 from ordersieve.schemas import LEGACY_ORDER_COLUMNS, ORDER_COLUMNS
+from ordersieve.sources import files
 from ordersieve.sources.csv_files import read_orders, write_csv
 from ordersieve.sources.inputs import read_input
 from ordersieve.sources.parquet_tables import write_table
@@ -112,6 +114,32 @@ FROM (SELECT *, is_data AND NOT broken AND {sql.VALID} AS loaded FROM {sql.typed
 GROUP BY file_name"""
 
 
+def delivery_load_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each file's lines are after the load job got one file, then all, then all again."""
+    lines, output = _lines(spark, sf_dir), new_folder(spark, "load-job")
+    with as_delivered_files(lines) as inbox:
+        for offer in (*files.matching(spark, f"{inbox}/file=*")[:1], inbox, inbox):
+            summary = run_delivery_job(spark, offer, output)
+    names = lines.select(inbox_folder(F.col("file_name")).alias("folder"), "file_name").distinct()
+    folder = F.regexp_extract("file_name", r"/file=(\w+)/[^/]+$", 1)
+    by_folder = summary.withColumn("folder", folder).drop("file_name")
+    return names.join(by_folder, "folder").drop("folder")
+
+
+LOADED_FILES_SQL = f"""
+WITH manifest AS ({CSV_DELIVERY_MANIFEST_SQL}), malformed AS ({CSV_MALFORMED_LINES_SQL}),
+fates AS (
+    SELECT file_name, amount, CASE WHEN problem IS NOT NULL THEN 'malformed'
+                                   WHEN {sql.VALID} THEN 'stored' ELSE 'invalid' END AS fate
+    FROM {sql.typed(_NAMED_LINES)} LEFT JOIN malformed USING (file_name, line_no) WHERE is_data)
+SELECT manifest.file_name, layout, data_lines, loadable::BIGINT AS times_loaded,
+       count(*) FILTER (fate = 'malformed') AS malformed_lines,
+       count(*) FILTER (fate = 'invalid') AS invalid_rows,
+       count(*) FILTER (fate = 'stored') AS stored_rows,
+       coalesce(sum(amount) FILTER (fate = 'stored'), 0) AS stored_amount
+FROM manifest LEFT JOIN fates ON loadable AND manifest.file_name = fates.file_name GROUP BY ALL"""
+
+
 def raw_feed_csv_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw feed as it reads back from its own CSV export."""
     path = f"{new_folder(spark, 'export')}/order_feed"

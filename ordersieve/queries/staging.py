@@ -4,7 +4,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordersieve.session import concurrently
 from ordersieve.sources.csv_files import ROWS_PER_FILE, write_csv
@@ -32,6 +33,21 @@ def as_csv_files(spark: SparkSession, sf_dir: str, *names: str) -> Iterator[list
         yield list(paths.values())
 
 
+def inbox_folder(file_name: Column) -> Column:
+    """The subfolder in which `as_delivered_files` puts a file, safe whatever the file's name."""
+    return F.sha2(file_name, 256)
+
+
+@contextmanager
+def as_delivered_files(lines: DataFrame) -> Iterator[str]:
+    """A folder with each file of the lines in a subfolder `file=...`, for the block's length."""
+    with temporary_folder(lines.sparkSession, "inbox") as folder:
+        placed = lines.withColumn("file", inbox_folder(F.col("file_name")))
+        in_order = placed.repartition("file").sortWithinPartitions("file", "line_no")
+        in_order.select("file", "line_text").write.partitionBy("file").text(f"{folder}/files")
+        yield f"{folder}/files"
+
+
 def retained_topic(sf_dir: str) -> FolderTopic:
     """The table of retained messages as a topic to consume where it lies."""
     return FolderTopic(input_path(sf_dir, "order_topic"))
