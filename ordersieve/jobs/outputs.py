@@ -19,6 +19,12 @@ from ordersieve.sources.parquet_tables import (
 VALID = "valid_orders"
 BY_PROVINCE = "valid_orders_partitioned"
 QUARANTINE = "invalid_orders"
+REPORT = "province_report"
+REPORT_CSV = "province_report_csv"
+TYPED_ORDERS = (
+    "order_id bigint, customer_id string, province string, amount double, status string, "
+    "order_date string"
+)
 
 
 def _store(tables: dict[str, DataFrame], output: str) -> dict[str, DataFrame]:

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from ordersieve.errors import VerificationError
 from ordersieve.functions.money import same_amount, stable_sum
-from ordersieve.jobs.outputs import BY_PROVINCE, QUARANTINE, VALID, store_checked
+from ordersieve.jobs.outputs import BY_PROVINCE, QUARANTINE, TYPED_ORDERS, VALID, store_checked
 from ordersieve.operators.validation import passed
 from ordersieve.plans.orders import quality_checked
-from ordersieve.plans.reconcile import require_matches, require_same_schema, totals_side_by_side
+from ordersieve.plans.reconcile import require_matches, require_schemas, totals_side_by_side
 from ordersieve.schemas import LEGACY_ORDER_COLUMNS
 from ordersieve.session import cached, concurrently
 from ordersieve.sources.csv_files import read_orders
@@ -24,6 +24,11 @@ from ordersieve.sources.parquet_tables import append_rows, write_table
 
 log = logging.getLogger(__name__)
 
+QUALITY_TABLES = {
+    VALID: TYPED_ORDERS,
+    BY_PROVINCE: TYPED_ORDERS,
+    QUARANTINE: f"{TYPED_ORDERS}, error_reason string",
+}
 _TRIAL = "write_no int, write_mode string, row_count bigint, total_amount double"
 
 
@@ -97,6 +102,7 @@ def run_quality_job(
             copy = f"{output}/write_mode_trial"
             actions.append(lambda: write_mode_trial(valid, trial_rows, copy))
         stored = concurrently(spark, *actions)[0]
+        require_schemas(QUALITY_TABLES, stored)
 
         totals, valid_count, quarantined = concurrently(
             spark,
@@ -104,8 +110,6 @@ def run_quality_job(
             stored[VALID].count,
             stored[QUARANTINE].count,
         )
-    for name, written in {VALID: valid, BY_PROVINCE: valid, QUARANTINE: checked}.items():
-        require_same_schema(written, stored[name], name)
     require_matches(totals, "province totals changed in storage")
     if valid_count + quarantined != rows_read:
         raise VerificationError(f"read {rows_read} rows, stored {valid_count} + {quarantined}")

@@ -9,19 +9,42 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordersieve.jobs.outputs import BY_PROVINCE, VALID, store_checked
+from ordersieve.jobs.outputs import (
+    BY_PROVINCE,
+    QUARANTINE,
+    REPORT,
+    REPORT_CSV,
+    TYPED_ORDERS,
+    VALID,
+    store_checked,
+)
 from ordersieve.operators.validation import passed
 from ordersieve.plans.customers import customer_dimension
 from ordersieve.plans.orders import CURRENT_COLUMNS, ENRICHED_COLUMNS, accepted_orders, order_level
-from ordersieve.plans.reconcile import readback_report, require_matches
+from ordersieve.plans.reconcile import readback_report, require_matches, require_schemas
 from ordersieve.plans.rejections import stage_counts, tallied_orders
-from ordersieve.plans.reports import order_report
+from ordersieve.plans.reports import MEASURE_TYPES, order_report
 from ordersieve.session import cached, concurrently
-from ordersieve.sources.csv_files import read_customers, read_orders, write_report_csv
-from ordersieve.sources.parquet_tables import store_by_province, write_table
+from ordersieve.sources.csv_files import (
+    read_customers,
+    read_orders,
+    read_report_csv,
+    write_report_csv,
+)
+from ordersieve.sources.parquet_tables import read_table, store_by_province, write_table
 
 log = logging.getLogger(__name__)
 
+_CURRENT = f"{TYPED_ORDERS}, updated_at string, updated_at_ts timestamp_ntz"
+_ENRICHED = f"{_CURRENT}, customer_name string, customer_type string, order_level string"
+REPORT_TABLES = {
+    VALID: _ENRICHED,
+    BY_PROVINCE: _ENRICHED,
+    QUARANTINE: f"{_CURRENT}, error_reason string",
+    REPORT: f"province string, {MEASURE_TYPES}",
+    REPORT_CSV: f"province string, {MEASURE_TYPES}",
+}
+
 
 @dataclass(frozen=True)
 class ReportRun:
@@ -31,11 +54,15 @@ class ReportRun:
     report: DataFrame
 
 
-def _store_report(accepted: DataFrame, output: str) -> DataFrame:
-    by_name = order_report(accepted).orderBy("province")
-    report = write_table(by_name, f"{output}/province_report")
-    write_report_csv(report, f"{output}/province_report_csv", sort_by="province")
-    return report
+def _store_reports(accepted: DataFrame, output: str) -> dict[str, DataFrame]:
+    """Write the report in both forms and read each back, taking its columns from its files."""
+    spark = accepted.sparkSession
+    report = write_table(order_report(accepted).orderBy("province"), f"{output}/{REPORT}")
+    write_report_csv(report, f"{output}/{REPORT_CSV}", sort_by="province")
+    return {
+        REPORT: read_table(spark, f"{output}/{REPORT}"),
+        REPORT_CSV: read_report_csv(spark, f"{output}/{REPORT_CSV}", report.schema),
+    }
 
 
 def run_report_job(
@@ -45,7 +72,7 @@ def run_report_job(
     output: str,
     multi_line: bool = False,
 ) -> ReportRun:
-    """Run the job on CSV files. Raises `VerificationError` if the stored orders don't add up."""
+    """Run the job on CSV files. Raises `VerificationError` if a table reads back differently."""
     feed = read_orders(spark, orders_path, multi_line=multi_line)
     customers = read_customers(spark, customers_path, multi_line)
     with cached(tallied_orders(feed, customers)) as tallied:
@@ -54,15 +81,16 @@ def run_report_job(
 
         checked = tallied.select("*", order_level()).select(*ENRICHED_COLUMNS, "error_reason")
         accepted = passed(checked)
-        stored, report = concurrently(
+        stored, reports = concurrently(
             spark,
             lambda: store_checked(checked, output, (*CURRENT_COLUMNS, "error_reason")),
-            lambda: _store_report(accepted, output),
+            lambda: _store_reports(accepted, output),
         )
+        require_schemas(REPORT_TABLES, stored | reports)
         readback = readback_report(accepted, {name: stored[name] for name in (VALID, BY_PROVINCE)})
     require_matches(readback, "the accepted orders changed in storage")
     log.info("stored and verified %d accepted orders", stages["ACCEPTED"])
-    return ReportRun(stages, report)
+    return ReportRun(stages, reports[REPORT])
 
 
 def store_enriched_orders(feed: DataFrame, customers: DataFrame, path: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ordersieve.errors import VerificationError
 from ordersieve.functions.money import TOLERANCE, same_amount, stable_sum
@@ -93,10 +94,22 @@ def schema_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack({name: describe(rows) for name, rows in tables.items()}, "table_name")
 
 
-def require_same_schema(written: DataFrame, stored: DataFrame, what: str) -> None:
-    """Raise unless both have the same column names and types, in whatever order."""
-    if drift := sorted(set(written.dtypes) ^ set(stored.dtypes)):
-        raise VerificationError(f"{what}: the stored schema differs in {drift}")
+def schema_drift(declared: StructType, stored: StructType) -> list[str]:
+    """Each missing, extra or retyped column in words. The order of columns doesn't matter."""
+    wanted, found = ({f.name: f.dataType.simpleString() for f in s} for s in (declared, stored))
+    retyped = [name for name in wanted if name in found and found[name] != wanted[name]]
+    return [
+        *(f"{name} is missing" for name in wanted if name not in found),
+        *(f"{name} is extra" for name in found if name not in wanted),
+        *(f"{name} is {found[name]}, not {wanted[name]}" for name in retyped),
+    ]
+
+
+def require_schemas(declared: Mapping[str, str], stored: Mapping[str, DataFrame]) -> None:
+    """Raise unless each named table was stored with just the columns and types of its DDL."""
+    for name, ddl in declared.items():
+        if drift := schema_drift(StructType.fromDDL(ddl), stored[name].schema):
+            raise VerificationError(f"{name}: {'; '.join(drift)}")
 
 
 def require_matches(report: DataFrame, what: str) -> None:

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersieve.jobs.compaction import compact
+from ordersieve.jobs.inspection import run_inspection_job
 from ordersieve.jobs.outputs import BY_PROVINCE, VALID, storage_layout, store_checked, store_valid
 from ordersieve.jobs.quality import write_mode_trial
+from ordersieve.jobs.repair import repair_copy
 from ordersieve.operators.compare import row_diff
 from ordersieve.operators.ranking import most_frequent
 from ordersieve.plans import orders, profiles, reconcile
 from ordersieve.plans.messages import POSITION
 from ordersieve.queries import sql
-from ordersieve.queries.staging import in_several_batches
+from ordersieve.queries.staging import as_csv_files, in_several_batches
 from ordersieve.schemas import LEGACY_ORDER_COLUMNS
 from ordersieve.session import cached
 from ordersieve.sources.inputs import read_feeds, read_input
@@ -20,6 +22,7 @@ from ordersieve.sources.parquet_tables import (
     read_by_province,
     read_one_province,
     store_by_province,
+    write_by_province,
     write_table,
 )
 from ordersieve.sources.scratch import new_folder
@@ -157,6 +160,37 @@ SELECT coalesce(original.province, migrated.province) AS province,
 FROM original FULL JOIN migrated ON original.province IS NOT DISTINCT FROM migrated.province"""
 
 
+def copy_repair_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What repairing the stored copy from the archive did to each province, and the proof of it."""
+    archive, copy = _archive_and_copy(spark, sf_dir)
+    path = f"{new_folder(spark, 'repair')}/order_archive_copy"
+    write_by_province(copy, path)
+    return repair_copy(archive, path)
+
+
+REPAIRED_PROVINCES_SQL = f"""
+WITH counted AS (
+    SELECT {sql.LEGACY}, count(*) FILTER (original) AS wanted,
+           count(*) FILTER (NOT original) AS found
+    FROM (SELECT *, true AS original FROM {sql.cells("order_archive", LEGACY_ORDER_COLUMNS)}
+          UNION ALL SELECT *, false FROM {sql.cells("order_archive_copy", LEGACY_ORDER_COLUMNS)})
+    GROUP BY ALL)
+SELECT province,
+       CASE WHEN sum(found) = 0 THEN 'ADDED' WHEN sum(wanted) = 0 THEN 'REMOVED'
+            WHEN bool_and(wanted = found) THEN 'KEPT' ELSE 'REPLACED' END AS action,
+       sum(found)::BIGINT AS rows_before, sum(wanted)::BIGINT AS rows_after,
+       coalesce(sum(amount * wanted) FILTER (amount_ok), 0) AS amount_after,
+       sum(abs(wanted - found))::BIGINT AS differing_before, 0::BIGINT AS differing_after
+FROM {sql.typed("counted")} GROUP BY province"""
+
+
+def batch_inspection_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rows, amounts, folders, files and schemas that both batch jobs store from CSV files."""
+    outputs = new_folder(spark, "quality-job"), new_folder(spark, "report-job")
+    with as_csv_files(spark, sf_dir, "order_feed", "customer_feed") as inputs:
+        return run_inspection_job(spark, *inputs, *outputs, multi_line=True).drop("schema_drift")
+
+
 def compact_small_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The table that several batches of the append stream leave, per province once compacted."""
     folder = new_folder(spark, "compaction")

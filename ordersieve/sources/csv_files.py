@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ordersieve.functions.cells import is_blank, whole_number
 from ordersieve.functions.csv_cells import header_content, position_of, split_cells
@@ -114,3 +115,10 @@ def write_report_csv(report: DataFrame, path: str, sort_by: str) -> None:
     """Replace `path` by one sorted CSV file. Only for aggregated reports that people open."""
     one_file = report.coalesce(1).sortWithinPartitions(sort_by)
     one_file.write.mode("overwrite").options(**_DIALECT).csv(path)
+
+
+def read_report_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+    """A report with the columns that its header names, typed where they are `declared`."""
+    cells = spark.read.options(**_DIALECT, multiLine=True).csv(path)
+    known = (field for field in declared if field.name in cells.columns)
+    return cells.withColumns({f.name: F.col(f.name).try_cast(f.dataType) for f in known})

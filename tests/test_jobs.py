@@ -1,20 +1,22 @@
 """The batch jobs from files to stored tables, including reruns and stops. All files are made up."""
 
 import json
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from ordersieve.errors import VerificationError
-from ordersieve.jobs import compaction, outputs
-from ordersieve.jobs.deliveries import DeliveryTable, run_delivery_job
+from ordersieve.jobs import compaction, incremental, outputs
+from ordersieve.jobs.deliveries import CheckedDeliveryTable, DeliveryTable, run_delivery_job
 from ordersieve.jobs.incremental import CurrentOrders, MonthlyReport, Quarantine
+from ordersieve.jobs.inspection import inspect_outputs, run_inspection_job
 from ordersieve.jobs.publish import run_publish_job
-from ordersieve.jobs.quality import run_quality_job
+from ordersieve.jobs.quality import QUALITY_TABLES, run_quality_job
+from ordersieve.jobs.repair import repair_copy
 from ordersieve.jobs.report import run_report_job
-from ordersieve.plans.reconcile import readback_report
+from ordersieve.plans.reconcile import readback_report, schema_report
 from ordersieve.schemas import CUSTOMER_COLUMNS, FILE_LINES, HAND_ENTERED_ORDERS
 from ordersieve.sources import parquet_tables
 from ordersieve.sources.inputs import inline_rows
@@ -128,6 +130,66 @@ def test_both_jobs_notice_a_row_lost_in_storage(spark, orders_csv, customers_csv
         run_report_job(spark, orders_csv, customers_csv, output)
 
 
+def test_inspection_reports_every_table_of_both_jobs(spark, orders_csv, customers_csv, output):
+    tables = run_inspection_job(spark, orders_csv, customers_csv, f"{output}/q", f"{output}/r")
+    assert_same_rows(
+        tables.drop("file_count", "schema_drift"),
+        [
+            ("QUALITY", "valid_orders", 4, 700170.0, 0, True),
+            ("QUALITY", "valid_orders_partitioned", 4, 700170.0, 2, True),
+            ("QUALITY", "invalid_orders", 3, 30.0, 0, True),
+            ("REPORT", "valid_orders", 3, 700030.0, 0, True),
+            ("REPORT", "valid_orders_partitioned", 3, 700030.0, 2, True),
+            ("REPORT", "invalid_orders", 2, 0.0, 0, True),
+            ("REPORT", "province_report", 2, 700030.0, 0, True),
+            ("REPORT", "province_report_csv", 2, 700030.0, 0, True),
+        ],
+    )
+    assert tables.agg(F.sum("file_count")).first()[0] == 1 + sum(
+        "province_totals" not in name for name in data_files(output)
+    )
+
+
+def test_drift_in_the_stored_columns_is_reported(
+    spark, orders_csv, customers_csv, output, monkeypatch
+):
+    def write_drifted(rows, path):
+        drifted = rows.withColumns({"note": F.lit(1), "order_id": F.col("order_id").cast("int")})
+        parquet_tables.write_by_province(drifted, path)
+
+    monkeypatch.setattr(outputs, "write_by_province", write_drifted)
+    drift = "note is extra; order_id is int, not bigint"
+    with pytest.raises(VerificationError, match=drift):
+        run_report_job(spark, orders_csv, customers_csv, output)
+    with pytest.raises(VerificationError, match=drift):
+        run_quality_job(spark, orders_csv, output)
+    found = inspect_outputs(spark, output, QUALITY_TABLES).where("NOT schema_matches")
+    assert rows_of(found["table_name", "schema_drift"]) == [(outputs.BY_PROVINCE, drift)]
+    stored = parquet_tables.read_by_province(spark, f"{output}/{outputs.BY_PROVINCE}")
+    assert schema_report({"table": stored}).where("column_name = 'note'").count() == 1
+
+
+def test_repair_overwrites_only_the_folders_that_differ(spark, output):
+    intact, long = [order(1), order(1)], "far too long " * 30
+    source = feed_of(spark, *intact, order(2, province=None), order(3, province=long))
+    copy = [*intact, order(2, province=None, status="x"), order(4, province="a b/%")]
+    parquet_tables.write_by_province(feed_of(spark, *copy), output)
+    north = data_files(f"{output}/province=North")
+    assert_same_rows(
+        repair_copy(source, output),
+        [
+            ("North", "KEPT", 2, 2, 200.0, 0, 0),
+            (None, "REPLACED", 1, 1, 100.0, 2, 0),
+            (long, "ADDED", 0, 1, 100.0, 1, 0),
+            ("a b/%", "REMOVED", 1, 0, 0.0, 1, 0),
+        ],
+    )
+    repaired = data_files(output)
+    assert north and north.items() < repaired.items()
+    assert {row.action for row in repair_copy(source, output).collect()} == {"KEPT"}
+    assert data_files(output) == repaired
+
+
 def test_readback_counts_changed_rows_even_where_the_totals_agree(spark):
     def table(*rows):
         return inline_rows(spark, rows, "status string, amount double")
@@ -148,8 +210,9 @@ def test_publisher_sends_cells_by_header_name_as_unchanged_text(spark, tmp_path)
     sent = [(row.msg_key, json.loads(row.msg_value)) for row in topic.read(spark).collect()]
     cells = [(key, value["order_id"], value["amount"], value["status"]) for key, value in sent]
     assert_same_rows(cells, [(b"007", "007", " abc ", ""), (b"", "", "5", "")] * 2)
-    zones = {datetime.fromisoformat(value["event_sent_at"]).utcoffset() for _, value in sent}
-    assert zones == {timedelta(0)}
+    times = {datetime.fromisoformat(value["event_sent_at"]) for _, value in sent}
+    assert len(times) == 4 and {time.utcoffset() for time in times} == {timedelta(0)}
+    assert timedelta(0) < datetime.now(UTC) - min(times) < timedelta(minutes=10)
 
 
 def test_publisher_refuses_a_missing_or_empty_source(spark, tmp_path, orders_csv):
@@ -167,15 +230,34 @@ def test_publisher_refuses_a_missing_or_empty_source(spark, tmp_path, orders_csv
 def test_delivery_job_loads_each_file_once(spark, tmp_path, output):
     inbox = tmp_path / "inbox"
     write_lines(inbox / "a.csv", ORDER_HEADER, *ORDER_LINES)
+    stop_before_adding_to("loaded_files", lambda: run_delivery_job(spark, str(inbox), output))
     run_delivery_job(spark, str(inbox), output)
     write_lines(inbox / "b.csv", ORDER_HEADER, ORDER_LINES[0], "", "1,C1")
-    manifest = run_delivery_job(spark, str(inbox), output)
-    counts = manifest.select("data_lines", "blank_lines", "ragged_lines")
-    assert_same_rows(counts, [(7, 0, 0), (2, 1, 1)])
-    totals = DeliveryTable(spark, output).totals_per_file().drop("file_name")
-    assert_same_rows(totals, [(4, 700170.0), (1, 100.0)])
-    malformed = spark.read.parquet(f"{output}/malformed_lines").select("line_no", "problem")
-    assert_same_rows(malformed, [(5, "BAD_AMOUNT"), (4, "TOO_FEW_CELLS")])
+    assert_same_rows(
+        run_delivery_job(spark, str(inbox), output).drop("file_name"),
+        [("CURRENT", 7, 1, 1, 2, 4, 700170.0), ("CURRENT", 2, 1, 1, 0, 1, 100.0)],
+    )
+    manifest = spark.read.parquet(f"{output}/manifest")
+    assert_same_rows(manifest["data_lines", "blank_lines", "ragged_lines"], [(7, 0, 0), (2, 1, 1)])
+    table = CheckedDeliveryTable(spark, output)
+    assert_same_rows(
+        table.read("malformed_lines").drop("file_name"),
+        [(5, ORDER_LINES[3], "BAD_AMOUNT"), (4, "1,C1", "TOO_FEW_CELLS")],
+    )
+    assert_same_rows(
+        table.read("invalid_orders")["line_no", "error_reason"],
+        [(7, "INVALID_AMOUNT,INVALID_DATE,MISSING_PROVINCE"), (8, "MISSING_PROVINCE")],
+    )
+
+
+def test_a_refused_file_loads_once_when_it_is_resent_mended(spark, tmp_path, output):
+    def offer(header: str) -> list[tuple]:
+        path = write_lines(tmp_path / "inbox/a.csv", header, ORDER_LINES[0])
+        summary = run_delivery_job(spark, path, output)
+        return rows_of(summary["layout", "times_loaded", "stored_rows"])
+
+    assert offer(ORDER_HEADER.replace("amount", "Amount")) == [("UNKNOWN", 0, 0)]
+    assert offer(ORDER_HEADER) == offer(ORDER_HEADER) == [("CURRENT", 1, 1)]
 
 
 def test_a_stopped_load_is_invisible_and_can_be_rerun(spark, output):
@@ -198,6 +280,20 @@ def test_merging_a_delivery_again_changes_no_cell(spark, output):
         assert_same_rows(merged, [*kept, (None, "7", outcomes[0]), (4, "100", outcomes[1])])
 
 
+def test_merges_and_folds_open_no_file_of_an_untouched_range(spark, output, monkeypatch):
+    monkeypatch.setattr(incremental, "_FOLD_AFTER", 1)
+    CurrentOrders(spark, output).build(feed_of(spark, order(1), order(2**40)))
+    [distant] = map(Path, data_files(f"{output}/whole/layer=0/key_range={2**40}"))
+    content = distant.read_bytes()
+    distant.write_text("made-up damage: reading this file would fail")
+    for amount in ("7", "8"):
+        CurrentOrders(spark, output).merge(feed_of(spark, order(1, amount=amount, **LATER)))
+    distant.write_bytes(content)
+    merged = CurrentOrders(spark, output).read()
+    assert_same_rows(merged["order_id", "amount"], [(1, "8"), (2**40, "100")])
+    assert data_files(f"{output}/folded")
+
+
 def test_reload_releases_an_order_once_even_after_a_stop(spark, output):
     customers = customers_of(spark, "C1")
     feed = feed_of(spark, order(1), *(order(n, amount="x") for n in (2, 3, 4)))
@@ -252,6 +348,13 @@ def test_compaction_makes_files_of_the_wanted_size_and_leaves_its_source(spark,
         compaction.compact(spark, scattered, output)
 
 
+def test_tiny_files_whose_rows_fit_one_file_become_one(spark, folder, output):
+    rows = spark.range(0, 600, numPartitions=60).selectExpr("id AS n", "'North' AS province")
+    parquet_tables.write_folders(rows, f"{folder}/tiny")
+    counts = compaction.compact(spark, f"{folder}/tiny", output, file_bytes=4_000)
+    assert rows_of(counts) == [("North", 60, 1)]
+
+
 def test_compaction_that_changes_a_cell_publishes_nothing(spark, scattered, output, monkeypatch):
     def write_changed(rows, path):
         parquet_tables.write_folders(rows.withColumn("n", F.abs("n")), path)
