@@ -1,16 +1,21 @@
 """Queries that run a streaming job over the retained messages and return what it stored."""
 
+import json
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordersieve.queries import sql
 from ordersieve.queries.staging import in_several_batches, retained_topic
 from ordersieve.sources.inputs import read_input
 from ordersieve.sources.scratch import new_folder
-from ordersieve.sources.topics import StartPosition, Topic
+from ordersieve.sources.topics import FolderTopic, StartPosition, Topic, start_position
 from ordersieve.streaming import drills, events, orders, reports
-from ordersieve.streaming.runner import StreamSettings
+from ordersieve.streaming.backfill import BackfillStream
+from ordersieve.streaming.mending import replay_dead_letters
+from ordersieve.streaming.runner import StreamSettings, drain_together
 
 _POSITION = "kafka_partition, kafka_offset"
 _CURRENT_MESSAGES = f"""(
@@ -101,6 +106,25 @@ FROM (SELECT * FROM {sql.MESSAGES}
 GROUP BY kafka_partition"""
 
 
+def stream_backfill_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The valid messages of a stream that began in mid-topic and was then backfilled twice."""
+    topic, folder = retained_topic(sf_dir), new_folder(spark, "backfill")
+    middle = F.expr("min(kafka_offset) + (max(kafka_offset) - min(kafka_offset)) DIV 2")
+    middles = dict(topic.read(spark).groupBy("kafka_partition").agg(middle).collect())
+    for run_no, start in enumerate((json.dumps({topic.name: middles}), "earliest", "earliest"), 1):
+        checkpoint = f"{folder}/checkpoint-{run_no}"
+        settings = StreamSettings(topic, checkpoint, folder, start_position(start, topic.name))
+        run = BackfillStream(spark, settings, run_no).drain()
+    return run.result().drop("is_replay")
+
+
+BACKFILLED_MESSAGES_SQL = f"""
+SELECT {_POSITION}, {sql.CURRENT},
+       if(kafka_offset >= (min(kafka_offset) OVER own + max(kafka_offset) OVER own) // 2, 1, 2)
+           AS run_no
+FROM {sql.MESSAGES} WINDOW own AS (PARTITION BY kafka_partition) QUALIFY error_reason = ''"""
+
+
 def batch_stream_parity_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The report of the published and streamed feed, beside the batch report of the same rows."""
     return drills.parity_drill(read_input(spark, sf_dir, "order_feed"), new_folder(spark, "parity"))
@@ -122,6 +146,34 @@ SELECT {_POSITION}, kafka_timestamp, decode(msg_key) AS msg_key, raw_value, erro
 FROM {sql.MESSAGES} WHERE error_reason <> ''"""
 
 
+def dead_letter_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each dead letter's fate and stored row after two replays with the delivery's corrections."""
+    settings = _backlog(spark, sf_dir)
+    quarantine = events.DeadLetterStream(spark, settings)
+    drain_together(BackfillStream(spark, settings), quarantine)
+    replays = replace(settings, topic=FolderTopic(new_folder(spark, "replays")))
+    corrections = read_input(spark, sf_dir, "order_delta")
+    replay_dead_letters(quarantine.result(), corrections, replays)
+    return replay_dead_letters(quarantine.result(), corrections, replays)
+
+
+DEAD_LETTER_FATES_SQL = f"""
+WITH fates AS (
+    SELECT {_POSITION}, fix.*
+    FROM (SELECT {_POSITION}, updated_at_ts AS own_time,
+                 coalesce(order_id, {sql.whole_number("decode(msg_key)")}) AS own_order
+          FROM {sql.MESSAGES} WHERE error_reason <> '')
+    LEFT JOIN (SELECT *, {sql.VALID} AS mends FROM {sql.newest(sql.DELTA)}) AS fix
+    ON own_order = order_id AND updated_at_ts > coalesce(own_time, '-infinity'::TIMESTAMP))
+SELECT {_POSITION}, 'REPLAYED' AS outcome, 1::BIGINT AS stored_rows, order_id,
+       coalesce(customer_id, '') AS customer_id, province, amount, coalesce(status, '') AS status,
+       order_date, updated_at
+FROM fates WHERE mends
+UNION ALL BY NAME
+SELECT {_POSITION}, if(mends IS NULL, 'NO_CORRECTION', 'STILL_INVALID') AS outcome, 0 AS stored_rows
+FROM fates WHERE mends IS NOT TRUE"""
+
+
 def stream_drop_replays(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each order event once, however often the publisher retried or replayed it."""
     return events.DistinctEventStream(spark, _backlog(spark, sf_dir)).drain().result()

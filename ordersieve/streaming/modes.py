@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordersieve.streaming import events, orders, reports
+from ordersieve.streaming import backfill, events, orders, reports
 from ordersieve.streaming.runner import StreamJob, StreamSettings
 
 MODES: dict[str, type[StreamJob]] = {
@@ -10,6 +10,7 @@ MODES: dict[str, type[StreamJob]] = {
     for job in (
         events.InspectStream,
         events.AppendStream,
+        backfill.BackfillStream,
         reports.UpdateReportStream,
         reports.CompleteReportStream,
         reports.ApproximateReportStream,
@@ -48,4 +49,5 @@ def run_stream_job(
         query.awaitTermination()
     finally:
         query.stop()
+    job.after_run()
     return job

@@ -7,18 +7,21 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from ordersieve.operators import lookup
 from ordersieve.queries import streams
 from ordersieve.sources.inputs import read_input
 from ordersieve.sources.topics import FolderTopic
-from ordersieve.streaming import drills, events, orders
+from ordersieve.streaming import drills, events, mending, orders
+from ordersieve.streaming.backfill import BackfillStream
 from ordersieve.streaming.modes import MODES, run_stream_job
 from ordersieve.streaming.runner import StreamJob, StreamSettings, TableStreamJob
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, sql_rows
-from tests.samples import message, messages_of, order
+from tests.samples import customers_of, data_files, feed_of, message, messages_of, order, plan_of
 
 MODE_STATEMENTS = {
     "inspect": streams.CHECKED_MESSAGES_SQL,
     "append": streams.VALID_MESSAGES_SQL,
+    "backfill": f"SELECT * EXCLUDE (run_no) FROM ({streams.BACKFILLED_MESSAGES_SQL})",
     "update": streams.MESSAGE_REPORT_SQL,
     "complete": streams.MESSAGE_REPORT_SQL,
     "approximate": streams.MESSAGE_REPORT_SQL.replace("total_customers", "approx_customers"),
@@ -54,6 +57,7 @@ def test_batching_restarts_and_a_repeated_batch_change_nothing(
     spark, odd_tables, settings, mode, monkeypatch
 ):
     monkeypatch.setattr(TableStreamJob, "fold_after", 2)
+    monkeypatch.setattr(TableStreamJob, "kept_batches", 0)
     messages = read_input(spark, odd_tables, "order_topic")
     customers = read_input(spark, odd_tables, "customer_feed")
     for part in range(3):
@@ -61,7 +65,7 @@ def test_batching_restarts_and_a_repeated_batch_change_nothing(
         job = run_stream_job(spark, mode, settings, once=True, customers=customers)
         if part == 1:
             forget_last_commit(job)
-    assert_matches_sql(job.result(), odd_tables, MODE_STATEMENTS[mode])
+    assert_matches_sql(job.result().drop("run_no", "is_replay"), odd_tables, MODE_STATEMENTS[mode])
 
 
 def test_update_emits_changed_provinces_and_complete_emits_all(spark, settings, deliver):
@@ -106,6 +110,82 @@ def test_bytes_that_are_no_text_do_not_stop_the_stream(spark, settings, deliver)
     assert_same_rows(dead.select("kafka_offset", "no_fields"), [(0, True), (1, True)])
 
 
+def test_a_topic_file_that_vanishes_is_passed_over(spark, settings, deliver, monkeypatch):
+    deliver(message(0, order(1)))
+    [expired] = data_files(settings.topic.path)
+    deliver(message(1, order(2)))
+
+    def store_after_expiry(job, *batch):
+        Path(expired).unlink()
+        TableStreamJob.store(job, *batch)
+
+    monkeypatch.setattr(events.InspectStream, "store", store_after_expiry)
+    assert rows_of(events.InspectStream(spark, settings).drain().result()[["order_id"]]) == [(2,)]
+
+
+def test_append_gathers_a_small_province_and_divides_a_large_one(spark, settings):
+    sent = [message(n, order(n, province="large" if n % 99 else "small")) for n in range(8_000)]
+    settings.topic.append(messages_of(spark, *sent).repartition(8))
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 200)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    output = events.AppendStream(session, settings).drain().output
+    assert len(data_files(f"{output}/province=small")) == 1
+    assert len(data_files(f"{output}/province=large")) > 2
+
+
+def test_a_small_batch_does_not_shuffle_a_large_customer_table(spark, settings, monkeypatch):
+    monkeypatch.setattr(lookup, "IN_MEMORY_LIMIT_BYTES", 1_000)
+    customers = customers_of(spark, *(f"C{n}" for n in range(500)))
+    job = events.CustomerCheckStream(spark, settings, customers)
+    known = job.with_customers(feed_of(spark, order(1), order(2, customer_id="X")))
+    assert plan_of(known).count("Join") == plan_of(known).count("BroadcastHashJoin") == 2
+    assert_same_rows(known["order_id", "customer_name"], [(1, "Name of C1"), (2, None)])
+
+
+def test_a_backfill_adds_only_what_is_lacking(spark, folder, settings, deliver):
+    def run(name: str, start="earliest") -> int:
+        fresh = replace(settings, checkpoint_root=f"{folder}/{name}", start=start)
+        return BackfillStream(spark, fresh).drain().rows_added
+
+    deliver(*(message(offset, order(1)) for offset in (1, 4, 5)), message(6, order("x")))
+    deliver(message(4, order(2), partition=1))
+    assert [run("late", {0: 3, 1: -1}), run("full"), run("again")] == [2, 2, 0]
+    stored = BackfillStream(spark, settings).result()["kafka_partition", "kafka_offset", "run_no"]
+    assert_same_rows(stored, [(0, 1, 2), (0, 4, 1), (0, 5, 1), (1, 4, 2)])
+
+
+def test_a_replay_that_stopped_after_publishing_stores_no_letter_twice(
+    spark, folder, settings, deliver, monkeypatch
+):
+    deliver(*(message(n, order(n, amount="x")) for n in range(4)), message(4, order(4)))
+    BackfillStream(spark, settings).drain()
+    letters = events.DeadLetterStream(spark, settings).drain().result()
+    newer = "2024-03-01 10:00:01"
+    corrections = feed_of(
+        spark, order(0, updated_at=newer), order(1), order(2, province=" ", updated_at=newer)
+    )
+    replays = replace(settings, topic=FolderTopic(f"{folder}/replays"))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(mending.ReplayStream, "drain", None)
+        mending.replay_dead_letters(letters, corrections, replays)
+
+    fates = mending.replay_dead_letters(letters, corrections, replays)
+    assert replays.topic.read(spark).count() == 2
+    assert_same_rows(
+        fates["kafka_offset", "outcome", "stored_rows", "amount"],
+        [
+            (0, "REPLAYED", 1, 100.0),
+            (1, "NO_CORRECTION", 0, None),
+            (2, "STILL_INVALID", 0, None),
+            (3, "NO_CORRECTION", 0, None),
+        ],
+    )
+    stored = BackfillStream(spark, settings).result()
+    assert_same_rows(stored["kafka_offset", "is_replay"], [(0, True), (4, False)])
+
+
 def test_output_of_another_checkpoint_is_refused(spark, folder, settings, deliver):
     deliver(message(0, order(1)))
     events.InspectStream(spark, settings).drain()
