@@ -2,11 +2,9 @@
 
 import argparse
 import inspect
-import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,16 +13,20 @@ from ordersieve.jobs.compaction import FILE_BYTES, compact
 from ordersieve.jobs.deliveries import run_delivery_job
 from ordersieve.jobs.generate import run_generate_job
 from ordersieve.jobs.incremental import CurrentOrders, MonthlyReport, Quarantine
+from ordersieve.jobs.inspection import inspect_outputs
 from ordersieve.jobs.publish import run_publish_job
-from ordersieve.jobs.quality import run_quality_job
-from ordersieve.jobs.report import run_report_job
+from ordersieve.jobs.quality import QUALITY_TABLES, run_quality_job
+from ordersieve.jobs.repair import repair_copy
+from ordersieve.jobs.report import REPORT_TABLES, run_report_job
 from ordersieve.queries.catalog import QUERIES
-from ordersieve.schemas import LEGACY_ORDER_COLUMNS
+from ordersieve.schemas import LEGACY_ORDER_COLUMNS, ORDER_COLUMNS
 from ordersieve.session import build_session
 from ordersieve.sources.csv_files import read_customers, read_orders
-from ordersieve.sources.parquet_tables import write_table
+from ordersieve.sources.parquet_tables import read_by_province, write_table
 from ordersieve.sources.scratch import scratch_scope
-from ordersieve.sources.topics import FolderTopic, KafkaTopic, StartPosition, Topic
+from ordersieve.sources.topics import FolderTopic, KafkaTopic, Topic, start_position
+from ordersieve.streaming.events import DeadLetterStream
+from ordersieve.streaming.mending import replay_dead_letters
 from ordersieve.streaming.modes import MODES, run_stream_job
 from ordersieve.streaming.runner import StreamSettings
 
@@ -35,19 +37,16 @@ def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)
 
 
-def _topic(args: Namespace, batch_size: int | None = None) -> Topic:
-    if args.topic_folder:
-        return FolderTopic(args.topic_folder, args.topic, files_per_batch=batch_size)
-    return KafkaTopic(args.bootstrap, args.topic, messages_per_batch=batch_size)
+def _show_titled(title: str, rows: DataFrame) -> None:
+    print(f"{title}:")
+    _show(rows)
 
 
-def start_position(text: str) -> StartPosition:
-    """`earliest`, `latest`, an ISO time, or a JSON object from partition to offset."""
-    if text in ("earliest", "latest"):
-        return text
-    if text.startswith("{"):
-        return {int(partition): int(offset) for partition, offset in json.loads(text).items()}
-    return datetime.fromisoformat(text)
+def _topic(args: Namespace, batch_size: int | None = None) -> Topic:
+    if args.topic_folder:
+        size = batch_size or FolderTopic.files_per_batch
+        return FolderTopic(args.topic_folder, args.topic, files_per_batch=size)
+    return KafkaTopic(args.bootstrap, args.topic, batch_size or KafkaTopic.messages_per_batch)
 
 
 def _generate(spark: SparkSession, args: Namespace) -> None:
@@ -62,17 +61,19 @@ def _quality(spark: SparkSession, args: Namespace) -> None:
         cells = read_orders(spark, args.new_orders, LEGACY_ORDER_COLUMNS, args.multi_line)
         trial_rows = cells.withColumn("amount", number("amount"))
     run = run_quality_job(spark, args.orders, args.output, trial_rows, args.multi_line)
-    _show(run.province_totals.orderBy("province"))
+    inspect_outputs(spark, args.output, QUALITY_TABLES, _show_titled)
+    _show_titled("province totals", run.province_totals.orderBy("province"))
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Keep each order's latest version, check and enrich it, and report by province."""
     run = run_report_job(spark, args.orders, args.customers, args.output, args.multi_line)
-    _show(run.report.orderBy("province"))
+    inspect_outputs(spark, args.output, REPORT_TABLES, _show_titled)
+    _show_titled("province report", run.report.orderBy("province"))
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
-    """Check delivered files and add the valid rows of the new ones to a table, each file once."""
+    """Refuse unfit files, and store or quarantine every line of the new ones, each file once."""
     _show(run_delivery_job(spark, args.files, args.output).orderBy("file_name"))
 
 
@@ -116,6 +117,14 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     _show(compact(spark, args.source, args.target, args.file_bytes).orderBy("province"))
 
 
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Overwrite the province folders of a stored copy that differ from the order files."""
+    stored = read_by_province(spark, args.table).columns
+    columns = ORDER_COLUMNS if "updated_at" in stored else LEGACY_ORDER_COLUMNS
+    source = read_orders(spark, args.orders, columns, args.multi_line)
+    _show(repair_copy(source, args.table).where("action <> 'KEPT'").orderBy("province"))
+
+
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Send every row of the order files to a topic as a keyed JSON message."""
     run_publish_job(spark, args.orders, _topic(args), args.rounds, args.multi_line)
@@ -123,14 +132,22 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Consume a topic of order messages in one of the modes, resuming from its checkpoint."""
-    topic = _topic(args, args.batch_size)
+    topic, start = _topic(args, args.batch_size), start_position(args.start, args.topic)
     settings = StreamSettings(
-        topic, args.checkpoint_root, args.output_root, args.start, args.interval, args.echo
+        topic, args.checkpoint_root, args.output_root, start, args.interval, args.echo
     )
     customers = read_customers(spark, args.customers) if args.customers else None
     run_stream_job(spark, args.mode, settings, args.once, customers)
 
 
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Mend a stream's dead letters with corrected orders, through a topic kept for replays."""
+    settings = StreamSettings(_topic(args), args.checkpoint_root, args.output_root)
+    corrections = read_orders(spark, args.orders, multi_line=args.multi_line)
+    fates = replay_dead_letters(DeadLetterStream(spark, settings).result(), corrections, settings)
+    _show(fates.groupBy("outcome").count())
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of Parquet input tables."""
     result = QUERIES[args.name](spark, args.tables)
@@ -195,6 +212,10 @@ def build_parser() -> ArgumentParser:
     compaction.add_argument("--target", required=True, help="must not exist yet")
     compaction.add_argument("--file-bytes", type=int, default=FILE_BYTES, help="wanted file size")
 
+    repair = command("repair", _repair)
+    _add_order_files(repair)
+    repair.add_argument("--table", required=True, help="raw copy of the orders, stored by province")
+
     publish = command("publish", _publish)
     _add_order_files(publish)
     _add_topic(publish)
@@ -203,17 +224,20 @@ def build_parser() -> ArgumentParser:
     stream = command("stream", _stream, f"modes:\n{_summaries(MODES)}")
     _add_topic(stream)
     stream.add_argument("--mode", choices=MODES, default="inspect", metavar="MODE")
-    stream.add_argument(
-        "--start", type=start_position, default="earliest", help=start_position.__doc__
-    )
-    stream.add_argument("--checkpoint-root", required=True)
-    stream.add_argument("--output-root", required=True)
+    stream.add_argument("--start", default="earliest", help=start_position.__doc__)
     stream.add_argument("--once", action="store_true", help="consume the backlog and stop")
     stream.add_argument("--interval", default=StreamSettings.interval, help="time between batches")
     stream.add_argument("--batch-size", type=int, help="most Kafka messages, or files, per batch")
     stream.add_argument("--echo", action="store_true", help="also print what each batch emits")
     stream.add_argument("--customers", help="customer CSV files, for the customer check")
 
+    replay = command("replay", _replay)
+    _add_order_files(replay)
+    _add_topic(replay)
+    for sub in (stream, replay):
+        sub.add_argument("--checkpoint-root", required=True)
+        sub.add_argument("--output-root", required=True)
+
     query = command("query", _query, f"queries:\n{_summaries(QUERIES)}")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--tables", required=True, help="folder of <table>.parquet inputs")

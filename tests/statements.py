@@ -59,6 +59,7 @@ STATEMENTS = {
     deliveries.csv_malformed_lines: deliveries.CSV_MALFORMED_LINES_SQL,
     deliveries.csv_delivery_manifest: deliveries.CSV_DELIVERY_MANIFEST_SQL,
     deliveries.append_delivery_once: deliveries.STORED_TOTALS_PER_FILE_SQL,
+    deliveries.delivery_load_job: deliveries.LOADED_FILES_SQL,
     deliveries.raw_feed_csv_export: deliveries.RAW_FEED_SQL,
     storage.union_feed_layouts: storage.UNION_FEED_LAYOUTS_SQL,
     storage.write_mode_check: storage.WRITE_MODE_CHECK_SQL,
@@ -67,6 +68,7 @@ STATEMENTS = {
     storage.readback_check: storage.READBACK_CHECK_SQL,
     storage.copy_row_diff: storage.COPY_ROW_DIFF_SQL,
     storage.copy_province_diff: storage.COPY_PROVINCE_DIFF_SQL,
+    storage.copy_repair_job: storage.REPAIRED_PROVINCES_SQL,
     storage.partition_column_profile: storage.PARTITION_COLUMN_PROFILE_SQL,
     history.upsert_order_delta: history.MERGED_ORDERS_SQL,
     history.quarantine_reload: history.QUARANTINE_RELOAD_SQL,
@@ -80,8 +82,10 @@ STATEMENTS = {
     streams.stream_report_complete_job: streams.MESSAGE_REPORT_SQL,
     streams.stream_restart_recovery: streams.RECOVERED_TOTALS_SQL,
     streams.stream_start_position: streams.CONSUMED_FROM_START_SQL,
+    streams.stream_backfill_job: streams.BACKFILLED_MESSAGES_SQL,
     streams.batch_stream_parity_job: streams.BATCH_STREAM_PARITY_SQL,
     streams.stream_dead_letters: streams.DEAD_LETTERS_SQL,
+    streams.dead_letter_replay: streams.DEAD_LETTER_FATES_SQL,
     streams.stream_drop_replays: streams.DISTINCT_EVENTS_SQL,
     streams.stream_customer_check: streams.MESSAGE_CUSTOMER_CHECK_SQL,
     streams.stream_latest_upsert: streams.LATEST_MESSAGES_SQL,

@@ -7,7 +7,9 @@ import pytest
 
 from ordersieve import cli
 from ordersieve.jobs.incremental import CurrentOrders, MonthlyReport, Quarantine
-from ordersieve.sources.parquet_tables import read_by_province
+from ordersieve.sources.csv_files import read_orders
+from ordersieve.sources.parquet_tables import read_by_province, write_by_province
+from tests.samples import ORDER_HEADER, write_lines
 
 
 @pytest.fixture(scope="module")
@@ -40,9 +42,11 @@ def test_published_and_streamed_rows_are_those_of_the_quality_job(spark, run, da
     assert "error_reason" in capsys.readouterr().out
 
 
-def test_the_incremental_tables_agree_with_the_report_job(spark, run, data, folder):
+def test_the_incremental_tables_agree_with_the_report_job(spark, run, data, folder, capsys):
     orders, customers = f"--orders {data}/orders", f"--customers {data}/customers"
     run(f"report {orders} {customers} --output {folder}/report")
+    shown = capsys.readouterr().out
+    assert all(part in shown for part in ("rejected rows", "order_level", "province_folders"))
     for flag in ("--rebuild", ""):
         run(f"upsert {orders} --output {folder}/current {flag}")
         run(f"reload {orders} {customers} --output {folder}/checked {flag}")
@@ -54,6 +58,24 @@ def test_the_incremental_tables_agree_with_the_report_job(spark, run, data, fold
     assert monthly.groupBy().sum("total_orders").first()[0] == accepted
 
 
+def test_dead_letters_are_replayed_into_the_backfilled_table(spark, run, tmp_path):
+    line = "1,C1,North,{},paid,2024-01-05,2024-01-0{} 10:00:00"
+    faulty = write_lines(tmp_path / "faulty.csv", ORDER_HEADER, line.format("x", 5))
+    mended = write_lines(tmp_path / "mended.csv", ORDER_HEADER, line.format("9", 6))
+    roots = f"--checkpoint-root {tmp_path}/c --output-root {tmp_path}/o"
+    run(f"publish --orders {faulty} --topic-folder {tmp_path}/topic")
+    run(f"stream --mode dead-letters --once --topic-folder {tmp_path}/topic {roots}")
+    run(f"replay --orders {mended} --topic-folder {tmp_path}/replays {roots}")
+    assert read_by_province(spark, f"{tmp_path}/o/messages").select("amount").collect() == [(9.0,)]
+
+
+def test_repair_restores_a_copy_from_the_order_files(spark, run, data, folder):
+    source = read_orders(spark, f"{data}/orders")
+    write_by_province(source.limit(5), folder)
+    run(f"repair --orders {data}/orders --table {folder}")
+    assert read_by_province(spark, folder).count() == source.count()
+
+
 def test_load_shows_the_manifest(run, data, folder, capsys):
     run(f"load --files {data}/orders --output {folder}")
     assert "CURRENT" in capsys.readouterr().out
@@ -68,5 +90,7 @@ def test_start_positions_are_words_times_or_offsets():
     assert cli.start_position("latest") == "latest"
     assert cli.start_position("2024-12-01T06:00") == datetime(2024, 12, 1, 6)
     assert cli.start_position('{"0": 5}') == {0: 5}
-    with pytest.raises(ValueError):
-        cli.start_position("yesterday")
+    assert cli.start_position('{"other": {"0": 1}, "orders": {"0": 5}}') == {0: 5}
+    for unusable in ("yesterday", '{"other": {"0": 1}}'):
+        with pytest.raises(ValueError):
+            cli.start_position(unusable)
