@@ -14,7 +14,7 @@ from ordersieve.llm.near_duplicates import drop_near_duplicates
 from ordersieve.llm.packing import pack
 from ordersieve.llm.queries import read_table, training_pieces
 from ordersieve.llm.substring_dedup import remove_repeats
-from ordersieve.llm.tables import boxed, stored, unboxed
+from ordersieve.llm.tables import stored, unboxed
 from ordersieve.sources.scratch import new_folder, scratch_scope, temporary_folder
 
 
@@ -36,7 +36,8 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     `n_chars` follows a changed text. Documents without such a run stay as they are, null ones too.
     """
-    cut = remove_repeats(boxed(docs, "text"), min_words=35)
+    other_columns = F.struct("*").withField("text", F.lit("")).alias("row")
+    cut = remove_repeats(docs.select("text", other_columns), min_words=35)
     n_chars = F.expr("if(n_removed = 0, row.n_chars, length(text))")
     left = cut.where("n_removed = 0 OR n_removed < n_words")
     return unboxed(left, text=F.col("text"), n_chars=n_chars)
