@@ -13,9 +13,9 @@ _ALIAS_TAGS = r"(?i)<(?:base|link|meta)\s[^<>]*>"
 _REFRESH = re.compile(r"""\s*[\d.]+\s*[;,]\s*(?:url\s*=\s*)?['"]?([^'"]+)""", re.IGNORECASE)
 
 
-def _absolute(base: str, reference: str) -> str | None:
+def _absolute(base: str, link: str) -> str | None:
     try:
-        return urljoin(base, reference.strip())
+        return urljoin(base, link.strip())
     except ValueError:
         return None
 
