@@ -31,7 +31,7 @@ _WRITE_OPTIONS = {
 }
 _PART_NAME = re.compile(r"(?:/since=(\d+))?(?:/key_range=(-?\d+))?$")
 # Up to this many keys are handed to the Parquet reader, which then skips the pages without them.
-_PUSHED_KEYS = 5_000
+_PUSHED_KEYS = 1_000
 # A fold takes in an older part only if that is at most this many times the size of the newer ones.
 _FOLD_RATIO = 4
 
@@ -253,8 +253,11 @@ class LayeredTable:
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         typed = typed.withColumns(labels | self._ranging)
         folders = [*labels, *self._ranging, *self.partition_by]
+        # Stateful streams run without adaptive execution, which alone can divide a busy range.
+        if folders and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            typed = typed.hint("rebalance", *folders)
         if folders:
-            typed = typed.hint("rebalance", *folders).sortWithinPartitions(*folders, *self.keys)
+            typed = typed.sortWithinPartitions(*folders, *self.keys)
         writer = typed.write.mode("overwrite").options(**_WRITE_OPTIONS)
         writer.partitionBy(*folders).parquet(self._folder(kind, layer))
         self._written_here.add((kind, layer))
