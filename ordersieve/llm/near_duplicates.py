@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.llm import arrays, hyperminhash
+from ordersieve.llm.bloom import may_occur_in
 from ordersieve.llm.linkage import Linked, cluster_groups
 from ordersieve.llm.tables import boxed, row_key, stored, with_measures
 from ordersieve.llm.words import KarpRabin, Words
@@ -102,47 +103,59 @@ def _band_groups(nodes: DataFrame, band_size: int) -> DataFrame:
     return salted_join(entries, shared, ["bucket"], "inner").select("group", "node").distinct()
 
 
-def _classes(docs: DataFrame, shingle_words: int, threshold: float, band_size: int) -> DataFrame:
-    """For each document its `row_key`, `n_shingles`, and the row key of its class's `keeper`."""
-    if shingle_words < 1 or not 0 < threshold <= 1 or not 1 <= band_size <= hyperminhash.BUCKETS:
+def _candidates(nodes: DataFrame, threshold: float, band_size: int, folder: str) -> DataFrame:
+    """The nodes whose sketches are like another's, each with the `component` of such nodes."""
+    sketches = nodes.select("node", "payload")
+    banded = _band_groups(sketches, band_size).withColumn("load", F.lit(1 / CHUNK_DOCUMENTS))
+    likely = cluster_groups(banded, sketches, partial(_may_be_similar, threshold=threshold), folder)
+    return stored(nodes.drop("payload").join(likely, "node"), folder)
+
+
+def _verified(
+    candidates: DataFrame, texts: DataFrame, width: int, threshold: float, folder: str
+) -> DataFrame:
+    """Each `node` with a true link and its `component`, from the `texts` of the candidate nodes."""
+
+    def full_sets(portion: pa.Array) -> list[pa.Array]:
+        return [arrays.to_blobs(*shingle_sets(portion, width))]
+
+    sets = with_measures(texts.dropDuplicates(["node"]), full_sets, "payload binary")
+    load = F.greatest(F.col("n_shingles") / CHUNK_SHINGLES, F.lit(1 / CHUNK_DOCUMENTS))
+    members = candidates.select(F.xxhash64("component").alias("group"), "node", load.alias("load"))
+    payloads = stored(sets.select("node", "payload"), folder)
+    return cluster_groups(members, payloads, partial(_are_similar, threshold=threshold), folder)
+
+
+def _with_keepers(rows: DataFrame, components: DataFrame, folder: str) -> DataFrame:
+    """Add the row key of the first document of each row's class, its `keeper`."""
+    labelled = salted_join(rows, components, ["node"]).select(
+        "row_key", "n_shingles", F.coalesce("component", "node").alias("component")
+    )
+    labelled = stored(labelled, folder)
+    nulls_last = F.struct(F.isnull("row_key.doc_id"), "row_key")
+    keepers = labelled.groupBy("component").agg(F.min(nulls_last)["row_key"].alias("keeper"))
+    return salted_join(labelled, stored(keepers, folder), ["component"]).drop("component")
+
+
+def _classes(docs: DataFrame, width: int, threshold: float, band_size: int) -> DataFrame:
+    """For each document its `row_key`, `n_shingles` and `keeper`."""
+    if width < 1 or not 0 < threshold <= 1 or not 1 <= band_size <= hyperminhash.BUCKETS:
         raise ValueError("need shingle_words >= 1, 0 < threshold <= 1 and 1 <= band_size <= 256")
     texts = docs.select(row_key(), "text")
     with temporary_folder(docs.sparkSession, "near-duplicates") as folder:
         schema = "n_shingles long, node binary, payload binary"
-        sketched = with_measures(texts, partial(_sketches, width=shingle_words), schema)
+        sketched = with_measures(texts, partial(_sketches, width=width), schema)
         sketched = stored(sketched.drop("text"), folder)
         worded = sketched.where("n_shingles > 0")
         nodes = stored(worded.dropDuplicates(["node"]), folder)
+        candidates = _candidates(nodes, threshold, band_size, folder)
+
+        wanted = candidates.select("row_key", "node")
+        screened = texts.where(may_occur_in(wanted, "row_key"))
+        their_texts = salted_join(screened, wanted, ["row_key"], "inner", sample_from=sketched)
+        components = _verified(candidates, their_texts, width, threshold, folder)
 
-        sketches = nodes.select("node", "payload")
-        banded = _band_groups(sketches, band_size).withColumn("load", F.lit(1 / CHUNK_DOCUMENTS))
-        by_estimate = partial(_may_be_similar, threshold=threshold)
-        likely = cluster_groups(banded, sketches, by_estimate, folder)
-
-        candidates = stored(nodes.drop("payload").join(likely, "node"), folder)
-        their_texts = salted_join(
-            texts, candidates.select("row_key", "node"), ["row_key"], "inner", sample_from=sketched
-        )
-        sets = with_measures(
-            their_texts.dropDuplicates(["node"]),
-            lambda portion: [arrays.to_blobs(*shingle_sets(portion, shingle_words))],
-            "payload binary",
-        )
-        load = F.greatest(F.col("n_shingles") / CHUNK_SHINGLES, F.lit(1 / CHUNK_DOCUMENTS))
-        verified = cluster_groups(
-            candidates.select(F.xxhash64("component").alias("group"), "node", load.alias("load")),
-            stored(sets.select("node", "payload"), folder),
-            partial(_are_similar, threshold=threshold),
-            folder,
-        )
-
-        labelled = salted_join(worded.drop("payload"), verified, ["node"]).select(
-            "row_key", "n_shingles", F.coalesce("component", "node").alias("component")
-        )
-        labelled = stored(labelled, folder)
-        nulls_last = F.struct(F.isnull("row_key.doc_id"), "row_key")
-        keepers = labelled.groupBy("component").agg(F.min(nulls_last)["row_key"].alias("keeper"))
-        linked = salted_join(labelled, keepers, ["component"]).drop("component")
+        linked = _with_keepers(worded, components, folder)
         wordless = sketched.where("n_shingles = 0").select("row_key", "n_shingles")
         return stored(linked.unionByName(wordless.withColumn("keeper", F.col("row_key"))))
 
@@ -175,6 +188,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One unchanged row of each of the `near_duplicate_classes`, even where rows or ids repeat."""
     classes = _classes(docs, shingle_words, threshold, band_size)
-    keepers = classes.select(F.col("keeper").alias("row_key"))
-    distinct = boxed(docs, row_key()).dropDuplicates(["row_key"])
-    return distinct.join(keepers.distinct(), "row_key", "semi").select("row.*")
+    sizes = classes.groupBy("row_key", "keeper").count()
+    surplus = stored(sizes.where("count > 1 OR row_key <> keeper"))
+    rows, may_go = boxed(docs, row_key()), may_occur_in(surplus, "row_key")
+    losers = surplus.where("row_key <> keeper")
+    staying = rows.where(may_go).dropDuplicates(["row_key"]).join(losers, "row_key", "anti")
+    return rows.where(~may_go).unionByName(staying).select("row.*")
