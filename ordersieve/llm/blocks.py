@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
 from ordersieve.llm import arrays, words
@@ -74,13 +75,15 @@ class TextBlocks:
         self, answers: DataFrame, columns: Callable[[pa.Array, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """The documents again, with the `columns` made of each block's texts and `answers`."""
+        row_type = self._table.schema["rows"].dataType.elementType
+        # Times arrive labelled with the session's zone, but Spark takes them back only as UTC.
+        returned_type = to_arrow_type(row_type)
 
         def per_block(block: pa.Table, own: pa.Table) -> pa.Table:
             rows = block["rows"][0].values
-            return columns(rows.field("text"), own).append_column("row", rows)
+            return columns(rows.field("text"), own).append_column("row", rows.cast(returned_type))
 
         added = StructType.fromDDL(schema)
-        row_type = self._table.schema["rows"].dataType.elementType
         with_row = StructType(list(added)).add("row", row_type)
         concluded = self._beside(self._table, answers).applyInArrow(per_block, with_row)
         return unboxed(concluded, **{name: F.col(name) for name in added.names})

@@ -53,6 +53,24 @@ def test_each_stage_acts_on_its_own_case_only(spark, corpus):
     assert changed == {(6, shortened, "en", "web", len(shortened))}
 
 
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("language_id", [0, 3, 3]),
+        ("near_dedup", [0, 1, 2, 3]),
+        ("substring_dedup", [0, 1, 2, 3, 3]),
+        ("decontamination", [0, 1, 2, 3, 3]),
+        ("packing", [0, 1, 2, 3, 3]),
+    ],
+)
+def test_each_stage_takes_nulls_and_repeated_rows_itself(spark, corpus, name, kept):
+    rows = [(None, "no id", None, None, None), (1, None, "en", "web", 0), (2, "", "en", "web", 0)]
+    rows += [(3, "twin row", "en", "web", 8)] * 2
+    result = dict(corpus_pipeline.STAGES)[name](spark, table(spark, rows, SCHEMA), corpus).collect()
+    assert sorted(row.doc_id or 0 for row in result) == kept
+    assert name == "packing" or {row[:5] for row in result} <= set(rows)
+
+
 def test_an_empty_corpus_passes_through(spark, corpus):
     packed = corpus_pipeline.run(spark, corpus)
     assert packed.collect() == []

@@ -84,5 +84,11 @@ def test_the_rest_of_a_text_stays_byte_for_byte(spark):
     assert_extra_columns_survive(result, "n_words", "removed")
 
 
+def test_columns_of_any_type_pass_through_in_any_time_zone(strained_spark):
+    others = ("timestamp_seconds(1)", "map('k', array(timestamp_seconds(2)))", "1.5", "X'FF'")
+    docs = strained_spark.range(1).selectExpr("'some words' AS text", *others)
+    assert remove_repeats(docs).first()[:5] == tuple(docs.first())
+
+
 def test_empty_table(spark):
     assert remove_repeats(table(spark, [])).collect() == []
