@@ -1,10 +1,14 @@
 """From raw documents to packed training sequences, in five stages.
 
+    python corpus_pipeline.py TABLES OUTPUT
+
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return documents with the columns that they were given, including any extra
 ones, and an empty table passes through all of them.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from ordersieve.llm.packing import pack
 from ordersieve.llm.queries import read_table, training_pieces
 from ordersieve.llm.substring_dedup import remove_repeats
 from ordersieve.llm.tables import stored, unboxed
+from ordersieve.session import build_session
 from ordersieve.sources.scratch import new_folder, scratch_scope, temporary_folder
 
 
@@ -72,3 +77,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
                 folder = result_folder if number == len(STAGES) else stage_folder
                 docs = stored(stage(spark, docs, sf_dir), folder)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline in a session of its own, and store its result."""
+    parser = ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    with build_session() as spark, scratch_scope(spark):
+        run(spark, args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
