@@ -4,12 +4,15 @@ Only the histogram of piece lengths leaves the executors. The plan made from it
 the n-th piece of each length goes to, and the pieces find their places by their rank.
 """
 
+import os
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from pathlib import Path
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,45 +24,74 @@ from ordersieve.sources.inputs import inline_rows
 
 SEQUENCE_TOKENS = 4096
 _ID = np.dtype("<u4")
-_CACHED_WORDS, _WORDS_PER_CALL = 500_000, 256
+_CACHED_WORDS, _WORDS_PER_CALL = 1_000_000, 512
+_SEPARATOR = "~"
+_LETTER, _MARK = 1, 2
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _SLOTS = (
     "length long, first_rank long, ranks long, per_sequence long, first_sequence long, offset long"
 )
 
 
-class _Encoder:
+class Encoder:
     """Turns texts into token ids, and returns them end to end with each text's bounds."""
 
     def __init__(self, definition: str):
+        # A task has one core, so the tokenizer's own threads would only get in the way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._word_ids: dict[str, bytes] = {}
+        self._separator_ids = self._ids(_SEPARATOR)
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        marks = set(punctuation).difference(*(token.content for token in added))
+        kinds = dict.fromkeys(ascii_letters, _LETTER) | dict.fromkeys(marks, _MARK)
+        self._kinds = bytes(kinds.get(chr(byte), 0) for byte in range(256))
+        self._forget_words()
 
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [
-            np.array(self._tokenizer.encode(text or "", add_special_tokens=False).ids, _ID)
-            for text in texts.to_pylist()
-        ]
+        """Encode each text by itself."""
+        encoded = [self._ids(text or "") for text in texts.to_pylist()]
         return np.concatenate(encoded), arrays.bounds_of([len(ids) for ids in encoded])
 
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._word_ids) > _CACHED_WORDS:
-            self._word_ids.clear()
-        dictionary, which, bounds = words.distinct_words(texts)
-        distinct = dictionary.to_pylist()
-        new = [word for word in distinct if word not in self._word_ids]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            some = new[first : first + _WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            id_bounds = np.searchsorted(encoded.word_ids, np.arange(len(some) + 1))
-            blobs = arrays.to_blobs(np.array(encoded.ids, _ID), id_bounds)
-            self._word_ids.update(zip(some, blobs.to_pylist(), strict=True))
-        per_word = pa.array([self._word_ids[word] for word in distinct], pa.binary())
-        ids, id_bounds = arrays.from_blobs(per_word.take(which), _ID)
+        """Encode only the words not seen lately, and piece the texts together from their words."""
+        if len(self._words) > _CACHED_WORDS:
+            self._forget_words()
+        distinct, which, bounds = words.distinct_words(self._marks_apart(texts))
+        entry = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
+        new = distinct.filter(entry < 0)
+        entry[entry < 0] = len(self._words) + np.arange(len(new))
+        lots = (new.slice(first, _WORDS_PER_CALL) for first in range(0, len(new), _WORDS_PER_CALL))
+        self._word_ids = pa.concat_arrays([self._word_ids, *map(self._each_word, lots)])
+        self._words = pa.concat_arrays([self._words, new])
+        ids, id_bounds = arrays.from_blobs(self._word_ids.take(entry).take(which), _ID)
         return ids, id_bounds[bounds]
 
+    def _marks_apart(self, texts: pa.Array) -> pa.Array:
+        """Put a space between a letter and punctuation, so that `end.` is no word of its own."""
+        data, bounds = arrays.from_blobs(texts.fill_null(""))
+        kinds = np.frombuffer(data.tobytes().translate(self._kinds), np.uint8)
+        gaps = 1 + np.flatnonzero((kinds[:-1] == _LETTER) & (kinds[1:] == _MARK))
+        spaced = np.insert(data, gaps, ord(" "))
+        return arrays.to_blobs(spaced, bounds + np.searchsorted(gaps, bounds)).view(pa.string())
+
+    def _forget_words(self) -> None:
+        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def _ids(self, text: str) -> np.ndarray:
+        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, _ID)
+
+    def _each_word(self, some: pa.Array) -> pa.Array:
+        """Each word's ids, from a single call unless a word can be mistaken for the separator."""
+        ids = self._ids(f" {_SEPARATOR} ".join([*some.to_numpy(zero_copy_only=False), ""]))
+        is_own = ~np.isin(ids, self._separator_ids)
+        ends = arrays.bounds_of(is_own)[:-1][~is_own]
+        if len(ends) != len(some):
+            return arrays.to_blobs(*self.whole(some))
+        return arrays.to_blobs(ids[is_own], np.append(0, ends))
+
 
 def token_pieces(
     docs: DataFrame,
@@ -73,7 +105,8 @@ def token_pieces(
 
     Returns `doc_id`, the number of the `piece`, its `start` among the document's ids, its `length`,
     and its `ids` as little-endian 32-bit numbers. `by_word` encodes each distinct word only once,
-    which is several times faster, and exact for tokenizers that split at white space and drop it.
+    which is several times faster. It is exact for tokenizers that drop white space, and that split
+    there and between a letter and the punctuation after it.
 
     A null or empty text is one piece with only the `end_id`. Every row is encoded, whether or not
     its id is null or repeated. No other column is read, and an empty table gives an empty one.
@@ -81,7 +114,7 @@ def token_pieces(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(definition)
+        encoder = Encoder(definition)
         encode = encoder.by_word if by_word else encoder.whole
         for batch in batches:
             for portion in words.text_portions(batch["text"]):

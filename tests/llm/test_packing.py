@@ -4,8 +4,10 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +15,7 @@ from tokenizers import Tokenizer
 
 from ordersieve.llm import queries
 from ordersieve.llm.cutting_stock import Knapsack, pack_histogram, solve_relaxation
-from ordersieve.llm.packing import pack, sequences, token_pieces
+from ordersieve.llm.packing import Encoder, pack, sequences, token_pieces
 from ordersieve.sources.inputs import inline_rows
 from tests.llm.corpus import ODD_TEXTS, bag, prose, table
 
@@ -78,6 +80,16 @@ def test_typical_lengths_leave_hardly_any_room():
     assert pack_histogram(Counter(lengths), 512).total() <= math.ceil(sum(lengths) / 512) * 1.001
 
 
+def test_encoding_by_word_equals_encoding_whole_texts():
+    draw = random.Random(1)
+    characters = "absS~'.,=|<1  \t\n\0\x1c\x85\xa0\u0301\u0338\u03a3\u0130\u201d"
+    parts = [*characters, "<|endoftext|>", "'ll"]
+    encoder = Encoder(Path(queries.tokenizer_file(queries.TRAINING_TOKENIZER)).read_text())
+    for _ in range(3):
+        texts = pa.array("".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(3_000))
+        np.testing.assert_equal(encoder.by_word(texts), encoder.whole(texts))
+
+
 @pytest.mark.parametrize(
     "name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
 )
