@@ -11,6 +11,15 @@ from pyspark.sql import functions as F
 _NOT_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<(script|style|textarea)\b.*?(?:</\1|\z)"
 _ALIAS_TAGS = r"(?i)<(?:base|link|meta)\s[^<>]*>"
 _REFRESH = re.compile(r"""\s*[\d.]+\s*[;,]\s*(?:url\s*=\s*)?['"]?([^'"]+)""", re.IGNORECASE)
+# What sites commonly redirect away or ignore, in the order in which it is taken off a URL: the
+# fragment, a desktop or mobile host label, click tracking, and the ending of a folder's index page.
+_INESSENTIAL = (
+    r"(?s)#.*",
+    r"(?i)(?<=^https?://)(www|m)\.(?=[^/?]*\.)",
+    r"(?<=[?&])(utm_\w+|fbclid|gclid)=[^&]*&?",
+    r"[?&]\z",
+    r"/(index\.html?)?\z",
+)
 
 
 def _absolute(base: str, link: str) -> str | None:
@@ -67,3 +76,14 @@ def http_redirects(records: DataFrame) -> DataFrame:
     moved = records.where("http_status BETWEEN 300 AND 399")
     located = moved.selectExpr("url AS source", "http_headers['location'] AS location").dropna()
     return located.select("source", absolute("source", "location").alias("target"))
+
+
+def customary_redirects(pages: DataFrame) -> DataFrame:
+    """From each page's `url` to the plain form that sites usually send it to, if that differs.
+
+    These edges are assumed, not observed. They stand in for a crawl that kept no redirects.
+    """
+    target = F.col("url")
+    for pattern in _INESSENTIAL:
+        target = F.regexp_replace(target, pattern, "")
+    return pages.select("url", target).toDF("source", "target").where("source <> target")

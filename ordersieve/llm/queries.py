@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersieve.llm import backoff, neighbours, packing, warc
-from ordersieve.llm.aliases import html_aliases
+from ordersieve.llm.aliases import customary_redirects, html_aliases
 from ordersieve.llm.decontamination import contamination_report, find_leaks
 from ordersieve.llm.language_id import identify_language, train_language_model
 from ordersieve.llm.near_duplicates import near_duplicate_classes
@@ -89,10 +89,11 @@ def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether `URL_RULES` allow each page, counting the aliases that the pages declare."""
+    """Whether `URL_RULES` allow each page, counting its declared and customary aliases."""
     pages = read_table(spark, folder, "pages")
     rules = inline_rows(spark, URL_RULES, RULES)
-    return judge_urls(pages.select("page_id", "url"), rules, html_aliases(pages)).drop("url")
+    aliases = html_aliases(pages).union(customary_redirects(pages))
+    return judge_urls(pages.select("page_id", "url"), rules, aliases).drop("url")
 
 
 WORDS_OUTSIDE_REPEATS_SQL = f"""

@@ -4,8 +4,9 @@ import random
 from collections import Counter
 
 from ordersieve.llm import queries
-from ordersieve.llm.aliases import html_aliases
+from ordersieve.llm.aliases import customary_redirects, html_aliases
 from ordersieve.llm.url_filter import RULES, judge_urls
+from ordersieve.sources.inputs import input_path
 from tests.llm.corpus import assert_extra_columns_survive, bag, table
 
 EDGES = "source string, target string"
@@ -81,6 +82,32 @@ def test_aliases_are_read_from_the_markup(spark):
     assert bag(found, "target") == Counter((target,) for target in targets.values() if target)
 
 
+def test_customary_redirects_lead_to_the_plain_url(spark):
+    targets = {
+        "https://WWW.a.example/x/?utm_source=feed#top": "https://a.example/x",
+        "http://m.a.example/x?gclid=1&page=2": "http://a.example/x?page=2",
+        "http://a.example/index.html": "http://a.example",
+    }
+    urls = [*targets, "http://m.example/x?to=http://www.b.example", "no url", None]
+    found = customary_redirects(table(spark, [(url,) for url in urls], "url string"))
+    assert dict(found.collect()) == targets
+
+
+def test_a_block_passes_through_a_canonical_link_and_a_customary_redirect(spark, folder):
+    rows = [
+        (1, "http://www.mirror.example/a", '<link rel="canonical" href="//spam.net/a">'),
+        (2, "https://m.mirror.example/a?utm_source=feed", None),
+        (3, "https://m.mirror.example/b", ""),
+    ]
+    pages = table(spark, rows, "page_id long, url string, html string")
+    pages.write.parquet(input_path(folder, "pages"))
+    assert bag(queries.url_verdicts(spark, folder), "page_id", "verdict", "blocked_alias") == {
+        (1, "block", "https://spam.net/a"): 1,
+        (2, "block", "https://spam.net/a"): 1,
+        (3, "allow", None): 1,
+    }
+
+
 def test_the_whole_table(spark, small_tables):
     result = queries.url_verdicts(spark, small_tables).collect()
     assert len(result) == queries.read_table(spark, small_tables, "pages").count()
