@@ -11,19 +11,17 @@ same 32-bit fingerprint, which befalls one in four billion whatever the size of
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ordersieve.llm import arrays
+from ordersieve.llm.blocks import TextBlocks
 from ordersieve.llm.suffix_tree import repeated_prefixes
-from ordersieve.llm.tables import each_block, group_count, stored, text_blocks, unboxed
+from ordersieve.llm.tables import group_count, grouped_evenly, stored
 from ordersieve.llm.words import PORTION_BYTES, KarpRabin, Words
 from ordersieve.sources.scratch import temporary_folder
 
@@ -58,37 +56,35 @@ class _RepeatStarts:
         bucket = (own >> 32) * np.uint64(self.buckets) >> 32
         return (bucket << 32 | own & 0xFFFFFFFF).view(np.int64)
 
-    def _windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, rows in each_block(batches):
-            words = Words(rows.field("text"))
-            fingerprints = KarpRabin(words.hashes())
-            starts, bounds = words.windows(self.width)
-            with_left = fingerprints.of(starts - 1, self.width + 1)
-            lefts = with_left.astype(np.uint32).clip(min=_DIVERSE + 1).view(np.int32)
-            lefts[bounds[:-1][np.diff(bounds) > 0]] = _TEXT_START
-            keys, lefts = _merge_lefts(self._keys(fingerprints, starts), lefts)
-            bounds = arrays.run_bounds(keys >> 32)
-            yield pa.record_batch(
-                {
-                    "bucket": keys[bounds[:-1]] >> 32,
-                    "block": np.full(len(bounds) - 1, block),
-                    "tags": arrays.to_blobs(keys.astype(np.uint32), bounds),
-                    "lefts": arrays.to_blobs(lefts, bounds),
-                }
-            )
+    def _windows(self, texts: pa.Array) -> pa.Table:
+        words = Words(texts)
+        fingerprints = KarpRabin(words.hashes())
+        starts, bounds = words.windows(self.width)
+        with_left = fingerprints.of(starts - 1, self.width + 1)
+        lefts = with_left.astype(np.uint32).clip(min=_DIVERSE + 1)
+        lefts[bounds[:-1][np.diff(bounds) > 0]] = _TEXT_START
+        keys, lefts = _merge_lefts(self._keys(fingerprints, starts), lefts)
+        bounds = arrays.run_bounds(keys >> 32)
+        return pa.table(
+            {
+                "bucket": (keys[bounds[:-1]] >> 32).astype(np.int32),
+                "tags": arrays.to_blobs(keys.astype(np.uint32), bounds),
+                "lefts": arrays.to_blobs(lefts, bounds),
+            }
+        )
 
     @staticmethod
     def _left_diverse(bucket: pa.Table) -> pa.Table:
         tags, bounds = arrays.from_blobs(bucket["tags"], np.uint32)
-        distinct, lefts = _merge_lefts(tags, arrays.from_blobs(bucket["lefts"], np.int32)[0])
+        distinct, lefts = _merge_lefts(tags, arrays.from_blobs(bucket["lefts"], np.uint32)[0])
         chosen = _is_in(tags, distinct[lefts == _DIVERSE])
         counts = arrays.list_sums(chosen, bounds)
         keys = bucket["bucket"][0].as_py() << 32 | tags[chosen].astype(np.int64)
         answers = arrays.to_lists(keys, arrays.bounds_of(counts))
         return pa.table({"block": bucket["block"], "keys": answers}).filter(counts > 0)
 
-    def _suffixes(self, block: pa.Table, answers: pa.Table) -> pa.Table:
-        words = Words(block["rows"][0].values.field("text"))
+    def _suffixes(self, texts: pa.Array, answers: pa.Table) -> pa.Table:
+        words = Words(texts)
         starts, bounds = words.windows(self.width)
         keys = self._keys(KarpRabin(words.hashes()), starts)
         chosen = _is_in(keys, arrays.from_lists(answers["keys"])[0])
@@ -101,25 +97,18 @@ class _RepeatStarts:
             found[spaced[low:high]].append(start)
         return pa.table(
             {
-                "block": pa.repeat(block["block"][0], len(found)),
                 "starts": pa.array(found.values(), pa.list_(pa.int32())),
                 "suffix": pa.array(found.keys(), pa.binary()),
             }
         )
 
-    def suffixes(self, blocks: DataFrame, folder: str) -> DataFrame:
+    def suffixes(self, blocks: TextBlocks, folder: str) -> DataFrame:
         """The suffixes at which a maximal repeat may start."""
-        texts = blocks.selectExpr("block", "transform(rows, r -> struct(r.text AS text)) AS rows")
-        schema = "bucket long, block long, tags binary, lefts binary"
-        windows = texts.mapInArrow(self._windows, schema)
-        answers = windows.groupBy("bucket").applyInArrow(
-            self._left_diverse, "block long, keys array<long>"
-        )
-        together = texts.groupBy("block").cogroup(stored(answers, folder).groupBy("block"))
-        return together.applyInArrow(
-            lambda block, answers: self._suffixes(block, answers),
-            "block long, starts array<int>, suffix binary",
-        )
+        windows = blocks.ask(self._windows, "bucket int, tags binary, lefts binary")
+        buckets = grouped_evenly(windows, "bucket", self.buckets)
+        diverse = buckets.applyInArrow(self._left_diverse, "block int, keys array<long>")
+        answers = stored(diverse, folder)
+        return blocks.follow_up(answers, self._suffixes, "starts array<int>, suffix binary")
 
 
 def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
@@ -130,10 +119,8 @@ def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(changes[:-1], dtype=np.int32) > 0
 
 
-def _cut_out(block: pa.Table, repeats: pa.Table) -> pa.Table:
-    """The rows of a block, with the words that `repeats` cover taken out of their texts."""
-    rows = block["rows"][0].values
-    texts = rows.field("text")
+def _cut_out(texts: pa.Array, repeats: pa.Table) -> pa.Table:
+    """The texts of a block without the words that `repeats` cover, and what was taken out."""
     words = Words(texts)
     starts, bounds = arrays.from_lists(repeats["starts"])
     ends = starts + np.repeat(repeats["length"].to_numpy(), np.diff(bounds))
@@ -158,7 +145,6 @@ def _cut_out(block: pa.Table, repeats: pa.Table) -> pa.Table:
             "n_words": words.counts,
             "n_removed": arrays.list_sums(gone, words.bounds),
             "removed": arrays.to_lists(removed, np.searchsorted(firsts, words.bounds)),
-            "row": rows,
         }
     )
 
@@ -183,13 +169,9 @@ def remove_repeats(
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     spark = docs.sparkSession
-    blocks, text_bytes = text_blocks(docs, block_bytes)
+    blocks = TextBlocks(docs, block_bytes)
     with temporary_folder(spark, "repeats") as folder:
-        starts = _RepeatStarts(min_words, group_count(spark, text_bytes, 2 * block_bytes))
+        starts = _RepeatStarts(min_words, group_count(spark, blocks.text_bytes, 2 * block_bytes))
         suffixes = starts.suffixes(blocks, folder)
         repeats = stored(repeated_prefixes(suffixes, min_words, group_bytes, folder))
-
-    added = StructType.fromDDL(_ADDED)
-    schema = StructType(list(added)).add("row", blocks.schema["rows"].dataType.elementType)
-    cut = blocks.groupBy("block").cogroup(repeats.groupBy("block")).applyInArrow(_cut_out, schema)
-    return unboxed(cut, **{name: F.col(name) for name in added.names})
+    return blocks.conclude(repeats, _cut_out, _ADDED)

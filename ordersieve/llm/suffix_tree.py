@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersieve.llm.tables import group_count, stored
+from ordersieve.llm.tables import group_count, grouped_evenly, stored
 from ordersieve.operators.lookup import lookup
 
 _SUBTREES_PER_GROUP = 4
@@ -138,10 +138,10 @@ def repeated_prefixes(
         repeats.append(on_path.where(F.col("length") >= min_depth))
 
     groups = group_count(suffixes.sparkSession, total_bytes, group_bytes)
-    grouped = reduce(DataFrame.unionByName, small).select(
-        F.pmod(F.xxhash64("prefix"), F.lit(groups)).alias("group"), "block", "starts", "suffix"
+    grouped = reduce(DataFrame.unionByName, small).selectExpr(
+        f"int(pmod(xxhash64(prefix), {groups})) AS group", "block", "starts", "suffix"
     )
-    in_subtrees = grouped.groupBy("group").applyInArrow(
-        lambda group: _deep_leaves(group, min_depth), "block long, starts array<int>, length int"
+    in_subtrees = grouped_evenly(grouped, "group", groups).applyInArrow(
+        lambda group: _deep_leaves(group, min_depth), "block int, starts array<int>, length int"
     )
     return reduce(DataFrame.unionByName, repeats, in_subtrees)

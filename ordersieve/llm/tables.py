@@ -1,17 +1,15 @@
 """The Spark steps that the corpus operators have in common."""
 
 import math
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
-from ordersieve.llm import arrays, words
+from ordersieve.llm import words
 from ordersieve.session import defaults, shuffle_partitions
 from ordersieve.sources.scratch import durable
 
@@ -79,40 +77,3 @@ def with_measures(
 
     measured = measures(F.make_valid_utf8("text"))
     return docs.drop(*fields.names).select("*", F.inline(F.array(measured)))
-
-
-class TextBlocks(NamedTuple):
-    """Documents stored in numbered blocks: `table` has a `block` and its `rows`.
-
-    An operator that asks about every word combines the questions of a block first. A phrase then
-    costs one entry per block however common it is, and the answers find the block by its number.
-    """
-
-    table: DataFrame
-    text_bytes: int
-
-
-def text_blocks(docs: DataFrame, block_bytes: int = words.PORTION_BYTES) -> TextBlocks:
-    """Store neighbouring documents together, about `block_bytes` of text to a block."""
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch["row"].field("text")
-            for portion in words.text_portions(texts, block_bytes):
-                rows = batch["row"][portion]
-                size = int(words.text_sizes(texts[portion]).sum())
-                block = arrays.to_lists(rows, np.array([0, len(rows)]))
-                yield pa.record_batch({"rows": block, "text_bytes": [size]})
-
-    rows = boxed(docs)
-    schema = StructType().add("rows", ArrayType(docs.schema)).add("text_bytes", "long")
-    gathered = rows.mapInArrow(gather, schema)
-    table = stored(gathered.withColumn("block", F.monotonically_increasing_id()))
-    return TextBlocks(table.drop("text_bytes"), table.agg(F.sum("text_bytes")).first()[0] or 0)
-
-
-def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.StructArray]]:
-    """The number and the rows of each block that a task reads from `TextBlocks.table`."""
-    for batch in batches:
-        for block, rows in zip(batch["block"], batch["rows"], strict=True):
-            yield block.as_py(), rows.values
