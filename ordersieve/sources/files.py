@@ -27,6 +27,12 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def count(spark: SparkSession, path: str) -> int:
+    """The number of files at or under `path`."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getFileCount()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that a glob pattern matches."""
     system, location = locate(spark, pattern)

@@ -7,6 +7,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordersieve.sources import files
 from ordersieve.sources.topics import FolderTopic, by_partition
 
 
@@ -24,8 +25,8 @@ def stretches(messages: DataFrame, count: int) -> list[DataFrame]:
 
 def in_batches(spark: SparkSession, topic: FolderTopic, batches: int) -> FolderTopic:
     """The same topic, paced so that its backlog takes about `batches` batches, files permitting."""
-    stored_files = len(topic.read(spark).inputFiles())
-    return replace(topic, files_per_batch=max(1, math.ceil(stored_files / batches)))
+    stored_files = files.count(spark, topic.path)
+    return replace(topic, files_per_batch=max(1, round(stored_files / batches)))
 
 
 def _wanted_files(spark: SparkSession, batches: int) -> int:
@@ -41,7 +42,7 @@ def sized_for_batches(spark: SparkSession, path: str, messages: int, batches: in
 def paced(spark: SparkSession, topic: FolderTopic, batches: int, spare_path: str) -> FolderTopic:
     """`in_batches`, on a finer-grained copy at `spare_path` if the topic has too few files."""
     messages = topic.read(spark)
-    if len(messages.inputFiles()) < _wanted_files(spark, batches):
+    if files.count(spark, topic.path) < _wanted_files(spark, batches):
         topic = sized_for_batches(spark, spare_path, messages.count(), batches)
         topic.append(messages)
     return in_batches(spark, topic, batches)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ordersieve.functions import cells, csv_cells
 from ordersieve.functions.bands import band_from, band_up_to
 from ordersieve.functions.money import stable_sum
-from ordersieve.functions.payloads import encode_payload, with_payload
+from ordersieve.functions.payloads import encode_payload, with_payload, with_send_time
 from ordersieve.schemas import PAYLOAD_FIELDS
 from ordersieve.sources.inputs import inline_rows
 from tests.samples import evaluate
@@ -151,5 +151,5 @@ def test_anything_but_one_json_object_has_no_payload(spark):
 
 
 def test_null_cells_are_sent_as_empty_text(spark):
-    texts = evaluate(spark, encode_payload([CELL], F.lit("now")), [None, ' "a" '])
-    assert [json.loads(text)[CELL] for text in texts] == ["", ' "a" ']
+    texts = evaluate(spark, with_send_time(encode_payload([CELL])), [None, ' "a" }'])
+    assert [json.loads(text)[CELL] for text in texts] == ["", ' "a" }']

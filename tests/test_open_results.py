@@ -125,10 +125,11 @@ def test_published_messages_decode_to_the_feed_twice(spark, odd_tables):
     messages = sorted(rows_of(topics.publish_orders_job(spark, odd_tables)))
     assert_same_rows([row[2:-1] for row in messages], [(row[0], *row) for row in texts] * 2)
     assert all(row[-1].endswith("+00:00") and datetime.fromisoformat(row[-1]) for row in messages)
+    assert len({row[-1] for row in messages}) > len(messages) / 2
     for partition in range(3):
         own = [row for row in messages if row[0] == partition]
         assert [row[1] for row in own] == list(range(len(own)))
-        assert [row[2:] for row in own] == [row[2:] for row in own[: len(own) // 2]] * 2
+        assert [row[2:-1] for row in own] == [row[2:-1] for row in own[: len(own) // 2]] * 2
 
 
 def test_drift_flags_a_broken_delivery_but_not_a_usual_one(spark):
