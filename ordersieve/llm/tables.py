@@ -13,6 +13,7 @@ from ordersieve.llm import words
 from ordersieve.session import defaults, shuffle_partitions
 from ordersieve.sources.scratch import durable
 
+_MAX_TASKS = 50_000
 _STORE_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     # A row may hold megabytes, and a reader holds a whole row group.
@@ -37,9 +38,11 @@ def group_count(spark: SparkSession, total: float, per_group: float) -> int:
 def grouped_evenly(rows: DataFrame, number: str, tasks: int) -> GroupedData:
     """Group by a column of consecutive integers, dealing them to the `tasks` in turn.
 
-    Hashing so few keys would give some tasks several groups and others none.
+    Hashing so few keys would give some tasks several groups and others none. Past what a shuffle
+    bears, a task gets several groups, and still holds only one at a time.
     """
-    return rows.repartitionById(tasks, number).groupBy(number)
+    bearable = max(_MAX_TASKS, shuffle_partitions(rows.sparkSession))
+    return rows.repartitionById(min(tasks, bearable), number).groupBy(number)
 
 
 def row_key() -> Column:
