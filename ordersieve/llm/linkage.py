@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.llm import arrays
+from ordersieve.llm.bloom import may_occur_in
 from ordersieve.llm.tables import group_count, stored
 from ordersieve.operators.components import connected_components
 from ordersieve.operators.lookup import lookup
@@ -62,7 +63,8 @@ def _link_tiles(
     seats = stored(seats, folder)
     load = seats.agg(F.sum("load")).first()[0] or 0
     batch = F.pmod("tile", F.lit(group_count(seats.sparkSession, load, _CHUNKS_PER_BATCH)))
-    filled = seats.drop("load").join(payloads, "node").withColumn("batch", batch)
+    wanted = payloads.where(may_occur_in(seats, "node"))
+    filled = seats.drop("load").join(wanted, "node").withColumn("batch", batch)
     return stored(filled.groupBy("batch").applyInArrow(link, "node binary, other binary"), folder)
 
 

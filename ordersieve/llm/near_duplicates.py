@@ -119,7 +119,7 @@ def _verified(
     def full_sets(portion: pa.Array) -> list[pa.Array]:
         return [arrays.to_blobs(*shingle_sets(portion, width))]
 
-    sets = with_measures(texts.dropDuplicates(["node"]), full_sets, "payload binary")
+    sets = with_measures(texts, full_sets, "payload binary")
     load = F.greatest(F.col("n_shingles") / CHUNK_SHINGLES, F.lit(1 / CHUNK_DOCUMENTS))
     members = candidates.select(F.xxhash64("component").alias("group"), "node", load.alias("load"))
     payloads = stored(sets.select("node", "payload"), folder)
@@ -151,8 +151,8 @@ def _classes(docs: DataFrame, width: int, threshold: float, band_size: int) -> D
         candidates = _candidates(nodes, threshold, band_size, folder)
 
         wanted = candidates.select("row_key", "node")
-        screened = texts.where(may_occur_in(wanted, "row_key"))
-        their_texts = salted_join(screened, wanted, ["row_key"], "inner", sample_from=sketched)
+        screened = texts.where(may_occur_in(wanted, "row_key")).dropDuplicates(["row_key"])
+        their_texts = screened.join(wanted, "row_key")
         components = _verified(candidates, their_texts, width, threshold, folder)
 
         linked = _with_keepers(worded, components, folder)
