@@ -48,12 +48,21 @@ def _rows_as_blobs(matrix: np.ndarray) -> pa.Array:
     return arrays.to_blobs(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
+def _nodes(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A 128-bit digest of each set, which names it as a node."""
+    sums = [arrays.list_sums(values, bounds) for values in (hashes, arrays.mix(hashes))]
+    return _rows_as_blobs(np.column_stack(sums))
+
+
 def _sketches(texts: pa.Array, width: int) -> list[pa.Array]:
-    """Each set's size, a 128-bit digest that names it as a node, and its registers."""
     hashes, bounds = shingle_sets(texts, width)
-    digests = np.column_stack([arrays.list_sums(h, bounds) for h in (hashes, arrays.mix(hashes))])
     registers = hyperminhash.sketch(hashes, bounds)
-    return [pa.array(np.diff(bounds)), _rows_as_blobs(digests), _rows_as_blobs(registers)]
+    return [pa.array(np.diff(bounds)), _nodes(hashes, bounds), _rows_as_blobs(registers)]
+
+
+def _full_sets(texts: pa.Array, width: int) -> list[pa.Array]:
+    hashes, bounds = shingle_sets(texts, width)
+    return [_nodes(hashes, bounds), arrays.to_blobs(hashes, bounds)]
 
 
 def _registers(payloads: pa.Array) -> np.ndarray:
@@ -114,15 +123,12 @@ def _candidates(nodes: DataFrame, threshold: float, band_size: int, folder: str)
 def _verified(
     candidates: DataFrame, texts: DataFrame, width: int, threshold: float, folder: str
 ) -> DataFrame:
-    """Each `node` with a true link and its `component`, from the `texts` of the candidate nodes."""
-
-    def full_sets(portion: pa.Array) -> list[pa.Array]:
-        return [arrays.to_blobs(*shingle_sets(portion, width))]
-
-    sets = with_measures(texts, full_sets, "payload binary")
+    """Each candidate `node` that has a true link, and its `component`."""
+    screened = texts.where(may_occur_in(candidates, "row_key"))
+    sets = with_measures(screened, partial(_full_sets, width=width), "node binary, payload binary")
     load = F.greatest(F.col("n_shingles") / CHUNK_SHINGLES, F.lit(1 / CHUNK_DOCUMENTS))
     members = candidates.select(F.xxhash64("component").alias("group"), "node", load.alias("load"))
-    payloads = stored(sets.select("node", "payload"), folder)
+    payloads = stored(sets.select("node", "payload"), folder).dropDuplicates(["node"])
     return cluster_groups(members, payloads, partial(_are_similar, threshold=threshold), folder)
 
 
@@ -149,12 +155,7 @@ def _classes(docs: DataFrame, width: int, threshold: float, band_size: int) -> D
         worded = sketched.where("n_shingles > 0")
         nodes = stored(worded.dropDuplicates(["node"]), folder)
         candidates = _candidates(nodes, threshold, band_size, folder)
-
-        wanted = candidates.select("row_key", "node")
-        screened = texts.where(may_occur_in(wanted, "row_key")).dropDuplicates(["row_key"])
-        their_texts = screened.join(wanted, "row_key")
-        components = _verified(candidates, their_texts, width, threshold, folder)
-
+        components = _verified(candidates, texts, width, threshold, folder)
         linked = _with_keepers(worded, components, folder)
         wordless = sketched.where("n_shingles = 0").select("row_key", "n_shingles")
         return stored(linked.unionByName(wordless.withColumn("keeper", F.col("row_key"))))
