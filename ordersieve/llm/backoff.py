@@ -67,13 +67,16 @@ def _count_table(texts: DataFrame, n: int, partitions: int, min_count: int) -> D
 
     exploded = texts.mapInArrow(explode, "partition int, ngrams array<long>, counts array<int>")
     partitioned = grouped_evenly(exploded, "partition", partitions)
-    return stored(partitioned.applyInArrow(add_up, "ngram long, count long"))
+    return partitioned.applyInArrow(add_up, "ngram long, count long")
 
 
-def count_ngrams(docs: DataFrame, *, order: int = 3, min_count: int = 1) -> NgramCounts:
+def count_ngrams(
+    docs: DataFrame, *, order: int = 3, min_count: int = 1, folder: str | None = None
+) -> NgramCounts:
     """Count the runs of 1 to `order` words in every whole `text`, keeping those of `min_count`.
 
     Words are compared exactly. Null and blank texts add nothing, and repeated rows count each time.
+    The tables are stored in `folder`, by default the session's shared one.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
@@ -83,7 +86,7 @@ def count_ngrams(docs: DataFrame, *, order: int = 3, min_count: int = 1) -> Ngra
     n_words, text_bytes = (total or 0 for total in totals.first())
     partitions = group_count(docs.sparkSession, text_bytes, PARTITION_BYTES)
     tables = [_count_table(texts, n, partitions, min_count) for n in range(1, order + 1)]
-    return NgramCounts(tables, n_words, text_bytes)
+    return NgramCounts([stored(table, folder) for table in tables], n_words, text_bytes)
 
 
 def _joined_counts(blocks: TextBlocks, table: DataFrame, n: int, partitions: int) -> DataFrame:
@@ -160,18 +163,17 @@ def score_documents(
     and a model with `min_count=2` gives the same scores.
 
     A null or blank text has no words, score 0 and a null perplexity. Repeated rows are separate
-    documents. No other column is read, and an empty table gives an empty one.
+    documents. No other column is read, and an empty table gives an empty one. The result no longer
+    needs the model's tables.
     """
     blocks = TextBlocks(docs, block_bytes)
     larger_side = max(blocks.text_bytes, model.text_bytes)
     partitions = group_count(docs.sparkSession, larger_side, PARTITION_BYTES)
-    tables = dict(enumerate(model.tables, 1))
-    joined = [_joined_counts(blocks, table, n, partitions) for n, table in tables.items()]
+    order = len(model.tables)
+    # The longest n-grams make the largest shuffle, so they go first, while the disk is emptiest.
+    lengths = range(order, 0, -1)
+    joined = [_joined_counts(blocks, model.tables[n - 1], n, partitions) for n in lengths]
     score = partial(
-        _score_block,
-        order=len(tables),
-        corpus_words=model.n_words,
-        alpha=alpha,
-        leave_out=leave_out,
+        _score_block, order=order, corpus_words=model.n_words, alpha=alpha, leave_out=leave_out
     )
     return blocks.conclude(reduce(DataFrame.union, joined), score, _SCORES)

@@ -18,7 +18,7 @@ from ordersieve.llm.substring_dedup import remove_repeats
 from ordersieve.llm.token_counts import UnigramVocabulary, count_tokens, read_pieces
 from ordersieve.llm.url_filter import RULES, judge_urls
 from ordersieve.sources.inputs import inline_rows, input_path
-from ordersieve.sources.scratch import new_folder
+from ordersieve.sources.scratch import new_folder, temporary_folder
 
 URL_RULES = (
     ("block", "net", "/"),
@@ -154,8 +154,9 @@ FROM docs LEFT JOIN scores USING (doc_id) GROUP BY doc_id"""
 def backoff_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How well the word trigrams of all other documents predict each document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    model = backoff.count_ngrams(docs, min_count=2)
-    return backoff.score_documents(docs, model, leave_out=True).drop("text")
+    with temporary_folder(spark, "ngrams") as tables:
+        model = backoff.count_ngrams(docs, min_count=2, folder=tables)
+        return backoff.score_documents(docs, model, leave_out=True).drop("text")
 
 
 def language_id(spark: SparkSession, folder: str) -> DataFrame:
