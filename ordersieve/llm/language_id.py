@@ -121,13 +121,19 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_measures(docs, model.predict, schema, _PORTION_BYTES)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, *, min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, *, min_score: float = 0.5, max_bits_per_byte: float = 8.0
+) -> DataFrame:
     """The unchanged documents whose language is identified with a score of at least `min_score`.
 
+    The score only weighs the learned languages against each other, so a foreign script or encoded
+    data wins some language with ease. Such a text goes if its code exceeds `max_bits_per_byte`:
+    by default, if even the best model makes it longer than it was.
+
     A model without languages has no grounds to empty a corpus: it keeps every text with a letter.
     """
     if not model.trees:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = identify_language(docs.select("text", F.struct("*").alias("row")), model)
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
-    return judged.where(accepted).select("row.*")
+    return judged.where(accepted & (F.col("bits_per_byte") <= max_bits_per_byte)).select("row.*")

@@ -85,6 +85,15 @@ def test_odd_documents(spark, model):
     assert_extra_columns_survive(kept)
 
 
+def test_text_in_no_learned_language_is_rejected(spark, model):
+    # The encoded string is made up for the test.
+    rows = [(1, "the other cat"), (2, "кошка сидит на ковре"), (3, "Qk9HVVM+Pz8/X1pZV1ZV==")]
+    docs = table(spark, rows)
+    assert identify_language(docs, model).where("score < 0.5").isEmpty()
+    assert bag(keep_identified(docs, model), "doc_id") == {(1,): 1}
+    assert keep_identified(docs, model, max_bits_per_byte=math.inf).count() == 3
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = train_language_model(table(spark, [(1, "abc", "y"), (2, "abc", "x")], LABELLED))
     result = identify_language(table(spark, [(1, "cab")]), twins).first()
