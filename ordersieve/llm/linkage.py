@@ -4,6 +4,7 @@ A task tests the members of a tile against each other, skips those already conne
 only a spanning forest. A small group is one tile. A large group is first linked in random
 overlapping chunks, which joins a crowd of near copies with work in proportion to its size. Whoever
 then stands outside the group's largest cluster is tested against every member, so no link is lost.
+Where many stand outside, the members that provably have no further link are first sent away.
 """
 
 from collections.abc import Callable, Iterator
@@ -24,7 +25,11 @@ from ordersieve.operators.lookup import lookup
 Linked = Callable[[int, np.ndarray], np.ndarray]
 # Makes that test from the payloads of the tile's members.
 Criterion = Callable[[pa.Array], Linked]
+# Of members (crowd, node, component), keeps at least all that link to another component's.
+Sieve = Callable[[DataFrame], DataFrame]
 
+# Up to this many chunks of outsiders, testing them all costs less than sifting their crowd.
+FEW_OUTSIDERS = 4
 _CHUNKS_PER_BATCH = 4
 
 
@@ -82,26 +87,38 @@ def _first_seats(members: DataFrame) -> DataFrame:
     return whole.union(chunked).withColumns({"component": F.col("node"), "probe": F.lit(True)})
 
 
-def _remaining_seats(crowds: DataFrame, components: DataFrame, folder: str) -> DataFrame:
-    """Tiles that set the outsiders of large groups against all members, chunk by chunk.
+def _crowds(members: DataFrame, components: DataFrame, folder: str) -> DataFrame:
+    """The members of large groups with their `component`, and whether that is `outside`.
 
-    Groups with the same largest cluster are taken together, so that it is sent around only once.
+    Groups with the same largest cluster make one `crowd`, so that it is sent around only once.
     """
-    labelled = crowds.join(components, "node", "left").withColumn(
+    labelled = members.join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )
     sizes = labelled.groupBy("group", "component").count()
     major = F.max(F.struct("count", "component"))["component"]
-    majors = sizes.groupBy("group").agg(major.alias("major"))
+    majors = sizes.groupBy("group").agg(major.alias("crowd"))
     merged = lookup(labelled, stored(majors, folder), ["group"], "inner").selectExpr(
-        "major", "node", "load", "component", "component <> major AS outside"
+        "crowd", "node", "load", "component", "component <> crowd AS outside"
     )
-    merged = stored(merged.distinct(), folder)
-    grids = merged.groupBy("major").agg(
+    return stored(merged.distinct(), folder)
+
+
+def _with_grids(crowds: DataFrame) -> DataFrame:
+    """The crowds with outsiders, who fill `rows` chunks where all members fill `columns`."""
+    grids = crowds.groupBy("crowd").agg(
         F.ceil(F.sum(F.when(F.col("outside"), F.col("load")))).alias("rows"),
         F.ceil(F.sum("load")).alias("columns"),
     )
-    placed = lookup(merged, grids.where("rows > 0"), ["major"], "inner")
+    return lookup(crowds, grids.where("rows > 0"), ["crowd"], "inner")
+
+
+def _remaining_seats(crowds: DataFrame, sieve: Sieve, folder: str) -> DataFrame:
+    """Tiles that set the outsiders of each crowd against all its members, chunk by chunk."""
+    placed, are_many = _with_grids(crowds), F.col("rows") > FEW_OUTSIDERS
+    loose, close = (placed.where(kind).select(crowds.columns) for kind in (are_many, ~are_many))
+    if not loose.isEmpty():
+        placed = _with_grids(stored(close.unionByName(sieve(stored(loose, folder))), folder))
     probes = placed.where("outside").selectExpr(
         "*",
         "pmod(hash(node), rows) AS row",
@@ -115,14 +132,14 @@ def _remaining_seats(crowds: DataFrame, components: DataFrame, folder: str) -> D
         "false AS probe",
     )
     return probes.union(targets).selectExpr(
-        "xxhash64(major, row, column) AS tile", "node", "load", "component", "probe"
+        "xxhash64(crowd, row, column) AS tile", "node", "load", "component", "probe"
     )
 
 
 def cluster_groups(
-    members: DataFrame, payloads: DataFrame, criterion: Criterion, folder: str
+    members: DataFrame, payloads: DataFrame, criterion: Criterion, sieve: Sieve, folder: str
 ) -> DataFrame:
-    """Each linked `node` and its `component`, trying at least all pairs that share a group.
+    """Each linked `node` and its `component`, trying all pairs of a group that `sieve` leaves.
 
     `members` has a `group`, a binary `node`, and the node's `load`: the share that it takes of a
     chunk, which is as much as a task should compare at once. `payloads` has each `node` and the
@@ -137,8 +154,8 @@ def cluster_groups(
     if large.isEmpty():
         return components
 
-    seats = _remaining_seats(members.where("chunks IS NOT NULL"), components, folder)
-    late_links = _link_tiles(seats, payloads, criterion, folder)
+    crowds = _crowds(members.where("chunks IS NOT NULL"), components, folder)
+    late_links = _link_tiles(_remaining_seats(crowds, sieve, folder), payloads, criterion, folder)
     if late_links.isEmpty():
         return components
     return stored(connected_components(late_links.union(components), folder), folder)

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from ordersieve.llm import arrays, hyperminhash
 from ordersieve.llm.bloom import may_occur_in
-from ordersieve.llm.linkage import Linked, cluster_groups
+from ordersieve.llm.linkage import Linked, Sieve, cluster_groups
+from ordersieve.llm.overlap import within_reach
 from ordersieve.llm.tables import boxed, row_key, stored, with_measures
 from ordersieve.llm.words import KarpRabin, Words
 from ordersieve.operators.lookup import salted_join
@@ -65,6 +66,11 @@ def _full_sets(texts: pa.Array, width: int) -> list[pa.Array]:
     return [_nodes(hashes, bounds), arrays.to_blobs(hashes, bounds)]
 
 
+def _listed_sets(texts: pa.Array, width: int) -> list[pa.Array]:
+    hashes, bounds = shingle_sets(texts, width)
+    return [_nodes(hashes, bounds), arrays.to_lists(hashes.view(np.int64), bounds)]
+
+
 def _registers(payloads: pa.Array) -> np.ndarray:
     return arrays.from_blobs(payloads, np.uint16)[0].reshape(-1, hyperminhash.BUCKETS)
 
@@ -112,16 +118,34 @@ def _band_groups(nodes: DataFrame, band_size: int) -> DataFrame:
     return salted_join(entries, shared, ["bucket"], "inner").select("group", "node").distinct()
 
 
-def _candidates(nodes: DataFrame, threshold: float, band_size: int, folder: str) -> DataFrame:
+def _sieve(nodes: DataFrame, texts: DataFrame, width: int, threshold: float, folder: str) -> Sieve:
+    """Sifts crowds by how much their members' full sets could share at most."""
+
+    def sift(members: DataFrame) -> DataFrame:
+        labels = members.select("node", "component").distinct()
+        labels = stored(labels.join(nodes.select("node", "row_key"), "node"), folder)
+        screened = texts.where(may_occur_in(labels, "row_key"))
+        schema = "node binary, shingles array<long>"
+        sets = with_measures(screened, partial(_listed_sets, width=width), schema)
+        single = sets.select("node", "shingles").dropDuplicates(["node"])
+        return within_reach(members, stored(single.join(labels, "node"), folder), threshold, folder)
+
+    return sift
+
+
+def _candidates(
+    nodes: DataFrame, threshold: float, band_size: int, sieve: Sieve, folder: str
+) -> DataFrame:
     """The nodes whose sketches are like another's, each with the `component` of such nodes."""
     sketches = nodes.select("node", "payload")
     banded = _band_groups(sketches, band_size).withColumn("load", F.lit(1 / CHUNK_DOCUMENTS))
-    likely = cluster_groups(banded, sketches, partial(_may_be_similar, threshold=threshold), folder)
+    criterion = partial(_may_be_similar, threshold=threshold)
+    likely = cluster_groups(banded, sketches, criterion, sieve, folder)
     return stored(nodes.drop("payload").join(likely, "node"), folder)
 
 
 def _verified(
-    candidates: DataFrame, texts: DataFrame, width: int, threshold: float, folder: str
+    candidates: DataFrame, texts: DataFrame, width: int, threshold: float, sieve: Sieve, folder: str
 ) -> DataFrame:
     """Each candidate `node` that has a true link, and its `component`."""
     screened = texts.where(may_occur_in(candidates, "row_key"))
@@ -129,7 +153,8 @@ def _verified(
     load = F.greatest(F.col("n_shingles") / CHUNK_SHINGLES, F.lit(1 / CHUNK_DOCUMENTS))
     members = candidates.select(F.xxhash64("component").alias("group"), "node", load.alias("load"))
     payloads = stored(sets.select("node", "payload"), folder).dropDuplicates(["node"])
-    return cluster_groups(members, payloads, partial(_are_similar, threshold=threshold), folder)
+    criterion = partial(_are_similar, threshold=threshold)
+    return cluster_groups(members, payloads, criterion, sieve, folder)
 
 
 def _with_keepers(rows: DataFrame, components: DataFrame, folder: str) -> DataFrame:
@@ -154,8 +179,9 @@ def _classes(docs: DataFrame, width: int, threshold: float, band_size: int) -> D
         sketched = stored(sketched.drop("text"), folder)
         worded = sketched.where("n_shingles > 0")
         nodes = stored(worded.dropDuplicates(["node"]), folder)
-        candidates = _candidates(nodes, threshold, band_size, folder)
-        components = _verified(candidates, texts, width, threshold, folder)
+        sieve = _sieve(nodes, texts, width, threshold, folder)
+        candidates = _candidates(nodes, threshold, band_size, sieve, folder)
+        components = _verified(candidates, texts, width, threshold, sieve, folder)
         linked = _with_keepers(worded, components, folder)
         wordless = sketched.where("n_shingles = 0").select("row_key", "n_shingles")
         return stored(linked.unionByName(wordless.withColumn("keeper", F.col("row_key"))))

@@ -7,8 +7,10 @@ from string import ascii_lowercase, ascii_uppercase
 import numpy as np
 import pytest
 
-from ordersieve.llm import arrays, hyperminhash, near_duplicates, queries
+from ordersieve.llm import arrays, hyperminhash, linkage, near_duplicates, queries
 from ordersieve.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from ordersieve.llm.overlap import within_reach
+from ordersieve.sources.inputs import inline_rows
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_extra_columns_survive,
@@ -86,6 +88,40 @@ def test_crowds_and_chains_that_span_many_chunks(strained_spark, monkeypatch):
     assert bag(result, *COLUMNS) == Counter(by_all_pairs(rows, 2))
 
 
+def test_pages_of_one_template_are_not_all_compared(spark, monkeypatch):
+    seats_taken, link_tiles = [], linkage._link_tiles
+
+    def counting(seats, *rest):
+        seats_taken.append(seats.count())
+        return link_tiles(seats, *rest)
+
+    monkeypatch.setattr(linkage, "_link_tiles", counting)
+    monkeypatch.setattr(near_duplicates, "CHUNK_DOCUMENTS", 8)
+    pages = [prose(7, 100) + prose(seed, 20) for seed in range(1000, 1400)]
+    pages += [prose(8, 100) + prose(seed, 45) for seed in range(2000, 2400)]
+    rows = list(enumerate([*map(" ".join, pages), *(edited(p, 1, 2) for p in pages[::100])]))
+    result = near_duplicate_classes(table(spark, rows), shingle_words=2)
+    assert bag(result, *COLUMNS) == Counter(by_all_pairs(rows, 2))
+    assert max(seats_taken) < 5 * len(rows)
+
+
+def test_the_sieve_keeps_pairs_right_at_the_threshold(spark, folder):
+    sets = {
+        "eight of ten": (0, range(0, 9)),
+        "its partner": (1, range(1, 10)),
+        "four of five": (2, range(20, 24)),
+        "its superset": (3, range(20, 25)),
+        "mostly its own": (4, range(5, 20)),
+        "linked already": (5, range(30, 50)),
+        "linked with it": (5, range(31, 50)),
+    }
+    rows = [(0, name, component, list(own)) for name, (component, own) in sets.items()]
+    rows += [(1, f"page {n}", n, [*range(100, 185), *range(n, n + 15)]) for n in (200, 300, 400)]
+    given = inline_rows(spark, rows, "crowd int, node string, component int, shingles array<int>")
+    left = within_reach(given.drop("shingles"), given, 0.8, folder)
+    assert {row.node for row in left.collect()} == set(list(sets)[:4])
+
+
 def test_the_whole_table(spark, small_tables):
     rows = queries.read_table(spark, small_tables, "documents").select("doc_id", "text").collect()
     result = queries.near_duplicates(spark, small_tables)
