@@ -2,19 +2,20 @@
 
 A seed is a run of as many tokens as the shortest tile. Documents and items are joined on their
 seeds, after a Bloom filter of bounded size has spared the shuffle the documents that have none. The
-shared seeds limit what tiles could cover, and pairs that could reach the threshold are tiled.
+shared seeds limit what tiles could cover, and pairs that could reach the threshold are tiled. A
+document meets its items in lots, so that a dump of a whole benchmark is not read once for each.
 """
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersieve.llm import arrays
 from ordersieve.llm.bloom import BloomFilter, may_occur_in
 from ordersieve.llm.tables import boxed, row_key, stored, with_measures
-from ordersieve.llm.tiling import greedy_tiles
+from ordersieve.llm.tiling import IndexedText
 from ordersieve.llm.words import KarpRabin, Words
 from ordersieve.operators.lookup import lookup, salted_join
 from ordersieve.sources.scratch import temporary_folder
@@ -23,6 +24,7 @@ from ordersieve.sources.scratch import temporary_folder
 COMMON_SEED_ITEMS = 16
 # A document has hundreds of seeds, and passes the filter if any one of them does.
 _FILTER_BITS_PER_SEED = 256
+_ITEMS_PER_LOT = 512
 _ASCII_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _TO_SPACES = bytes.maketrans(_ASCII_SEPARATORS, b" " * len(_ASCII_SEPARATORS))
 _TILE = pa.struct([(name, pa.int32()) for name in ("item_start", "doc_start", "length")])
@@ -69,6 +71,30 @@ def _seeded_pairs(
     return lookup(pairs, granted, ["item"]).where(promising).select("suspect", "item")
 
 
+def _tiled(
+    pairs: DataFrame, suspects: DataFrame, items: DataFrame, min_tile: int, folder: str
+) -> DataFrame:
+    """The `row_key`, `item_id`, `item_tokens` and `tiles` of each pair."""
+
+    @F.arrow_udf("array<array<struct<item_start: int, doc_start: int, length: int>>>")
+    def tiles(lots: pa.Array, texts: pa.Array) -> pa.Array:
+        found = []
+        for row, item_texts in enumerate(lots):
+            text = IndexedText(tokenize(texts[row : row + 1]).hashes(), min_tile)
+            tokens = tokenize(item_texts.values)
+            found.append(list(map(text.tiles, np.split(tokens.hashes(), tokens.bounds[1:-1]))))
+        return pa.array(found, pa.list_(pa.list_(_TILE)))
+
+    place = F.row_number().over(Window.partitionBy("suspect").orderBy("item"))
+    numbered = pairs.withColumn("lot", F.ceil(place / _ITEMS_PER_LOT))
+    wanted = lookup(numbered, items.drop("seeds"), ["item"], "inner", sample_from=pairs)
+    together = F.collect_list(F.struct("item_id", "item_tokens", "text")).alias("items")
+    both = wanted.groupBy("suspect", "lot").agg(together).join(suspects, "suspect")
+    per_item = ("items.item_id", "items.item_tokens", tiles("items.text", "text").alias("tiles"))
+    tiled = stored(both.select("row_key", *per_item), folder)
+    return tiled.select("row_key", F.inline(F.arrays_zip("item_id", "item_tokens", "tiles")))
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, *, min_tile: int = 5, min_coverage: float = 0.5
 ) -> DataFrame:
@@ -94,14 +120,6 @@ def find_leaks(
         known = seed_filter.may_hold(seeds)
         return [arrays.to_lists(seeds[known], arrays.bounds_of(arrays.list_sums(known, bounds)))]
 
-    @F.arrow_udf("array<struct<item_start: int, doc_start: int, length: int>>")
-    def tiles(item_texts: pa.Array, texts: pa.Array) -> pa.Array:
-        found = []
-        for row in range(len(texts)):
-            both = tokenize(pa.concat_arrays([item_texts[row : row + 1], texts[row : row + 1]]))
-            found.append(greedy_tiles(*np.split(both.hashes(), both.bounds[1:2]), min_tile))
-        return pa.array(found, pa.list_(_TILE))
-
     with temporary_folder(docs.sparkSession, "leaks") as folder:
         items = benchmark.select("item_id", "text").distinct()
         items = with_measures(items, item_seeds, "item_tokens long, seeds array<long>")
@@ -118,10 +136,7 @@ def find_leaks(
         suspects = stored(suspects, folder)
         pairs = stored(_seeded_pairs(suspects, seeds, min_tile, min_coverage), folder)
 
-        item_texts = items.selectExpr("item", "item_id", "item_tokens", "text AS item_text")
-        both = lookup(pairs, item_texts, ["item"], "inner").join(suspects.drop("seeds"), "suspect")
-        tiled = both.withColumn("tiles", tiles("item_text", "text"))
-        tiled = stored(tiled.drop("item_text", "text"), folder)
+        tiled = _tiled(pairs, suspects, items, min_tile, folder)
         covered = F.aggregate("tiles.length", F.lit(0), lambda total, length: total + length)
         coverage = (covered / F.col("item_tokens")).alias("coverage")
         leaks = tiled.select("row_key.doc_id", "item_id", coverage, "tiles", "row_key")

@@ -13,6 +13,9 @@ import numpy as np
 from ordersieve.llm import arrays
 from ordersieve.llm.words import KarpRabin
 
+# Stands for tokens left out of an excerpt, so that no tile spans them.
+_GAP = np.uint64(2**64 - 1)
+
 
 class Tile(NamedTuple):
     """A shared run of tokens, and where it starts on either side."""
@@ -91,3 +94,27 @@ def greedy_tiles(
         if width == min_length:
             return tiles
         width = max(width // 2, min_length)
+
+
+class IndexedText:
+    """A text to tile many patterns against, each at a cost that follows only what they share."""
+
+    def __init__(self, tokens: np.ndarray, min_length: int):
+        self._tokens, self._width = tokens, min_length
+        seeds = self._seeds_of(tokens)
+        self._starts = np.argsort(seeds)
+        self._seeds = seeds[self._starts]
+
+    def tiles(self, pattern_tokens: np.ndarray) -> list[Tile]:
+        """The `greedy_tiles` on the whole text, found in the stretches under shared seeds."""
+        own = np.unique(self._seeds_of(pattern_tokens))
+        low, high = (np.searchsorted(self._seeds, own, side) for side in ("left", "right"))
+        starts = self._starts[arrays.ranges(low, high - low)]
+        places = np.unique(starts[:, None] + np.arange(self._width))
+        gaps = 1 + np.flatnonzero(np.diff(places) > 1)
+        excerpt, places = np.insert(self._tokens[places], gaps, _GAP), np.insert(places, gaps, -1)
+        found = greedy_tiles(pattern_tokens, excerpt, self._width)
+        return [tile._replace(text_start=int(places[tile.text_start])) for tile in found]
+
+    def _seeds_of(self, tokens: np.ndarray) -> np.ndarray:
+        return KarpRabin(tokens).of(np.arange(len(tokens) - self._width + 1), self._width)

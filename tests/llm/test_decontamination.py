@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from ordersieve.llm import queries
 from ordersieve.llm.decontamination import contamination_report, drop_contaminated, find_leaks
-from ordersieve.llm.tiling import greedy_tiles
+from ordersieve.llm.tiling import IndexedText, greedy_tiles
 from tests.llm.corpus import ODD_TEXTS, assert_extra_columns_survive, bag, prose, table
 
 ITEMS = "item_id long, text string"
@@ -100,3 +100,18 @@ def test_empty_tables(spark):
     some = [(1, "a b c d e f")]
     assert find_leaks(table(spark, []), table(spark, some, ITEMS)).isEmpty()
     assert find_leaks(table(spark, some), table(spark, [], ITEMS)).isEmpty()
+
+
+def test_an_indexed_text_gives_the_tiles_of_the_whole_text():
+    draw = np.random.default_rng(0)
+    for _ in range(500):
+        pattern, text = (draw.integers(0, 4, draw.integers(n), np.uint64) for n in (20, 120))
+        width = int(draw.integers(1, 6))
+        assert IndexedText(text, width).tiles(pattern) == greedy_tiles(pattern, text, width)
+
+
+def test_a_dump_of_the_whole_benchmark(spark):
+    items = [(i, " ".join(prose(100 + i, 30))) for i in range(3_000)]
+    dump = table(spark, [(1, " ".join(text for _, text in items))])
+    leaks = find_leaks(dump, table(spark, items, ITEMS)).collect()
+    assert {row.item_id: row.tiles for row in leaks} == {i: [(0, 30 * i, 30)] for i, _ in items}
