@@ -118,13 +118,22 @@ def _band_groups(nodes: DataFrame, band_size: int) -> DataFrame:
     return salted_join(entries, shared, ["bucket"], "inner").select("group", "node").distinct()
 
 
+def _texts_of(chosen: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
+    """The texts with a `row_key` of `chosen`, and a few others.
+
+    They are stored because a task with two Python steps takes two workers, and an executor keeps
+    every worker, with its memory, for the rest of the application.
+    """
+    return stored(texts.where(may_occur_in(chosen, "row_key")), folder)
+
+
 def _sieve(nodes: DataFrame, texts: DataFrame, width: int, threshold: float, folder: str) -> Sieve:
     """Sifts crowds by how much their members' full sets could share at most."""
 
     def sift(members: DataFrame) -> DataFrame:
         labels = members.select("node", "component").distinct()
         labels = stored(labels.join(nodes.select("node", "row_key"), "node"), folder)
-        screened = texts.where(may_occur_in(labels, "row_key"))
+        screened = _texts_of(labels, texts, folder)
         schema = "node binary, shingles array<long>"
         sets = with_measures(screened, partial(_listed_sets, width=width), schema)
         single = sets.select("node", "shingles").dropDuplicates(["node"])
@@ -148,7 +157,7 @@ def _verified(
     candidates: DataFrame, texts: DataFrame, width: int, threshold: float, sieve: Sieve, folder: str
 ) -> DataFrame:
     """Each candidate `node` that has a true link, and its `component`."""
-    screened = texts.where(may_occur_in(candidates, "row_key"))
+    screened = _texts_of(candidates, texts, folder)
     sets = with_measures(screened, partial(_full_sets, width=width), "node binary, payload binary")
     load = F.greatest(F.col("n_shingles") / CHUNK_SHINGLES, F.lit(1 / CHUNK_DOCUMENTS))
     members = candidates.select(F.xxhash64("component").alias("group"), "node", load.alias("load"))

@@ -28,6 +28,8 @@ def text_sizes(texts: pa.Array) -> np.ndarray:
 
 def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
     """Slices of whole texts, each of about `limit` bytes."""
+    # A reused worker would keep what Arrow freed in earlier batches, where NumPy cannot use it.
+    pa.default_memory_pool().release_unused()
     return arrays.portions(text_sizes(texts) + _ROW_BYTES, limit)
 
 
@@ -55,6 +57,10 @@ class KarpRabin:
         return arrays.mix(scaled * self._unscale[starts])
 
 
+def _is_blank(data: np.ndarray) -> np.ndarray:
+    return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+
+
 class Words:
     """The words of several texts, numbered through.
 
@@ -65,8 +71,7 @@ class Words:
     def __init__(self, texts: pa.Array):
         spaced = pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), b"", b" ")
         self.data, self.text_bounds = arrays.from_blobs(spaced)
-        blank = (self.data == 0x20) | ((self.data >= 0x09) & (self.data <= 0x0D))
-        edges = np.flatnonzero(np.diff(blank, prepend=True))
+        edges = np.flatnonzero(np.diff(_is_blank(self.data), prepend=True))
         self.starts, self.ends = edges[0::2], edges[1::2]
         self.bounds = np.searchsorted(self.starts, self.text_bounds)
 
@@ -98,8 +103,8 @@ class Words:
 
     def single_spaced(self) -> tuple[bytes, np.ndarray]:
         """All words, each followed by one space, and the bounds of each word with its space."""
-        lengths = self.ends - self.starts + 1
-        bounds = arrays.bounds_of(lengths)
-        data = self.data[arrays.ranges(self.starts, lengths)]
+        kept = ~_is_blank(self.data)
+        kept[self.ends] = True
+        data, bounds = self.data[kept], arrays.bounds_of(self.ends - self.starts + 1)
         data[bounds[1:] - 1] = 0x20
         return data.tobytes(), bounds
