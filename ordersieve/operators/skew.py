@@ -18,6 +18,8 @@ SAMPLE_FRACTION = 0.01
 MIN_HOT_ROWS = 20_000
 # A hot key is cut into pieces of at most a quarter of an average shuffle partition.
 _PIECES_PER_PARTITION = 4
+# As many rows as a task is given to sort. Order rows then take some 300 MB.
+ROWS_PER_SORT = 1_000_000
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -64,3 +66,22 @@ def by_key_size(
     if costly:
         rows = durable(rows)
     return ordinary(rows.where(pieces == 1)).unionByName(hot(rows.where(pieces > 1)))
+
+
+def aggregate_in_portions(
+    rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], source: DataFrame
+) -> DataFrame:
+    """Group by `keys` for aggregates of text or structs, which Spark computes by sorting.
+
+    Spark would sort whole input splits and then a fixed number of partitions, so that a task's
+    memory grows with the table. Here the number of tasks grows instead, and hot keys are spread
+    over all of them. `source` is a cheaper table with as many rows and the same hot keys.
+    """
+    tasks = max(math.ceil(source.count() / ROWS_PER_SORT), shuffle_partitions(rows.sparkSession))
+
+    def dealt_by(*columns: Column | str) -> Transform:
+        return lambda some: some.repartition(tasks, *columns).groupBy(*keys).agg(*aggregates)
+
+    # The input partition separates even identical rows, and is the same when a task is retried.
+    spread = dealt_by(F.spark_partition_id(), *rows.columns)
+    return by_key_size(rows, keys, dealt_by(*keys), spread, source)

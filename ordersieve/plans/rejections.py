@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ordersieve.functions.money import sum_where
 from ordersieve.operators.ranking import top_per_key, top_with_total
+from ordersieve.operators.skew import aggregate_in_portions
 from ordersieve.operators.validation import failed
 from ordersieve.plans.orders import RECENCY, check, latest_rows, latest_rows_with_tallies, with_time
 from ordersieve.plans.reports import share_of_total
@@ -64,12 +65,14 @@ def recoverable_orders(feed: DataFrame, customers: DataFrame) -> DataFrame:
     A faulty update takes a sound order out of the report, so these are the quickest to mend.
     """
     versions = with_time(feed).withColumn("recency", F.struct(*RECENCY))
+    checked = check(versions, customers, feed=feed).select(
+        "order_id", "recency", "error_reason", "amount"
+    )
     latest = F.max(F.struct("recency", "error_reason"))
     sound = F.max(F.when(F.col("error_reason") == "", F.struct("recency", "amount")))
+    newest = [latest.alias("latest"), sound.alias("sound")]
     return (
-        check(versions, customers, feed=feed)
-        .groupBy("order_id")
-        .agg(latest.alias("latest"), sound.alias("sound"))
+        aggregate_in_portions(checked, ["order_id"], newest, feed)
         .where("latest.error_reason <> '' AND sound IS NOT NULL")
         .selectExpr(
             "order_id",

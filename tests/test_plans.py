@@ -4,12 +4,14 @@ import re
 
 import pytest
 
+from ordersieve.operators import skew
 from ordersieve.operators.validation import failed
-from ordersieve.plans import messages, orders
+from ordersieve.plans import messages, orders, rejections
 from ordersieve.queries import current_orders, quality, reports, storage, topics
 from ordersieve.sources.inputs import read_input
 from ordersieve.sources.layered import LayeredTable
-from tests.samples import plan_of
+from tests.comparison import assert_same_rows
+from tests.samples import customers_of, feed_of, order, plan_of
 
 
 def shuffles(plan: str) -> int:
@@ -36,6 +38,35 @@ def test_old_versions_are_dropped_before_the_shuffle(spark, small_tables):
     assert re.search(r"WindowGroupLimit .* Partial", before_shuffle)
 
 
+def spoilt_by_an_update(order_id: int | None) -> list[tuple]:
+    return [order(order_id), order(order_id, amount="x", updated_at="2024-03-02 10:00:00")]
+
+
+@pytest.mark.parametrize(("count", "tasks"), [(30, 6), (90, 18)])
+def test_a_larger_feed_is_searched_for_sound_versions_by_more_tasks(
+    spark, monkeypatch, count, tasks
+):
+    monkeypatch.setattr(skew, "ROWS_PER_SORT", 10)
+    feed = feed_of(spark, *(row for i in range(count) for row in spoilt_by_an_update(i)))
+    recoverable = rejections.recoverable_orders(feed, customers_of(spark, "C1"))
+    shuffle = re.search(r"hashpartitioning\(order_id#\w+, (\d+)\)(.*)", plan_of(recoverable), re.S)
+    assert int(shuffle[1]) == tasks
+    assert "Sort" not in shuffle[2]
+    assert_same_rows(recoverable.select("order_id"), [(i,) for i in range(count)])
+
+
+def test_the_versions_of_a_hot_order_are_spread_and_still_give_one_row(spark, monkeypatch):
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
+    rows = (spoilt_by_an_update(None) + spoilt_by_an_update(1)) * 20 + spoilt_by_an_update(2)
+    recoverable = rejections.recoverable_orders(feed_of(spark, *rows), customers_of(spark, "C1"))
+    assert re.search(r"hashpartitioning\(.*recency", plan_of(recoverable))
+    assert_same_rows(
+        recoverable.select("order_id", "error_reason", "sound_amount"),
+        [(order_id, "INVALID_AMOUNT", 100.0) for order_id in (None, 1, 2)],
+    )
+
+
 def test_the_report_broadcasts_only_if_allowed(spark, strained_spark, small_tables):
     small = plan_of(reports.province_report(spark, small_tables))
     large = plan_of(reports.province_report(strained_spark, small_tables))
