@@ -64,6 +64,23 @@ def tally(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarr
     return keys[order[bounds[:-1]]], list_sums(weights[order], bounds)
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Signed 64-bit hashes in ascending order, and where each was. Equal ones keep their order.
+
+    Positions ride along in place of the lowest bits, as a plain sort is several times faster than
+    an indirect one. The few hashes that differ only in those bits are put right afterwards.
+    """
+    lowest = (1 << len(hashes).bit_length()) - 1
+    order = hashes & ~lowest | np.arange(len(hashes))
+    order.sort()
+    order &= lowest
+    ordered = hashes[order]
+    if (ordered[1:] >= ordered[:-1]).all():
+        return ordered, order
+    corrected = np.argsort(ordered, kind="stable")
+    return ordered[corrected], order[corrected]
+
+
 def find(ascending: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The position of each wanted value, or -1 where it is missing."""
     if not len(ascending):

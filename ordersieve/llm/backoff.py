@@ -5,7 +5,7 @@ of the documents are hash-partitioned like those tables and joined to them, and
 the scores of its words. An n-gram is a 63-bit fingerprint.
 
 A block of documents sends each of its n-grams once, so no n-gram is a hot key. Those bound for one
-partition travel as one array, and their counts come back in the same order without the n-grams.
+partition travel as one blob, and their counts come back in the same order without the n-grams.
 """
 
 from collections.abc import Iterator
@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 
 from ordersieve.llm import arrays
 from ordersieve.llm.blocks import TextBlocks
-from ordersieve.llm.tables import group_count, grouped_evenly, stored, with_measures
+from ordersieve.llm.tables import group_count, grouped_evenly, stored
 from ordersieve.llm.words import PORTION_BYTES, KarpRabin, Words, text_portions
 
 # A hash partition takes the n-grams of about this much text.
 PARTITION_BYTES = 8 << 20
+# Text is fingerprinted in pieces, each of which reuses the working memory of the one before.
+_PIECE_BYTES = 512 << 10
+_PACKED = "partition int, ngrams binary, counts binary"
 _SCORES = "n_words long, n_unknown long, log10_score double, perplexity double"
 
 
@@ -35,38 +38,59 @@ class NgramCounts(NamedTuple):
     text_bytes: int
 
 
-def _ngrams(fingerprints: KarpRabin, starts: np.ndarray, n: int) -> np.ndarray:
-    return (fingerprints.of(starts, n) >> 1).view(np.int64)
+def _ngrams(texts: pa.Array, *lengths: int) -> list[np.ndarray]:
+    """Each text's number of words, followed by all n-grams of each length in reading order."""
 
+    def of_piece(words: Words) -> list[np.ndarray]:
+        fingerprints = KarpRabin(words.hashes())
+        runs = (fingerprints.of(words.windows(n)[0], n) for n in lengths)
+        return [words.counts, *((run >> 1).view(np.int64) for run in runs)]
 
-def _partitioned_ngrams(texts: pa.Array, n: int, partitions: int) -> pa.Table:
-    """The distinct n-grams in ascending order and their counts, one row per hash partition."""
-    words = Words(texts)
-    ngrams, counts = arrays.tally(_ngrams(KarpRabin(words.hashes()), words.windows(n)[0], n))
+    pieces = [of_piece(Words(texts[piece])) for piece in text_portions(texts, _PIECE_BYTES)]
+    return [np.concatenate(parts) for parts in zip(*pieces, strict=True)]
+
+
+def _packed(ngrams: np.ndarray, counts: np.ndarray, partitions: int) -> pa.Table:
+    """Ascending n-grams and their counts, one row per hash partition."""
     partition = (ngrams >> 32) * partitions >> 31
     bounds = arrays.run_bounds(partition)
     return pa.table(
         {
             "partition": partition[bounds[:-1]].astype(np.int32),
-            "ngrams": arrays.to_lists(ngrams, bounds),
-            "counts": arrays.to_lists(counts.astype(np.int32), bounds),
+            "ngrams": arrays.to_blobs(ngrams, bounds),
+            "counts": arrays.to_blobs(counts, bounds),
         }
     )
 
 
+def _summed(packed: pa.Table, count_type: type) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of `_packed` rows in ascending order, and the total count of each."""
+    ngrams, order = arrays.sort_hashes(arrays.from_blobs(packed["ngrams"], np.int64)[0])
+    running = arrays.bounds_of(arrays.from_blobs(packed["counts"], count_type)[0][order])
+    bounds = arrays.run_bounds(ngrams)
+    return ngrams[bounds[:-1]], np.diff(running[bounds])
+
+
+def _partitioned_ngrams(texts: pa.Array, n: int, partitions: int) -> pa.Table:
+    ngrams, counts = arrays.tally(_ngrams(texts, n)[1])
+    return _packed(ngrams, counts.astype(np.int32), partitions)
+
+
 def _count_table(texts: DataFrame, n: int, partitions: int, min_count: int) -> DataFrame:
+    """The count of each n-gram. Those under `min_count` are summed up as null n-grams."""
+
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for portion in text_portions(batch["text"]):
                 yield from _partitioned_ngrams(batch["text"][portion], n, partitions).to_batches()
 
     def add_up(partition: pa.Table) -> pa.Table:
-        partial_counts = arrays.from_lists(partition["counts"])[0].astype(np.int64)
-        ngrams, counts = arrays.tally(arrays.from_lists(partition["ngrams"])[0], partial_counts)
-        return pa.table({"ngram": ngrams, "count": counts}).filter(counts >= min_count)
+        ngrams, counts = _summed(partition, np.int32)
+        kept = pa.table({"ngram": ngrams, "count": counts}).filter(counts >= min_count)
+        rare = {"ngram": [None], "count": [counts[counts < min_count].sum()]}
+        return pa.concat_tables([kept, pa.table(rare, kept.schema)])
 
-    exploded = texts.mapInArrow(explode, "partition int, ngrams array<long>, counts array<int>")
-    partitioned = grouped_evenly(exploded, "partition", partitions)
+    partitioned = grouped_evenly(texts.mapInArrow(explode, _PACKED), "partition", partitions)
     return partitioned.applyInArrow(add_up, "ngram long, count long")
 
 
@@ -81,65 +105,94 @@ def count_ngrams(
     if order < 1:
         raise ValueError("order must be at least 1")
     texts = docs.select("text")
-    sized = with_measures(texts, lambda portion: [pa.array(Words(portion).counts)], "n_words long")
-    totals = sized.agg(F.sum("n_words"), F.sum(F.octet_length("text")))
-    n_words, text_bytes = (total or 0 for total in totals.first())
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = group_count(docs.sparkSession, text_bytes, PARTITION_BYTES)
-    tables = [_count_table(texts, n, partitions, min_count) for n in range(1, order + 1)]
-    return NgramCounts([stored(table, folder) for table in tables], n_words, text_bytes)
+    lengths = range(1, order + 1)
+    tables = [stored(_count_table(texts, n, partitions, min_count), folder) for n in lengths]
+    n_words = tables[0].agg(F.sum("count")).first()[0] or 0
+    return NgramCounts([table.where("ngram IS NOT NULL") for table in tables], n_words, text_bytes)
 
 
-def _joined_counts(blocks: TextBlocks, table: DataFrame, n: int, partitions: int) -> DataFrame:
-    """For each block and partition, the table's counts of the block's n-grams; 0 for the unseen."""
+def _count_type(corpus_words: int) -> type:
+    """An integer type that holds any count of a corpus of this size."""
+    return np.uint32 if corpus_words < 1 << 32 else np.int64
+
+
+def _joined_counts(blocks: TextBlocks, model: NgramCounts, n: int, partitions: int) -> DataFrame:
+    """For each block and partition, the model's counts of the block's n-grams; 0 for the unseen."""
+    count_type = _count_type(model.n_words)
 
     def explode(texts: pa.Array) -> pa.Table:
         return _partitioned_ngrams(texts, n, partitions).drop_columns(["counts"])
 
-    def join(asked: pa.Table, known: pa.Table) -> pa.Table:
-        keys, counts = arrays.tally(known["ngram"].to_numpy(), known["count"].to_numpy())
-        ngrams, bounds = arrays.from_lists(asked["ngrams"])
-        found = arrays.to_lists(np.append(counts, 0)[arrays.find(keys, ngrams)], bounds)
-        return asked.select(["block", "partition"]).append_column("counts", found)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ngrams, order = arrays.sort_hashes(batch["ngram"].to_numpy())
+            yield from _packed(ngrams, batch["count"].to_numpy()[order], partitions).to_batches()
 
-    exploded = blocks.ask(explode, "partition int, ngrams array<long>")
-    counts = table.withColumn("partition", F.expr(f"int((ngram >> 32) * {partitions} >> 31)"))
+    def join(asked: pa.Table, known: pa.Table) -> pa.Table:
+        keys, counts = _summed(known, np.int64)
+        ngrams, bounds = arrays.from_blobs(asked["ngrams"], np.int64)
+        found = np.append(counts, 0).astype(count_type)[arrays.find(keys, ngrams)]
+        answers = arrays.to_blobs(found, bounds)
+        return asked.select(["block", "partition"]).append_column("counts", answers)
+
+    exploded = blocks.ask(explode, "partition int, ngrams binary")
+    counts = model.tables[n - 1].selectExpr("ngram", "bigint(count)").mapInArrow(pack, _PACKED)
     asked, known = (grouped_evenly(rows, "partition", partitions) for rows in (exploded, counts))
-    joined = asked.cogroup(known).applyInArrow(join, "block int, partition int, counts array<long>")
+    joined = asked.cogroup(known).applyInArrow(join, "block int, partition int, counts binary")
     return stored(joined.withColumn("n", F.lit(n)))
 
 
+def _counts_in_reading_order(
+    ngrams: np.ndarray, known: np.ndarray, left_out: np.ndarray | None
+) -> np.ndarray:
+    """Give each occurrence its count, from those `known` of the distinct n-grams, ascending.
+
+    `left_out` numbers each occurrence's text, whose own occurrences are then taken off.
+    """
+    ascending, order = arrays.sort_hashes(ngrams)
+    rank = np.cumsum(np.diff(ascending, prepend=ascending[:1]) != 0)
+    found = known[rank]
+    if left_out is not None:
+        own = np.diff(arrays.run_bounds(rank << 32 | left_out[order]))
+        found = (found - np.repeat(own, own)).clip(min=0)
+    counts = np.empty_like(known, shape=len(ngrams))
+    counts[order] = found
+    return counts
+
+
 def _score_block(
     texts: pa.Array, joined: pa.Table, order: int, corpus_words: int, alpha: float, leave_out: bool
 ) -> pa.Table:
-    words = Words(texts)
-    fingerprints, text_of = KarpRabin(words.hashes()), arrays.owners(words.bounds)
+    n_words, *by_length = _ngrams(texts, *range(1, order + 1))
+    bounds, numbers = arrays.bounds_of(n_words), np.arange(len(texts), dtype=np.int32)
     joined = joined.sort_by("partition")
 
     # The empty context is followed by every word of the corpus.
-    context = (corpus_words - leave_out * words.counts).clip(min=1)[text_of]
+    context = np.repeat((corpus_words - leave_out * n_words).clip(min=1), n_words)
     scores = 1 / context
-    for n in range(1, order + 1):
-        starts = words.windows(n)[0]
-        rank = np.unique(_ngrams(fingerprints, starts, n), return_inverse=True)[1]
-        counts = arrays.from_lists(joined["counts"].filter(joined["n"].to_numpy() == n))[0][rank]
-        if leave_out:
-            in_text = text_of[starts] << 32 | rank
-            _, which, own = np.unique(in_text, return_inverse=True, return_counts=True)
-            counts = (counts - own[which]).clip(min=0)
+    for n, ngrams in enumerate(by_length, 1):
+        per_text = (n_words - n + 1).clip(min=0)
+        starts = arrays.ranges(bounds[:-1], per_text)
+        answers = joined["counts"].filter(joined["n"].to_numpy() == n)
+        known = arrays.from_blobs(answers, _count_type(corpus_words))[0]
+        left_out = np.repeat(numbers, per_text) if leave_out else None
+        counts = _counts_in_reading_order(ngrams, known, left_out)
         if n == 1:
             unknown = counts == 0
         last, frequency = starts + n - 1, counts / context[starts].clip(min=1)
         scores[last] = np.where(counts > 0, frequency, alpha * scores[last])
         context[starts] = counts
 
-    total = arrays.list_sums(np.log10(scores), words.bounds)
-    perplexity = 10 ** (-total / words.counts.clip(min=1))
+    total = arrays.list_sums(np.log10(scores), bounds)
+    perplexity = 10 ** (-total / n_words.clip(min=1))
     return pa.table(
         {
-            "n_words": words.counts,
-            "n_unknown": arrays.list_sums(unknown, words.bounds),
+            "n_words": n_words,
+            "n_unknown": arrays.list_sums(unknown, bounds),
             "log10_score": total,
-            "perplexity": pa.array(perplexity, mask=words.counts == 0),
+            "perplexity": pa.array(perplexity, mask=n_words == 0),
         }
     )
 
@@ -172,7 +225,7 @@ def score_documents(
     order = len(model.tables)
     # The longest n-grams make the largest shuffle, so they go first, while the disk is emptiest.
     lengths = range(order, 0, -1)
-    joined = [_joined_counts(blocks, model.tables[n - 1], n, partitions) for n in lengths]
+    joined = [_joined_counts(blocks, model, n, partitions) for n in lengths]
     score = partial(
         _score_block, order=order, corpus_words=model.n_words, alpha=alpha, leave_out=leave_out
     )

@@ -3,9 +3,12 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 
+from ordersieve.llm import arrays, backoff
 from ordersieve.llm.backoff import count_ngrams, score_documents
+from ordersieve.llm.tables import grouped_evenly
 from tests.llm.corpus import ODD_TEXTS, assert_extra_columns_survive, prose, table, words_of
 
 ROWS = [
@@ -60,6 +63,47 @@ def test_leaving_a_document_out_needs_no_singletons(spark):
         assert by_definition(row.text, lambda g, own=own: counts[g] - own[g], 3) == scores(row)
 
 
+def test_no_shuffle_moves_ngrams_one_by_one(spark, monkeypatch):
+    row_counts, types = [], set()
+
+    def recording(rows, number, tasks):
+        row_counts.append(rows.count())
+        types.update(kind for _, kind in rows.dtypes)
+        return grouped_evenly(rows, number, tasks)
+
+    monkeypatch.setattr(backoff, "grouped_evenly", recording)
+    docs = table(spark, [(i, " ".join(prose(i, 2000))) for i in range(3)])
+    score_documents(docs, count_ngrams(docs, order=2))
+    assert max(row_counts) <= 16
+    assert types == {"int", "binary"}
+
+
+def test_rare_ngrams_leave_the_tables_but_not_the_size_of_the_corpus(spark):
+    model = count_ngrams(table(spark, [(1, "a b a b c"), (2, "a d")]), order=2, min_count=2)
+    assert model.n_words == 7
+    assert [sorted(count for _, count in own.collect()) for own in model.tables] == [[2, 3], [2]]
+
+
+@pytest.mark.parametrize("copies", [(1 << 30) - 1, 1 << 40])
+def test_the_counts_of_a_huge_corpus_stay_exact(spark, copies):
+    docs = table(spark, [(1, "a a a b")])
+    once = count_ngrams(docs, order=2)
+    tables = [own.withColumn("count", own["count"] * copies) for own in once.tables]
+    model = once._replace(tables=tables, n_words=once.n_words * copies)
+    row = score_documents(docs, model, leave_out=True).first()
+    counts = counted([row.text], 2)
+    assert by_definition(row.text, lambda g: counts[g] * (copies - 1), 2) == scores(row)
+
+
+@pytest.mark.parametrize("spread", [3, 5000, 1 << 62])
+@pytest.mark.parametrize("size", [0, 1, 1024, 3000])
+def test_hashes_are_sorted_stably_however_little_they_differ(size, spread):
+    hashes = np.random.default_rng(size).integers(-spread, spread, size)
+    ascending, order = arrays.sort_hashes(hashes)
+    assert ascending.tolist() == sorted(hashes)
+    assert order.tolist() == sorted(range(size), key=hashes.__getitem__)
+
+
 def test_empty_tables(spark):
     nothing = count_ngrams(table(spark, []), order=2)
     assert score_documents(table(spark, []), nothing).collect() == []
